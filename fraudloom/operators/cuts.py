@@ -1,0 +1,75 @@
+"""Find the keys that are too large for one task, and the points at which to cut them."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+SLICE_ROWS_SETTING = "spark.fraudloom.sliceRows"
+DEFAULT_SLICE_ROWS = 50_000
+MAX_CUTS = 20_000
+
+_SAMPLES_PER_SLICE = 32
+_SAMPLE_SEED = 1
+
+
+@dataclass(frozen=True)
+class Cuts:
+    """Points that divide an ordered range into slices, held as one constant, sorted array."""
+
+    points: Column
+    count: int
+
+    def slice_of(self, position: Column) -> Column:
+        """How many points lie at or before the position, by binary search."""
+        steps = [2**power for power in reversed(range(self.count.bit_length()))]
+
+        def advance(passed: Column, step: Column) -> Column:
+            point = F.get(self.points, passed + step - 1)
+            return F.when(point <= position, passed + step).otherwise(passed)
+
+        return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """A test for the rows of hot keys, and cuts that are structs of key and order columns."""
+
+    is_hot: Column
+    cuts: Cuts
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> HotKeys | None:
+    """Plan slices of about equal size for the keys that hold more than one slice of rows.
+
+    A sample places the cuts. It only decides which task computes a row: any cuts give the same
+    result. Slices grow with the table so that there are at most about `MAX_CUTS` of them, which
+    bounds both the sample that is sorted and the text that is fetched.
+    """
+    least_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    fraction = min(1.0, _SAMPLES_PER_SLICE / least_rows)
+    sizes = rows.select(*keys).sample(fraction, _SAMPLE_SEED).groupBy(*keys).count()
+    sampled, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    slice_rows = max(least_rows, int((sampled or 0) / fraction / MAX_CUTS))
+    if (largest or 0) / fraction <= slice_rows:
+        return None
+
+    step = min(_SAMPLES_PER_SLICE, slice_rows)
+    positions = rows.select(*keys, *order)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    points, count, key_hashes = (
+        positions.sample(step / slice_rows, _SAMPLE_SEED)
+        .withColumn("_place", place)
+        .where(F.col("_place") % step == 0)
+        .agg(
+            F.to_json(F.collect_list(F.struct(*keys, *order))),
+            F.count("*"),
+            F.collect_set(F.xxhash64(*keys)),
+        )
+        .first()
+    )
+    if not count:
+        return None
+    constant = F.from_json(F.lit(points), f"array<{positions.schema.simpleString()}>")
+    return HotKeys(F.xxhash64(*keys).isin(key_hashes), Cuts(F.sort_array(constant), count))
