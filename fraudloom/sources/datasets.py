@@ -12,11 +12,14 @@ class Dataset:
     partition_by: tuple[str, ...] = ()
 
 
-# Delivered as CSV with a header.
 TRANSACTIONS = Dataset("transactions", schemas.TRANSACTIONS, ("txn_date",))
 DEVICES = Dataset("device-fingerprints", schemas.SESSIONS, ("device_type",))
 MERCHANTS = Dataset("merchant-directory", schemas.MERCHANTS)
-
-# Delivered as one JSON array of objects per file.
 CUSTOMERS = Dataset("customer-profiles", schemas.PROFILES)
 REPORTS = Dataset("fraud-reports", schemas.REPORTS, ("fraud_type",))
+
+# Delivered as CSV with a header, and as one JSON array of objects per file.
+CSV_DATASETS = (TRANSACTIONS, DEVICES, MERCHANTS)
+JSON_DATASETS = (CUSTOMERS, REPORTS)
+
+BY_NAME = {dataset.name: dataset for dataset in CSV_DATASETS + JSON_DATASETS}

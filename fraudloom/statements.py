@@ -1,13 +1,18 @@
 """The plain SQL that stands beside each query and states what it returns.
 
-The `.sql` files are written for DuckDB over views named like the source tables. They favour
-directness over speed, and the tests compare each Spark query with its statement. A first line
-`-- uses: a, b` makes the statements `a.sql` and `b.sql` available as tables.
+The `.sql` files are written for DuckDB in the UTC time zone, over views named like the source
+tables. They favour directness over speed, and the tests compare each Spark query with its
+statement. A line `-- uses: a, b` makes the statements `a.sql` and `b.sql` available as tables.
 """
 
+import re
+from functools import cache
 from pathlib import Path
 
-_USES = "-- uses:"
+
+@cache
+def statement_files() -> dict[str, Path]:
+    return {file.stem: file for file in Path(__file__).parent.rglob("*.sql")}
 
 
 def statement(name: str) -> str:
@@ -15,13 +20,10 @@ def statement(name: str) -> str:
     parts: dict[str, str] = {}
 
     def include(part: str) -> None:
-        (file,) = Path(__file__).parent.rglob(f"{part}.sql")
-        text = file.read_text(encoding="utf-8")
-        header, _, rest = text.partition("\n")
-        if header.startswith(_USES):
-            text = rest
-            for used in header.removeprefix(_USES).split(","):
-                include(used.strip())
+        text = statement_files()[part].read_text(encoding="utf-8")
+        for names in re.findall(r"^-- uses: (.*)$", text, re.MULTILINE):
+            for used in names.split(", "):
+                include(used)
         parts[part] = text
 
     include(name)

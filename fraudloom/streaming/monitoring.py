@@ -63,6 +63,13 @@ def hourly_alert_rates(
     )
 
 
+def report_alert_health(scores: DataFrame, analytics_dir: str) -> DataFrame:
+    """Write the hourly alert rates up to now, so that a stream that has stopped shows as silent."""
+    now = scores.sparkSession.sql("SELECT current_timestamp() AS arrived_at")
+    rates = hourly_alert_rates(scores, scores.select("arrived_at").union(now))
+    return publish(rates, analytics_dir, ALERT_HEALTH)
+
+
 def monitor_alert_rates(
     spark: SparkSession, data_dir: str, analytics_dir: str | None = None
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from fraudloom.operators.joins import lookup
 from fraudloom.plans.behaviour.cards import VELOCITY_SPAN, is_placed
 from fraudloom.plans.context import card_profiles
 from fraudloom.sources.commits import CommitTable
+from fraudloom.sources.filesystem import child
 from fraudloom.sources.schemas import ddl
 from fraudloom.sources.scratch import cached, materialize
 from fraudloom.sources.tables import Tables
@@ -26,12 +27,18 @@ MESSAGE = {"txn_id": "string", "card_id": "string", **VERDICT}
 RECORD = {"record_key": "string", "record_value": "string"}
 SCORES = {**RECORD, **MESSAGE, "txn_time": "timestamp", "arrived_at": "timestamp"}
 
+_SCORES_OUTPUT = "fraud-scores"
 _WINDOW = ["card_id", "window"]
 
 
 def live_scores(job: StreamJob) -> CommitTable:
     """One record per transaction, keyed by card, with its members also as columns."""
-    return job.table("fraud-scores", SCORES)
+    return job.table(_SCORES_OUTPUT, SCORES)
+
+
+def read_scores(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The scores that a job has published so far, for readers outside that job."""
+    return CommitTable(spark, child(output_dir, _SCORES_OUTPUT), SCORES).read()
 
 
 def live_alerts(job: StreamJob) -> CommitTable:
