@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudloom.functions.times import floor_div
+from fraudloom.operators.skew import shuffle_tasks
 
 TILE_ROWS = 256
 
@@ -35,7 +36,7 @@ def pairs_within(
     )
 
     # The output outweighs the input, so the partitions must not be merged by their input size.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows.sparkSession)
     tile = [key, "_cell", "_tile"]
     met = firsts.repartition(tasks, *tile).join(seconds.repartition(tasks, *tile), tile)
     gap = F.col(f"second.{time}") - F.col(f"first.{time}")

@@ -1,18 +1,18 @@
 """Exact ordered computations per key that never put a hot key into one task.
 
 A window partitioned by card sorts all payments of a card in one task, and a company card can
-hold a large share of the table. `along_timelines` therefore runs a computation twice over:
+hold a large share of the table. `along_timelines` therefore divides the keys in two:
 
 * ordinary keys get plain windows that share a single shuffle (`Timeline`);
-* hot keys are cut into slices of consecutive rows. Each slice is a window of its own and takes
-  what it needs from the others out of a table with one summary row per slice (`SlicedTimeline`).
+* hot keys are range-partitioned into slices of consecutive rows. Each slice is a window of its
+  own and takes what it needs from the others out of their summaries (`SlicedTimeline`).
 
 Trailing windows are differences of two running sums. Spark's sliding frames would add up the
 whole frame again for every row, which is quadratic for a busy key.
 """
 
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fraudloom.functions.logic import ColumnOrName, as_column, named
-from fraudloom.operators.cuts import Cuts, find_hot_keys
+from fraudloom.operators.skew import hot_key_filter, shuffle_tasks
 from fraudloom.sources.scratch import materialize
 
 
@@ -30,7 +30,7 @@ class Measure:
 
     `over` computes it in a window, of rows or of slice summaries alike. `summarize` aggregates
     the values and positions of a slice. `merge` combines the result within a row's slice with
-    the result across slices.
+    the result across slices, which is null if the key lies in one slice.
     """
 
     value: Column
@@ -53,7 +53,7 @@ def sum_before(value: ColumnOrName) -> Measure:
         as_column(value),
         over=lambda values, window: _or_zero(F.sum(values).over(_before(window))),
         summarize=lambda values, _: F.sum(values),
-        merge=operator.add,
+        merge=lambda within, across: within + _or_zero(across),
     )
 
 
@@ -87,6 +87,14 @@ def following(value: ColumnOrName) -> Measure:
     )
 
 
+@dataclass(frozen=True)
+class Derived:
+    """Columns that are computed from a row and some measures, which they refer to by name."""
+
+    measures: Mapping[str, Measure]
+    columns: Mapping[str, Column]
+
+
 # Maps a delay to the whole number that each row adds to a sum from its own time plus that delay.
 TimedSum = dict[int, Column]
 
@@ -115,16 +123,18 @@ class Timeline:
         """The same order within finer groups."""
         return replace(self, keys=(*self.keys, *more_keys))
 
-    def settle(self, rows: DataFrame) -> DataFrame:
-        """Call between the steps of a long computation; plain windows just stay in one stage."""
-        return rows
-
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add a column for each measure."""
         window = Window.partitionBy(*self.keys).orderBy(*self.order)
         results = {name: measure.over(measure.value, window) for name, measure in measures.items()}
         return rows.withColumns(results)
 
+    def derive(self, rows: DataFrame, *parts: Derived) -> DataFrame:
+        """Add the columns of all parts, from one scan."""
+        measures = {name: item for part in parts for name, item in part.measures.items()}
+        columns = {name: item for part in parts for name, item in part.columns.items()}
+        return self.scan(rows, **measures).withColumns(columns).drop(*measures)
+
     def timed_sums(self, rows: DataFrame, **sums: TimedSum) -> DataFrame:
         """Add a column for each sum. Only times count, so rows of one instant get equal values."""
         window = Window.partitionBy(*self.keys).orderBy(self.order[0])
@@ -141,75 +151,76 @@ class Timeline:
         )
 
 
-@dataclass(frozen=True)
 class SlicedTimeline(Timeline):
-    """A timeline of hot keys, divided by cuts over `cut_keys` and the order columns."""
-
-    cut_keys: tuple[str, ...]
-    cuts: Cuts
-
-    def settle(self, rows: DataFrame) -> DataFrame:
-        """A sliced step reads its input twice, which must not double with every further step."""
-        return materialize(rows)
+    """A timeline whose keys are spread evenly over all tasks, however large each one is."""
 
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
-        number = self.cuts.slice_of(F.struct(*self.cut_keys, *self.order))
-        rows = rows.withColumn("_slice", F.struct(*self.keys, number.alias("_number")))
-        position = F.struct(*self.order)
-        within = Window.partitionBy("_slice").orderBy(*self.order)
-        across = Window.partitionBy(*[f"_slice.{key}" for key in self.keys]).orderBy(
-            "_slice._number"
+        tasks = shuffle_tasks(rows.sparkSession)
+        slices = (
+            rows.repartitionByRange(tasks, *self.keys, *self.order)
+            .withColumn("_slice", F.spark_partition_id())
+            .repartitionById(tasks, "_slice")
+        )
+        # Range bounds are sampled anew for every use, so the slices are fixed by writing them.
+        within = {f"_within_{name}": measure for name, measure in measures.items()}
+        scanned = materialize(Timeline(("_slice", *self.keys), self.order).scan(slices, **within))
+
+        results = {
+            name: measure.merge(F.col(f"_within_{name}"), F.col(f"_across_{name}"))
+            for name, measure in measures.items()
+        }
+        is_own = F.struct("_slice", *self.keys) == F.col("_part")
+        return (
+            scanned.join(F.broadcast(self._across_slices(scanned, measures)), is_own, "left")
+            .withColumns(results)
+            .select(*dict.fromkeys([*rows.columns, *measures]))
         )
 
-        summaries, carried, results = {}, {}, {}
+    def _across_slices(self, rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
+        """What each `_part`, a key's rows in one slice, takes from the key's other parts.
+
+        Only the first and the last key of a slice can have other parts, so this has at most two
+        rows per task.
+        """
+        position, key = F.struct(*self.order), Window.partitionBy(*self.keys)
+        summaries, across = {}, {}
         for name, measure in measures.items():
-            carry = f"_carry_{name}"
-            summaries[carry] = measure.summarize(measure.value, position)
-            carried[carry] = measure.over(F.col(carry), across)
-            results[name] = measure.merge(measure.over(measure.value, within), F.col(carry))
-        slices = rows.groupBy("_slice").agg(*named(summaries)).withColumns(carried)
-        return rows.join(slices, "_slice").withColumns(results).drop("_slice", *carried)
+            summaries[f"_all_{name}"] = measure.summarize(measure.value, position)
+            across[f"_across_{name}"] = measure.over(F.col(f"_all_{name}"), key.orderBy("_slice"))
+        return (
+            rows.groupBy("_slice", *self.keys)
+            .agg(*named(summaries))
+            .withColumns({**across, "_parts": F.count("*").over(key)})
+            .where(F.col("_parts") > 1)
+            .select(F.struct("_slice", *self.keys).alias("_part"), *across)
+        )
 
     def timed_sums(self, rows: DataFrame, **sums: TimedSum) -> DataFrame:
         """Turn each term into a change at the time it takes effect, and add up the changes.
 
-        A change sorts before the rows of its instant. The changes of one delay are a shifted
-        copy of the rows, so equally shifted copies of the cuts keep every slice small.
+        A change sorts before the rows of its instant.
         """
         time, *ties = self.order
         delays = sorted({delay for terms in sums.values() for delay in terms})
+        others = [name for name in rows.columns if name not in (*self.keys, *self.order)]
 
-        def change(delay: int) -> Column:
+        def event(delay: int, is_row: bool) -> Column:
             amounts = {
-                name: terms.get(delay, F.lit(0)).cast("bigint") for name, terms in sums.items()
+                f"_change_{name}": F.lit(0) if is_row else terms.get(delay, F.lit(0))
+                for name, terms in sums.items()
             }
-            return F.struct((F.col(time) + delay).alias(time), *named(amounts))
-
-        def shifted(point: Column, delay: int, is_row: bool) -> Column:
             return F.struct(
-                *[point[key].alias(key) for key in self.cut_keys],
-                (point[time] + delay).alias(time),
+                (F.col(time) + delay).alias(time),
                 F.lit(is_row).alias("_is_row"),
-                *[point[tie].alias(tie) for tie in ties],
+                *[F.when(F.lit(is_row), F.col(name)).alias(name) for name in others],
+                *[amount.cast("bigint").alias(name) for name, amount in amounts.items()],
             )
 
-        def copies(point: Column) -> Column:
-            return F.array(shifted(point, 0, True), *[shifted(point, d, False) for d in delays])
-
-        changes = rows.select(
-            *self.keys, *ties, F.lit(False).alias("_is_row"), F.inline(F.array(*map(change, delays)))
-        )
-        events = rows.withColumn("_is_row", F.lit(True)).unionByName(
-            changes, allowMissingColumns=True
-        )
-        points = F.sort_array(F.flatten(F.transform(self.cuts.points, copies)))
-        timeline = replace(
-            self,
-            order=(time, "_is_row", *ties),
-            cuts=Cuts(points, self.cuts.count * (len(delays) + 1)),
-        )
-        summed = timeline.scan(events, **{name: sum_before(name) for name in sums})
-        return summed.where("_is_row").drop("_is_row")
+        every_event = F.array(event(0, True), *[event(delay, False) for delay in delays])
+        events = rows.select(*self.keys, *ties, F.inline(every_event))
+        totals = {name: sum_before(f"_change_{name}") for name in sums}
+        summed = replace(self, order=(time, "_is_row", *ties)).scan(events, **totals)
+        return summed.where("_is_row").select(*rows.columns, *sums)
 
 
 def along_timelines(
@@ -222,16 +233,16 @@ def along_timelines(
     """Apply `compute(timeline, rows)` to ordinary and to hot keys, and unite the results.
 
     `order` must tell the rows of a key apart, exact copies aside, which `drop_copies` removes.
-    The rows are read once more to look for hot keys, so they should be cheap to read.
+    The keys are read once more to look for hot ones, so the rows should be cheap to read.
     """
-    keys, order = tuple(keys), tuple(order)
-    hot_keys = find_hot_keys(rows, keys, order)
+    is_hot = hot_key_filter(rows, keys)
 
-    ordinary = (rows.where(~hot_keys.is_hot) if hot_keys else rows).repartition(*keys)
-    result = compute(Timeline(keys, order), ordinary.distinct() if drop_copies else ordinary)
-    if not hot_keys:
-        return result
+    def apply(kind: type[Timeline], part: DataFrame) -> DataFrame:
+        # Ids share their first bytes, which are all that Spark's fast sort path looks at.
+        hashed = (part.distinct() if drop_copies else part).withColumn("_hash", F.xxhash64(*keys))
+        return compute(kind(("_hash", *keys), tuple(order)), hashed).drop("_hash")
 
-    hot = rows.where(hot_keys.is_hot)
-    hot = materialize(hot.distinct()) if drop_copies else hot
-    return result.unionByName(compute(SlicedTimeline(keys, order, keys, hot_keys.cuts), hot))
+    if is_hot is None:
+        return apply(Timeline, rows.repartition(*keys))
+    ordinary = apply(Timeline, rows.where(~is_hot).repartition(*keys))
+    return ordinary.unionByName(apply(SlicedTimeline, rows.where(is_hot)))

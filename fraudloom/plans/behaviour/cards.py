@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fraudloom.domain import VELOCITY_SECONDS
 from fraudloom.functions.times import SECOND
-from fraudloom.operators.timeline import TimedSum, Timeline, along_timelines, sum_within
+from fraudloom.operators.timeline import Derived, TimedSum, Timeline, along_timelines, sum_within
 
 VELOCITY_SPAN = VELOCITY_SECONDS * SECOND
 
@@ -33,6 +33,11 @@ def along_cards(
     return along_timelines(rows, ["card_id"], ["micros", "txn_id"], compute, drop_copies=True)
 
 
+def derive_per_card(transactions: DataFrame, columns: Sequence[str], *parts: Derived) -> DataFrame:
+    """The rows of `along_cards` with the derived columns."""
+    return along_cards(transactions, columns, lambda cards, rows: cards.derive(rows, *parts))
+
+
 def count_within(span: int = VELOCITY_SPAN) -> TimedSum:
     """The card's transactions from `span` before this one through it, equal times included."""
     return sum_within(F.lit(1), span)

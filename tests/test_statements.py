@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from fraudloom.catalog import all_queries
-from fraudloom.operators.cuts import SLICE_ROWS_SETTING
+from fraudloom.operators.skew import HOT_ROWS_SETTING
 from fraudloom.statements import statement, statement_files
 from fraudloom.streaming.replay import BATCH_BYTES_SETTING
 from tests.support import assert_same_rows, rows_of, run_sql
@@ -15,7 +15,7 @@ STATED = sorted(all_queries().keys() & statement_files().keys())
 # The awkward tables are treated like huge ones: keys are sliced and the topic comes in parts.
 SETTINGS = {
     "sample_dir": {},
-    "awkward_dir": {SLICE_ROWS_SETTING: "25", BATCH_BYTES_SETTING: "12000"},
+    "awkward_dir": {HOT_ROWS_SETTING: "25", BATCH_BYTES_SETTING: "12000"},
     "empty_dir": {},
 }
 
