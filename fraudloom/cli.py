@@ -3,7 +3,8 @@
 import argparse
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date
+from dataclasses import replace
+from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -14,12 +15,13 @@ from fraudloom.plans.curation.landing import MissingSourceError, land_raw_files,
 from fraudloom.plans.curation.storage import convert_table
 from fraudloom.plans.curation.transactions import curate_transaction_files
 from fraudloom.plans.ingestion.daily import daily_batch_refresh
+from fraudloom.plans.modelling.classifier import score_with_saved_model
 from fraudloom.plans.quality.gates import QualityGateError, require_passed, run_quality_gates
 from fraudloom.session import job_session
 from fraudloom.sources import datasets
 from fraudloom.sources.formats import FORMATS
 from fraudloom.sources.landing import LandingZone
-from fraudloom.sources.scratch import materialize
+from fraudloom.sources.scratch import materialize, scratch_space
 from fraudloom.sources.tables import Tables, overwrite_table
 from fraudloom.sources.topic import stream_topic
 from fraudloom.streaming.deviation import spending_habits, start_deviations
@@ -28,7 +30,7 @@ from fraudloom.streaming.job import StreamJob
 from fraudloom.streaming.monitoring import record_progress, report_alert_health
 from fraudloom.streaming.reconciliation import reconcile_day
 from fraudloom.streaming.rolling import start_rolling_velocity
-from fraudloom.streaming.scoring import card_facts, read_scores, start_scoring
+from fraudloom.streaming.scoring import card_facts, read_scores, start_scoring, start_sending
 from fraudloom.streaming.totals import start_hourly_totals
 from fraudloom.streaming.windows import start_sliding_velocity, start_tumbling_velocity
 
@@ -77,12 +79,12 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _curate(spark: SparkSession, args: argparse.Namespace) -> None:
     zone, dataset = LandingZone(spark, args.landing), datasets.BY_NAME[args.dataset]
+    layout = tuple(args.partition_by or dataset.partition_by)
     if dataset is datasets.TRANSACTIONS:
-        curate_transaction_files(zone, args.curated)
-    elif dataset in datasets.JSON_DATASETS:
-        curate_json_files(zone, dataset, args.curated)
+        curate_transaction_files(zone, args.curated, layout)
     else:
-        curate_csv_files(zone, dataset, args.curated)
+        curate = curate_json_files if dataset in datasets.JSON_DATASETS else curate_csv_files
+        curate(zone, replace(dataset, partition_by=layout), args.curated)
 
 
 def _gates(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -100,14 +102,20 @@ def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
     convert_table(spark, args.source, args.source_format, args.target, args.format, args.schema)
 
 
+def _score(spark: SparkSession, args: argparse.Namespace) -> None:
+    score_with_saved_model(spark, args.data, args.analytics)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    job = StreamJob(spark, args.live, args.state, args.interval)
+    job = StreamJob(spark, args.live, args.state, args.interval, args.horizon_hours)
     ingest = start_ingest(job, stream_topic(spark, args.source))
     for stage in args.stages:
         if stage in STAGES:
             STAGES[stage](job)
         else:
             STAGES_ON_HISTORY[stage](job, Tables(spark, args.data))
+    if args.send_to:
+        start_sending(job, args.send_to)
     while args.interval and not spark.streams.awaitAnyTermination(PROGRESS_EVERY_SECONDS):
         record_progress(job, ingest)
     record_progress(job, ingest)
@@ -123,6 +131,10 @@ def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
     report.groupBy("outcome").count().show()
 
 
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fraudloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -143,9 +155,11 @@ def _parser() -> argparse.ArgumentParser:
     command("land", _land, "land delivered files; fails if one is missing", "data", "landing")
     curate = command("curate", _curate, "curate a landed dataset", "landing", "curated")
     curate.add_argument("dataset", choices=datasets.BY_NAME)
+    curate.add_argument("--partition-by", nargs="+", help="default: the dataset's usual layout")
     command("gates", _gates, "run the quality gates; fails on a breach", "data", "analytics")
     daily = command("daily", _daily, "run the daily batch", "data", "lake")
     daily.add_argument("--dates", nargs="+", type=date.fromisoformat, help="default: all open")
+    command("score", _score, "score all payments with the saved model", "data", "analytics")
 
     convert = command("convert", _convert, "copy a table into another storage format")
     convert.add_argument("--source", required=True)
@@ -159,6 +173,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--stages", nargs="+", choices=[*STAGES_ON_HISTORY, *STAGES], default=[])
     stream.add_argument("--data", help=f"{FOLDERS['data']}, for {' and '.join(STAGES_ON_HISTORY)}")
     stream.add_argument("--interval", help="such as '5 seconds'; default: catch up, then stop")
+    stream.add_argument("--horizon-hours", type=_hours, help="forget older state; default: never")
+    stream.add_argument("--send-to", help="Kafka servers that get the score and alert records")
 
     command("alert-health", _alert_health, "report hourly alert rates", "live", "analytics")
     reconcile = command("reconcile", _reconcile, "compare live with batch", "live", "analytics")
@@ -166,8 +182,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. The status is 1 if the data is at fault and 2 if the arguments are."""
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run a command. The status is 1 if the data is at fault and 2 if the arguments are.
+
+    Unless it is given a session, it starts one and clears its scratch space at the end.
+    """
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
@@ -178,8 +197,15 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error(f"{args.query} writes no tables of its own; use --output")
     if args.command == "stream" and not args.data and STAGES_ON_HISTORY.keys() & args.stages:
         parser.error("these stages need --data")
+    if spark:
+        return _status(spark, args)
+    with job_session(args.command) as own_session, scratch_space(own_session):
+        return _status(own_session, args)
+
+
+def _status(spark: SparkSession, args: argparse.Namespace) -> int:
     try:
-        args.job(SparkSession.getActiveSession() or job_session(args.command), args)
+        args.job(spark, args)
     except (MissingSourceError, QualityGateError, RepeatedKeyError) as failure:
         print(failure, file=sys.stderr)
         return 1

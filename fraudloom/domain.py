@@ -6,6 +6,7 @@ from decimal import Decimal
 HIGH_RISK_CATEGORIES = ("luxury_goods", "gambling", "digital_goods", "money_transfer", "jewelry")
 COUNTRIES = ("US", "CA", "UK", "DE", "FR", "BR", "MX", "IN", "CN", "NG", "RU", "JP", "AU")
 CHANNELS = ("online", "in_store", "atm", "contactless")
+CARD_PRESENT_CHANNELS = ("in_store", "atm", "contactless")
 CURRENCIES = ("USD", "CAD", "GBP", "EUR")
 FRAUD_TYPES = ("card_not_present", "counterfeit", "account_takeover", "identity_theft")
 REPORTERS = ("customer", "bank", "merchant")
@@ -21,6 +22,9 @@ VELOCITY_LIMIT = 5
 OVER_SPEND_FACTOR = 3
 LARGE_AMOUNT = 1000
 
+# Thieves try a card with payments up to this amount before they use it.
+PROBE_AMOUNT = 5
+
 # Cost of reviewing one honest payment that was flagged.
 REVIEW_COST = Decimal("3.50")
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudloom.functions.logic import ColumnOrName, as_column
+from fraudloom.operators.skew import within_keys
 
 
 class RepeatedKeyError(ValueError):
@@ -50,6 +51,22 @@ def _pick(
     return winners.select(*keys, "winner.*").select(*rows.columns)
 
 
+def distinct_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the number of distinct non-null values in each other column, all of one type.
+
+    Several `count_distinct` would shuffle every row once per column; this shuffles it once.
+    """
+    columns = [name for name in rows.columns if name not in keys]
+    value, place = F.col("_value"), F.col("_place")
+    counts = [F.count(F.when(place == n, value)).alias(name) for n, name in enumerate(columns)]
+
+    def count(part: DataFrame) -> DataFrame:
+        values = part.select(*keys, F.posexplode(F.array(*columns)).alias("_place", "_value"))
+        return values.distinct().groupBy(*keys).agg(*counts)
+
+    return within_keys(rows, keys, count)
+
+
 def require_unique(rows: DataFrame, key: str) -> None:
     """Raise `RepeatedKeyError` if some key is on more than one row."""
     repeated = rows.groupBy(key).count().where(F.col("count") > 1)

@@ -1,18 +1,25 @@
 """Joins for the case in which one key holds a large part of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def detached(key: str) -> Column:
+    """A copy of a text key in which Spark does not recognize the key.
+
+    Adaptive execution splits the hot keys of a join only if both sides come straight from a
+    shuffle and no later step relies on the join's partitioning. Joining or grouping by the copy
+    keeps a step that uses the same key from sharing the join's shuffle.
+    """
+    return F.concat(key, F.lit(""))
+
+
 def lookup(rows: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join many rows to a dimension that has one row per text key.
 
-    Spark broadcasts the dimension if it measures it as small. Otherwise adaptive execution
-    splits the partitions of hot keys, but only in a join whose sides both come straight from a
-    shuffle. A dimension that was aggregated by the key would not be shuffled again, so the join
-    uses a computed copy of its key.
+    Spark broadcasts the dimension if it measures it as small, and otherwise splits hot keys.
     """
-    other = dimension.withColumn("_lookup_key", F.concat(key, F.lit(""))).drop(key)
+    other = dimension.withColumn("_lookup_key", detached(key)).drop(key)
     return rows.join(other, F.col(key) == F.col("_lookup_key"), how).drop("_lookup_key")
 
 

@@ -1,6 +1,6 @@
-"""Find the keys that hold too many rows for one task."""
+"""Keep the tasks of a stage equally busy, whatever the keys and files look like."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +12,13 @@ DEFAULT_HOT_ROWS = 50_000
 _SAMPLED_ROWS = 32
 _SAMPLE_SEED = 1
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 def shuffle_tasks(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many partitions a shuffle starts with in this session."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -34,3 +38,25 @@ def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     limit = max(largest.pop(None, 0) / tasks, least_rows * fraction)
     hot = [value for value, size in largest.items() if size > limit]
     return key.isin(hot) if hot else None
+
+
+def within_keys(
+    rows: DataFrame, keys: Sequence[str], compute: Transform, compute_hot: Transform | None = None
+) -> DataFrame:
+    """Apply steps that never combine rows of different keys, with one shuffle for all of them.
+
+    The rows of hot keys are kept out of that shuffle. They go to `compute_hot`, or else to
+    `compute` as they lie, so that each of its aggregations shrinks them before they move.
+    The keys are read once more to look for hot ones, so the rows should be cheap to read.
+    """
+    is_hot = hot_key_filter(rows, keys)
+    if is_hot is None:
+        return compute(rows.repartition(*keys))
+    ordinary = compute(rows.where(~is_hot).repartition(*keys))
+    return ordinary.unionByName((compute_hot or compute)(rows.where(is_hot)))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a part of rows that are read in too few splits, as gzip files are."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows

@@ -14,13 +14,13 @@ whole frame again for every row, which is quadratic for a busy key.
 import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fraudloom.functions.logic import ColumnOrName, as_column, named
-from fraudloom.operators.skew import hot_key_filter, shuffle_tasks
+from fraudloom.operators.skew import shuffle_tasks, within_keys
 from fraudloom.sources.scratch import materialize
 
 
@@ -233,16 +233,11 @@ def along_timelines(
     """Apply `compute(timeline, rows)` to ordinary and to hot keys, and unite the results.
 
     `order` must tell the rows of a key apart, exact copies aside, which `drop_copies` removes.
-    The keys are read once more to look for hot ones, so the rows should be cheap to read.
     """
-    is_hot = hot_key_filter(rows, keys)
 
     def apply(kind: type[Timeline], part: DataFrame) -> DataFrame:
         # Ids share their first bytes, which are all that Spark's fast sort path looks at.
         hashed = (part.distinct() if drop_copies else part).withColumn("_hash", F.xxhash64(*keys))
         return compute(kind(("_hash", *keys), tuple(order)), hashed).drop("_hash")
 
-    if is_hot is None:
-        return apply(Timeline, rows.repartition(*keys))
-    ordinary = apply(Timeline, rows.where(~is_hot).repartition(*keys))
-    return ordinary.unionByName(apply(SlicedTimeline, rows.where(is_hot)))
+    return within_keys(rows, keys, partial(apply, Timeline), partial(apply, SlicedTimeline))

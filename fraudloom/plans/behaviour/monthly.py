@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudloom.functions.codes import lower_code
+from fraudloom.functions.logic import ColumnOrName, named
 from fraudloom.functions.money import MONEY_TOTAL, total
 from fraudloom.functions.times import utc_month
+from fraudloom.operators.dedup import distinct_counts
+from fraudloom.operators.skew import within_keys
 from fraudloom.plans.behaviour.cards import is_placed
 from fraudloom.sources.tables import Tables
 
@@ -15,27 +18,26 @@ TRAILING_MONTHS = 6
 _SKETCH_BITS = 11
 
 
-def _by_month(transactions: DataFrame, *columns: str) -> DataFrame:
+def _by_month(transactions: DataFrame, *columns: ColumnOrName) -> DataFrame:
     month = utc_month("txn_time").alias("month_start")
     return transactions.where(is_placed()).select("card_id", month, *columns)
 
 
 def trailing_spend(transactions: DataFrame, months: int = TRAILING_MONTHS) -> DataFrame:
     """Per card and active month, its spend and the average over the last `months` months."""
-    monthly = (
-        _by_month(transactions, "txn_id", "amount")
-        .distinct()
-        .groupBy("card_id", "month_start")
-        .agg(total("amount").alias("month_spend"))
-    )
     month_number = F.year("month_start") * 12 + F.month("month_start")
     recent = Window.partitionBy("card_id").orderBy(month_number).rangeBetween(1 - months, 0)
-    return monthly.withColumns(
-        {
-            "trailing_spend": F.sum("month_spend").over(recent).cast(MONEY_TOTAL),
-            "active_months": F.count("*").over(recent).cast("int"),
-        }
-    ).withColumn("avg_monthly_spend", F.col("trailing_spend").cast("double") / months)
+    trailing = {
+        "trailing_spend": F.sum("month_spend").over(recent).cast(MONEY_TOTAL),
+        "active_months": F.count("*").over(recent).cast("int"),
+    }
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        card_months = rows.distinct().groupBy("card_id", "month_start")
+        return card_months.agg(total("amount").alias("month_spend")).withColumns(trailing)
+
+    spend = within_keys(_by_month(transactions, "txn_id", "amount"), ["card_id"], add_up)
+    return spend.withColumn("avg_monthly_spend", F.col("trailing_spend").cast("double") / months)
 
 
 def trailing_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,20 +47,13 @@ def trailing_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_variety(transactions: DataFrame) -> DataFrame:
     """Per card and month, the exact numbers of merchants, categories and countries."""
-    rows = _by_month(transactions, "txn_id", "merchant_id", "merchant_category", "country")
-    places = rows.groupBy(
-        "card_id",
-        "month_start",
-        "merchant_id",
-        lower_code("merchant_category").alias("category"),
-        lower_code("country").alias("country"),
-    ).agg(F.count_distinct("txn_id").alias("visits"))
-    return places.groupBy("card_id", "month_start").agg(
-        F.sum("visits").alias("txn_count"),
-        F.count_distinct("merchant_id").alias("merchant_count"),
-        F.count_distinct("category").alias("category_count"),
-        F.count_distinct("country").alias("country_count"),
-    )
+    counted = {
+        "txn_count": F.col("txn_id"),
+        "merchant_count": F.col("merchant_id"),
+        "category_count": lower_code("merchant_category"),
+        "country_count": lower_code("country"),
+    }
+    return distinct_counts(_by_month(transactions, *named(counted)), ["card_id", "month_start"])
 
 
 def merchant_diversity(spark: SparkSession, data_dir: str) -> DataFrame:

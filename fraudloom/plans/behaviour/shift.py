@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fraudloom.functions.codes import is_online, is_outside
 from fraudloom.functions.logic import named
 from fraudloom.functions.times import is_night
+from fraudloom.operators.joins import detached
 from fraudloom.plans.context import labelled_payments, with_profile
 from fraudloom.sources.tables import Tables
 
@@ -44,7 +45,7 @@ def measure_shifts(labelled: DataFrame, profiles: DataFrame) -> DataFrame:
         for name, value in measures.items()
     }
     rows = with_profile(labelled.dropna(subset="card_id"), profiles, "typical_categories")
-    cards = rows.groupBy("card_id").agg(*named(means))
+    cards = rows.groupBy(detached("card_id")).agg(*named(means))
     summaries = cards.agg(F.array(*map(_summary, measures)).alias("summaries"))
     largest_first = Window.orderBy(F.abs("standardized_shift").desc_nulls_last(), "measure")
     return summaries.select(F.inline("summaries")).withColumn(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fraudloom.functions.codes import lower_code, lower_codes, standardize_codes
 from fraudloom.functions.logic import holds
+from fraudloom.functions.times import parse_utc
 from fraudloom.operators.dedup import drop_copies, first_per_key
 from fraudloom.operators.joins import lookup
 from fraudloom.sources.tables import Tables
@@ -49,6 +50,12 @@ def labelled_payments(tables: Tables) -> DataFrame:
     return with_fraud(payments(tables.transactions), tables.reports)
 
 
+def confirmation_times(reports: DataFrame) -> DataFrame:
+    """Each confirmed transaction with `reported_at`, the first readable time of such a report."""
+    first_time = F.min(parse_utc("report_time")).alias("reported_at")
+    return reports.where(is_confirmed()).groupBy("txn_id").agg(first_time)
+
+
 def report_labels(reports: DataFrame) -> DataFrame:
     """`label` of each transaction with a resolved report; one confirmation outweighs the rest."""
     resolved = reports.where((is_confirmed() | is_false_alarm()) & F.col("txn_id").isNotNull())

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from fraudloom.functions.codes import lower_code, null_if_empty
 from fraudloom.functions.logic import named, ratio
 from fraudloom.functions.money import MONEY
+from fraudloom.operators.skew import spread
 from fraudloom.plans.curation.landing import land_dataset
 from fraudloom.sources import schemas
 from fraudloom.sources.datasets import REPORTS, Dataset
@@ -39,7 +40,7 @@ def convert_table(
 ) -> DataFrame:
     """Copy a table into another storage format, and return the copy as read back."""
     rows = FORMATS[source_format].read(spark, source, schema)
-    FORMATS[target_format].write(rows, target)
+    FORMATS[target_format].write(spread(rows), target)
     return FORMATS[target_format].read(spark, target, rows.schema)
 
 

@@ -7,11 +7,11 @@ from fraudloom.functions.codes import null_if_empty
 from fraudloom.functions.logic import holds, named, ratio
 from fraudloom.functions.money import total
 from fraudloom.functions.rules import risk_traits
-from fraudloom.functions.times import HOUR, SECOND, micros_between, parse_utc, utc_month
+from fraudloom.functions.times import HOUR, SECOND, micros_between, utc_month
 from fraudloom.operators.dedup import drop_copies
 from fraudloom.operators.joins import lookup
 from fraudloom.plans.context import (
-    is_confirmed,
+    confirmation_times,
     labelled_payments,
     with_devices,
     with_profile,
@@ -27,17 +27,12 @@ def monthly_detection(
     transactions: DataFrame, reports: DataFrame, review_flags: DataFrame
 ) -> DataFrame:
     """Per month: the fraud flagged within a minute, the money missed, and the delay of reports."""
-    reported = (
-        reports.where(is_confirmed())
-        .groupBy("txn_id")
-        .agg(F.min(parse_utc("report_time")).alias("reported_at"))
-    )
     flagged = review_flags.groupBy("txn_id").agg(F.min("flagged_at").alias("flagged_at"))
     timed = drop_copies(transactions.dropna(subset="txn_time"), "txn_id")
     caught = holds(micros_between("txn_time", "flagged_at") <= REAL_TIME)
     delay = micros_between("txn_time", "reported_at")
     return (
-        timed.join(reported, "txn_id")
+        timed.join(confirmation_times(reports), "txn_id")
         .join(flagged, "txn_id", "left")
         .groupBy(utc_month("txn_time").alias("month_start"))
         .agg(

@@ -7,21 +7,23 @@ from pyspark.sql import functions as F
 
 from fraudloom.domain import LARGE_AMOUNT, VELOCITY_LIMIT
 from fraudloom.functions.codes import upper_code
-from fraudloom.functions.logic import holds, named
+from fraudloom.functions.logic import holds, named, names_where
 from fraudloom.functions.rules import RULE_WEIGHTS, is_over_spend, verdict
 from fraudloom.functions.times import utc_date
 from fraudloom.operators.timeline import Timeline, sum_earlier
 from fraudloom.plans.behaviour.cards import along_cards, count_within, is_placed
-from fraudloom.plans.context import with_profile
+from fraudloom.plans.context import with_profile, with_review_flag
 from fraudloom.sources.tables import Tables, publish
 
 BATCH_SCORES = "batch-scores"
 BLOCKED_COUNTRIES = ("ZZ",)
+STATIC_RULES = ("over_limit", "blocked_country", "location_mismatch")
 
 
 def _unplaced(transactions: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The transactions that `along_cards` leaves out, once each."""
-    return transactions.where(~is_placed()).select("txn_id", "card_id", "txn_time", *columns).distinct()
+    left_out = transactions.where(~is_placed())
+    return left_out.select("txn_id", "card_id", "txn_time", *columns).distinct()
 
 
 def rule_hits(transactions: DataFrame, profiles: DataFrame, *keep: str) -> DataFrame:
@@ -74,36 +76,61 @@ def score_transactions_batch(
     return publish(scores, analytics_dir, BATCH_SCORES, ["txn_date"]).drop("txn_date")
 
 
-def classic_flags(
-    transactions: DataFrame,
+def with_static_rules(
+    rows: DataFrame,
     sessions: DataFrame,
     amount_limit: int = LARGE_AMOUNT,
     blocked_countries: Sequence[str] = BLOCKED_COUNTRIES,
 ) -> DataFrame:
-    """The hand-made rules. A session abroad stands in for differing billing and shipping places."""
-    columns = ["amount", "country"]
-    counted = along_cards(
-        transactions, columns, lambda cards, rows: cards.timed_sums(rows, recent=count_within())
-    ).unionByName(_unplaced(transactions, columns), allowMissingColumns=True)
+    """Add the `STATIC_RULES`: the hand-made rules that need no history of the card.
 
+    A session from another country stands in for differing billing and shipping places.
+    """
     # Some session's country differs exactly if the least or the greatest of them does.
     origin, country = upper_code("ip_country"), upper_code("country")
     origins = sessions.groupBy("txn_id").agg(
         F.min(origin).alias("least_origin"), F.max(origin).alias("greatest_origin")
     )
+    is_elsewhere = (F.col("least_origin") != country) | (F.col("greatest_origin") != country)
     flags = {
         "over_limit": holds(F.col("amount") > amount_limit),
         "blocked_country": holds(country.isin(*blocked_countries)),
-        "high_velocity": holds(F.col("recent") > VELOCITY_LIMIT),
-        "location_mismatch": holds(
-            (F.col("least_origin") != country) | (F.col("greatest_origin") != country)
-        ),
+        "location_mismatch": holds(is_elsewhere),
     }
-    flagged = counted.join(origins, "txn_id", "left").select("txn_id", *named(flags))
-    return flagged.withColumn("is_flagged", F.greatest(*flags))
+    return rows.join(origins, "txn_id", "left").select(*rows.columns, *named(flags))
+
+
+def classic_flags(transactions: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Each transaction once, with the static rules, the velocity rule and whether any holds."""
+    columns = ["amount", "country"]
+    counted = along_cards(
+        transactions, columns, lambda cards, rows: cards.timed_sums(rows, recent=count_within())
+    ).unionByName(_unplaced(transactions, columns), allowMissingColumns=True)
+    flags = ["over_limit", "blocked_country", "high_velocity", "location_mismatch"]
+    return (
+        with_static_rules(counted, sessions)
+        .withColumn("high_velocity", holds(F.col("recent") > VELOCITY_LIMIT))
+        .select("txn_id", *flags, F.greatest(*flags).alias("is_flagged"))
+    )
 
 
 def legacy_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag each transaction by amount limit, blocked country, velocity and location mismatch."""
     tables = Tables(spark, data_dir)
     return classic_flags(tables.transactions, tables.sessions)
+
+
+def merged_alerts(tables: Tables) -> DataFrame:
+    """Each transaction that any detector flags, with the names of all that do."""
+    hits = rule_hits(tables.transactions, tables.profiles, "country")
+    judged = with_review_flag(with_static_rules(hits, tables.sessions), tables.review_flags)
+    own_rules = {rule: F.col(rule) for rule in (*RULE_WEIGHTS, *STATIC_RULES)}
+    detectors = {**own_rules, "current_engine": F.col("is_flagged")}
+    return judged.where(F.greatest(*detectors.values())).select(
+        "txn_id", "card_id", "txn_time", "amount", names_where(detectors).alias("raised_by")
+    )
+
+
+def combined_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One review list from the new rules, the classic ones and the current engine together."""
+    return merged_alerts(Tables(spark, data_dir))

@@ -27,6 +27,7 @@ HELD_OUT_DAYS = 60
 THRESHOLDS = (0.5, 0.7, 0.9)
 FRAUD_MODEL = "fraud-model"
 MODEL_METRICS = "fraud-model-metrics"
+MODEL_SCORES = "fraud-model-scores"
 
 _SCORES = {"txn_id": "string", "is_fraud": "boolean", "fraud_score": "double"}
 _IMPORTANCES = {
@@ -125,6 +126,14 @@ def train_fraud_model(
     return scored
 
 
+def score_with_saved_model(spark: SparkSession, data_dir: str, analytics_dir: str) -> DataFrame:
+    """Score every payment with the model that `train_fraud_model` saved in the zone."""
+    model = PipelineModel.load(child(analytics_dir, FRAUD_MODEL))
+    scored = with_fraud_score(input_rows(Tables(spark, data_dir)), model)
+    scores = scored.select("txn_id", "fraud_score", utc_date("txn_time").alias("txn_date"))
+    return publish(scores, analytics_dir, MODEL_SCORES, ["txn_date"])
+
+
 def feature_importances(model: PipelineModel, examples: Examples) -> DataFrame:
     """How much the held-out loss rises when a feature is replaced by its training mean.
 

@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from fraudloom.functions.logic import ColumnOrName
 from fraudloom.functions.rules import risk_traits
 from fraudloom.functions.times import is_night
+from fraudloom.plans.behaviour.attacks import is_probe
 from fraudloom.plans.context import with_devices
 from fraudloom.plans.modelling.features import behaviour_features
 from fraudloom.sources.tables import Tables
 
-# Thieves try a card with a payment below this amount before they use it.
-PROBE_AMOUNT = 5
 MAX_LOGINS = 10
 
 
@@ -38,7 +37,7 @@ def payment_signals() -> dict[str, Column]:
     logins = F.col("max_login_attempts")
     signals = {
         **risk_traits(),
-        "probe_amount": F.col("amount").between(0, PROBE_AMOUNT),
+        "probe_amount": is_probe(),
         "above_usual_amount": doublings("amount_ratio"),
         "above_daily_spend": doublings(F.col("spend_ratio") * 30),
         "payments_10m": doublings("txn_count_10m"),

@@ -12,6 +12,9 @@ from fraudloom.sources.tables import Tables
 MIN_CORRIDOR_SIZE = 30
 RATE_COLUMNS = ("txn_count", "fraud_count", "fraud_rate")
 
+# Standard errors to either side of a 95% confidence interval.
+CONFIDENCE_Z = 1.96
+
 
 def fraud_rates(groups: GroupedData, *more: Column) -> DataFrame:
     """`txn_count`, `fraud_count` and `fraud_rate` of grouped payments, and further aggregates."""
@@ -89,3 +92,28 @@ def country_corridor_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud rate and losses for each pair of cardholder country and transaction country."""
     tables = Tables(spark, data_dir)
     return corridor_rates(labelled_payments(tables), tables.profiles)
+
+
+def least_likely_rate(frauds: Column, count: Column, z: float = CONFIDENCE_Z) -> Column:
+    """The lower end of a rate's Wilson score interval, which also holds for few, rare events."""
+    margin = z * F.sqrt(frauds * (1 - frauds / count) + z**2 / 4)
+    return (frauds + z**2 / 2 - margin) / (count + z**2)
+
+
+def risky_corridors(corridors: DataFrame, min_size: int = MIN_CORRIDOR_SIZE) -> DataFrame:
+    """The cross-border `corridor_rates` that exceed the rate of all of them beyond chance."""
+    everywhere = Window.partitionBy()
+    overall = ratio(F.sum("fraud_count").over(everywhere), F.sum("txn_count").over(everywhere))
+    floor = least_likely_rate(F.col("fraud_count"), F.col("txn_count"))
+    return (
+        corridors.withColumns({"least_likely_rate": floor, "overall_rate": overall})
+        .where(F.col("is_cross_border") & (F.col("txn_count") >= min_size))
+        .where((F.col("fraud_count") > 0) & (F.col("least_likely_rate") > F.col("overall_rate")))
+        .drop("is_cross_border")
+    )
+
+
+def corridor_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The international corridors whose fraud is high enough to warrant closer monitoring."""
+    tables = Tables(spark, data_dir)
+    return risky_corridors(corridor_rates(labelled_payments(tables), tables.profiles, min_size=1))

@@ -1,14 +1,20 @@
 """What the fraud reports themselves show."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudloom.functions.codes import standardize_codes
 from fraudloom.functions.logic import ratio
 from fraudloom.functions.money import total
-from fraudloom.plans.context import is_confirmed, is_false_alarm
+from fraudloom.functions.times import DAY, micros_between
+from fraudloom.plans.context import confirmation_times, is_confirmed, is_false_alarm
+from fraudloom.plans.risk.cases import confirmed_fraud
 from fraudloom.sources.tables import Tables
 
+WAITING_DAYS = (1, 3, 7, 14, 30, 60, 90)
+
 
 def _unique(reports: DataFrame, *columns: str) -> DataFrame:
     return standardize_codes(reports.select("report_id", *columns).distinct())
@@ -47,3 +53,34 @@ def reporter_outcomes(reports: DataFrame) -> DataFrame:
 def resolution_by_reporter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross who filed the reports with how they were resolved."""
     return reporter_outcomes(Tables(spark, data_dir).reports)
+
+
+def label_maturity(
+    transactions: DataFrame, reports: DataFrame, waiting_days: Sequence[int] = WAITING_DAYS
+) -> DataFrame:
+    """The part of the confirmed fraud that had been reported within each number of days.
+
+    Fraud without a time, or with a report from before the payment, has no delay and is left out.
+    """
+    delays = (
+        confirmed_fraud(transactions, reports)
+        .join(confirmation_times(reports), "txn_id")
+        .select("amount", micros_between("txn_time", "reported_at").alias("delay"))
+        .where(F.col("delay") >= 0)
+    )
+    is_known = F.col("delay") <= F.col("days_waited") * DAY
+    return (
+        delays.withColumn("days_waited", F.explode(F.lit(list(waiting_days))))
+        .groupBy("days_waited")
+        .agg(
+            F.count_if(is_known).alias("known_count"),
+            ratio(F.count_if(is_known), F.count("*")).alias("known_share"),
+            total("amount", where=~is_known).alias("hidden_amount"),
+        )
+    )
+
+
+def fraud_label_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long to wait before a day's fraud labels can be trusted for training and for gates."""
+    tables = Tables(spark, data_dir)
+    return label_maturity(tables.transactions, tables.reports)

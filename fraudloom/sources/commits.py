@@ -31,17 +31,19 @@ class CommitTable:
         names = Folder(self.spark, self.path).names()
         return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
 
+    def has(self, number: int) -> bool:
+        return self._folder(number).exists()
+
     def commit(self, rows: DataFrame, number: int | None = None) -> None:
         """Add the rows under the next number, or under `number` unless that one is there."""
         if number is None:
             number = max(self.numbers(), default=-1) + 1
-        target = Folder(self.spark, child(self.path, f"{_PREFIX}{number}"))
-        if target.exists():
+        if self.has(number):
             return
         hidden = child(self.path, f"_writing-{uuid.uuid4().hex}")
         typed = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items()]
         rows.selectExpr(*typed).write.parquet(hidden)
-        Folder(self.spark, hidden).rename_to(target)
+        Folder(self.spark, hidden).rename_to(self._folder(number))
 
     def read(self) -> DataFrame:
         """The rows of all commits."""
@@ -66,5 +68,8 @@ class CommitTable:
         reader = self.spark.readStream.schema(ddl(self.schema))
         return reader.option("recursiveFileLookup", True).parquet(self.path)
 
+    def _folder(self, number: int) -> Folder:
+        return Folder(self.spark, child(self.path, f"{_PREFIX}{number}"))
+
     def _numbered_rows(self) -> DataFrame:
         return read_table(self.spark, self.path, {**self.schema, "commit": "bigint"})

@@ -27,6 +27,9 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
         entries = self._files.listStatus(self._path) if self.exists() else []

@@ -7,10 +7,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudloom.sources.filesystem import child
+from fraudloom.sources.filesystem import Folder, child
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_OWN_FOLDER = f"fraudloom-{uuid.uuid4().hex}"
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -24,9 +26,19 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A new path in the shared folder. All paths of one application lie under its id."""
-    application = f"fraudloom-{spark.sparkContext.applicationId}"
-    return child(_shared_folder(spark), application, f"{purpose}-{uuid.uuid4().hex}")
+    """A new path in the folder that this process makes for itself within the shared one."""
+    return child(_shared_folder(spark), _OWN_FOLDER, f"{purpose}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove this process's scratch folder after the block, and with it results that lie there."""
+    own = Folder(spark, child(_shared_folder(spark), _OWN_FOLDER))
+    own.create()
+    try:
+        yield
+    finally:
+        own.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from fraudloom.functions.codes import standardize_codes
 from fraudloom.functions.records import json_body, parse_json, read_as, text_fields
@@ -12,6 +13,7 @@ from fraudloom.sources.filesystem import Folder
 ARRIVAL = ("arrived_at", "topic_partition", "record_offset")
 KAFKA_SCHEME = "kafka://"
 
+_KAFKA_SERVERS = "kafka.bootstrap.servers"
 _RECORD_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss", "timeZone": "UTC"}
 
 
@@ -21,14 +23,17 @@ def record_columns(key: str, members: list[str]) -> dict[str, Column]:
     return {"record_key": F.col(key), "record_value": F.to_json(value, _RECORD_TIMES)}
 
 
-def decode_transactions(records: DataFrame, schema: schemas.Schema = schemas.TRANSACTIONS) -> DataFrame:
+def decode_transactions(
+    records: DataFrame, schema: schemas.Schema = schemas.TRANSACTIONS
+) -> DataFrame:
     """Add the columns in `schema` of the transaction that each record holds, codes standardized.
 
     `txn_id` is null for an unusable record: one that is not a JSON object with a text id.
     """
     details = {name: kind for name, kind in schema.items() if name != "txn_id"}
     members = ["txn_id variant", *[text_fields([schemas.source_name(name)]) for name in details]]
-    parsed = records.withColumn("_parsed", parse_json("record_value", f"struct<{', '.join(members)}>"))
+    layout = f"struct<{', '.join(members)}>"
+    parsed = records.withColumn("_parsed", parse_json("record_value", layout))
     body = F.col("_body")
     txn_id = F.when(F.schema_of_variant(body["txn_id"]) == "STRING", body["txn_id"].cast("string"))
     typed = {name: read_as(body[schemas.source_name(name)], kind) for name, kind in details.items()}
@@ -55,6 +60,16 @@ def from_kafka(messages: DataFrame) -> DataFrame:
     )
 
 
+def to_kafka(records: DataFrame) -> DataFrame:
+    """Keyed records as rows for Spark's Kafka sink."""
+    return records.select(F.col("record_key").alias("key"), F.col("record_value").alias("value"))
+
+
+def kafka_writer(records: DataFrame, servers: str, topic: str) -> DataStreamWriter:
+    writer = to_kafka(records).writeStream.format("kafka")
+    return writer.option(_KAFKA_SERVERS, servers).option("topic", topic)
+
+
 def stream_files(
     spark: SparkSession, path: str, schema: schemas.Schema, batch_bytes: int | None = None
 ) -> DataFrame:
@@ -77,5 +92,5 @@ def stream_topic(spark: SparkSession, source: str) -> DataFrame:
     if not source.startswith(KAFKA_SCHEME):
         return stream_files(spark, source, schemas.TOPIC_RECORDS)
     servers, _, topic = source.removeprefix(KAFKA_SCHEME).partition("/")
-    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
-    return from_kafka(spark.readStream.format("kafka").options(**options).load())
+    reader = spark.readStream.format("kafka").option(_KAFKA_SERVERS, servers)
+    return from_kafka(reader.options(subscribe=topic, startingOffsets="earliest").load())

@@ -10,9 +10,8 @@ from fraudloom.functions.codes import lower_code
 from fraudloom.functions.logic import ratio
 from fraudloom.functions.times import utc_date
 from fraudloom.operators.joins import lookup
-from fraudloom.sources.commits import CommitTable
 from fraudloom.sources.scratch import materialize
-from fraudloom.sources.tables import Tables
+from fraudloom.sources.tables import Tables, read_table
 from fraudloom.sources.topic import first_arrival_date
 from fraudloom.streaming.ingest import live_transactions, replay_through
 from fraudloom.streaming.job import StreamJob
@@ -25,9 +24,12 @@ DEVIATIONS = {
     "is_new_category": "boolean",
 }
 
+_NAME = "deviations"
+_CARD_CATEGORY = ["card_id", "merchant_category"]
 
-def live_deviations(job: StreamJob) -> CommitTable:
-    return job.table("deviations", DEVIATIONS)
+
+def live_deviations(job: StreamJob) -> DataFrame:
+    return read_table(job.spark, job.output(_NAME), DEVIATIONS)
 
 
 def spending_habits(transactions: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ def spending_habits(transactions: DataFrame) -> DataFrame:
     varies = F.min("amount") < F.max("amount")
     return (
         rows.distinct()
-        .groupingSets([["card_id"], ["card_id", "merchant_category"]], "card_id", "merchant_category")
+        .groupingSets([["card_id"], _CARD_CATEGORY], *_CARD_CATEGORY)
         .agg(
             (F.grouping("merchant_category") == 1).alias("is_overall"),
             F.count("*").alias("baseline_count"),
@@ -48,13 +50,10 @@ def spending_habits(transactions: DataFrame) -> DataFrame:
 
 
 def deviations(transactions: DataFrame, habits: DataFrame) -> DataFrame:
+    """Each transaction against its card's `spending_habits`; works on a stream or a table."""
     overall = habits.where("is_overall").drop("merchant_category")
-    used = habits.where("NOT is_overall").select(
-        "card_id", "merchant_category", F.lit(True).alias("was_used")
-    )
-    compared = lookup(transactions, overall, "card_id").join(
-        used, ["card_id", "merchant_category"], "left"
-    )
+    used = habits.where("NOT is_overall").select(*_CARD_CATEGORY, F.lit(True).alias("was_used"))
+    compared = lookup(transactions, overall, "card_id").join(used, _CARD_CATEGORY, "left")
     can_tell = F.col("merchant_category").isNotNull() & F.col("baseline_count").isNotNull()
     return compared.select(
         "txn_id",
@@ -67,11 +66,7 @@ def deviations(transactions: DataFrame, habits: DataFrame) -> DataFrame:
 
 def start_deviations(job: StreamJob, habits: DataFrame) -> StreamingQuery:
     """Store each ingested transaction's deviation from its card's `spending_habits`."""
-
-    def compare(batch: DataFrame, number: int) -> None:
-        live_deviations(job).commit(deviations(batch, habits), number)
-
-    return job.on_each_batch("deviations", live_transactions(job).stream(), compare)
+    return job.append(_NAME, deviations(live_transactions(job).stream(), habits))
 
 
 def stream_deviation_from_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,4 +74,4 @@ def stream_deviation_from_baseline(spark: SparkSession, data_dir: str) -> DataFr
     tables = Tables(spark, data_dir)
     is_before = utc_date("txn_time") < first_arrival_date(tables.topic_records)
     habits = materialize(spending_habits(tables.transactions.where(is_before)))
-    return live_deviations(replay_through(tables, partial(start_deviations, habits=habits))).read()
+    return live_deviations(replay_through(tables, partial(start_deviations, habits=habits)))

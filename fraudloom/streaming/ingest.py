@@ -11,7 +11,7 @@ from fraudloom.sources import schemas
 from fraudloom.sources.commits import CommitTable
 from fraudloom.sources.tables import Tables
 from fraudloom.sources.topic import ARRIVAL, decode_transactions
-from fraudloom.streaming.job import StreamJob
+from fraudloom.streaming.job import StreamJob, interval_text
 from fraudloom.streaming.replay import replay_topic
 
 ARRIVAL_METRICS = "arrivals"
@@ -31,13 +31,24 @@ def dead_letters(job: StreamJob) -> CommitTable:
     return job.table("dead-letters", schemas.TOPIC_RECORDS)
 
 
-def start_ingest(job: StreamJob, records: DataFrame) -> StreamingQuery:
-    """Decode the records, set the unusable ones aside and drop repeats, however late they come.
+def _first_places(job: StreamJob, records: DataFrame) -> DataFrame:
+    """Whenever an id occurs, the place in the topic of the `first` record remembered for it.
 
-    The state holds, per transaction id, only the place of its first record. It is emitted
-    beside the records whenever the id occurs, and the record at that place is the one to store.
-    Unlike `dropDuplicates`, this picks the first arrival within a batch too.
+    Unlike `dropDuplicates`, an aggregation finds the first arrival within a batch too, and
+    shrinks a flood of repeats before the shuffle. With a horizon, each record is remembered in
+    two overlapping windows of arrival time, which can be forgotten. A repeat within the horizon
+    shares at least one of them with the original.
     """
+    ids = job.within_horizon(decode_transactions(records, {"txn_id": "string"}), "arrived_at")
+    keys = ["txn_id"]
+    if job.horizon:
+        length, slide = interval_text(2 * job.horizon), interval_text(job.horizon)
+        keys.append(F.window("arrived_at", length, slide))
+    return ids.groupBy(*keys).agg(F.min(F.struct(*ARRIVAL)).alias("first")).select("first")
+
+
+def start_ingest(job: StreamJob, records: DataFrame) -> StreamingQuery:
+    """Decode the records, set the unusable ones aside and store the first one of each id."""
     is_usable = F.col("txn_id").isNotNull()
     delay = micros_between("txn_time", "arrived_at") / SECOND
     decoded = decode_transactions(records).observe(
@@ -47,23 +58,19 @@ def start_ingest(job: StreamJob, records: DataFrame) -> StreamingQuery:
         F.avg(delay).alias("avg_delay_seconds"),
         F.max(delay).alias("max_delay_seconds"),
     )
-    first_places = (
-        decode_transactions(records, {"txn_id": "string"})
-        .groupBy("txn_id")
-        .agg(F.min(F.struct(*ARRIVAL)).alias("first"))
-        .select("first")
-    )
 
     def store(batch: DataFrame, number: int) -> None:
         arrived = batch.where(F.col("first").isNull())
         firsts = batch.where(F.col("first").isNotNull()).select("first.*")
+        if job.horizon:
+            firsts = firsts.groupBy(*ARRIVAL).count().where(F.col("count") == 2)
         dead_letters(job).commit(arrived.where(~is_usable).hint("rebalance"), number)
         new = arrived.where(is_usable).join(firsts, list(ARRIVAL), "left_semi")
         live_transactions(job).commit(new, number)
 
-    payload = F.when(~is_usable, F.col("record_value"))
-    rows = decoded.withColumn("record_value", payload)
-    return job.on_each_batch("ingest", rows.unionByName(first_places, True), store)
+    rows = decoded.withColumn("record_value", F.when(~is_usable, F.col("record_value")))
+    with_state = rows.unionByName(_first_places(job, records), allowMissingColumns=True)
+    return job.on_each_batch("ingest", with_state, store)
 
 
 def replay_through(

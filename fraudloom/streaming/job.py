@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,16 +13,23 @@ from fraudloom.sources.filesystem import child
 from fraudloom.sources.schemas import Schema
 from fraudloom.sources.scratch import cached, scratch_dir
 from fraudloom.sources.tables import no_rows
+from fraudloom.sources.topic import kafka_writer
 
-# State is kept on disk, and a batch only uploads its changes to the restart folder.
+# State is kept on disk, a batch only uploads its changes to the restart folder, and no write is
+# preceded by a read just to count the keys.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
+def interval_text(duration: timedelta) -> str:
+    return f"{duration // timedelta(seconds=1)} seconds"
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, the settings that the session leaves unset."""
@@ -41,12 +49,16 @@ class StreamJob:
 
     With an `interval`, such as "5 seconds", stages run side by side until they are stopped.
     Without one, starting a stage works off the input that is there and then returns.
+
+    With a `horizon`, stages forget the ids and windows that are older than that, which bounds
+    their state. Without one they remember everything, and no lateness changes a result.
     """
 
     spark: SparkSession
     output_dir: str
     state_dir: str
     interval: str | None = None
+    horizon: timedelta | None = None
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> "StreamJob":
@@ -60,23 +72,46 @@ class StreamJob:
         """An output that takes one commit per micro-batch, so a replayed batch adds nothing."""
         return CommitTable(self.spark, self.output(name), schema)
 
+    def within_horizon(self, rows: DataFrame, time: str) -> DataFrame:
+        """The rows with the horizon, if there is one, as the watermark of their `time`."""
+        return rows.withWatermark(time, interval_text(self.horizon)) if self.horizon else rows
+
     def append(self, name: str, rows: DataFrame) -> StreamingQuery:
         """Start a stage that appends final rows to the output `name`, exactly once."""
-        return self._start(name, rows.writeStream.format("parquet").option("path", self.output(name)))
+        writer = rows.writeStream.format("parquet").option("path", self.output(name))
+        return self._start(name, writer)
+
+    def send(self, name: str, records: DataFrame, servers: str) -> StreamingQuery:
+        """Start a stage that sends keyed records to the Kafka topic `name`, at least once."""
+        return self._start(f"send-{name}", kafka_writer(records, servers, name))
+
+    def commit_changes(self, name: str, rows: DataFrame, table: CommitTable) -> StreamingQuery:
+        """Start a stage that commits the new and changed rows of each batch to a table."""
+
+        def commit_batch(batch: DataFrame, number: int) -> None:
+            if table.has(number):
+                # A replayed batch is stored already, but only computing it advances the state.
+                batch.write.format("noop").mode("append").save()
+            else:
+                table.commit(batch, number)
+
+        return self._start(name, rows.writeStream.outputMode("update").foreachBatch(commit_batch))
 
     def on_each_batch(
         self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
-        """Start a stage that hands the new and changed rows of each numbered batch to `handle`."""
+        """Start a stage that hands the new and changed rows of each numbered batch to `handle`.
+
+        The batch is computed once and whole beforehand, so `handle` may read it many times or,
+        if it has written this batch before, not at all.
+        """
 
         def handle_batch(batch: DataFrame, number: int) -> None:
             # A stateful stream turns adaptive execution off in its session. The union moves the
             # batch to the job's own session, where the joins of `handle` can split hot keys.
             with cached(no_rows(self.spark, dict(batch.dtypes)).union(batch)) as kept:
-                # State only advances if the whole batch is computed, even when `handle` finds
-                # that it has written this batch before.
-                kept.write.format("noop").mode("append").save()
-                handle(kept, number)
+                if kept.count():
+                    handle(kept, number)
 
         return self._start(name, rows.writeStream.outputMode("update").foreachBatch(handle_batch))
 

@@ -33,7 +33,7 @@ PROGRESS = {
     "rows_per_second": "double",
     "avg_delay_seconds": "double",
     "max_delay_seconds": "double",
-    "state_rows": "bigint",
+    "state_bytes": "bigint",
 }
 
 
@@ -135,7 +135,7 @@ def _progress_row(progress: StreamingQueryProgress) -> tuple:
         arrivals.input_rows / seconds,
         arrivals.avg_delay_seconds,
         arrivals.max_delay_seconds,
-        sum(state.numRowsTotal for state in progress.stateOperators),
+        sum(state.memoryUsedBytes for state in progress.stateOperators),
     )
 
 

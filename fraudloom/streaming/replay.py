@@ -7,6 +7,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudloom.operators.skew import hot_key_filter
 from fraudloom.sources import schemas
 from fraudloom.sources.filesystem import Folder
 from fraudloom.sources.scratch import scratch_dir
@@ -25,8 +26,15 @@ def _batch_bytes(spark: SparkSession) -> int:
 
 
 def replay_transactions(tables: Tables) -> DataFrame:
-    """The stored transactions as a stream of batches that suit the size of the cluster."""
+    """The stored transactions as a stream of batches that suit the size of the cluster.
+
+    A stream drops the copies of a transaction in a single task. If the table is flooded with
+    copies of one, they are therefore dropped beforehand.
+    """
     path = tables.path("card_transactions")
+    if hot_key_filter(tables.transactions, ["txn_id"]) is not None:
+        path = scratch_dir(tables.spark, "transactions")
+        tables.transactions.distinct().write.parquet(path)
     return stream_files(tables.spark, path, schemas.TRANSACTIONS, _batch_bytes(tables.spark))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fraudloom.domain import VELOCITY_LIMIT
+from fraudloom.domain import VELOCITY_LIMIT, VELOCITY_SECONDS
 from fraudloom.functions.logic import holds
 from fraudloom.functions.rules import is_over_spend, verdict
 from fraudloom.functions.times import period_number, utc_date
@@ -28,6 +28,7 @@ RECORD = {"record_key": "string", "record_value": "string"}
 SCORES = {**RECORD, **MESSAGE, "txn_time": "timestamp", "arrived_at": "timestamp"}
 
 _SCORES_OUTPUT = "fraud-scores"
+_ALERTS_OUTPUT = "fraud-alerts"
 _WINDOW = ["card_id", "window"]
 
 
@@ -43,7 +44,7 @@ def read_scores(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def live_alerts(job: StreamJob) -> CommitTable:
     """The records of the transactions that triggered a rule."""
-    return job.table("fraud-alerts", RECORD)
+    return job.table(_ALERTS_OUTPUT, RECORD)
 
 
 def card_facts(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -101,13 +102,13 @@ def start_scoring(job: StreamJob, cards: DataFrame) -> StreamingQuery:
     Velocity is counted in clock-aligned windows by order of arrival: a verdict is final, and a
     late transaction is judged when it comes. The state is one count per card and window.
     """
-    window = period_number("txn_time", VELOCITY_SPAN)
-    transactions = live_transactions(job).stream().withColumn("window", window)
+    transactions = live_transactions(job).stream()
     crowded = (
-        transactions.where(is_placed())
-        .groupBy(*_WINDOW)
+        job.within_horizon(transactions.where(is_placed()), "txn_time")
+        .groupBy("card_id", F.window("txn_time", f"{VELOCITY_SECONDS} seconds"))
         .agg(F.count("*").alias("total"))
         .where(F.col("total") > VELOCITY_LIMIT)
+        .withColumn("window", period_number("window.start", VELOCITY_SPAN))
     )
 
     def score(batch: DataFrame, number: int) -> None:
@@ -118,7 +119,16 @@ def start_scoring(job: StreamJob, cards: DataFrame) -> StreamingQuery:
             alerts = scores.where(F.size("triggered_rules") > 0)
             live_alerts(job).commit(alerts.hint("rebalance"), number)
 
-    return job.on_each_batch("scoring", transactions.unionByName(crowded, True), score)
+    rows = transactions.withColumn("window", period_number("txn_time", VELOCITY_SPAN))
+    return job.on_each_batch("scoring", rows.unionByName(crowded, allowMissingColumns=True), score)
+
+
+def start_sending(job: StreamJob, servers: str) -> list[StreamingQuery]:
+    """Forward the stored score and alert records to the Kafka topics of the same names."""
+    return [
+        job.send(_SCORES_OUTPUT, live_scores(job).stream(), servers),
+        job.send(_ALERTS_OUTPUT, live_alerts(job).stream(), servers),
+    ]
 
 
 def replay_scoring(tables: Tables, min_parts: int = 1) -> StreamJob:

@@ -1,7 +1,8 @@
 """Windowed activity per card on a stream of transactions.
 
-No transaction is dropped as late, so no window is ever final: each batch commits the windows
-that it changed, and the newest version of a window is its value.
+A late transaction still counts, unless it is beyond the job's horizon, so results are not held
+back until a window is final: each batch commits the windows that it changed, and the newest
+version of a window is its value.
 """
 
 from collections.abc import Callable
@@ -44,13 +45,19 @@ def _sliding(job: StreamJob) -> CommitTable:
     return job.table("sliding-velocity", CARD_WINDOWS)
 
 
-def card_windows(transactions: DataFrame, slide_seconds: int) -> DataFrame:
+def _each_once(job: StreamJob, transactions: DataFrame) -> DataFrame:
+    if job.horizon is None:
+        return transactions.dropDuplicates(["txn_id"])
+    return job.within_horizon(transactions, "txn_time").dropDuplicatesWithinWatermark(["txn_id"])
+
+
+def _card_windows(job: StreamJob, transactions: DataFrame, slide_seconds: int) -> DataFrame:
     """Each card's distinct transactions in ten-minute windows that start every `slide_seconds`."""
     window = F.window("txn_time", f"{VELOCITY_SECONDS} seconds", f"{slide_seconds} seconds")
+    cents = F.zeroifnull(to_cents("amount")).alias("cents")
+    rows = transactions.where(is_placed()).select("txn_id", "card_id", "txn_time", cents)
     return (
-        transactions.where(is_placed())
-        .select("txn_id", "card_id", "txn_time", F.zeroifnull(to_cents("amount")).alias("cents"))
-        .dropDuplicates(["txn_id"])
+        _each_once(job, rows)
         .groupBy("card_id", window)
         .agg(
             F.count("*").alias("txn_count"),
@@ -64,8 +71,9 @@ def card_windows(transactions: DataFrame, slide_seconds: int) -> DataFrame:
 
 
 def start_tumbling_velocity(job: StreamJob, transactions: DataFrame) -> StreamingQuery:
-    windows = card_windows(transactions, VELOCITY_SECONDS).select(*TUMBLING_WINDOWS)
-    return job.on_each_batch("tumbling-velocity", windows, _tumbling(job).commit)
+    """Keep count and amount of each card's clock-aligned ten-minute windows up to date."""
+    windows = _card_windows(job, transactions, VELOCITY_SECONDS).select(*TUMBLING_WINDOWS)
+    return job.commit_changes("tumbling-velocity", windows, _tumbling(job))
 
 
 def tumbling_velocity(job: StreamJob) -> DataFrame:
@@ -74,8 +82,9 @@ def tumbling_velocity(job: StreamJob) -> DataFrame:
 
 
 def start_sliding_velocity(job: StreamJob, transactions: DataFrame) -> StreamingQuery:
-    alerts = card_windows(transactions, SLIDE_SECONDS).where("is_alert").select(*CARD_WINDOWS)
-    return job.on_each_batch("sliding-velocity", alerts, _sliding(job).commit)
+    """Store the overlapping ten-minute windows in which a card is above the limit."""
+    alerts = _card_windows(job, transactions, SLIDE_SECONDS).where("is_alert").select(*CARD_WINDOWS)
+    return job.commit_changes("sliding-velocity", alerts, _sliding(job))
 
 
 def sliding_alerts(job: StreamJob) -> DataFrame:
