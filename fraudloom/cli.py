@@ -183,7 +183,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run a command. The status is 1 if the data is at fault and 2 if the arguments are.
+    """Run a command. The status is 1 if the data fails a check and 2 for wrong arguments.
 
     Unless it is given a session, it starts one and clears its scratch space at the end.
     """

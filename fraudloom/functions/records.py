@@ -4,6 +4,7 @@ Fields are taken as text first and typed one by one, so that an unreadable field
 and costs neither its record nor its file.
 """
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -20,6 +21,9 @@ _JSON_OPTIONS = {
     "columnNameOfCorruptRecord": "_broken",
 }
 
+# The name of an envelope's last member, which no source can know and so none can forge.
+_SEAL = uuid.uuid4().hex
+
 
 def text_fields(names: Iterable[str]) -> str:
     """Struct fields of type string, as schema text."""
@@ -42,13 +46,14 @@ def parse_json(text: ColumnOrName, kind: str) -> Column:
     Spark's parser stops after the first value and takes an object for an array of one. Parsed
     as a member of an envelope, text with a wrong shape or with more after its end fails instead.
     """
-    envelope = F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}'))
-    return F.from_json(envelope, f"body {kind}, complete boolean, _broken string", _JSON_OPTIONS)
+    envelope = F.concat(F.lit('{"members":{"body":'), text, F.lit(f',"{_SEAL}":null' + "}}"))
+    return F.from_json(envelope, f"members map<string, {kind}>, _broken string", _JSON_OPTIONS)
 
 
 def json_body(parsed: Column) -> Column:
     """The value that `parse_json` read; null if the text was anything else."""
-    return F.when(parsed["complete"] & parsed["_broken"].isNull(), parsed["body"])
+    is_sealed = F.map_keys(parsed["members"]) == F.lit(["body", _SEAL])
+    return F.when(is_sealed & parsed["_broken"].isNull(), parsed["members"]["body"])
 
 
 def read_as(text: Column, kind: str) -> Column:

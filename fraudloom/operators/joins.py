@@ -4,23 +4,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def detached(key: str) -> Column:
-    """A copy of a text key in which Spark does not recognize the key.
-
-    Adaptive execution splits the hot keys of a join only if both sides come straight from a
-    shuffle and no later step relies on the join's partitioning. Joining or grouping by the copy
-    keeps a step that uses the same key from sharing the join's shuffle.
-    """
+def _detached(key: str) -> Column:
+    """A copy of a text key in which Spark does not recognize the key."""
     return F.concat(key, F.lit(""))
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join many rows to a dimension that has one row per text key.
 
-    Spark broadcasts the dimension if it measures it as small, and otherwise splits hot keys.
+    Spark broadcasts the dimension if it measures it as small. Otherwise adaptive execution
+    splits the partitions of hot keys, but only if the join shares its shuffle with no other
+    step. The key is therefore detached from the aggregation that made the dimension, and from
+    whatever groups the result.
     """
-    other = dimension.withColumn("_lookup_key", detached(key)).drop(key)
-    return rows.join(other, F.col(key) == F.col("_lookup_key"), how).drop("_lookup_key")
+    other = dimension.withColumn("_lookup_key", _detached(key)).drop(key)
+    joined = rows.join(other, F.col(key) == F.col("_lookup_key"), how)
+    return joined.drop("_lookup_key").withColumn(key, _detached(key))
 
 
 def unseen(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:

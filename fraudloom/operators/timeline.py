@@ -143,12 +143,12 @@ class Timeline:
             frame = window.rangeBetween(Window.unboundedPreceding, -delay)
             return _or_zero(F.sum(value).over(frame))
 
-        return rows.withColumns(
-            {
-                name: reduce(operator.add, [in_effect(*term) for term in terms.items()])
-                for name, terms in sums.items()
-            }
-        )
+        totals = {
+            name: reduce(operator.add, [in_effect(*term) for term in terms.items()])
+            for name, terms in sums.items()
+        }
+        # Sorting by the whole order spares a scan that follows a sort of its own.
+        return rows.sortWithinPartitions(*self.keys, *self.order).withColumns(totals)
 
 
 class SlicedTimeline(Timeline):

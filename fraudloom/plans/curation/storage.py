@@ -15,7 +15,7 @@ from fraudloom.sources.filesystem import child
 from fraudloom.sources.formats import FORMATS
 from fraudloom.sources.landing import json_records
 from fraudloom.sources.scratch import cached, scratch_dir
-from fraudloom.sources.tables import Tables, overwrite_table, table_writer
+from fraudloom.sources.tables import Tables, overwrite_table
 from fraudloom.sources.topic import record_columns
 
 REPORTS_WITH_FEE = Dataset(
@@ -92,13 +92,14 @@ def partition_sizes(table: DataFrame, *partition_by: str) -> DataFrame:
     )
 
 
-def audit_partition_storage(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_partition_storage(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None
+) -> DataFrame:
     """Store the transactions by channel and measure the partitions, to reveal skew."""
     transactions = Tables(spark, data_dir).transactions.distinct()
     rows = transactions.withColumn("channel", null_if_empty(lower_code("channel")))
-    path = scratch_dir(spark, "by-channel")
-    table_writer(rows, ["channel"]).parquet(path)
-    return partition_sizes(spark.read.schema(rows.schema).parquet(path), "channel")
+    stored = overwrite_table(rows, target_dir or scratch_dir(spark, "by-channel"), ["channel"])
+    return partition_sizes(stored, "channel")
 
 
 def transaction_records(transactions: DataFrame) -> DataFrame:

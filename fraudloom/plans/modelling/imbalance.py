@@ -20,9 +20,8 @@ def class_weights(labelled: DataFrame, reports: DataFrame) -> DataFrame:
         )
     )
     both = F.sum("txn_count").over(Window.partitionBy())
-    return classes.withColumns(
-        {"class_share": ratio("txn_count", both), "class_weight": ratio(both, 2 * F.col("txn_count"))}
-    )
+    weight = ratio(both, 2 * F.col("txn_count"))
+    return classes.withColumns({"class_share": ratio("txn_count", both), "class_weight": weight})
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,7 +100,8 @@ def indicator_weights(labelled: DataFrame, indicators: Mapping[str, Column]) ->
     terms = []
     if frauds.any() and others.any():
         design = np.column_stack([np.ones(len(cells)), cells[:, :-2]])
-        terms = list(zip(["intercept", *indicators], _balanced_logit(design, frauds, others).tolist()))
+        weights = _balanced_logit(design, frauds, others).tolist()
+        terms = list(zip(["intercept", *indicators], weights))
     return constant_rows(labelled.sparkSession, {"term": "string", "weight": "double"}, terms)
 
 

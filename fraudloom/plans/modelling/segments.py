@@ -49,4 +49,5 @@ def with_segment(usage: DataFrame, segments: int = SEGMENTS) -> DataFrame:
 def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group cards that are used alike, so that false positives can be compared between groups."""
     tables = Tables(spark, data_dir)
-    return with_segment(card_usage(with_review_flag(labelled_payments(tables), tables.review_flags)))
+    judged = with_review_flag(labelled_payments(tables), tables.review_flags)
+    return with_segment(card_usage(judged))

@@ -20,7 +20,8 @@ def _positive_amounts(transactions: DataFrame, key: str) -> DataFrame:
 
 def category_percentiles(transactions: DataFrame) -> DataFrame:
     amounts = standardize_codes(_positive_amounts(transactions, "merchant_category"))
-    return exact_percentiles(amounts, ["merchant_category"], "amount", PERCENTILES).withColumnsRenamed(
+    ranges = exact_percentiles(amounts, ["merchant_category"], "amount", PERCENTILES)
+    return ranges.withColumnsRenamed(
         {"row_count": "txn_count", "least": "min_amount", "greatest": "max_amount"}
     )
 

@@ -7,7 +7,7 @@ from fraudloom.functions.times import utc_date
 from fraudloom.operators.components import connected_components
 from fraudloom.operators.dedup import drop_copies
 from fraudloom.operators.joins import lookup
-from fraudloom.plans.context import is_confirmed, with_fraud
+from fraudloom.plans.context import is_confirmed
 from fraudloom.sources.scratch import materialize
 from fraudloom.sources.tables import Tables
 
@@ -15,7 +15,7 @@ from fraudloom.sources.tables import Tables
 def confirmed_fraud(transactions: DataFrame, reports: DataFrame) -> DataFrame:
     """Each transaction with a confirmed report, once and unchanged."""
     confirmed = reports.where(is_confirmed()).select("txn_id").distinct()
-    return drop_copies(lookup(transactions, confirmed, "txn_id", "left_semi"), "txn_id")
+    return drop_copies(transactions, "txn_id").join(confirmed, "txn_id", "left_semi")
 
 
 def confirmed_fraud_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,21 +28,28 @@ def hotspot_victims(transactions: DataFrame, reports: DataFrame) -> DataFrame:
     """The cards with fraud at each hotspot, with the hotspot's least card as its `anchor`.
 
     A hotspot is a merchant and day with fraud on several cards and on at least half its payments.
+    Few spots meet the first condition, and only their payments are counted for the second.
     """
-    spot = F.concat_ws("/", utc_date("txn_time"), "merchant_id").alias("spot")
-    placed = transactions.dropna(subset=["card_id", "merchant_id", "txn_time"])
-    rows = with_fraud(drop_copies(placed.select("txn_id", "card_id", spot), "txn_id"), reports)
-    victim = F.when(F.col("is_fraud"), F.col("card_id"))
-    tallies = rows.groupBy("spot", victim.alias("card_id")).count().transform(materialize)
-    frauds = F.sum(F.when(F.col("card_id").isNotNull(), F.col("count")))
-    is_hot = (F.min("card_id") < F.max("card_id")) & (frauds * 2 >= F.sum("count"))
+    spot = F.concat_ws("/", F.unix_date(utc_date("txn_time")), "merchant_id").alias("spot")
+    complete = transactions.dropna(subset=["card_id", "merchant_id", "txn_time"])
+    placed = complete.select("txn_id", "card_id", spot)
+    victims = materialize(confirmed_fraud(placed, reports).groupBy("spot", "card_id").count())
+    suspects = (
+        victims.groupBy("spot")
+        .agg(
+            F.min("card_id").alias("anchor"),
+            F.count("*").alias("cards"),
+            F.sum("count").alias("frauds"),
+        )
+        .where(F.col("cards") > 1)
+    )
     hotspots = (
-        tallies.groupBy("spot")
-        .agg(F.min("card_id").alias("anchor"), is_hot.alias("is_hot"))
-        .where("is_hot")
+        lookup(placed, suspects, "spot", "inner")
+        .groupBy("spot", "anchor", "frauds")
+        .agg(F.count_distinct("txn_id").alias("payments"))
+        .where(F.col("frauds") * 2 >= F.col("payments"))
     )
-    victims = lookup(tallies.dropna(subset="card_id"), hotspots, "spot", "inner")
-    return victims.select("spot", "card_id", "anchor")
+    return lookup(victims, hotspots, "spot", "inner").select("spot", "card_id", "anchor")
 
 
 def fraud_cases(transactions: DataFrame, reports: DataFrame) -> DataFrame:

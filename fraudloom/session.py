@@ -3,8 +3,10 @@
 The library gives the same results in any session; these settings only affect speed.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 JOB_SETTINGS = {
@@ -36,3 +38,13 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("fraudloom")
     return builder.config(map=options).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that one's small stages and commits leave no core idle.
+
+    Waits for all of them, then returns their results or raises the first failure.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -10,6 +10,7 @@ from fraudloom.functions.codes import lower_code
 from fraudloom.functions.logic import ratio
 from fraudloom.functions.times import utc_date
 from fraudloom.operators.joins import lookup
+from fraudloom.operators.skew import within_keys
 from fraudloom.sources.scratch import materialize
 from fraudloom.sources.tables import Tables, read_table
 from fraudloom.sources.topic import first_arrival_date
@@ -38,7 +39,7 @@ def spending_habits(transactions: DataFrame) -> DataFrame:
     rows = transactions.dropna(subset="card_id").select("txn_id", "card_id", "amount", category)
     varies = F.min("amount") < F.max("amount")
     return (
-        rows.distinct()
+        within_keys(rows, ["card_id"], DataFrame.distinct)
         .groupingSets([["card_id"], _CARD_CATEGORY], *_CARD_CATEGORY)
         .agg(
             (F.grouping("merchant_category") == 1).alias("is_overall"),

@@ -7,14 +7,14 @@ version of a window is its value.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fraudloom.domain import VELOCITY_LIMIT, VELOCITY_SECONDS
 from fraudloom.functions.logic import holds
 from fraudloom.functions.money import MONEY_TOTAL, from_cents, to_cents, total
-from fraudloom.functions.times import micros_between
+from fraudloom.functions.times import SECOND, micros_between
 from fraudloom.plans.behaviour.cards import VELOCITY_SPAN, is_placed
 from fraudloom.sources.commits import CommitTable
 from fraudloom.sources.tables import Tables
@@ -46,19 +46,19 @@ def _sliding(job: StreamJob) -> CommitTable:
 
 
 def _each_once(job: StreamJob, transactions: DataFrame) -> DataFrame:
+    """The distinct transactions that have a card and a time, with their amount in `cents`."""
+    cents = F.zeroifnull(to_cents("amount")).alias("cents")
+    rows = transactions.where(is_placed()).select("txn_id", "card_id", "txn_time", cents)
     if job.horizon is None:
-        return transactions.dropDuplicates(["txn_id"])
-    return job.within_horizon(transactions, "txn_time").dropDuplicatesWithinWatermark(["txn_id"])
+        return rows.dropDuplicates(["txn_id"])
+    return job.within_horizon(rows, "txn_time").dropDuplicatesWithinWatermark(["txn_id"])
 
 
-def _card_windows(job: StreamJob, transactions: DataFrame, slide_seconds: int) -> DataFrame:
-    """Each card's distinct transactions in ten-minute windows that start every `slide_seconds`."""
-    window = F.window("txn_time", f"{VELOCITY_SECONDS} seconds", f"{slide_seconds} seconds")
-    cents = F.zeroifnull(to_cents("amount")).alias("cents")
-    rows = transactions.where(is_placed()).select("txn_id", "card_id", "txn_time", cents)
-    return (
-        _each_once(job, rows)
-        .groupBy("card_id", window)
+def start_tumbling_velocity(job: StreamJob, transactions: DataFrame) -> StreamingQuery:
+    """Keep count and amount of each card's clock-aligned ten-minute windows up to date."""
+    windows = (
+        _each_once(job, transactions)
+        .groupBy("card_id", F.window("txn_time", f"{VELOCITY_SECONDS} seconds"))
         .agg(
             F.count("*").alias("txn_count"),
             from_cents(F.sum("cents")).alias("amount_sum"),
@@ -68,12 +68,7 @@ def _card_windows(job: StreamJob, transactions: DataFrame, slide_seconds: int) -
         )
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
     )
-
-
-def start_tumbling_velocity(job: StreamJob, transactions: DataFrame) -> StreamingQuery:
-    """Keep count and amount of each card's clock-aligned ten-minute windows up to date."""
-    windows = _card_windows(job, transactions, VELOCITY_SECONDS).select(*TUMBLING_WINDOWS)
-    return job.commit_changes("tumbling-velocity", windows, _tumbling(job))
+    return job.commit_changes("tumbling-velocity", windows.drop("window"), _tumbling(job))
 
 
 def tumbling_velocity(job: StreamJob) -> DataFrame:
@@ -82,8 +77,34 @@ def tumbling_velocity(job: StreamJob) -> DataFrame:
 
 
 def start_sliding_velocity(job: StreamJob, transactions: DataFrame) -> StreamingQuery:
-    """Store the overlapping ten-minute windows in which a card is above the limit."""
-    alerts = _card_windows(job, transactions, SLIDE_SECONDS).where("is_alert").select(*CARD_WINDOWS)
+    """Store the overlapping ten-minute windows in which a card is above the limit.
+
+    The five windows that start within the same ten minutes share one row of state. A transaction
+    thus touches at most two rows, where a row for each of its windows would make five.
+    """
+    block_seconds = 2 * VELOCITY_SECONDS - SLIDE_SECONDS
+    block = F.window("txn_time", f"{block_seconds} seconds", f"{VELOCITY_SECONDS} seconds")
+
+    def window_at(offset: int) -> Column:
+        start = F.unix_micros("block.start") + offset * SECOND
+        is_inside = F.unix_micros("txn_time").between(start, start + VELOCITY_SPAN - 1)
+        return F.struct(
+            F.timestamp_micros(start).alias("window_start"),
+            F.timestamp_micros(start + VELOCITY_SPAN).alias("window_end"),
+            F.count_if(is_inside).alias("txn_count"),
+            F.sum(F.when(is_inside, F.col("cents"))).alias("cents"),
+        )
+
+    windows = F.array(*map(window_at, range(0, VELOCITY_SECONDS, SLIDE_SECONDS)))
+    alerts = (
+        _each_once(job, transactions)
+        .withColumn("block", block)
+        .groupBy("card_id", "block")
+        .agg(F.when(F.count("*") > VELOCITY_LIMIT, windows).alias("windows"))
+        .select("card_id", F.inline("windows"))
+        .where(F.col("txn_count") > VELOCITY_LIMIT)
+        .withColumn("amount_sum", from_cents("cents"))
+    )
     return job.commit_changes("sliding-velocity", alerts, _sliding(job))
 
 
