@@ -7,6 +7,9 @@ from fraudloom.session import local_session
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
+# Small queries end before the optimizing compiler could pay for itself.
+SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,6 +18,7 @@ def spark(tmp_path_factory):
         os.cpu_count(),
         {
             "spark.driver.memory": "8g",
+            "spark.driver.extraJavaOptions": SHORT_LIVED_JVM,
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Pacific/Marquesas",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

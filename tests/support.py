@@ -8,6 +8,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -141,12 +142,43 @@ def by_key(result, key, *columns):
     return {row[key]: tuple(row[name] for name in columns) for row in rows}
 
 
-def run_sql(data_dir, text):
+def sql_table(data_dir, text):
     with duckdb.connect(config={"threads": 2}) as database:
         database.execute("SET TimeZone = 'UTC'")
         for name in TABLES:
-            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        return _plain_rows(database.sql(text).to_arrow_table())
+            if name in text:
+                database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        return database.sql(text).to_arrow_table()
+
+
+def run_sql(data_dir, text):
+    return _plain_rows(sql_table(data_dir, text))
+
+
+def _in_order(table):
+    """The table sorted by its exact columns, and only then by those that may be rounded."""
+    fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    with duckdb.connect(config={"threads": 2}) as database:
+        database.register("unsorted", table)
+        order = ", ".join(f'"{field.name}"' for field in fields)
+        return database.sql(f"FROM unsorted ORDER BY {order}").to_arrow_table()
+
+
+def assert_same_table(actual, expected):
+    """`assert_same_rows` for Arrow tables. Their types may differ where that changes no value."""
+    assert actual.column_names == expected.column_names
+    assert actual.num_rows == expected.num_rows
+    actual = _in_order(actual)
+    expected = _in_order(expected.cast(actual.schema))
+
+    def same(got, wanted):
+        if not pa.types.is_floating(got.type):
+            return got.equals(wanted)
+        is_close = np.allclose(got.fill_null(0), wanted.fill_null(0), rtol=1e-9, atol=1e-10)
+        return is_close and got.is_null().equals(wanted.is_null())
+
+    if not all(map(same, actual.columns, expected.columns)):
+        assert_same_rows(_plain_rows(actual), _plain_rows(expected))
 
 
 def assert_same_rows(actual, expected):

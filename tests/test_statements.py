@@ -8,7 +8,7 @@ from fraudloom.catalog import all_queries
 from fraudloom.operators.skew import HOT_ROWS_SETTING
 from fraudloom.statements import statement, statement_files
 from fraudloom.streaming.replay import BATCH_BYTES_SETTING
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_table, sql_table
 
 STATED = sorted(all_queries().keys() & statement_files().keys())
 
@@ -32,9 +32,10 @@ def results(request, spark):
         session = spark.newSession()
         for key, value in SETTINGS[request.param].items():
             session.conf.set(key, value)
-        return rows_of(all_queries()[name](session, data_dir))
+        return all_queries()[name](session, data_dir).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    items = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in items]
     selected = [case["name"] for case in cases if case["results"] == request.param]
     with ThreadPoolExecutor(max_workers=6) as pool:
         yield data_dir, {name: pool.submit(run, name) for name in selected}
@@ -44,4 +45,4 @@ def results(request, spark):
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_statement(results, name):
     data_dir, futures = results
-    assert_same_rows(futures[name].result(), run_sql(data_dir, statement(name)))
+    assert_same_table(futures[name].result(), sql_table(data_dir, statement(name)))
