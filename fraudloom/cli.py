@@ -1,185 +1,18 @@
 """The command line. Every job can be repeated, so a scheduler may simply retry a failed one."""
 
-import argparse
-import sys
-from collections.abc import Callable, Sequence
-from dataclasses import replace
-from datetime import date, timedelta
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from fraudloom.catalog import all_queries, summary, takes_target
-from fraudloom.operators.dedup import RepeatedKeyError
-from fraudloom.plans.curation.datasets import curate_csv_files, curate_json_files
-from fraudloom.plans.curation.landing import MissingSourceError, land_raw_files, require_sources
-from fraudloom.plans.curation.storage import convert_table
-from fraudloom.plans.curation.transactions import curate_transaction_files
-from fraudloom.plans.ingestion.daily import daily_batch_refresh
-from fraudloom.plans.modelling.classifier import score_with_saved_model
-from fraudloom.plans.quality.gates import QualityGateError, require_passed, run_quality_gates
+from fraudloom.catalog import all_queries, summary
+from fraudloom.commands import batch, live
+from fraudloom.errors import DataError
 from fraudloom.session import job_session
-from fraudloom.sources import datasets
-from fraudloom.sources.formats import FORMATS
-from fraudloom.sources.landing import LandingZone
-from fraudloom.sources.scratch import materialize, scratch_space
-from fraudloom.sources.tables import Tables, overwrite_table
-from fraudloom.sources.topic import stream_topic
-from fraudloom.streaming.deviation import spending_habits, start_deviations
-from fraudloom.streaming.ingest import live_transactions, start_ingest
-from fraudloom.streaming.job import StreamJob
-from fraudloom.streaming.monitoring import record_progress, report_alert_health
-from fraudloom.streaming.reconciliation import reconcile_day
-from fraudloom.streaming.rolling import start_rolling_velocity
-from fraudloom.streaming.scoring import card_facts, read_scores, start_scoring, start_sending
-from fraudloom.streaming.totals import start_hourly_totals
-from fraudloom.streaming.windows import start_sliding_velocity, start_tumbling_velocity
+from fraudloom.sources.scratch import scratch_space
 
-PROGRESS_EVERY_SECONDS = 30
-
-# The live stages that can follow the ingest: those that need the batch tables, and the others.
-STAGES_ON_HISTORY = {
-    "scoring": lambda job, tables: start_scoring(
-        job, materialize(card_facts(tables.transactions, tables.profiles))
-    ),
-    "deviations": lambda job, tables: start_deviations(
-        job, materialize(spending_habits(tables.transactions))
-    ),
-}
-STAGES = {
-    "rolling-velocity": start_rolling_velocity,
-    "tumbling-velocity": lambda job: start_tumbling_velocity(job, live_transactions(job).stream()),
-    "sliding-velocity": lambda job: start_sliding_velocity(job, live_transactions(job).stream()),
-    "hourly-totals": start_hourly_totals,
-}
-
-FOLDERS = {
-    "data": "folder with the source tables",
-    "landing": "landing zone",
-    "curated": "curated zone",
-    "analytics": "analytics zone",
-    "lake": "folder of the lake",
-    "live": "folder with the outputs of the live stages",
-    "state": "folder with the restart state of the live stages",
-}
-
-
-def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = all_queries()[args.query](spark, args.data, *([args.target] if args.target else []))
-    if args.output:
-        overwrite_table(result, args.output)
-    else:
-        result.show(truncate=40)
-
-
-def _land(spark: SparkSession, args: argparse.Namespace) -> None:
-    report = land_raw_files(spark, args.data, args.landing)
-    report.groupBy("dataset", "status").count().orderBy("dataset", "status").show()
-    require_sources(report)
-
-
-def _curate(spark: SparkSession, args: argparse.Namespace) -> None:
-    zone, dataset = LandingZone(spark, args.landing), datasets.BY_NAME[args.dataset]
-    layout = tuple(args.partition_by or dataset.partition_by)
-    if dataset is datasets.TRANSACTIONS:
-        curate_transaction_files(zone, args.curated, layout)
-    else:
-        curate = curate_json_files if dataset in datasets.JSON_DATASETS else curate_csv_files
-        curate(zone, replace(dataset, partition_by=layout), args.curated)
-
-
-def _gates(spark: SparkSession, args: argparse.Namespace) -> None:
-    report = run_quality_gates(spark, args.data, args.analytics)
-    report.show()
-    require_passed(report)
-
-
-def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
-    log = daily_batch_refresh(spark, args.data, args.lake, args.dates)
-    log.orderBy("run_date", ascending=False).show()
-
-
-def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
-    convert_table(spark, args.source, args.source_format, args.target, args.format, args.schema)
-
-
-def _score(spark: SparkSession, args: argparse.Namespace) -> None:
-    score_with_saved_model(spark, args.data, args.analytics)
-
-
-def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    job = StreamJob(spark, args.live, args.state, args.interval, args.horizon_hours)
-    ingest = start_ingest(job, stream_topic(spark, args.source))
-    for stage in args.stages:
-        if stage in STAGES:
-            STAGES[stage](job)
-        else:
-            STAGES_ON_HISTORY[stage](job, Tables(spark, args.data))
-    if args.send_to:
-        start_sending(job, args.send_to)
-    while args.interval and not spark.streams.awaitAnyTermination(PROGRESS_EVERY_SECONDS):
-        record_progress(job, ingest)
-    record_progress(job, ingest)
-
-
-def _alert_health(spark: SparkSession, args: argparse.Namespace) -> None:
-    health = report_alert_health(read_scores(spark, args.live), args.analytics)
-    health.orderBy("hour_start", ascending=False).show()
-
-
-def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
-    report = reconcile_day(read_scores(spark, args.live), args.analytics, args.date)
-    report.groupBy("outcome").count().show()
-
-
-def _hours(text: str) -> timedelta:
-    return timedelta(hours=float(text))
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="fraudloom", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the queries")
-
-    def command(name: str, job: Callable, about: str, *folders: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=about, description=about)
-        added.set_defaults(job=job)
-        for folder in folders:
-            added.add_argument(f"--{folder}", required=True, help=FOLDERS[folder])
-        return added
-
-    run = command("run", _run, "run a query by name", "data")
-    run.add_argument("query", choices=all_queries(), metavar="query")
-    run.add_argument("--target", help="zone or lake for a query that writes its own tables")
-    run.add_argument("--output", help="write the result here as Parquet instead of showing it")
-
-    command("land", _land, "land delivered files; fails if one is missing", "data", "landing")
-    curate = command("curate", _curate, "curate a landed dataset", "landing", "curated")
-    curate.add_argument("dataset", choices=datasets.BY_NAME)
-    curate.add_argument("--partition-by", nargs="+", help="default: the dataset's usual layout")
-    command("gates", _gates, "run the quality gates; fails on a breach", "data", "analytics")
-    daily = command("daily", _daily, "run the daily batch", "data", "lake")
-    daily.add_argument("--dates", nargs="+", type=date.fromisoformat, help="default: all open")
-    command("score", _score, "score all payments with the saved model", "data", "analytics")
-
-    convert = command("convert", _convert, "copy a table into another storage format")
-    convert.add_argument("--source", required=True)
-    convert.add_argument("--source-format", choices=FORMATS, default="parquet")
-    convert.add_argument("--target", required=True)
-    convert.add_argument("--format", choices=FORMATS, required=True)
-    convert.add_argument("--schema", help="such as 'id string, n int'; default: inferred")
-
-    stream = command("stream", _stream, "ingest the topic and run live stages", "live", "state")
-    stream.add_argument("--source", required=True, help="record folder or kafka://servers/topic")
-    stream.add_argument("--stages", nargs="+", choices=[*STAGES_ON_HISTORY, *STAGES], default=[])
-    stream.add_argument("--data", help=f"{FOLDERS['data']}, for {' and '.join(STAGES_ON_HISTORY)}")
-    stream.add_argument("--interval", help="such as '5 seconds'; default: catch up, then stop")
-    stream.add_argument("--horizon-hours", type=_hours, help="forget older state; default: never")
-    stream.add_argument("--send-to", help="Kafka servers that get the score and alert records")
-
-    command("alert-health", _alert_health, "report hourly alert rates", "live", "analytics")
-    reconcile = command("reconcile", _reconcile, "compare live with batch", "live", "analytics")
-    reconcile.add_argument("--date", required=True, type=date.fromisoformat)
-    return parser
+logger = logging.getLogger("fraudloom")
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -187,26 +20,35 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
     Unless it is given a session, it starts one and clears its scratch space at the end.
     """
-    parser = _parser()
-    args = parser.parse_args(argv)
+    args = _parse(argv)
     if args.command == "list":
         for name, query in sorted(all_queries().items()):
             print(f"{name:34} {summary(query)}")
         return 0
-    if args.command == "run" and args.target and not takes_target(all_queries()[args.query]):
-        parser.error(f"{args.query} writes no tables of its own; use --output")
-    if args.command == "stream" and not args.data and STAGES_ON_HISTORY.keys() & args.stages:
-        parser.error("these stages need --data")
     if spark:
         return _status(spark, args)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logger.setLevel(logging.INFO)
     with job_session(args.command) as own_session, scratch_space(own_session):
         return _status(own_session, args)
 
 
-def _status(spark: SparkSession, args: argparse.Namespace) -> int:
+def _parse(argv: Sequence[str] | None) -> Namespace:
+    parser = ArgumentParser(prog="fraudloom", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+    commands.add_parser("list", help="List the queries.").set_defaults(check=None)
+    batch.add_commands(commands)
+    live.add_commands(commands)
+    args = parser.parse_args(argv)
+    if args.check and (problem := args.check(args)):
+        parser.error(problem)
+    return args
+
+
+def _status(spark: SparkSession, args: Namespace) -> int:
     try:
         args.job(spark, args)
-    except (MissingSourceError, QualityGateError, RepeatedKeyError) as failure:
-        print(failure, file=sys.stderr)
+    except DataError as failure:
+        logger.error("%s", failure)
         return 1
     return 0

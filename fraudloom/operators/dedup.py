@@ -9,14 +9,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fraudloom.errors import RepeatedKeyError
 from fraudloom.functions.logic import ColumnOrName, as_column
 from fraudloom.operators.skew import within_keys
 
 
-class RepeatedKeyError(ValueError):
-    """A table that should have one row per key has more."""
-
-
 def drop_copies(rows: DataFrame, id_column: str) -> DataFrame:
     """Keep one of the rows that share an id, for tables in which those rows are equal.
 

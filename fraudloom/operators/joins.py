@@ -22,6 +22,16 @@ def lookup(rows: DataFrame, dimension: DataFrame, key: str, how: str = "left") -
     return joined.drop("_lookup_key").withColumn(key, _detached(key))
 
 
+def matched(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs among the others; both may repeat a key."""
+    return lookup(rows, others.select(key).distinct(), key, "left_semi")
+
+
+def unmatched(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is null or does not occur among the others."""
+    return lookup(rows, others.select(key).distinct(), key, "left_anti")
+
+
 def unseen(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The incoming rows whose key is not in the stored table, where keys may repeat."""
-    return lookup(incoming, stored.select(key).distinct(), key, "left_anti")
+    """`unmatched` for a much larger stored table, which a small batch scans but never shuffles."""
+    return unmatched(incoming, matched(stored, incoming, key), key)

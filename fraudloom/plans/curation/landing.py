@@ -3,16 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudloom.errors import MissingSourceError
 from fraudloom.sources.datasets import Dataset
 from fraudloom.sources.landing import TARGET, LandingZone
 from fraudloom.sources.scratch import scratch_dir
 from fraudloom.sources.tables import Tables
 
 
-class MissingSourceError(RuntimeError):
-    """Some deliveries came without their file."""
-
-
 def landing_report(deliveries: DataFrame, zone: LandingZone) -> DataFrame:
     """Say of each delivery whether it 'landed', was 'skipped' or is 'missing' its file."""
     receipts = zone.receipts.read().select(

@@ -29,7 +29,13 @@ def anomaly_scores(rows: DataFrame, signals: Mapping[str, Column], *keep: str) -
         for name, signal in signals.items()
     }
     binned = materialize(rows.select(*keep, *named(bins)))
-    histogram = binned.unpivot([], list(bins), "signal", "bin").groupBy("signal", "bin").count()
+    histogram = (
+        binned.groupBy(*bins)
+        .count()
+        .unpivot("count", list(bins), "signal", "bin")
+        .groupBy("signal", "bin")
+        .sum("count")
+    )
     counts = {(signal, number): count for signal, number, count in histogram.collect()}
 
     def surprise(signal: str) -> Column:

@@ -11,7 +11,7 @@ from fraudloom.functions import ids
 from fraudloom.functions.codes import lower_code
 from fraudloom.functions.money import MONEY_TOTAL
 from fraudloom.functions.times import utc_date
-from fraudloom.operators.joins import unseen
+from fraudloom.operators.joins import unmatched
 from fraudloom.sources.tables import Tables
 
 TRANSACTION_CODES = {
@@ -97,7 +97,7 @@ def orphans(
     """The records whose `key` is null or not among the parents, once each."""
     references = children.select(F.col(id_column).alias("record_id"), key)
     return (
-        unseen(references, parents, key)
+        unmatched(references, parents, key)
         .distinct()
         .select(F.lit(relation).alias("relation"), "record_id", F.col(key).alias("missing_id"))
     )

@@ -42,8 +42,12 @@ class CommitTable:
             return
         hidden = child(self.path, f"_writing-{uuid.uuid4().hex}")
         typed = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items()]
-        rows.selectExpr(*typed).write.parquet(hidden)
-        Folder(self.spark, hidden).rename_to(self._folder(number))
+        try:
+            rows.selectExpr(*typed).write.parquet(hidden)
+            Folder(self.spark, hidden).rename_to(self._folder(number))
+        except Exception:
+            Folder(self.spark, hidden).remove()
+            raise
 
     def read(self) -> DataFrame:
         """The rows of all commits."""

@@ -7,21 +7,31 @@ from functools import cached_property
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from fraudloom.sources import schemas
+from fraudloom.sources import datasets, schemas
 from fraudloom.sources.filesystem import Folder, child
 from fraudloom.sources.scratch import scratch_dir
 
+# The folders in which a curated zone holds the source tables.
+_CURATED_NAMES = {
+    "card_transactions": datasets.TRANSACTIONS.name,
+    "customer_profiles": datasets.CUSTOMERS.name,
+    "merchant_directory": datasets.MERCHANTS.name,
+    "fraud_reports": datasets.REPORTS.name,
+    "device_fingerprints": datasets.DEVICES.name,
+}
+
 
 def _source_table(name: str, schema: schemas.Schema) -> cached_property:
     def read(tables: "Tables") -> DataFrame:
-        return tables.spark.read.schema(schemas.ddl(schema)).parquet(tables.path(name))
+        reader = tables.spark.read.schema(schemas.ddl(schema))
+        return reader.parquet(tables.path(name)).selectExpr(*schema)
 
     return cached_property(read)
 
 
 @dataclass(frozen=True)
 class Tables:
-    """The source tables in a data folder, each a file or folder `<name>.parquet`, uncleaned."""
+    """The source tables in a folder of files or folders `<name>.parquet`, or in a curated zone."""
 
     spark: SparkSession
     data_dir: str
@@ -38,7 +48,9 @@ class Tables:
     deliveries = _source_table("landing_files", schemas.DELIVERIES)
 
     def path(self, name: str) -> str:
-        return child(self.data_dir, f"{name}.parquet")
+        plain = child(self.data_dir, f"{name}.parquet")
+        curated = child(self.data_dir, _CURATED_NAMES.get(name, name))
+        return next((path for path in (plain, curated) if Folder(self.spark, path).exists()), plain)
 
 
 def no_rows(spark: SparkSession, schema: schemas.Schema) -> DataFrame:

@@ -16,13 +16,14 @@ from fraudloom.sources.tables import no_rows
 from fraudloom.sources.topic import kafka_writer
 
 # State is kept on disk, a batch only uploads its changes to the restart folder, and no write is
-# preceded by a read just to count the keys.
+# preceded by a read just to count the keys. A busy key's sessions merge before they are shuffled.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 

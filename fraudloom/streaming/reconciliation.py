@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from fraudloom.functions.logic import holds
 from fraudloom.functions.times import utc_date
 from fraudloom.plans.detection.scoring import BATCH_SCORES, batch_scores
+from fraudloom.session import side_by_side
 from fraudloom.sources.filesystem import child
-from fraudloom.sources.scratch import scratch_dir
+from fraudloom.sources.scratch import materialize, scratch_dir
 from fraudloom.sources.tables import Tables, publish, read_table, replace_partitions
 from fraudloom.sources.topic import first_arrival_date
 from fraudloom.streaming.scoring import live_scores, replay_scoring
@@ -66,8 +67,11 @@ def reconcile_stream_with_batch(
     """Score the topic live and the history in batch, and report on all days since it began."""
     tables = Tables(spark, data_dir)
     is_due = F.col("txn_date") >= first_arrival_date(tables.topic_records)
-    stream = live_scores(replay_scoring(tables)).read()
-    batch = batch_scores(tables.transactions, tables.profiles)
+    stream, batch = side_by_side(
+        spark,
+        lambda: live_scores(replay_scoring(tables)).read(),
+        lambda: materialize(batch_scores(tables.transactions, tables.profiles).where(is_due)),
+    )
     path = child(analytics_dir or scratch_dir(spark, "zone"), RECONCILIATION)
     replace_partitions(compare_verdicts(stream, batch, is_due), path, ["txn_date"])
     return read_table(spark, path, DISCREPANCIES)

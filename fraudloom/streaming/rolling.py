@@ -13,6 +13,7 @@ from fraudloom.domain import VELOCITY_LIMIT, VELOCITY_SECONDS
 from fraudloom.functions.money import MONEY_TOTAL, from_cents, to_cents
 from fraudloom.functions.times import floor_div, utc_date
 from fraudloom.operators.arrival_sums import sums_on_arrival
+from fraudloom.operators.joins import matched
 from fraudloom.plans.behaviour.cards import is_placed
 from fraudloom.sources.commits import CommitTable
 from fraudloom.sources.filesystem import Folder, child
@@ -55,7 +56,7 @@ def _remember(job: StreamJob, arrivals: DataFrame, number: int) -> None:
 
 
 def _recall(job: StreamJob, arrivals: DataFrame, number: int) -> DataFrame:
-    """The tallies of earlier batches on the dates that the arrivals' windows reach."""
+    """Earlier batches' tallies of the arrivals' cards, on the dates that their windows reach."""
     stored = set(Folder(job.spark, _activity_dir(job)).names())
     if not stored:
         return no_rows(job.spark, _TALLIES)
@@ -64,7 +65,7 @@ def _recall(job: StreamJob, arrivals: DataFrame, number: int) -> DataFrame:
     folders = [child(_activity_dir(job), name) for name in stored & reached]
     reader = job.spark.read.schema(ddl({**_TALLIES, "day": "string", "batch": "bigint"}))
     tallies = reader.option("basePath", _activity_dir(job)).parquet(*folders)
-    return tallies.where(F.col("batch") < number).select(*_TALLIES)
+    return matched(tallies.where(F.col("batch") < number), arrivals, "card_id").select(*_TALLIES)
 
 
 def _near_a_crowd(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from fraudloom.domain import VELOCITY_LIMIT, VELOCITY_SECONDS
 from fraudloom.functions.logic import holds
 from fraudloom.functions.rules import is_over_spend, verdict
 from fraudloom.functions.times import period_number, utc_date
-from fraudloom.operators.joins import lookup
+from fraudloom.operators.joins import lookup, matched
 from fraudloom.plans.behaviour.cards import VELOCITY_SPAN, is_placed
 from fraudloom.plans.context import card_profiles
 from fraudloom.sources.commits import CommitTable
@@ -88,8 +88,9 @@ def _scored(arrivals: DataFrame, totals: DataFrame, cards: DataFrame) -> DataFra
         "over_spend": is_over_spend("amount", "avg_monthly_spend"),
         "domestic_only": F.col("is_international") & was_domestic,
     }
+    cards_in_use = matched(cards, arrivals, "card_id")
     return (
-        lookup(arrivals.join(speeding, "txn_id", "left"), cards, "card_id")
+        lookup(arrivals.join(speeding, "txn_id", "left"), cards_in_use, "card_id")
         .withColumns(hits)
         .withColumns(verdict())
         .withColumns(record_columns("card_id", list(MESSAGE)))

@@ -17,7 +17,7 @@ from fraudloom.functions.money import MONEY_TOTAL, from_cents, to_cents, total
 from fraudloom.functions.times import SECOND, micros_between
 from fraudloom.plans.behaviour.cards import VELOCITY_SPAN, is_placed
 from fraudloom.sources.commits import CommitTable
-from fraudloom.sources.tables import Tables
+from fraudloom.sources.tables import Tables, read_table
 from fraudloom.streaming.job import StreamJob
 from fraudloom.streaming.replay import replay_transactions
 
@@ -35,6 +35,15 @@ TUMBLING_WINDOWS = {
     "first_time": "timestamp",
     "last_time": "timestamp",
 }
+BURSTS = {
+    "card_id": "string",
+    "start_time": "timestamp",
+    "end_time": "timestamp",
+    "txn_count": "bigint",
+    "total_amount": MONEY_TOTAL,
+}
+
+_CLOSED_BURSTS = "closed-bursts"
 
 
 def _tumbling(job: StreamJob) -> CommitTable:
@@ -137,6 +146,28 @@ def current_bursts(job: StreamJob) -> DataFrame:
     )
 
 
+def start_closed_bursts(job: StreamJob, transactions: DataFrame) -> StreamingQuery:
+    """Append each of the `current_bursts` once, when it has passed the job's horizon."""
+    if job.horizon is None:
+        raise ValueError("without a horizon a late transaction could reopen any burst")
+    bursts = (
+        _each_once(job, transactions)
+        .groupBy("card_id", F.session_window("txn_time", f"{VELOCITY_SECONDS} seconds"))
+        .agg(
+            F.min("txn_time").alias("start_time"),
+            F.max("txn_time").alias("end_time"),
+            F.count("*").alias("txn_count"),
+            from_cents(F.sum("cents")).alias("total_amount"),
+        )
+        .where(F.col("txn_count") > 1)
+    )
+    return job.append(_CLOSED_BURSTS, bursts.select(*BURSTS))
+
+
+def closed_bursts(job: StreamJob) -> DataFrame:
+    return read_table(job.spark, job.output(_CLOSED_BURSTS), BURSTS)
+
+
 def _replayed(
     spark: SparkSession, data_dir: str, start: Callable[[StreamJob, DataFrame], StreamingQuery]
 ) -> StreamJob:

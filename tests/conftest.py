@@ -7,7 +7,7 @@ from fraudloom.session import local_session
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
-# Small queries end before the optimizing compiler could pay for itself.
+# Small queries end before an optimizing compiler, Java's or Spark's, could pay for itself.
 SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "8g",
             "spark.driver.extraJavaOptions": SHORT_LIVED_JVM,
             "spark.sql.shuffle.partitions": "4",
+            "spark.sql.codegen.wholeStage": "false",
             "spark.sql.session.timeZone": "Pacific/Marquesas",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },

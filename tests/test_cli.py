@@ -1,5 +1,6 @@
 """The command line, from arguments to files and exit status."""
 
+import os
 import subprocess
 import sys
 from pathlib import Path
@@ -14,6 +15,7 @@ from tests.support import (
     by_key,
     csv_file,
     csv_payment,
+    data_files,
     delivery,
     json_file,
     payment,
@@ -42,13 +44,19 @@ def test_every_query_is_listed_with_a_summary(capsys):
     assert summaries.keys() == all_queries().keys()
 
 
-def test_job_runs_in_a_process_of_its_own(tmp_path, read):
-    data = write_tables(tmp_path / "data", card_transactions=PAYMENTS)
-    arguments = ["run", "build_customer_baselines", "--data", data, "--target", tmp_path / "zone"]
-    root = Path(fraudloom.__file__).parent.parent
-    command = [sys.executable, "-m", "fraudloom", *arguments]
-    subprocess.run(command, cwd=root, check=True, timeout=300)
-    assert by_key(read("zone/customer-baselines"), "card_id", "txn_count") == {"A": 50}
+def test_job_in_its_own_process_leaves_no_scratch_files(tmp_path, read):
+    data = write_tables(tmp_path / "data", customer_profiles=[{"customer_id": "U"}])
+    arguments = ["run", "clean_customer_profiles", "--data", data, "--output", tmp_path / "out"]
+    options = f"--conf spark.checkpoint.dir={tmp_path}/shared pyspark-shell"
+    subprocess.run(
+        [sys.executable, "-m", "fraudloom", *arguments],
+        cwd=Path(fraudloom.__file__).parent.parent,
+        env=os.environ | {"PYSPARK_SUBMIT_ARGS": options},
+        check=True,
+        timeout=300,
+    )
+    assert by_key(read("out"), "customer_id", "income_bracket") == {"U": "unknown"}
+    assert not data_files(tmp_path / "shared")
 
 
 def test_report_is_written_and_converted(run, read, tmp_path):
@@ -65,6 +73,8 @@ def test_report_is_written_and_converted(run, read, tmp_path):
         "run no_such_query --data @data",
         "run class_balance --data @data --target @zone",
         "stream --source @topic --live @live --state @state --stages scoring",
+        "stream --source @topic --live @live --state @state --stages closed-bursts",
+        "stream --source @topic --live @live --state @state --horizon-hours 0",
     ],
 )
 def test_wrong_arguments_end_with_status_2(run, line):
@@ -72,7 +82,7 @@ def test_wrong_arguments_end_with_status_2(run, line):
         run(line)
 
 
-def test_missing_file_fails_the_landing_but_the_rest_can_be_curated(run, read, tmp_path):
+def test_missing_file_fails_the_landing_but_the_rest_can_be_analysed(run, read, tmp_path):
     files = {
         "transactions": csv_file(schemas.TRANSACTIONS, csv_payment("T1")),
         "merchant-directory": csv_file(schemas.MERCHANTS, "M,Shop,retail,US,1,2.50,3"),
@@ -84,6 +94,8 @@ def test_missing_file_fails_the_landing_but_the_rest_can_be_curated(run, read, t
     for dataset in files:
         assert run(f"curate {dataset} --landing @landing --curated @curated") == 0
         assert read(f"curated/{dataset}").count() == 1
+    assert run("run top_fraud_loss_merchants --data @curated --output @losses") == 0
+    assert by_key(read("losses"), "merchant_name", "fraud_amount") == {"Shop": 10}
     assert run("curate transactions --landing @landing --curated @ --partition-by channel") == 0
     assert (tmp_path / "transactions/channel=online").is_dir()
 
@@ -96,9 +108,9 @@ def test_exit_status_tells_whether_the_gates_passed(run, read, tmp_path, frauds,
     assert read("zone/quality-gates").count() == 4
 
 
-def test_day_without_deliveries_is_logged(run, read, tmp_path):
+def test_held_back_day_is_logged_and_fails_the_run(run, read, tmp_path):
     write_tables(tmp_path / "data", card_transactions=[payment("T1", amount="0")])
-    assert run("daily --data @data --lake @lake --dates 2025-03-02") == 0
+    assert run("daily --data @data --lake @lake --dates 2025-03-02") == 1
     assert by_key(read("lake/logs/runs"), "files_landed", "total_transactions") == {0: 1}
 
 

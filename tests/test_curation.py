@@ -6,9 +6,10 @@ from decimal import Decimal
 
 import pytest
 
+from fraudloom.errors import MissingSourceError
 from fraudloom.plans.curation.cleaning import clean_fraud_reports, cleaned_profiles
 from fraudloom.plans.curation.datasets import curate_csv_files, curate_json_files
-from fraudloom.plans.curation.landing import MissingSourceError, land_raw_files, require_sources
+from fraudloom.plans.curation.landing import land_raw_files, require_sources
 from fraudloom.plans.curation.transactions import curate_transaction_files
 from fraudloom.sources import datasets, schemas
 from fraudloom.sources.landing import LandingZone

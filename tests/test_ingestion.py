@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from fraudloom.plans.ingestion import baselines, daily, history, labels, profiles
+from fraudloom.plans.ingestion.lake import Lake
 from fraudloom.sources import schemas
 from tests.support import (
     START,
@@ -134,6 +135,7 @@ def test_daily_batch_catches_up_after_a_stop(spark, data_dir, tmp_path, monkeypa
         daily.daily_batch_refresh(spark, data_dir, str(tmp_path))
     restarted = daily.daily_batch_refresh(spark, data_dir, str(tmp_path))
     assert logged(restarted) == RUN_LOG
+    daily.require_published(Lake(spark, str(tmp_path)))
     files = data_files(tmp_path)
     again = daily.daily_batch_refresh(spark, data_dir, str(tmp_path))
     assert_same_rows(rows_of(again), rows_of(restarted))

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from fraudloom.operators.dedup import RepeatedKeyError
+from fraudloom.errors import RepeatedKeyError
 from fraudloom.plans.modelling import classifier
 from fraudloom.plans.modelling.anomalies import score_behaviour_anomalies
 from fraudloom.plans.modelling.enrichment import build_enriched_transactions

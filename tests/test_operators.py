@@ -8,17 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fraudloom.errors import RepeatedKeyError
 from fraudloom.operators import timeline
 from fraudloom.operators.arrival_sums import sums_on_arrival
 from fraudloom.operators.asof import max_as_of
 from fraudloom.operators.components import connected_components
-from fraudloom.operators.dedup import (
-    RepeatedKeyError,
-    distinct_counts,
-    first_per_key,
-    nulls_last,
-    require_unique,
-)
+from fraudloom.operators.dedup import distinct_counts, first_per_key, nulls_last, require_unique
 from fraudloom.operators.joins import lookup, unseen
 from fraudloom.operators.pairs import pairs_within
 from fraudloom.operators.quantiles import exact_percentiles

@@ -14,7 +14,7 @@ STATED = sorted(all_queries().keys() & statement_files().keys())
 
 # The awkward tables are treated like huge ones: keys are sliced and the topic comes in parts.
 SETTINGS = {
-    "sample_dir": {},
+    "sample_dir": {"spark.sql.codegen.wholeStage": "true"},
     "awkward_dir": {HOT_ROWS_SETTING: "25", BATCH_BYTES_SETTING: "12000"},
     "empty_dir": {},
 }

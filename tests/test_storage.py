@@ -50,6 +50,7 @@ def test_failed_commit_leaves_the_table_as_it_was(spark, tmp_path):
     failing = F.when(F.col("id") == 3, F.raise_error("stopped")).otherwise(2)
     with pytest.raises(Exception, match="stopped"):
         table.commit(spark.range(4).withColumns({"key": F.lit("a"), "value": failing}))
+    assert table.numbers() == [0]
     assert by_key(table.read(), "key", "value") == {"a": 1}
 
 

@@ -110,8 +110,9 @@ def test_replayed_batch_publishes_no_alert_twice(spark, tmp_path, horizon):
 
 def test_late_transaction_counts_only_for_later_arrivals(spark, tmp_path):
     feed = Feed(spark, tmp_path)
-    late = [record(10, payment("late", -595)), *burst([11]), record(12, payment("edge", 5))]
-    for records in (burst(range(5)), late):
+    payments = [payment("late", -595), payment("T11", 11), payment("edge", 5)]
+    late = [record(49 * HOUR + place, row) for place, row in enumerate(payments)]
+    for records in (burst(range(5)), burst([48 * HOUR]), late):
         feed.ingest(*records)
         rolling.start_rolling_velocity(feed.job)
         feed.forget_last_batch("rolling-velocity")
@@ -134,6 +135,15 @@ def test_late_transaction_corrects_its_window_and_bridges_two_bursts(spark, tmp_
     assert by_key(windows.current_bursts(feed.job), "start_time", "txn_count") == {at(0): 6}
 
 
+def test_burst_is_written_once_it_has_passed_the_horizon(spark, tmp_path):
+    feed = Feed(spark, tmp_path, schemas.TRANSACTIONS, horizon=timedelta(hours=1))
+    for times in ([0, 1200, 1801], [600, 0, 9 * HOUR, 9 * HOUR + 1]):
+        rows = [payment(f"T{seconds}", seconds) for seconds in times]
+        windows.start_closed_bursts(feed.job, feed.add(*rows))
+    bursts = by_key(windows.closed_bursts(feed.job), "start_time", "end_time", "txn_count")
+    assert bursts == {at(0): (at(1200), 3)}
+
+
 def test_windows_ignore_what_is_beyond_the_horizon(spark, tmp_path):
     feed = Feed(spark, tmp_path, schemas.TRANSACTIONS, horizon=timedelta(hours=1))
     recent = payment("recent", 9 * HOUR)
