@@ -21,6 +21,7 @@ def _is_query(function: Callable) -> bool:
 
 @cache
 def all_queries() -> dict[str, Query]:
+    """The queries of the batch and the streaming package, by function name."""
     found = {}
     for package in (plans, streaming):
         for info in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):

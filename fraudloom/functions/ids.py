@@ -12,6 +12,8 @@ MAX_DIGITS = 18
 
 @dataclass(frozen=True)
 class IdFormat:
+    """The layout of one kind of id, such as TXN-0000042."""
+
     prefix: str
     min_digits: int
 

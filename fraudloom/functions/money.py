@@ -25,6 +25,7 @@ def parse_amount(text: ColumnOrName) -> Column:
 
 
 def is_plausible(amount: ColumnOrName) -> Column:
+    """Whether an amount is above 0 and at most `MAX_AMOUNT`; a null is not."""
     amount = as_column(amount)
     return holds((amount > 0) & (amount <= MAX_AMOUNT))
 

@@ -14,6 +14,7 @@ BLOCK_FROM = 70
 
 
 def is_over_spend(amount: ColumnOrName, monthly_spend: ColumnOrName) -> Column:
+    """Whether one amount is far above the holder's monthly spend; no if either is unknown."""
     return holds(as_column(amount) > as_column(monthly_spend) * OVER_SPEND_FACTOR)
 
 

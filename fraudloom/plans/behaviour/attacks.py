@@ -18,6 +18,7 @@ TRAVEL_SPAN = 2 * HOUR
 
 
 def is_probe() -> Column:
+    """Whether a payment is tiny enough to be a test of the card."""
     return holds((F.col("amount") > 0) & (F.col("amount") <= PROBE_AMOUNT))
 
 

@@ -47,6 +47,7 @@ def with_review_flag(rows: DataFrame, review_flags: DataFrame) -> DataFrame:
 
 
 def labelled_payments(tables: Tables) -> DataFrame:
+    """The `payments` with `is_fraud`: what most reports start from."""
     return with_fraud(payments(tables.transactions), tables.reports)
 
 

@@ -18,6 +18,9 @@ from fraudloom.sources.scratch import cached, scratch_dir
 from fraudloom.sources.tables import Tables, overwrite_table
 from fraudloom.sources.topic import record_columns
 
+# No partition of a real topic has this number.
+BACKFILL_PARTITION = -1
+
 REPORTS_WITH_FEE = Dataset(
     REPORTS.name,
     {
@@ -103,9 +106,18 @@ def audit_partition_storage(
 
 
 def transaction_records(transactions: DataFrame) -> DataFrame:
-    """Each transaction once as a JSON record keyed by its card."""
+    """Each transaction once as a JSON record keyed by its card.
+
+    A record also gets a place in the topic, as if it had arrived when the payment was made, so
+    that the live stages can read the records like any others.
+    """
+    arrival = {
+        "topic_partition": F.lit(BACKFILL_PARTITION).cast("bigint"),
+        "record_offset": F.xxhash64("txn_id"),
+        "arrived_at": F.coalesce("txn_time", F.timestamp_seconds(F.lit(0))),
+    }
     record = record_columns("card_id", list(schemas.TRANSACTIONS))
-    return transactions.distinct().select("txn_id", *named(record))
+    return transactions.distinct().select("txn_id", *named(arrival), *named(record))
 
 
 def encode_transaction_records(
@@ -113,4 +125,5 @@ def encode_transaction_records(
 ) -> DataFrame:
     """Write the stored transactions as topic records, for backfills and replays."""
     records = transaction_records(Tables(spark, data_dir).transactions)
-    return overwrite_table(records, target_dir or scratch_dir(spark, "records"))
+    stored = overwrite_table(records, target_dir or scratch_dir(spark, "records"))
+    return stored.select("txn_id", "record_key", "record_value")

@@ -62,6 +62,7 @@ def rule_hits(transactions: DataFrame, profiles: DataFrame, *keep: str) -> DataF
 
 
 def batch_scores(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each transaction once, with the `verdict` of the detection rules and its `txn_date`."""
     return rule_hits(transactions, profiles).select(
         "txn_id", "card_id", "txn_time", *named(verdict()), utc_date("txn_time").alias("txn_date")
     )

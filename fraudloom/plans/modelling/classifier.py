@@ -39,6 +39,7 @@ _IMPORTANCES = {
 
 
 def model_inputs() -> dict[str, Column]:
+    """The `payment_signals`, and what else is known of the amount, card and merchant."""
     risk = F.col("merchant_risk_score")
     return {
         **payment_signals(),

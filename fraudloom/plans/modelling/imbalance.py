@@ -11,6 +11,7 @@ HONEST_ONE_IN = 20
 
 
 def class_weights(labelled: DataFrame, reports: DataFrame) -> DataFrame:
+    """Size, share and weight of each class, and how much of it nobody has looked at."""
     classes = (
         with_mark(labelled, reports, "is_reported")
         .groupBy("is_fraud")

@@ -29,6 +29,7 @@ def doublings(value: ColumnOrName) -> Column:
 
 
 def as_signal(value: Column) -> Column:
+    """A flag or number as a double; 0 if it is null."""
     return F.coalesce(value.cast("double"), F.lit(0.0))
 
 

@@ -117,6 +117,7 @@ def find_orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_transactions(transactions: DataFrame) -> DataFrame:
+    """Each id that is on several rows, with their number and the amount of the extra ones."""
     copies = F.count("*")
     return (
         transactions.groupBy("txn_id")

@@ -19,6 +19,7 @@ def _positive_amounts(transactions: DataFrame, key: str) -> DataFrame:
 
 
 def category_percentiles(transactions: DataFrame) -> DataFrame:
+    """Count, extremes and interpolated `PERCENTILES` of each category's positive amounts."""
     amounts = standardize_codes(_positive_amounts(transactions, "merchant_category"))
     ranges = exact_percentiles(amounts, ["merchant_category"], "amount", PERCENTILES)
     return ranges.withColumnsRenamed(

@@ -32,6 +32,7 @@ def fraud_amount() -> Column:
 
 
 def category_rates(labelled: DataFrame) -> DataFrame:
+    """Fraud by count and by amount in each merchant category; equal rates share a rank."""
     rates = fraud_rates(
         labelled.groupBy("merchant_category"), total("amount").alias("total_amount"), fraud_amount()
     )

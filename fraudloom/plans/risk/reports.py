@@ -21,6 +21,7 @@ def _unique(reports: DataFrame, *columns: str) -> DataFrame:
 
 
 def losses_by_type(reports: DataFrame) -> DataFrame:
+    """Per fraud type: its confirmed reports, their transactions, and the amount disputed."""
     confirmed = _unique(reports.where(is_confirmed()), "txn_id", "fraud_type", "amount_disputed")
     losses = confirmed.groupBy("fraud_type").agg(
         F.count("*").alias("report_count"),
@@ -37,6 +38,7 @@ def loss_by_fraud_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reporter_outcomes(reports: DataFrame) -> DataFrame:
+    """Per kind of reporter, how many reports were confirmed, dismissed or left open."""
     confirmed, dismissed = F.count_if(is_confirmed()), F.count_if(is_false_alarm())
     return (
         _unique(reports, "reported_by", "resolution")

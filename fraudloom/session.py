@@ -19,7 +19,6 @@ JOB_SETTINGS = {
 SINGLE_MACHINE_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.ui.explainMode": "simple",
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.files.openCostInBytes": str(256 * 1024),
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",

@@ -7,6 +7,8 @@ from fraudloom.sources import schemas
 
 @dataclass(frozen=True)
 class Dataset:
+    """A kind of source file. Its name is that of its folder in the landing and curated zones."""
+
     name: str
     schema: schemas.Schema
     partition_by: tuple[str, ...] = ()

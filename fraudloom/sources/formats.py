@@ -21,6 +21,8 @@ _CSV_NULL = "\ufdd0\uffff"
 
 @dataclass(frozen=True)
 class StorageFormat:
+    """A format of Spark's, with the options under which no value is lost."""
+
     name: str
     write_options: dict[str, str] = field(default_factory=dict)
     read_options: dict[str, str] = field(default_factory=dict)

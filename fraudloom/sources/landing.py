@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import UTC, date, datetime, time
 from functools import cached_property, partial
 
 from pyspark import cloudpickle
@@ -121,7 +121,9 @@ class LandingZone:
     def _within_dates(self, rows: DataFrame) -> DataFrame:
         if self.dates is None:
             return rows
-        return rows.where(utc_date("delivered_at").isin(list(self.dates)))
+        # Unlike the date, the plain bound reaches the scan, which then skips older deliveries.
+        is_recent = F.col("delivered_at") >= datetime.combine(min(self.dates), time.min, UTC)
+        return rows.where(is_recent & utc_date("delivered_at").isin(list(self.dates)))
 
     def _from_files(self, rows: DataFrame) -> DataFrame:
         if self.dates is not None:

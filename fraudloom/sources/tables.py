@@ -54,6 +54,7 @@ class Tables:
 
 
 def no_rows(spark: SparkSession, schema: schemas.Schema) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
     columns = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items()]
     return spark.sql(f"SELECT {', '.join(columns)} WHERE false")
 

@@ -66,6 +66,7 @@ def to_kafka(records: DataFrame) -> DataFrame:
 
 
 def kafka_writer(records: DataFrame, servers: str, topic: str) -> DataStreamWriter:
+    """A writer that sends a stream of keyed records to a Kafka topic."""
     writer = to_kafka(records).writeStream.format("kafka")
     return writer.option(_KAFKA_SERVERS, servers).option("topic", topic)
 

@@ -12,6 +12,7 @@ from pathlib import Path
 
 @cache
 def statement_files() -> dict[str, Path]:
+    """Every `.sql` file of the package, by its name without the suffix."""
     return {file.stem: file for file in Path(__file__).parent.rglob("*.sql")}
 
 

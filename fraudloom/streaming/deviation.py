@@ -30,6 +30,7 @@ _CARD_CATEGORY = ["card_id", "merchant_category"]
 
 
 def live_deviations(job: StreamJob) -> DataFrame:
+    """The deviations that the job has stored so far."""
     return read_table(job.spark, job.output(_NAME), DEVIATIONS)
 
 

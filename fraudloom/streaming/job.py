@@ -28,6 +28,7 @@ _STATE_SETTINGS = {
 
 
 def interval_text(duration: timedelta) -> str:
+    """A duration as Spark's windows and watermarks take it."""
     return f"{duration // timedelta(seconds=1)} seconds"
 
 
@@ -51,8 +52,8 @@ class StreamJob:
     With an `interval`, such as "5 seconds", stages run side by side until they are stopped.
     Without one, starting a stage works off the input that is there and then returns.
 
-    With a `horizon`, stages forget the ids and windows that are older than that, which bounds
-    their state. Without one they remember everything, and no lateness changes a result.
+    With a `horizon`, stages forget older ids and windows and ignore rows that are later than that,
+    which bounds their state. Without one they remember everything, and lateness changes nothing.
     """
 
     spark: SparkSession

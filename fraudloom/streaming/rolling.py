@@ -36,6 +36,7 @@ _TALLIES = {"card_id": "string", "second": "bigint", "txn_count": "bigint", "cen
 
 
 def velocity_alerts(job: StreamJob) -> CommitTable:
+    """The transactions that took their card above the limit, with the count at their arrival."""
     return job.table("velocity-alerts", VELOCITY_ALERTS)
 
 

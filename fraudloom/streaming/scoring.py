@@ -133,6 +133,7 @@ def start_sending(job: StreamJob, servers: str) -> list[StreamingQuery]:
 
 
 def replay_scoring(tables: Tables, min_parts: int = 1) -> StreamJob:
+    """Run the recorded topic through ingest and scoring, with facts from the stored tables."""
     cards = materialize(card_facts(tables.transactions, tables.profiles))
     return replay_through(tables, partial(start_scoring, cards=cards), min_parts=min_parts)
 
@@ -144,6 +145,7 @@ def stream_score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decoded_alerts(job: StreamJob) -> DataFrame:
+    """The job's alert records as a consumer would read them."""
     alert = F.from_json("record_value", ddl(MESSAGE))
     return (
         live_alerts(job)

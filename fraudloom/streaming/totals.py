@@ -37,6 +37,7 @@ def start_hourly_totals(job: StreamJob, lateness: str = "1 hour") -> StreamingQu
 
 
 def hourly_totals(job: StreamJob) -> DataFrame:
+    """The hours that the job has closed so far."""
     return read_table(job.spark, job.output(_NAME), HOURLY_TOTALS)
 
 

@@ -165,6 +165,7 @@ def start_closed_bursts(job: StreamJob, transactions: DataFrame) -> StreamingQue
 
 
 def closed_bursts(job: StreamJob) -> DataFrame:
+    """The bursts that the job has closed so far."""
     return read_table(job.spark, job.output(_CLOSED_BURSTS), BURSTS)
 
 

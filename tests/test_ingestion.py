@@ -35,7 +35,7 @@ def stop(*_):
     raise Stop
 
 
-def source_tables(folder, last_resolution="confirmed_fraud"):
+def source_tables(folder, last_resolution="confirmed_fraud", delivered=5):
     """Two stored payments, and two days of deliveries in which a report precedes its payment."""
     first_day = [csv_payment("T1", amount="99"), csv_payment("T3", amount="40"), "broken"]
     second_day = [csv_payment("T3", amount="41"), csv_payment("T4", card="C")]
@@ -55,7 +55,7 @@ def source_tables(folder, last_resolution="confirmed_fraud"):
         merchant_directory=[{"merchant_id": "M"}],
         landing_files=[
             delivery(number, dataset, f"{number}.gz", text, day)
-            for number, (dataset, text, day) in enumerate(files)
+            for number, (dataset, text, day) in enumerate(files[:delivered])
         ],
     )
 
@@ -79,6 +79,8 @@ def test_second_ingest_adds_nothing_and_rewrites_nothing(spark, data_dir, tmp_pa
     files = data_files(tmp_path / "stored/transactions")
     stored = history.ingest_new_transactions(spark, data_dir, str(tmp_path))
     assert data_files(tmp_path / "stored/transactions") == files
+    quarantined = spark.read.parquet(str(tmp_path / "quarantine/transactions"))
+    assert by_key(quarantined, "raw_line", "load_date") == {"broken": DAYS[0]}
     assert by_key(stored, "txn_id", "amount", "is_appended") == {
         "T1": (Decimal(10), False),
         "T2": (Decimal(10), False),
@@ -118,14 +120,16 @@ def test_baselines_count_nothing_twice_after_a_stop(spark, data_dir, tmp_path, m
     assert by_key(rewritten, "card_id", "commit") == {"A": 1, "C": 1}
 
 
-def test_daily_batch_runs_day_by_day_and_repeats_a_day(spark, data_dir, tmp_path):
-    def run(day):
-        return logged(daily.daily_batch_refresh(spark, data_dir, str(tmp_path), [day]))
+def test_daily_batch_picks_up_late_files_and_repeats_a_day(spark, data_dir, tmp_path):
+    def run(sources, dates=None):
+        return logged(daily.daily_batch_refresh(spark, sources, str(tmp_path), dates))
 
-    assert run(DAYS[0]) == {DAYS[0]: RUN_LOG[DAYS[0]]}
+    first_morning = source_tables(tmp_path / "sources", delivered=1)
+    assert run(first_morning) == {DAYS[0]: (1, 1, 1, 0, 3, 1, 1)}
     assert featured(spark, tmp_path) == {"T1": True, "T3": False}
-    assert run(DAYS[1]) == RUN_LOG
-    assert run(DAYS[0]) == RUN_LOG
+    assert run(data_dir) == RUN_LOG
+    for day in DAYS:
+        assert run(data_dir, [day]) == RUN_LOG
     assert featured(spark, tmp_path) == {"T1": True, "T3": False, "T4": True}
 
 

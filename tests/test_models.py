@@ -104,11 +104,6 @@ def test_nothing_is_learned_from_one_class(spark, tmp_path, query):
     assert rows_of(query(spark, data)) == []
 
 
-@pytest.mark.parametrize("query", [score_behaviour_anomalies, segment_customers])
-def test_no_payments_give_no_rows(spark, empty_dir, query):
-    assert rows_of(query(spark, empty_dir)) == []
-
-
 def test_anomaly_scores_surface_fraud_without_labels(spark, sample_dir):
     payments = table(sample_dir, "placed_payments")
     scores = by_key(score_behaviour_anomalies(spark, sample_dir), "txn_id", "anomaly_score")

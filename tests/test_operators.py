@@ -18,6 +18,7 @@ from fraudloom.operators.joins import lookup, unseen
 from fraudloom.operators.pairs import pairs_within
 from fraudloom.operators.quantiles import exact_percentiles
 from fraudloom.operators.skew import HOT_ROWS_SETTING, hot_key_filter, spread
+from fraudloom.session import side_by_side
 from tests.support import at, by_key, frame, rows_of, settings
 
 EVENTS = {"id": "int", "key": "string", "time": "bigint", "value": "bigint"}
@@ -249,6 +250,13 @@ def test_lookup_splits_a_hot_key_when_nothing_can_be_broadcast(spark):
     assert max(sizes.values()) < 10_000
 
 
+def test_failed_step_is_raised_only_after_the_others_have_ended(spark):
+    counts = []
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1 / 0, lambda: counts.append(spark.range(3).count()))
+    assert counts == [3]
+
+
 def test_only_too_few_splits_are_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     assert len(task_sizes(spread(spark.range(1000, numPartitions=1)))) == cores

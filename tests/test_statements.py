@@ -14,7 +14,7 @@ STATED = sorted(all_queries().keys() & statement_files().keys())
 
 # The awkward tables are treated like huge ones: keys are sliced and the topic comes in parts.
 SETTINGS = {
-    "sample_dir": {"spark.sql.codegen.wholeStage": "true"},
+    "sample_dir": {},
     "awkward_dir": {HOT_ROWS_SETTING: "25", BATCH_BYTES_SETTING: "12000"},
     "empty_dir": {},
 }
@@ -43,6 +43,8 @@ def results(request, spark):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(results, name):
+def test_query_matches_its_statement(results, name, sample_dir):
     data_dir, futures = results
-    assert_same_table(futures[name].result(), sql_table(data_dir, statement(name)))
+    expected = sql_table(data_dir, statement(name))
+    assert expected.num_rows or data_dir != sample_dir, "the comparison would prove nothing"
+    assert_same_table(futures[name].result(), expected)

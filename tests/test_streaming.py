@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fraudloom.operators.skew import HOT_ROWS_SETTING
+from fraudloom.plans.curation.storage import encode_transaction_records
 from fraudloom.sources import schemas
 from fraudloom.sources.tables import Tables
 from fraudloom.sources.topic import stream_files, stream_topic
@@ -77,6 +78,16 @@ def test_first_usable_record_wins_within_and_across_batches(spark, tmp_path):
     assert set_aside == {0: '{"txn_id": "T1", "amou'}
 
 
+def test_backfill_records_can_be_ingested(spark, tmp_path):
+    feed = Feed(spark, tmp_path)
+    payments = [payment("T1"), payment("T1"), payment("T2"), payment("T3", None, card=None)]
+    data = write_tables(tmp_path / "data", card_transactions=payments)
+    encode_transaction_records(spark, data, str(feed.source))
+    feed.ingest()
+    stored = by_key(ingest.live_transactions(feed.job).read(), "txn_id", "txn_time")
+    assert stored == {"T1": at(), "T2": at(), "T3": None}
+
+
 def test_horizon_drops_repeats_within_it_and_forgets_older_ids(spark, tmp_path):
     feed = Feed(spark, tmp_path, horizon=timedelta(hours=1))
     feed.ingest(record(HOUR - 1, payment("T1")))
