@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fraudloom.errors import RepeatedKeyError
 from fraudloom.functions.logic import ColumnOrName, as_column
-from fraudloom.operators.skew import within_keys
+from fraudloom.operators.skew import hot_key_filter, within_keys
 
 
 def drop_copies(rows: DataFrame, id_column: str) -> DataFrame:
@@ -22,6 +22,15 @@ def drop_copies(rows: DataFrame, id_column: str) -> DataFrame:
     return rows.dropDuplicates([id_column])
 
 
+def drop_hot_copies(rows: DataFrame, id_column: str) -> DataFrame:
+    """Drop the copies of only those ids that have enough of them to swamp a task.
+
+    Before a join that few rows survive, dropping all copies would waste a shuffle.
+    """
+    is_hot = hot_key_filter(rows, [id_column])
+    return rows if is_hot is None else rows.where(~is_hot).union(rows.where(is_hot).distinct())
+
+
 def nulls_last(*values: ColumnOrName) -> list[Column]:
     """Ascending sort terms for `first_per_key` under which a null loses to any value."""
     return [term for value in map(as_column, values) for term in (value.isNull(), value)]

@@ -1,6 +1,7 @@
 -- uses: landed_files
 SELECT *,
-    [nullif(CASE WHEN starts_with(field, '"') THEN replace(field[2:-2], '""', '"') ELSE field END, '')
+    [nullif(CASE WHEN starts_with(field, '"') THEN replace(field[2:-2], '""', '"') ELSE field END,
+        '')
         FOR field IN regexp_extract_all(',' || raw_line, ',("(?:[^"]|"")*"?|[^,]*)', 1)] AS fields
 FROM (
     SELECT dataset, file_name, delivered_at,

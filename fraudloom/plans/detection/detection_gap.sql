@@ -9,7 +9,8 @@ FROM (
         EXISTS (FROM review_flags f
             WHERE f.txn_id = t.txn_id AND flagged_at <= t.txn_time + INTERVAL 60 SECONDS) AS caught,
         (SELECT epoch_us(min(report_time)) FROM unique_reports r
-            WHERE r.txn_id = t.txn_id AND resolution = 'confirmed_fraud') - epoch_us(txn_time) AS delay
+            WHERE r.txn_id = t.txn_id AND resolution = 'confirmed_fraud') - epoch_us(txn_time)
+                AS delay
     FROM labelled_payments t
     WHERE is_fraud AND txn_time IS NOT NULL)
 GROUP BY month_start

@@ -1,6 +1,7 @@
 -- uses: labelled_payments, device_context
 WITH names AS (
-    SELECT ['international', 'online', 'large_amount', 'high_risk_category', 'vpn', 'unknown_device']
+    SELECT ['international', 'online', 'large_amount', 'high_risk_category', 'vpn',
+        'unknown_device']
         AS traits),
 shown AS (
     SELECT is_fraud, unnest((SELECT traits FROM names)) AS trait,

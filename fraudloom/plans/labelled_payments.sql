@@ -8,6 +8,7 @@ SELECT * REPLACE (
         IN ('luxury_goods', 'gambling', 'digital_goods', 'money_transfer', 'jewelry'), false)
         AS is_high_risk,
     EXISTS (FROM fraud_reports r
-        WHERE r.txn_id = t.txn_id AND lower(trim(r.resolution, ' ')) = 'confirmed_fraud') AS is_fraud,
+        WHERE r.txn_id = t.txn_id AND lower(trim(r.resolution, ' ')) = 'confirmed_fraud')
+            AS is_fraud,
     EXISTS (FROM review_flags f WHERE f.txn_id = t.txn_id) AS is_flagged
 FROM (SELECT DISTINCT * FROM card_transactions) t

@@ -15,8 +15,10 @@ ids(source, id) AS (
     UNION ALL SELECT 'device_fingerprints.session_id', session_id FROM device_fingerprints
     UNION ALL SELECT 'device_fingerprints.txn_id', txn_id FROM device_fingerprints)
 SELECT id_column, count(source) - count(id) AS null_count, count(number) AS well_formed_count,
-    count(id) - count(number) AS malformed_count, min(number) AS min_number, max(number) AS max_number
+    count(id) - count(number) AS malformed_count, min(number) AS min_number,
+        max(number) AS max_number
 FROM (
-    SELECT *, CASE WHEN regexp_full_match(id, pattern) THEN split_part(id, '-', 2)::BIGINT END AS number
+    SELECT *, CASE WHEN regexp_full_match(id, pattern) THEN split_part(id, '-', 2)::BIGINT END
+        AS number
     FROM formats LEFT JOIN ids ON source = id_column)
 GROUP BY id_column

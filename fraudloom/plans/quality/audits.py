@@ -11,6 +11,7 @@ from fraudloom.functions import ids
 from fraudloom.functions.codes import lower_code
 from fraudloom.functions.money import MONEY_TOTAL
 from fraudloom.functions.times import utc_date
+from fraudloom.operators.dedup import drop_hot_copies
 from fraudloom.operators.joins import unmatched
 from fraudloom.sources.tables import Tables
 
@@ -106,10 +107,12 @@ def orphans(
 def find_orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports and sessions without a transaction, and transactions without card or merchant."""
     tables = Tables(spark, data_dir)
-    transactions = tables.transactions
+    transactions = drop_hot_copies(tables.transactions, "txn_id")
+    reports = drop_hot_copies(tables.reports, "report_id")
+    sessions = drop_hot_copies(tables.sessions, "session_id")
     relations = [
-        orphans("report_transaction", tables.reports, "report_id", transactions, "txn_id"),
-        orphans("session_transaction", tables.sessions, "session_id", transactions, "txn_id"),
+        orphans("report_transaction", reports, "report_id", transactions, "txn_id"),
+        orphans("session_transaction", sessions, "session_id", transactions, "txn_id"),
         orphans("transaction_card", transactions, "txn_id", tables.profiles, "card_id"),
         orphans("transaction_merchant", transactions, "txn_id", tables.merchants, "merchant_id"),
     ]

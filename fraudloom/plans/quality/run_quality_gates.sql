@@ -12,4 +12,5 @@ FROM (
     SELECT 'unique_txn_id', count(*), count(*) FILTER (copies > 1)
     FROM (SELECT count(*) AS copies FROM card_transactions GROUP BY txn_id)
     UNION ALL
-    SELECT 'daily_fraud_rate', count(*), count(*) FILTER (status <> 'ok') FROM gate_daily_fraud_rate)
+    SELECT 'daily_fraud_rate', count(*), count(*) FILTER (status <> 'ok')
+        FROM gate_daily_fraud_rate)

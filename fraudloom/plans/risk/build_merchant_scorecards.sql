@@ -3,7 +3,8 @@ WITH disputes AS (
     SELECT txn_id, sum(amount_disputed) AS disputed FROM unique_reports
     WHERE resolution = 'confirmed_fraud'
     GROUP BY txn_id),
-overall AS (SELECT greatest(count(*), 1) AS n, count(*) FILTER (is_fraud) AS k FROM labelled_payments),
+overall AS (SELECT greatest(count(*), 1) AS n,
+    count(*) FILTER (is_fraud) AS k FROM labelled_payments),
 rated AS (
     SELECT merchant_id, count(txn_id) AS txn_count,
         coalesce(sum(amount), 0)::DECIMAL(22, 2) AS total_amount,

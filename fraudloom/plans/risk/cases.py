@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fraudloom.functions.times import utc_date
 from fraudloom.operators.components import connected_components
-from fraudloom.operators.dedup import drop_copies
+from fraudloom.operators.dedup import drop_copies, drop_hot_copies
 from fraudloom.operators.joins import lookup
 from fraudloom.plans.context import is_confirmed
 from fraudloom.sources.scratch import materialize
@@ -44,7 +44,7 @@ def hotspot_victims(transactions: DataFrame, reports: DataFrame) -> DataFrame:
         .where(F.col("cards") > 1)
     )
     hotspots = (
-        lookup(placed, suspects, "spot", "inner")
+        lookup(drop_hot_copies(placed, "txn_id"), suspects, "spot", "inner")
         .groupBy("spot", "anchor", "frauds")
         .agg(F.count_distinct("txn_id").alias("payments"))
         .where(F.col("frauds") * 2 >= F.col("payments"))

@@ -1,5 +1,6 @@
 -- uses: unique_sessions, labelled_payments
-SELECT dimension, dimension_value, count(*) AS unit_count, count(*) FILTER (is_fraud) AS fraud_count,
+SELECT dimension, dimension_value, count(*) AS unit_count,
+    count(*) FILTER (is_fraud) AS fraud_count,
     fraud_count / unit_count AS fraud_rate
 FROM (
     SELECT unnest(['device_type', 'os']) AS dimension, unnest([device_type, os]) AS dimension_value,

@@ -5,7 +5,8 @@ SELECT a AS vpn_fraud, b AS vpn_other, c AS direct_fraud, d AS direct_other,
     (a / nullif(a + b, 0)) / (nullif(a + c, 0) / (a + b + c + d)) AS lift,
     (a + 0.5::DOUBLE) * (d + 0.5) / ((b + 0.5::DOUBLE) * (c + 0.5)) AS odds_ratio
 FROM (
-    SELECT count(*) FILTER (any_vpn AND is_fraud) AS a, count(*) FILTER (any_vpn AND NOT is_fraud) AS b,
+    SELECT count(*) FILTER (any_vpn AND is_fraud) AS a,
+        count(*) FILTER (any_vpn AND NOT is_fraud) AS b,
         count(*) FILTER (NOT any_vpn AND is_fraud) AS c,
         count(*) FILTER (NOT any_vpn AND NOT is_fraud) AS d
     FROM labelled_payments JOIN device_context USING (txn_id))

@@ -7,7 +7,8 @@ SELECT item ->> 'txn_id' AS txn_id,
     try_cast(item ->> 'amount' AS DECIMAL(12, 2)) AS amount,
     upper(trim(item ->> 'currency', ' ')) AS currency,
     lower(trim(item ->> 'merchant_category', ' ')) AS merchant_category,
-    upper(trim(item ->> 'country', ' ')) AS country, lower(trim(item ->> 'channel', ' ')) AS channel,
+    upper(trim(item ->> 'country', ' ')) AS country,
+        lower(trim(item ->> 'channel', ' ')) AS channel,
     CASE lower(item ->> 'is_international') WHEN 'true' THEN true WHEN 'false' THEN false END
         AS is_international,
     arrived_at, arrival

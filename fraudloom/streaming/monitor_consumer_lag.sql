@@ -4,7 +4,8 @@ SELECT commit_id, consumer_group, topic_partition, committed_at, end_offset,
 FROM (
     SELECT *,
         (SELECT max(record_offset) + 1 FROM transaction_topic r
-            WHERE r.topic_partition = c.topic_partition AND arrived_at <= committed_at) AS end_offset,
+            WHERE r.topic_partition = c.topic_partition AND arrived_at <= committed_at)
+                AS end_offset,
         lag(committed_offset) OVER (PARTITION BY consumer_group, topic_partition
             ORDER BY committed_at, commit_id) AS previous_offset
     FROM consumer_commits c)

@@ -13,7 +13,13 @@ from fraudloom.operators import timeline
 from fraudloom.operators.arrival_sums import sums_on_arrival
 from fraudloom.operators.asof import max_as_of
 from fraudloom.operators.components import connected_components
-from fraudloom.operators.dedup import distinct_counts, first_per_key, nulls_last, require_unique
+from fraudloom.operators.dedup import (
+    distinct_counts,
+    drop_hot_copies,
+    first_per_key,
+    nulls_last,
+    require_unique,
+)
 from fraudloom.operators.joins import lookup, unseen
 from fraudloom.operators.pairs import pairs_within
 from fraudloom.operators.quantiles import exact_percentiles
@@ -215,6 +221,13 @@ def test_distinct_counts_skip_nulls(spark, events, hot_rows):
     assert found == {row["key"]: (distinct(row, "time"), distinct(row, "value")) for row in events}
 
 
+def test_only_a_flood_of_copies_is_dropped_early(spark, events):
+    rows = frame(spark, EVENTS, events + events[:1] * 200 + events[1:2])
+    with settings(spark, {HOT_ROWS_SETTING: 10}):
+        kept = rows_of(drop_hot_copies(rows, "id"))
+    assert sorted(row["id"] for row in kept) == sorted([1, *range(300)])
+
+
 def test_null_loses_to_any_value_when_a_row_is_picked(spark):
     rows = [{"id": 1, "key": "a"}, {"id": 2, "key": "a", "value": 9}, {"id": 3, "key": None}]
     winners = first_per_key(frame(spark, EVENTS, rows), ["key"], nulls_last("value"))
