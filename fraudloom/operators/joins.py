@@ -1,25 +1,39 @@
 """Joins for the case in which one key holds a large part of the rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fraudloom.operators.skew import hot_key_filter
 
-def _detached(key: str) -> Column:
-    """A copy of a text key in which Spark does not recognize the key."""
-    return F.concat(key, F.lit(""))
 
+def _is_broadcast(dimension: DataFrame) -> bool:
+    """Whether Spark already knows the table to be small enough to send to every task."""
+    limit = dimension.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
-def lookup(rows: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join many rows to a dimension that has one row per text key.
 
-    Spark broadcasts the dimension if it measures it as small. Otherwise adaptive execution
-    splits the partitions of hot keys, but only if the join shares its shuffle with no other
-    step. The key is therefore detached from the aggregation that made the dimension, and from
-    whatever groups the result.
+def lookup(
+    rows: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str = "left",
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """Join many rows to a dimension that has one row per key.
+
+    Unless the whole dimension is broadcast, the rows of hot keys stay out of the shuffle, and so
+    do null keys if they are many. They meet a broadcast of just their dimension rows, which are
+    fewer than the tasks. If the rows are costly to compute, `keys_like` gives a stored table with
+    about the same keys, in which the hot ones are looked for instead.
     """
-    other = dimension.withColumn("_lookup_key", _detached(key)).drop(key)
-    joined = rows.join(other, F.col(key) == F.col("_lookup_key"), how)
-    return joined.drop("_lookup_key").withColumn(key, _detached(key))
+    sampled = rows if keys_like is None else keys_like
+    is_hot = None if _is_broadcast(dimension) else hot_key_filter(sampled, [key])
+    if is_hot is None:
+        joined = rows.join(dimension, key, how)
+    else:
+        in_place = rows.where(is_hot).join(F.broadcast(dimension.where(is_hot)), key, how)
+        joined = rows.where(~is_hot).join(dimension, key, how).unionByName(in_place)
+    return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
 def matched(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
