@@ -1,15 +1,49 @@
 """Joins for the case in which one key holds a large part of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudloom.operators.skew import hot_key_filter
 
+# Whether a row that stays in the result must have a match, or must lack one.
+_NEEDS_MATCH = {"inner": True, "left_semi": True, "left_anti": False}
 
-def _is_broadcast(dimension: DataFrame) -> bool:
-    """Whether Spark already knows the table to be small enough to send to every task."""
-    limit = dimension.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+def _is_small(rows: DataFrame) -> bool:
+    """Whether Spark knows before running that it could send the table to every task."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def _detached(key: str) -> Column:
+    """A copy of a key in which Spark does not recognize the key."""
+    return F.greatest(key, key)
+
+
+def _in_own_shuffle(rows: DataFrame, dimension: DataFrame, key: str, how: str) -> DataFrame:
+    """A plain join that adaptive execution may still split, as no other step needs its shuffle."""
+    other = dimension.withColumn("_key", _detached(key)).drop(key)
+    joined = rows.join(other, F.col(key) == F.col("_key"), how)
+    return joined.drop("_key").withColumn(key, _detached(key))
+
+
+def _with_hot_keys_apart(
+    rows: DataFrame, dimension: DataFrame, key: str, how: str, is_hot: Column
+) -> DataFrame:
+    row_id = next((name for name in rows.columns if name != key), key)
+    whole = F.struct(*dimension.columns)
+    ordinary = dimension.where(~is_hot).select(
+        F.col(key).alias("_key"), F.xxhash64(key).alias("_lane"), whole.alias("_ordinary")
+    )
+    hot = dimension.where(is_hot).select(F.col(key).alias("_hot_key"), whole.alias("_hot"))
+    lane = F.when(is_hot, F.xxhash64(row_id)).otherwise(F.xxhash64(key))
+    joined = rows.join(ordinary, (lane == F.col("_lane")) & (F.col(key) == F.col("_key")), "left")
+    joined = joined.join(F.broadcast(hot), F.col(key) == F.col("_hot_key"), "left")
+    match = F.coalesce("_ordinary", "_hot")
+    if how in _NEEDS_MATCH:
+        joined = joined.where(match.isNotNull() == _NEEDS_MATCH[how])
+    added = [name for name in dimension.columns if name != key] if how in ("left", "inner") else []
+    return joined.select(*rows.columns, *[match[name].alias(name) for name in added])
 
 
 def lookup(
@@ -21,19 +55,17 @@ def lookup(
 ) -> DataFrame:
     """Join many rows to a dimension that has one row per key.
 
-    Unless the whole dimension is broadcast, the rows of hot keys stay out of the shuffle, and so
-    do null keys if they are many. They meet a broadcast of just their dimension rows, which are
-    fewer than the tasks. If the rows are costly to compute, `keys_like` gives a stored table with
-    about the same keys, in which the hot ones are looked for instead.
+    The rows of hot keys, null included, are dealt over all tasks by their first other column,
+    which should be their id. They meet a broadcast of just their dimension rows, which are fewer
+    than the tasks. Hot keys are looked for unless one side is small anyway. If the rows are costly
+    to compute, `keys_like` names a stored table with about the same keys to look in instead.
     """
     sampled = rows if keys_like is None else keys_like
-    is_hot = None if _is_broadcast(dimension) else hot_key_filter(sampled, [key])
+    is_harmless = _is_small(dimension) or _is_small(sampled)
+    is_hot = None if is_harmless else hot_key_filter(sampled, [key])
     if is_hot is None:
-        joined = rows.join(dimension, key, how)
-    else:
-        in_place = rows.where(is_hot).join(F.broadcast(dimension.where(is_hot)), key, how)
-        joined = rows.where(~is_hot).join(dimension, key, how).unionByName(in_place)
-    return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
+        return _in_own_shuffle(rows, dimension, key, how)
+    return _with_hot_keys_apart(rows, dimension, key, how, is_hot)
 
 
 def matched(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:

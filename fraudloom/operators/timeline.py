@@ -135,6 +135,10 @@ class Timeline:
         columns = {name: item for part in parts for name, item in part.columns.items()}
         return self.scan(rows, **measures).withColumns(columns).drop(*measures)
 
+    def attach(self, rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+        """Add the columns of a dimension that has one row per value of the timeline's key."""
+        return rows.join(dimension, key, "left")
+
     def timed_sums(self, rows: DataFrame, **sums: TimedSum) -> DataFrame:
         """Add a column for each sum. Only times count, so rows of one instant get equal values."""
         window = Window.partitionBy(*self.keys).orderBy(self.order[0])
@@ -176,6 +180,11 @@ class SlicedTimeline(Timeline):
             .select(*dict.fromkeys([*rows.columns, *measures]))
         )
 
+    def attach(self, rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+        """Only hot keys are sliced, so their rows of the dimension are fewer than the tasks."""
+        in_use = dimension.join(F.broadcast(rows.select(key).distinct()), key, "left_semi")
+        return rows.join(F.broadcast(in_use), key, "left")
+
     def _across_slices(self, rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
         """What each `_part`, a key's rows in one slice, takes from the key's other parts.
 

@@ -90,12 +90,16 @@ def card_profiles(profiles: DataFrame, *columns: str) -> DataFrame:
     return standardize_codes(cards)
 
 
-def with_profile(rows: DataFrame, profiles: DataFrame, *columns: str) -> DataFrame:
-    """Add columns of the card's profile; null without one."""
-    return lookup(rows, card_profiles(profiles, *columns), "card_id")
+def with_profile(
+    rows: DataFrame, profiles: DataFrame, *columns: str, keys_like: DataFrame | None = None
+) -> DataFrame:
+    """Add columns of the card's profile; null without one. `keys_like` is as for `lookup`."""
+    return lookup(rows, card_profiles(profiles, *columns), "card_id", keys_like=keys_like)
 
 
-def with_merchant_risk(rows: DataFrame, merchants: DataFrame) -> DataFrame:
+def with_merchant_risk(
+    rows: DataFrame, merchants: DataFrame, keys_like: DataFrame | None = None
+) -> DataFrame:
     """Add `merchant_risk_score` from the directory; null for a merchant that it lacks."""
     scores = merchants.select("merchant_id", F.col("risk_score").alias("merchant_risk_score"))
-    return lookup(rows, scores, "merchant_id")
+    return lookup(rows, scores, "merchant_id", keys_like=keys_like)

@@ -118,7 +118,7 @@ def latest_report_per_transaction(spark: SparkSession, data_dir: str) -> DataFra
 
 def international_flags(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
     """Whether each payment's country differs from the holder's, beside what the source states."""
-    placed = with_profile(payments(transactions), profiles, "home_country")
+    placed = with_profile(payments(transactions), profiles, "home_country", keys_like=transactions)
     country, home = null_if_empty("country"), null_if_empty("home_country")
     derived, stated = country != home, F.col("is_international")
     return placed.select(

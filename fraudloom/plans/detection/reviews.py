@@ -73,8 +73,9 @@ def false_positives_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = with_review_flag(labelled_payments(tables), tables.review_flags)
     months = F.col("account_age_months")
     tenure = F.when(months.isNull(), "unknown").when(months < ESTABLISHED_MONTHS, "new")
+    traits = "income_bracket", "account_age_months"
     return false_positives_by(
-        with_profile(judged, tables.profiles, "income_bracket", "account_age_months"),
+        with_profile(judged, tables.profiles, *traits, keys_like=tables.transactions),
         F.coalesce(null_if_empty("income_bracket"), F.lit("unknown")).alias("income_bracket"),
         tenure.otherwise("established").alias("tenure"),
     )
@@ -115,7 +116,7 @@ def rule_ratings(review_flags: DataFrame, labelled: DataFrame) -> DataFrame:
     outcomes = labelled.select("txn_id", "is_fraud").join(flagged, "txn_id")
     sole, fraud = F.col("is_sole"), F.col("is_fraud")
     return (
-        lookup(hits, outcomes, "txn_id", "inner")
+        lookup(hits, outcomes, "txn_id", "inner", keys_like=review_flags)
         .groupBy("rule_id")
         .agg(
             F.count_if(fraud).alias("true_positives"),

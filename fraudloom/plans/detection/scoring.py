@@ -10,9 +10,10 @@ from fraudloom.functions.codes import upper_code
 from fraudloom.functions.logic import holds, named, names_where
 from fraudloom.functions.rules import RULE_WEIGHTS, is_over_spend, verdict
 from fraudloom.functions.times import utc_date
+from fraudloom.operators.joins import lookup
 from fraudloom.operators.timeline import Timeline, sum_earlier
 from fraudloom.plans.behaviour.cards import along_cards, count_within, is_placed
-from fraudloom.plans.context import with_profile, with_review_flag
+from fraudloom.plans.context import card_profiles, with_review_flag
 from fraudloom.sources.tables import Tables, publish
 
 BATCH_SCORES = "batch-scores"
@@ -35,10 +36,7 @@ def rule_hits(transactions: DataFrame, profiles: DataFrame, *keep: str) -> DataF
     """
     columns = ["amount", "is_international", *keep]
     abroad = holds("is_international")
-
-    def with_over_spend(rows: DataFrame) -> DataFrame:
-        profiled = with_profile(rows, profiles, "avg_monthly_spend")
-        return profiled.withColumn("over_spend", is_over_spend("amount", "avg_monthly_spend"))
+    spends = card_profiles(profiles, "avg_monthly_spend")
 
     def with_all_rules(cards: Timeline, rows: DataFrame) -> DataFrame:
         counted = cards.timed_sums(
@@ -51,11 +49,13 @@ def rule_hits(transactions: DataFrame, profiles: DataFrame, *keep: str) -> DataF
             "velocity": F.col("recent") > VELOCITY_LIMIT,
             "domestic_only": abroad & (F.col("earlier") > 0) & (F.col("earlier_abroad") == 0),
         }
-        return with_over_spend(counted.withColumns(hits))
+        return cards.attach(counted.withColumns(hits), spends, "card_id")
 
+    unplaced = lookup(_unplaced(transactions, columns), spends, "card_id")
     return (
         along_cards(transactions, columns, with_all_rules)
-        .unionByName(with_over_spend(_unplaced(transactions, columns)), allowMissingColumns=True)
+        .unionByName(unplaced, allowMissingColumns=True)
+        .withColumn("over_spend", is_over_spend("amount", "avg_monthly_spend"))
         .fillna(False, list(RULE_WEIGHTS))
         .select("txn_id", "card_id", "txn_time", *columns, *RULE_WEIGHTS)
     )

@@ -58,7 +58,8 @@ def feature_information_value(spark: SparkSession, data_dir: str) -> DataFrame:
     flags = ("is_international", "any_vpn", "all_known")
     features = {name: F.col(name) for name in (*coded, *flags)}
     features["amount"] = size.when(amount >= LARGE_FROM, "large")
-    return information_values(with_profile(rows, tables.profiles, "income_bracket"), features)
+    profiled = with_profile(rows, tables.profiles, "income_bracket", keys_like=tables.transactions)
+    return information_values(profiled, features)
 
 
 def _balanced_logit(design: np.ndarray, frauds: np.ndarray, others: np.ndarray) -> np.ndarray:

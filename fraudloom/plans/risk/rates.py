@@ -74,14 +74,12 @@ def fraud_rate_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return rate_cube(labelled, "merchant_category", "channel", "country")
 
 
-def corridor_rates(
-    labelled: DataFrame, profiles: DataFrame, min_size: int = MIN_CORRIDOR_SIZE
-) -> DataFrame:
+def corridor_rates(tables: Tables, min_size: int = MIN_CORRIDOR_SIZE) -> DataFrame:
     """Rates from the holder's to the merchant's country, where there are enough payments."""
     corridor = ["home_country", "txn_country"]
-    rows = with_profile(labelled, profiles, "home_country").withColumn(
-        "txn_country", F.col("country")
-    )
+    rows = with_profile(
+        labelled_payments(tables), tables.profiles, "home_country", keys_like=tables.transactions
+    ).withColumn("txn_country", F.col("country"))
     rates = fraud_rates(rows.dropna(subset=corridor).groupBy(*corridor), fraud_amount())
     is_cross_border = F.col("home_country") != F.col("txn_country")
     return rates.where(F.col("txn_count") >= min_size).select(
@@ -91,8 +89,7 @@ def corridor_rates(
 
 def country_corridor_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud rate and losses for each pair of cardholder country and transaction country."""
-    tables = Tables(spark, data_dir)
-    return corridor_rates(labelled_payments(tables), tables.profiles)
+    return corridor_rates(Tables(spark, data_dir))
 
 
 def least_likely_rate(frauds: Column, count: Column, z: float = CONFIDENCE_Z) -> Column:
@@ -116,5 +113,4 @@ def risky_corridors(corridors: DataFrame, min_size: int = MIN_CORRIDOR_SIZE) ->
 
 def corridor_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The international corridors whose fraud is high enough to warrant closer monitoring."""
-    tables = Tables(spark, data_dir)
-    return risky_corridors(corridor_rates(labelled_payments(tables), tables.profiles, min_size=1))
+    return risky_corridors(corridor_rates(Tables(spark, data_dir), min_size=1))

@@ -25,7 +25,7 @@ from fraudloom.operators.pairs import pairs_within
 from fraudloom.operators.quantiles import exact_percentiles
 from fraudloom.operators.skew import HOT_ROWS_SETTING, hot_key_filter, spread
 from fraudloom.session import side_by_side
-from tests.support import at, by_key, frame, rows_of, settings
+from tests.support import assert_same_table, at, by_key, frame, rows_of, settings
 
 EVENTS = {"id": "int", "key": "string", "time": "bigint", "value": "bigint"}
 SPAN = 6
@@ -263,6 +263,24 @@ def test_lookup_splits_a_hot_key_when_nothing_can_be_broadcast(spark):
     assert max(sizes.values()) < 10_000
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_lookup_deals_hot_and_null_keys_evenly_without_adaptive_execution(spark, how):
+    key = F.when(F.col("id") % 3 == 0, 2).when(F.col("id") % 3 == 1, F.col("id") % 1000)
+    rows = spark.range(30_000, numPartitions=5).withColumn("key", key)
+    dimension = spark.range(0, 1000, 2).selectExpr("id AS key", "nullif(id, 4) AS detail")
+    unaided = {
+        HOT_ROWS_SETTING: 1000,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.shuffle.partitions": 24,
+        "spark.sql.adaptive.enabled": False,
+    }
+    with settings(spark, unaided):
+        joined = lookup(rows, dimension, "key", how)
+        sizes, found = sorted(task_sizes(joined).values()), joined.toArrow()
+    assert sizes[-1] < 3 * sizes[len(sizes) // 2]
+    assert_same_table(found, rows.join(dimension, "key", how).select(joined.columns).toArrow())
+
+
 def test_failed_step_is_raised_only_after_the_others_have_ended(spark):
     counts = []
     with pytest.raises(ZeroDivisionError):
