@@ -63,18 +63,28 @@ def label_maturity(
     """The part of the confirmed fraud that had been reported within each number of days.
 
     Fraud without a time, or with a report from before the payment, has no delay and is left out.
+    So is fraud that has not yet been observed for that long, up to the last confirmation on file:
+    of such recent payments only the quickly reported can be known. `observed_count` is the rest.
     """
+    confirmations = confirmation_times(reports)
+    last_report = confirmations.agg(F.max("reported_at")).scalar()
     delays = (
         confirmed_fraud(transactions, reports)
-        .join(confirmation_times(reports), "txn_id")
-        .select("amount", micros_between("txn_time", "reported_at").alias("delay"))
+        .join(confirmations, "txn_id")
+        .select(
+            "amount",
+            micros_between("txn_time", "reported_at").alias("delay"),
+            micros_between("txn_time", last_report).alias("observed_for"),
+        )
         .where(F.col("delay") >= 0)
     )
     is_known = F.col("delay") <= F.col("days_waited") * DAY
     return (
         delays.withColumn("days_waited", F.explode(F.lit(list(waiting_days))))
+        .where(F.col("observed_for") >= F.col("days_waited") * DAY)
         .groupBy("days_waited")
         .agg(
+            F.count("*").alias("observed_count"),
             F.count_if(is_known).alias("known_count"),
             ratio(F.count_if(is_known), F.count("*")).alias("known_share"),
             total("amount", where=~is_known).alias("hidden_amount"),

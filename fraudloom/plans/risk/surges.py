@@ -22,9 +22,10 @@ def surge_days(
 ) -> DataFrame:
     """Each merchant and day with over `factor` times its daily payments of the four weeks before.
 
-    A merchant is only judged once it has been seen that long. `ticket_ratio` is the day's mean
-    amount over the one that the directory states. The window holds one row per day, so the
-    largest merchant costs it no more than any other.
+    A newer merchant is judged on the days since its first payment. A surge takes at least
+    `min_payments`, since one or two are many times the usual rate of any small shop.
+    `ticket_ratio` is the day's mean amount over the one that the directory states. The window
+    holds one row per day, so the largest merchant costs it no more than any other.
     """
     day = utc_date("txn_time").alias("txn_date")
     days = fraud_rates(
@@ -36,15 +37,14 @@ def surge_days(
     days_seen = F.datediff("txn_date", F.min("txn_date").over(history))
     count, stated = F.col("txn_count"), F.col("avg_transaction_amount")
     return (
-        days.withColumns({"before": before, "days_seen": days_seen})
-        .where((F.col("days_seen") >= BASELINE_DAYS) & (count >= min_payments))
-        .where(count * BASELINE_DAYS > F.col("before") * factor)
+        days.withColumns({"before": before, "days": F.least(days_seen, F.lit(BASELINE_DAYS))})
+        .where((count >= min_payments) & (count * F.col("days") > F.col("before") * factor))
         .join(merchants, "merchant_id", "left")
         .select(
             "merchant_id",
             "txn_date",
             *RATE_COLUMNS,
-            (F.col("before") / BASELINE_DAYS).alias("usual_count"),
+            ratio("before", "days").alias("usual_count"),
             F.when(stated > 0, ratio("ticket", stated)).alias("ticket_ratio"),
         )
     )
