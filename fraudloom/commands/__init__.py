@@ -17,6 +17,7 @@ FOLDERS = {
     "analytics": "analytics zone",
     "lake": "folder of the lake",
     "live": "folder with the outputs of the live stages",
+    "facts": "folder with the batch data that the live stages use",
     "state": "folder with the restart state of the live stages",
 }
 

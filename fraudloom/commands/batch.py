@@ -12,9 +12,10 @@ from fraudloom.plans.curation.datasets import curate_csv_files, curate_json_file
 from fraudloom.plans.curation.landing import land_raw_files, require_sources
 from fraudloom.plans.curation.storage import convert_table
 from fraudloom.plans.curation.transactions import curate_transaction_files
-from fraudloom.plans.ingestion.daily import daily_batch_refresh, require_published
+from fraudloom.plans.ingestion.checks import require_published
+from fraudloom.plans.ingestion.daily import daily_batch_refresh
 from fraudloom.plans.ingestion.lake import Lake
-from fraudloom.plans.modelling.classifier import score_with_saved_model
+from fraudloom.plans.modelling.serving import score_with_saved_model
 from fraudloom.plans.quality.gates import require_passed, run_quality_gates
 from fraudloom.sources import datasets
 from fraudloom.sources.formats import FORMATS
@@ -72,8 +73,8 @@ def daily(spark: SparkSession, args: Namespace) -> None:
 
 
 def score(spark: SparkSession, args: Namespace) -> None:
-    """Score all payments with the saved model."""
-    score_with_saved_model(spark, args.data, args.analytics)
+    """Score the newly delivered payments with the saved model."""
+    score_with_saved_model(spark, args.data, args.analytics, args.model, args.lake)
 
 
 def convert(spark: SparkSession, args: Namespace) -> None:
@@ -98,7 +99,9 @@ def add_commands(commands: Action) -> None:
     command = add_command(commands, "daily", daily, "data", "lake")
     command.add_argument("--dates", nargs="+", type=date.fromisoformat, help="default: all open")
 
-    add_command(commands, "score", score, "data", "analytics")
+    command = add_command(commands, "score", score, "data", "analytics")
+    command.add_argument("--model", help="zone with the saved model; default: the analytics zone")
+    command.add_argument("--lake", help="lake that takes the deliveries; default: a temporary one")
 
     command = add_command(commands, "convert", convert)
     command.add_argument("--source", required=True, help="table to read")

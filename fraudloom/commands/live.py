@@ -1,71 +1,85 @@
 """Commands that run the live stages and watch over them."""
 
 from argparse import Action, Namespace
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
 from fraudloom.commands import FOLDERS, add_command
-from fraudloom.sources.scratch import materialize
+from fraudloom.sources.commits import CommitTable
 from fraudloom.sources.tables import Tables
 from fraudloom.sources.topic import stream_topic
 from fraudloom.streaming import windows
-from fraudloom.streaming.deviation import spending_habits, start_deviations
+from fraudloom.streaming.compaction import compact_output
+from fraudloom.streaming.deviation import start_deviations
+from fraudloom.streaming.facts import STAGES_ON_FACTS, LiveFacts
 from fraudloom.streaming.ingest import live_transactions, start_ingest
 from fraudloom.streaming.job import StreamJob
-from fraudloom.streaming.monitoring import record_progress, report_alert_health
+from fraudloom.streaming.latency import SLA_SECONDS, monitor_scoring_latency, require_sla
+from fraudloom.streaming.monitoring import ProgressLog, report_alert_health
+from fraudloom.streaming.profiles import start_versioned_scoring
 from fraudloom.streaming.reconciliation import reconcile_day
 from fraudloom.streaming.rolling import start_rolling_velocity
-from fraudloom.streaming.scoring import card_facts, read_scores, start_scoring, start_sending
+from fraudloom.streaming.scoring import read_scores, start_scoring, start_sending
+from fraudloom.streaming.serving import start_model_scoring
 from fraudloom.streaming.totals import start_hourly_totals
 
 PROGRESS_EVERY_SECONDS = 30
+WAIT_FOR_PROFILES = timedelta(minutes=30)
 
-STAGES_ON_HISTORY = ("scoring", "deviations")
-STAGES = (
-    *STAGES_ON_HISTORY,
-    "rolling-velocity",
-    "tumbling-velocity",
-    "sliding-velocity",
-    "closed-bursts",
-    "hourly-totals",
-)
+WINDOW_STAGES = {
+    "tumbling-velocity": windows.start_tumbling_velocity,
+    "sliding-velocity": windows.start_sliding_velocity,
+    "bursts": windows.start_bursts,
+    "closed-bursts": windows.start_closed_bursts,
+}
+STAGES = (*STAGES_ON_FACTS, *WINDOW_STAGES, "rolling-velocity", "hourly-totals")
 
 
-def _start_stage(name: str, job: StreamJob, tables: Tables) -> None:
+def _start_stage(name: str, job: StreamJob, facts: LiveFacts, data_dir: str) -> None:
     match name:
         case "scoring":
-            start_scoring(job, materialize(card_facts(tables.transactions, tables.profiles)))
+            start_scoring(job, facts.cards)
+        case "versioned-scoring":
+            start_versioned_scoring(job, facts.cards, facts.profiles, WAIT_FOR_PROFILES)
+        case "model-scoring":
+            start_model_scoring(job, facts.model, data_dir)
         case "deviations":
-            start_deviations(job, materialize(spending_habits(tables.transactions)))
+            start_deviations(job, facts.habits)
         case "rolling-velocity":
             start_rolling_velocity(job)
-        case "tumbling-velocity":
-            windows.start_tumbling_velocity(job, live_transactions(job).stream())
-        case "sliding-velocity":
-            windows.start_sliding_velocity(job, live_transactions(job).stream())
-        case "closed-bursts":
-            windows.start_closed_bursts(job, live_transactions(job).stream())
         case "hourly-totals":
             start_hourly_totals(job)
+        case _:
+            WINDOW_STAGES[name](job, live_transactions(job).stream())
+
+
+def publish_facts(spark: SparkSession, args: Namespace) -> None:
+    """Publish new batch data, which running stages take up with their next batch."""
+    facts = LiveFacts.at(spark, args.facts)
+    facts.publish(Tables(spark, args.data), args.stages, datetime.now(UTC).date())
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Ingest the topic and run live stages after it."""
     job = StreamJob(spark, args.live, args.state, args.interval, args.horizon)
-    ingest = start_ingest(job, stream_topic(spark, args.source))
-    for name in args.stages:
-        _start_stage(name, job, Tables(spark, args.data))
-    if args.send_to:
-        start_sending(job, args.send_to)
-    while args.interval and not spark.streams.awaitAnyTermination(PROGRESS_EVERY_SECONDS):
-        record_progress(job, ingest)
-    record_progress(job, ingest)
+    facts = LiveFacts.at(spark, args.facts)
+    if not facts.exists():
+        facts.publish(Tables(spark, args.data), args.stages, datetime.now(UTC).date())
+    with ProgressLog(job) as progress:
+        ingest = start_ingest(job, stream_topic(spark, args.source))
+        for name in args.stages:
+            _start_stage(name, job, facts, args.data)
+        if args.send_to:
+            start_sending(job, args.send_to)
+        while args.interval and not spark.streams.awaitAnyTermination(PROGRESS_EVERY_SECONDS):
+            progress.record(ingest)
+        progress.record(ingest)
 
 
 def _check_stream(args: Namespace) -> str | None:
-    if not args.data and set(STAGES_ON_HISTORY) & set(args.stages):
-        return f"{' and '.join(STAGES_ON_HISTORY)} need --data"
+    if not args.data and set(STAGES_ON_FACTS) & set(args.stages):
+        return f"{', '.join(STAGES_ON_FACTS)} need --data"
     if not args.horizon and "closed-bursts" in args.stages:
         return "closed-bursts needs --horizon-hours"
     return None
@@ -83,6 +97,21 @@ def reconcile(spark: SparkSession, args: Namespace) -> None:
     report.groupBy("outcome").count().show()
 
 
+def latency(spark: SparkSession, args: Namespace) -> None:
+    """Report the hourly scoring latency; fails if the SLA was missed."""
+    report = monitor_scoring_latency(spark, args.data, args.analytics, args.sla_seconds)
+    report.orderBy("hour_start", ascending=False).show()
+    require_sla(report)
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of a live output, while its stages go on."""
+    table = CommitTable.found_at(spark, args.output)
+    print("{} files became {}".format(*compact_output(table, *args.keys)))
+    for folder in table.superseded():
+        print(f"superseded: {folder}")
+
+
 def positive_hours(text: str) -> timedelta:
     if int(text) <= 0:
         raise ValueError(text)
@@ -94,12 +123,23 @@ def add_commands(commands: Action) -> None:
     command.add_argument("--source", required=True, help="record folder or kafka://servers/topic")
     command.add_argument("--stages", nargs="+", choices=STAGES, default=[])
     command.add_argument("--data", help=FOLDERS["data"])
+    command.add_argument("--facts", help=f"{FOLDERS['facts']}; default: computed once at the start")
     command.add_argument("--interval", help="such as '5 seconds'; default: catch up, then stop")
     command.add_argument(
         "--horizon-hours", dest="horizon", type=positive_hours, help="forget state after this long"
     )
     command.add_argument("--send-to", help="Kafka servers that get the score and alert records")
 
+    command = add_command(commands, "publish-facts", publish_facts, "data", "facts")
+    command.add_argument("--stages", nargs="+", choices=STAGES_ON_FACTS, default=STAGES_ON_FACTS)
+
+    command = add_command(commands, "compact", compact)
+    command.add_argument("output", help="folder of a live output")
+    command.add_argument("--keys", nargs="+", default=[], help="keep only each key's last version")
+
+    command = add_command(commands, "latency", latency, "data", "analytics")
+    command.add_argument("--sla-seconds", type=float, default=SLA_SECONDS)
+
     add_command(commands, "alert-health", alert_health, "live", "analytics")
 
     command = add_command(commands, "reconcile", reconcile, "live", "analytics")

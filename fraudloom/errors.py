@@ -15,3 +15,15 @@ class QualityGateError(DataError):
 
 class RepeatedKeyError(DataError):
     """A table that should have one row per key has more."""
+
+
+class ChangedRowsError(DataError):
+    """A rewritten table does not hold the rows that it had."""
+
+
+class MissingVersionError(DataError):
+    """Live scoring has reached a date whose profiles have not been published."""
+
+
+class MissedSlaError(DataError):
+    """Live records waited too long for their verdict."""

@@ -5,7 +5,7 @@ and costs neither its record nor its file.
 """
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -64,6 +64,25 @@ def read_as(text: Column, kind: str) -> Column:
         return parse_boolean(text)
     if kind == "timestamp":
         return parse_utc(text)
-    if kind.startswith("array"):
-        return F.from_json(text, kind)
     return text.try_cast(kind)
+
+
+def _has_shape(kind: str) -> bool:
+    return kind == "string" or kind.startswith("array")
+
+
+def json_fields(members: Mapping[str, str]) -> str:
+    """Struct fields from which `read_member` can read members of the given types."""
+    fields = {name: "variant" if _has_shape(kind) else "string" for name, kind in members.items()}
+    return ", ".join(f"`{name}` {kind}" for name, kind in fields.items())
+
+
+def read_member(member: Column, kind: str) -> Column:
+    """A JSON member as a Spark type. An object or a list is no text, and a text is no list."""
+    if not _has_shape(kind):
+        return read_as(member, kind)
+    if kind != "string":
+        return member.try_cast(kind)
+    text = member.cast("string")
+    looks_nested = text.startswith("{") | text.startswith("[")
+    return F.when(~looks_nested | (F.schema_of_variant(member) == "STRING"), text)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudloom.functions.records import has_all_fields, read_as
+from fraudloom.functions.records import has_all_fields
 from fraudloom.plans.curation.landing import land_dataset
 from fraudloom.sources.datasets import CUSTOMERS, DEVICES, MERCHANTS, REPORTS, Dataset
 from fraudloom.sources.filesystem import child
-from fraudloom.sources.landing import LandingZone, json_records
+from fraudloom.sources.landing import LandingZone, typed_objects, typed_records
 from fraudloom.sources.scratch import cached, scratch_dir
 from fraudloom.sources.tables import overwrite_table
 
@@ -20,20 +20,19 @@ def quarantine_path(curated_dir: str, name: str) -> str:
 def curate_csv_files(zone: LandingZone, dataset: Dataset, curated_dir: str) -> DataFrame:
     """Overwrite a CSV dataset's table. Lines with too few or too many fields are set aside."""
     fields = F.col("fields")
-    typed = [read_as(fields[name], kind).alias(name) for name, kind in dataset.schema.items()]
     with cached(zone.csv_records(dataset).select("file_name", "raw_line", fields)) as records:
         malformed = records.where(~has_all_fields(fields)).drop("fields").hint("rebalance")
         overwrite_table(malformed, quarantine_path(curated_dir, dataset.name))
-        rows = records.where(has_all_fields(fields)).select(typed)
+        rows = typed_records(records, dataset).select(*dataset.schema)
         return overwrite_table(rows, child(curated_dir, dataset.name), dataset.partition_by)
 
 
 def curate_json_files(zone: LandingZone, dataset: Dataset, curated_dir: str) -> DataFrame:
     """Overwrite a JSON dataset's table. Files that are no array of objects are set aside."""
-    with cached(zone.json_files(dataset).select("file_name", "objects")) as files:
-        unreadable = files.where(F.col("objects").isNull()).drop("objects").hint("rebalance")
+    with cached(zone.json_objects(dataset).select("file_name", "object_text")) as objects:
+        unreadable = objects.where("object_text IS NULL").select("file_name").hint("rebalance")
         overwrite_table(unreadable, quarantine_path(curated_dir, dataset.name))
-        rows = json_records(files, dataset).select(*dataset.schema)
+        rows = typed_objects(objects, dataset).select(*dataset.schema)
         return overwrite_table(rows, child(curated_dir, dataset.name), dataset.partition_by)
 
 

@@ -5,6 +5,6 @@ SELECT item ->> 'report_id' AS report_id, item ->> 'txn_id' AS txn_id,
     try_cast(item ->> 'amount_disputed' AS DECIMAL(12, 2)) AS amount_disputed,
     item ->> 'resolution' AS resolution,
     try_cast(item ->> 'chargeback_fee' AS DECIMAL(12, 2)) AS chargeback_fee,
-    delivered_at
+    delivered_at, delivery_id, place
 FROM landed_json_objects
 WHERE dataset = 'fraud-reports'

@@ -47,8 +47,8 @@ def land_raw_files(spark: SparkSession, data_dir: str, landing_dir: str | None =
     return landing_report(deliveries, zone)
 
 
-def land_dataset(spark: SparkSession, data_dir: str, dataset: Dataset) -> LandingZone:
-    """A new landing zone in scratch space that holds the deliveries of one dataset."""
+def land_dataset(spark: SparkSession, data_dir: str, *datasets: Dataset) -> LandingZone:
+    """A new landing zone in scratch space that holds the deliveries of these datasets."""
     zone = LandingZone(spark, scratch_dir(spark, "landing"))
-    zone.land(Tables(spark, data_dir).deliveries, dataset)
+    zone.land(Tables(spark, data_dir).deliveries, *datasets)
     return zone

@@ -13,7 +13,7 @@ from fraudloom.sources import schemas
 from fraudloom.sources.datasets import REPORTS, Dataset
 from fraudloom.sources.filesystem import child
 from fraudloom.sources.formats import FORMATS
-from fraudloom.sources.landing import json_records
+from fraudloom.sources.landing import typed_objects
 from fraudloom.sources.scratch import cached, scratch_dir
 from fraudloom.sources.tables import Tables, overwrite_table
 from fraudloom.sources.topic import record_columns
@@ -74,8 +74,8 @@ def append_evolving(rows: DataFrame, path: str, added_column: str) -> None:
 
 def merge_evolving_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read reports as one table although only the newer files have a `chargeback_fee`."""
-    files = land_dataset(spark, data_dir, REPORTS).json_files(REPORTS_WITH_FEE)
-    reports = json_records(files, REPORTS_WITH_FEE).select(*REPORTS_WITH_FEE.schema)
+    objects = land_dataset(spark, data_dir, REPORTS).json_objects(REPORTS)
+    reports = typed_objects(objects, REPORTS_WITH_FEE).select(*REPORTS_WITH_FEE.schema)
     path = scratch_dir(spark, "reports")
     append_evolving(reports, path, "chargeback_fee")
     return FORMATS["parquet"].read(spark, path).select(*REPORTS_WITH_FEE.schema)

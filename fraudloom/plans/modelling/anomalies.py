@@ -15,19 +15,14 @@ from fraudloom.plans.modelling.signals import observed_features, payment_signals
 from fraudloom.sources.scratch import materialize
 from fraudloom.sources.tables import Tables
 
-BINS = 8
-
 
 def anomaly_scores(rows: DataFrame, signals: Mapping[str, Column], *keep: str) -> DataFrame:
     """The `keep` columns and an `anomaly_score`, for signals that are never null or negative.
 
-    A signal has a bin for each whole number, the last one open-ended, so the model is `BINS`
-    counts per signal whatever the size of the table.
+    A signal has a bin for each whole number. Signals are flags or count doublings, so the model
+    is at most a few dozen counts per signal whatever the size of the table.
     """
-    bins = {
-        name: F.least(F.floor(signal), F.lit(BINS - 1)).cast("int")
-        for name, signal in signals.items()
-    }
+    bins = {name: F.floor(signal).cast("int") for name, signal in signals.items()}
     binned = materialize(rows.select(*keep, *named(bins)))
     histogram = (
         binned.groupBy(*bins)
@@ -39,7 +34,8 @@ def anomaly_scores(rows: DataFrame, signals: Mapping[str, Column], *keep: str) -
     counts = {(signal, number): count for signal, number, count in histogram.collect()}
 
     def surprise(signal: str) -> Column:
-        seen = [counts.get((signal, number), 0) + 1 for number in range(BINS)]
+        top = max((number for name, number in counts if name == signal), default=0)
+        seen = [counts.get((signal, number), 0) + 1 for number in range(top + 1)]
         return F.lit([math.log(sum(seen) / count) for count in seen])[F.col(signal)]
 
     return binned.select(*keep, sum(map(surprise, bins)).alias("anomaly_score"))

@@ -1,5 +1,7 @@
 """A fraud scoring model, learned from earlier payments and judged on the most recent ones."""
 
+import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -19,15 +21,14 @@ from fraudloom.plans.modelling.signals import (
     observed_features,
     payment_signals,
 )
-from fraudloom.sources.filesystem import child
+from fraudloom.sources.filesystem import Folder, child
 from fraudloom.sources.scratch import materialize, scratch_dir
-from fraudloom.sources.tables import Tables, no_rows, publish
+from fraudloom.sources.tables import Sources, Tables, no_rows, publish
 
 HELD_OUT_DAYS = 60
 THRESHOLDS = (0.5, 0.7, 0.9)
 FRAUD_MODEL = "fraud-model"
 MODEL_METRICS = "fraud-model-metrics"
-MODEL_SCORES = "fraud-model-scores"
 
 _SCORES = {"txn_id": "string", "is_fraud": "boolean", "fraud_score": "double"}
 _IMPORTANCES = {
@@ -50,9 +51,9 @@ def model_inputs() -> dict[str, Column]:
     }
 
 
-def input_rows(tables: Tables) -> DataFrame:
+def input_rows(tables: Sources) -> DataFrame:
     """`txn_id`, `txn_time` and the model's inputs for each payment."""
-    features = with_merchant_risk(observed_features(tables), tables.merchants)
+    features = with_merchant_risk(observed_features(tables), tables.merchants, tables.transactions)
     return features.select("txn_id", "txn_time", *named(model_inputs()))
 
 
@@ -72,12 +73,12 @@ class Examples:
         return cls(rows.where("NOT is_held_out"), rows.where("is_held_out"))
 
 
-def fit_model(examples: DataFrame) -> PipelineModel | None:
+def fit_model(examples: DataFrame, inputs: Iterable[str]) -> PipelineModel | None:
     """Logistic regression in which both classes weigh the same; none without both of them."""
     frauds, others = examples.agg(F.count_if("is_fraud"), F.count_if(~F.col("is_fraud"))).first()
     if not frauds or not others:
         return None
-    assembler = VectorAssembler(inputCols=list(model_inputs()), outputCol="features")
+    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
     weighted = examples.withColumns(
         {
             "label": F.col("is_fraud").cast("double"),
@@ -88,6 +89,27 @@ def fit_model(examples: DataFrame) -> PipelineModel | None:
     return PipelineModel([assembler, learner.fit(assembler.transform(weighted))])
 
 
+def _saved_editions(spark: SparkSession, zone_dir: str) -> list[int]:
+    names = Folder(spark, child(zone_dir, FRAUD_MODEL)).names()
+    return [int(name) for name in names if name.isdigit()]
+
+
+def save_model(spark: SparkSession, model: PipelineModel, zone_dir: str) -> None:
+    """Add the model to the zone as its next edition, which appears whole or not at all."""
+    hidden = child(zone_dir, FRAUD_MODEL, f"_writing-{uuid.uuid4().hex}")
+    edition = max(_saved_editions(spark, zone_dir), default=0) + 1
+    model.save(hidden)
+    Folder(spark, hidden).rename_to(Folder(spark, child(zone_dir, FRAUD_MODEL, str(edition))))
+
+
+def load_model(spark: SparkSession, zone_dir: str) -> PipelineModel | None:
+    """The zone's latest model, if it has one."""
+    editions = _saved_editions(spark, zone_dir)
+    if not editions:
+        return None
+    return PipelineModel.load(child(zone_dir, FRAUD_MODEL, str(max(editions))))
+
+
 def with_fraud_score(rows: DataFrame, model: PipelineModel) -> DataFrame:
     """Add `fraud_score`, from 0 to 1, to rows that hold the model's inputs."""
     score = vector_to_array("probability")[1].alias("fraud_score")
@@ -117,24 +139,16 @@ def train_fraud_model(
     The model and its precision and recall on them are saved to the analytics zone.
     """
     examples = Examples.of(Tables(spark, data_dir))
-    model = fit_model(examples.earlier)
+    model = fit_model(examples.earlier, model_inputs())
     if model is None:
         return no_rows(spark, _SCORES)
     analytics_dir = analytics_dir or scratch_dir(spark, "zone")
-    model.write().overwrite().save(child(analytics_dir, FRAUD_MODEL))
+    save_model(spark, model, analytics_dir)
     scored = with_fraud_score(examples.held_out, model).select(*_SCORES)
     publish(threshold_metrics(scored), analytics_dir, MODEL_METRICS)
     return scored
 
 
-def score_with_saved_model(spark: SparkSession, data_dir: str, analytics_dir: str) -> DataFrame:
-    """Score every payment with the model that `train_fraud_model` saved in the zone."""
-    model = PipelineModel.load(child(analytics_dir, FRAUD_MODEL))
-    scored = with_fraud_score(input_rows(Tables(spark, data_dir)), model)
-    scores = scored.select("txn_id", "fraud_score", utc_date("txn_time").alias("txn_date"))
-    return publish(scores, analytics_dir, MODEL_SCORES, ["txn_date"])
-
-
 def feature_importances(model: PipelineModel, examples: Examples) -> DataFrame:
     """How much the held-out loss rises when a feature is replaced by its training mean.
 
@@ -174,5 +188,5 @@ def feature_importances(model: PipelineModel, examples: Examples) -> DataFrame:
 def fraud_model_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the fraud model's features by how much its held-out predictions owe to each."""
     examples = Examples.of(Tables(spark, data_dir))
-    model = fit_model(examples.earlier)
+    model = fit_model(examples.earlier, model_inputs())
     return feature_importances(model, examples) if model else no_rows(spark, _IMPORTANCES)

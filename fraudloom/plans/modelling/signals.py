@@ -13,12 +13,10 @@ from fraudloom.functions.times import is_night
 from fraudloom.plans.behaviour.attacks import is_probe
 from fraudloom.plans.context import with_devices
 from fraudloom.plans.modelling.features import behaviour_features
-from fraudloom.sources.tables import Tables
+from fraudloom.sources.tables import Sources
 
-MAX_LOGINS = 10
 
-
-def observed_features(tables: Tables) -> DataFrame:
+def observed_features(tables: Sources) -> DataFrame:
     """What is known of a payment when it is made: the card's behaviour and its devices."""
     return with_devices(behaviour_features(tables.transactions, tables.profiles), tables.sessions)
 
@@ -35,7 +33,6 @@ def as_signal(value: Column) -> Column:
 
 def payment_signals() -> dict[str, Column]:
     """Inputs from the columns of `observed_features`."""
-    logins = F.col("max_login_attempts")
     signals = {
         **risk_traits(),
         "probe_amount": is_probe(),
@@ -47,6 +44,6 @@ def payment_signals() -> dict[str, Column]:
         "night": is_night("txn_time"),
         "unusual_hour": F.col("is_unusual_hour"),
         "unusual_category": F.col("is_unusual_category"),
-        "failed_logins": F.when(logins.between(1, MAX_LOGINS), logins - 1),
+        "login_attempts": doublings("max_login_attempts"),
     }
     return {name: as_signal(value) for name, value in signals.items()}

@@ -1,79 +1,202 @@
 """Parquet tables that grow by whole, numbered folders."""
 
+import math
 import uuid
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudloom.errors import ChangedRowsError
 from fraudloom.operators.dedup import last_per_key
 from fraudloom.sources.filesystem import Folder, child
 from fraudloom.sources.schemas import Schema, ddl
-from fraudloom.sources.tables import read_table
+from fraudloom.sources.tables import no_rows
 
-_PREFIX = "commit="
+COMPACTED_FILE_BYTES = 256 * 1024 * 1024
+
+_COMMITS_PER_BLOCK = 1000
+_SNAPSHOTS = "_snapshots"
+_ALL_VERSIONS, _LATEST_VERSIONS = "all", "latest"
+
+
+class _Snapshot(NamedTuple):
+    """The rows of all commits up to `through`: every version of them, or each key's latest."""
+
+    through: int
+    versions: str
+
+
+def _digest(rows: DataFrame) -> tuple:
+    """A count and a checksum that depend on every value but not on the order of the rows."""
+    values = [term for name in rows.columns for term in (rows[name], rows[name].isNull())]
+    checksum = F.xxhash64(*values, F.to_json(F.struct("*")))
+    return tuple(rows.agg(F.count("*"), F.sum(checksum.cast("decimal(38,0)"))).first())
 
 
 @dataclass(frozen=True)
 class CommitTable:
     """A table with one writer whose writes appear whole or not at all.
 
-    Each write goes to a hidden folder that is then renamed to `commit=<number>`. Nothing is
-    rewritten or removed, so a stopped job leaves the table as it was, and an update costs as
-    much as the rows that change. A keyed table holds a row's new version in a later commit.
+    Each write goes to a hidden folder that is then renamed to `block=<thousands>/commit=<number>`,
+    which needs a file system that renames folders atomically. Nothing is rewritten or removed, so
+    a stopped job leaves the table as it was, and an update costs as much as the rows that change.
+    A keyed table holds a row's new version in a later commit.
+
+    After `compact`, readers take a snapshot and the later commits, and list no earlier block.
     """
 
     spark: SparkSession
     path: str
     schema: Schema
 
+    @classmethod
+    def found_at(cls, spark: SparkSession, path: str) -> "CommitTable":
+        """The table at a path, with the columns of its files; it must have a commit."""
+        table = cls(spark, path, {})
+        snapshot, numbers = table._parts()
+        if not snapshot and not numbers:
+            raise FileNotFoundError(f"no commit at {path}")
+        sample = table._commit_dir(numbers[-1]) if numbers else table._snapshot_dir(snapshot)
+        return replace(table, schema=dict(spark.read.parquet(sample).drop("commit").dtypes))
+
     def numbers(self) -> list[int]:
-        names = Folder(self.spark, self.path).names()
-        return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
+        """The commits that no snapshot covers."""
+        return self._parts()[1]
+
+    def last_number(self) -> int:
+        """The number of the newest commit; -1 without one."""
+        snapshot, numbers = self._parts()
+        return max(numbers, default=snapshot.through if snapshot else -1)
 
     def has(self, number: int) -> bool:
-        return self._folder(number).exists()
+        if Folder(self.spark, self._commit_dir(number)).exists():
+            return True
+        return any(number <= snapshot.through for snapshot in self._snapshots())
 
     def commit(self, rows: DataFrame, number: int | None = None) -> None:
         """Add the rows under the next number, or under `number` unless that one is there."""
-        if number is None:
-            number = max(self.numbers(), default=-1) + 1
-        if self.has(number):
-            return
-        hidden = child(self.path, f"_writing-{uuid.uuid4().hex}")
-        typed = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items()]
-        try:
-            rows.selectExpr(*typed).write.parquet(hidden)
-            Folder(self.spark, hidden).rename_to(self._folder(number))
-        except Exception:
-            Folder(self.spark, hidden).remove()
-            raise
+        number = self.last_number() + 1 if number is None else number
+        if not self.has(number):
+            typed = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items()]
+            self._write_whole(rows.selectExpr(*typed), self._commit_dir(number))
 
     def read(self) -> DataFrame:
         """The rows of all commits."""
-        return self._numbered_rows().drop("commit")
+        return self.versions().drop("commit")
+
+    def versions(self) -> DataFrame:
+        """The rows of all commits, each with the number of its `commit`."""
+        return self._rows_of(*self._parts())
+
+    def newest(self) -> DataFrame:
+        """The rows of the last commit, for a table of which each commit is a whole edition."""
+        snapshot, numbers = self._parts()
+        rows = self._rows_of(None if numbers else snapshot, numbers[-1:])
+        return rows.where(F.col("commit") >= (snapshot.through if snapshot else 0)).drop("commit")
 
     def latest(self, *keys: str) -> DataFrame:
         """The newest version of each key, for non-null keys that no commit holds twice.
 
-        The first commit is the bulk of most tables, so it is only probed for changed keys.
+        The first commit or the snapshot is the bulk of most tables, so it is only probed for
+        changed keys.
         """
-        numbers = self.numbers()
-        if len(numbers) < 2:
-            return self.read()
-        rows = self._numbered_rows()
-        changed = last_per_key(rows.where(F.col("commit") > numbers[0]), keys, ["commit"])
-        kept = rows.where(F.col("commit") == numbers[0]).join(changed, list(keys), "left_anti")
-        return kept.unionByName(changed).select(*self.schema)
+        snapshot, numbers = self._parts()
+        if snapshot and snapshot.versions == _ALL_VERSIONS:
+            return last_per_key(self._rows_of(snapshot, numbers), keys, ["commit"]).drop("commit")
+        first, later = ([], numbers) if snapshot else (numbers[:1], numbers[1:])
+        rows = self._rows_of(snapshot, first)
+        if later:
+            changed = last_per_key(self._rows_of(None, later), keys, ["commit"])
+            rows = rows.join(changed, list(keys), "left_anti").unionByName(changed)
+        return rows.select(*self.schema)
 
     def stream(self) -> DataFrame:
-        """The commits as a stream; a micro-batch always takes whole commits."""
+        """The commits as a stream; a micro-batch takes whole commits and never sees a snapshot."""
         Folder(self.spark, self.path).create()
         reader = self.spark.readStream.schema(ddl(self.schema))
         return reader.option("recursiveFileLookup", True).parquet(self.path)
 
-    def _folder(self, number: int) -> Folder:
-        return Folder(self.spark, child(self.path, f"{_PREFIX}{number}"))
+    def compact(self, keys: Sequence[str] = (), file_bytes: int = COMPACTED_FILE_BYTES) -> None:
+        """Merge the table into few large files, while its writer and its streams go on.
+
+        Given `keys`, only their latest versions are taken. The snapshot replaces the small files
+        in one step, and only once it has been read back and found to hold the same rows. The
+        small files stay for streams that lag; see `superseded`.
+        """
+        snapshot, numbers = self._parts()
+        if not numbers:
+            return
+        stored = self._rows_of(snapshot, numbers)
+        folders = [self._snapshot_dir(snapshot)] if snapshot else []
+        folders += map(self._commit_dir, numbers)
+        size = sum(Folder(self.spark, folder).size_in_bytes() for folder in folders)
+        files = max(1, min(math.ceil(size / file_bytes), len(stored.inputFiles())))
+        rows = last_per_key(stored, keys, ["commit"]) if keys else stored
+
+        def check(written: DataFrame) -> None:
+            if _digest(written) != _digest(rows):
+                raise ChangedRowsError(f"compacting {self.path} would change its rows")
+
+        merged = _Snapshot(numbers[-1], _LATEST_VERSIONS if keys else _ALL_VERSIONS)
+        self._write_whole(rows.coalesce(files), self._snapshot_dir(merged), check)
+
+    def superseded(self) -> list[str]:
+        """The folders that may be deleted as soon as no stream has them still to read."""
+        *older, snapshot = self._snapshots() or [_Snapshot(-1, _ALL_VERSIONS)]
+        first_in_use = (snapshot.through + 1) // _COMMITS_PER_BLOCK
+        blocks = [block for block in self._numbered(self.path, "block") if block < first_in_use]
+        return [*map(self._snapshot_dir, older), *map(self._block_dir, blocks)]
+
+    def _write_whole(
+        self, rows: DataFrame, target: str, check: Callable[[DataFrame], None] | None = None
+    ) -> None:
+        hidden = child(self.path, f"_writing-{uuid.uuid4().hex}")
+        try:
+            rows.write.parquet(hidden)
+            if check:
+                check(self.spark.read.schema(rows.schema).parquet(hidden))
+            Folder(self.spark, hidden).rename_to(Folder(self.spark, target))
+        except Exception:
+            Folder(self.spark, hidden).remove()
+            raise
+
+    def _block_dir(self, block: int) -> str:
+        return child(self.path, f"block={block}")
+
+    def _commit_dir(self, number: int) -> str:
+        return child(self._block_dir(number // _COMMITS_PER_BLOCK), f"commit={number}")
+
+    def _snapshot_dir(self, snapshot: _Snapshot) -> str:
+        return child(self.path, _SNAPSHOTS, f"{snapshot.through}-{snapshot.versions}")
+
+    def _numbered(self, folder: str, column: str) -> list[int]:
+        names = (name.partition("=") for name in Folder(self.spark, folder).names())
+        return sorted(int(number) for name, _, number in names if name == column)
+
+    def _snapshots(self) -> list[_Snapshot]:
+        names = Folder(self.spark, child(self.path, _SNAPSHOTS)).names()
+        parts = (name.rpartition("-") for name in names)
+        return sorted(_Snapshot(int(through), versions) for through, _, versions in parts)
+
+    def _parts(self) -> tuple[_Snapshot | None, list[int]]:
+        """The newest snapshot, and the numbers of the commits after it."""
+        snapshot = max(self._snapshots(), default=None)
+        first = snapshot.through + 1 if snapshot else 0
+        blocks = [n for n in self._numbered(self.path, "block") if n >= first // _COMMITS_PER_BLOCK]
+        numbers = (n for block in blocks for n in self._numbered(self._block_dir(block), "commit"))
+        return snapshot, [number for number in numbers if number >= first]
+
+    def _rows_of(self, snapshot: _Snapshot | None, numbers: Sequence[int]) -> DataFrame:
+        columns = {**self.schema, "commit": "bigint"}
+
+        def files(*folders: str, **options: str) -> DataFrame:
+            reader = self.spark.read.schema(ddl(columns)).options(**options)
+            return reader.parquet(*folders).select(*columns)
 
-    def _numbered_rows(self) -> DataFrame:
-        return read_table(self.spark, self.path, {**self.schema, "commit": "bigint"})
+        if not numbers:
+            return files(self._snapshot_dir(snapshot)) if snapshot else no_rows(self.spark, columns)
+        commits = files(*map(self._commit_dir, numbers), basePath=self.path)
+        return files(self._snapshot_dir(snapshot)).union(commits) if snapshot else commits

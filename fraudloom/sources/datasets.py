@@ -13,6 +13,11 @@ class Dataset:
     schema: schemas.Schema
     partition_by: tuple[str, ...] = ()
 
+    @property
+    def key(self) -> str:
+        """The id column, which comes first."""
+        return next(iter(self.schema))
+
 
 TRANSACTIONS = Dataset("transactions", schemas.TRANSACTIONS, ("txn_date",))
 DEVICES = Dataset("device-fingerprints", schemas.SESSIONS, ("device_type",))

@@ -24,6 +24,10 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def has_data(self) -> bool:
+        """Whether the folder holds anything but marker and checksum files."""
+        return any(not name.startswith(("_", ".")) for name in self.names())
+
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -40,5 +44,6 @@ class Folder:
 
     def rename_to(self, target: "Folder") -> None:
         """Give the folder a name that is still free; one atomic step on HDFS and local disk."""
+        self._files.mkdirs(target._path.getParent())
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"cannot rename {self.uri()} to {target.uri()}")

@@ -18,12 +18,17 @@ STORED_FILES = "delivery_id bigint, landed_sha256 string, landed_millis bigint,
 _COMPRESSION_LEVEL = 6
 
 
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for an address of Spark's."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+
+
 def store_absent(zone_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Store each `content` at its `path` unless a file is there, and describe the stored file.
 
     A file gets its name only once it is complete, so a task can be retried at any point.
     """
-    files, root = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", zone_uri))
+    files, root = locate(zone_uri)
     for batch in batches:
         digests, times, matches = [], [], []
         for path, delivered in zip(batch["path"], batch["content"]):

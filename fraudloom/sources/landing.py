@@ -5,23 +5,20 @@ from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime, time
 from functools import cached_property, partial
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudloom.functions.records import read_as
+from fraudloom.functions.records import has_all_fields, json_fields, read_as, read_member
 from fraudloom.functions.times import utc_date
 from fraudloom.sources import gzip_files
 from fraudloom.sources.commits import CommitTable
-from fraudloom.sources.datasets import Dataset
+from fraudloom.sources.datasets import JSON_DATASETS, Dataset
 from fraudloom.sources.filesystem import Folder, child
-from fraudloom.sources.raw_files import read_csv_records, read_json_arrays
-from fraudloom.sources.schemas import source_name
-
-# The file writer travels with its tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(gzip_files)
+from fraudloom.sources.raw_files import read_csv_records, read_json_objects
+from fraudloom.sources.schemas import source_members
 
 TARGET = ["dataset", "file_name"]
+LANDING_ORDER = ("delivery_id", "delivered_at", "file_name", "position")
 RECEIPTS = {
     "dataset": "string",
     "file_name": "string",
@@ -71,10 +68,10 @@ class LandingZone:
         """One row per landed file: which delivery brought it, and when."""
         return CommitTable(self.spark, child(self.path, "_receipts", "files"), RECEIPTS)
 
-    def land(self, deliveries: DataFrame, only: Dataset | None = None) -> None:
+    def land(self, deliveries: DataFrame, *only: Dataset) -> None:
         """Store the first delivered text of every target that is still absent."""
         if only:
-            deliveries = deliveries.where(F.col("dataset") == only.name)
+            deliveries = deliveries.where(F.col("dataset").isin([one.name for one in only]))
         firsts = self._within_dates(
             deliveries.where(F.col("file_text").isNotNull())
             .groupBy(*TARGET)
@@ -96,12 +93,12 @@ class LandingZone:
     def csv_records(self, dataset: Dataset) -> DataFrame:
         """Each record of a CSV dataset: `file_name`, `raw_line` and its text `fields`."""
         folder = child(self.path, dataset.name)
-        return self._from_files(read_csv_records(self.spark, folder, dataset.schema))
+        return _named(read_csv_records(self.spark, folder, dataset.schema, since=self._since))
 
-    def json_files(self, dataset: Dataset) -> DataFrame:
-        """Each file of a JSON dataset: `file_name` and its `objects`, null if it is unreadable."""
-        folder, members = child(self.path, dataset.name), map(source_name, dataset.schema)
-        return self._from_files(read_json_arrays(self.spark, folder, members))
+    def json_objects(self, dataset: Dataset) -> DataFrame:
+        """Each object of a JSON dataset: `file_name` and `object_text`, null for a broken file."""
+        folder = child(self.path, dataset.name)
+        return _named(read_json_objects(self.spark, folder, since=self._since))
 
     def with_delivery(self, rows: DataFrame, dataset: Dataset) -> DataFrame:
         """Add `delivery_id` and `load_date` of each row's file, and keep only the zone's dates.
@@ -114,9 +111,14 @@ class LandingZone:
         ).withColumn("delivered_at", F.coalesce("delivered_at", "modified_at"))
         return self._within_dates(delivered).withColumn("load_date", utc_date("delivered_at"))
 
-    def delivered_objects(self, dataset: Dataset) -> DataFrame:
-        """The typed objects of a JSON dataset, each with its position and its delivery."""
-        return json_records(self.with_delivery(self.json_files(dataset), dataset), dataset)
+    def delivered_rows(self, dataset: Dataset) -> DataFrame:
+        """The typed, readable records of a dataset, with `load_date` and `LANDING_ORDER`."""
+        if dataset in JSON_DATASETS:
+            rows = typed_objects(self.json_objects(dataset), dataset)
+        else:
+            rows = typed_records(self.csv_records(dataset), dataset)
+        delivered = self.with_delivery(rows, dataset)
+        return delivered.select(*dataset.schema, "load_date", *LANDING_ORDER)
 
     def _within_dates(self, rows: DataFrame) -> DataFrame:
         if self.dates is None:
@@ -125,25 +127,33 @@ class LandingZone:
         is_recent = F.col("delivered_at") >= datetime.combine(min(self.dates), time.min, UTC)
         return rows.where(is_recent & utc_date("delivered_at").isin(list(self.dates)))
 
-    def _from_files(self, rows: DataFrame) -> DataFrame:
-        if self.dates is not None:
-            rows = rows.where(F.col("modified_at") >= self._first_landing)
-        return rows.withColumn("file_name", _delivered_name(F.col("stored_name")))
-
     @cached_property
-    def _first_landing(self) -> Column:
+    def _since(self) -> Column | None:
         """When the first file of the zone's dates landed; older files need not be opened."""
+        if self.dates is None:
+            return None
         receipts = self._within_dates(self.receipts.read())
         (millis,) = receipts.agg(F.min("landed_millis")).first()
         return F.timestamp_seconds(F.lit((millis or 0) // 1000))
 
 
-def json_records(files: DataFrame, dataset: Dataset) -> DataFrame:
-    """One typed row per object of `json_files`, with its `position` and its file's columns."""
-    others = [name for name in files.columns if name != "objects"]
-    objects = files.select(*others, F.posexplode("objects").alias("position", "object"))
-    typed = [
-        read_as(F.col("object")[source_name(name)], kind).alias(name)
-        for name, kind in dataset.schema.items()
-    ]
-    return objects.select(*typed, "position", *others)
+def _named(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("file_name", _delivered_name(F.col("stored_name")))
+
+
+def typed_records(records: DataFrame, dataset: Dataset) -> DataFrame:
+    """The `csv_records` that have one field per column, with the dataset's columns added."""
+    fields = F.col("fields")
+    typed = {name: read_as(fields[name], kind) for name, kind in dataset.schema.items()}
+    return records.where(has_all_fields(fields)).withColumns(typed)
+
+
+def typed_objects(objects: DataFrame, dataset: Dataset) -> DataFrame:
+    """The `json_objects` of the sound files, with the dataset's columns added."""
+    members = source_members(dataset.schema)
+    typed = {
+        name: read_member(F.col("members")[member], members[member])
+        for name, member in zip(dataset.schema, members)
+    }
+    parsed = objects.withColumn("members", F.from_json("object_text", json_fields(members)))
+    return parsed.dropna(subset="object_text").withColumns(typed).drop("members")

@@ -1,19 +1,28 @@
 """Readers for folders of source files, gzip-compressed or plain.
 
-Both give `stored_name` and `modified_at` of each row's file. A folder that does not exist yet
-is an empty source.
+Both give `stored_name` and `modified_at` of each row's file, and a `position` that rises within
+it. With `since`, files written before that time are not opened. A folder that does not exist yet
+is an empty source. A gzip file can only be unzipped by one task, so the records of a large one are
+spread over the cluster before they are parsed.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudloom.functions.records import json_body, parse_csv, parse_json, text_fields
+from fraudloom.functions.records import parse_csv
+from fraudloom.sources import gzip_files, json_arrays
 from fraudloom.sources.filesystem import Folder
+from fraudloom.sources.schemas import ddl
 from fraudloom.sources.tables import no_rows
 
-LARGE_FILE_BYTES = 64 * 1024 * 1024
+# The file readers and writers travel with their tasks, so executors need not have this package.
+cloudpickle.register_pickle_by_value(gzip_files)
+cloudpickle.register_pickle_by_value(json_arrays)
+
+LARGE_FILE_BYTES = 8 * 1024 * 1024
 
 # With no quote and a separator that does not occur, the CSV reader streams whole lines and drops
 # each file's header. In multi-line mode it also keeps the lines that hold only white space.
@@ -25,32 +34,41 @@ _WHOLE_LINES = {
     "quote": "",
     "escape": "",
 }
-_NO_FILES = {"stored_name": "string", "modified_at": "timestamp", "text": "string"}
+_FILE = {"stored_name": "string", "modified_at": "timestamp"}
 
 
-def _text_and_file() -> list[Column]:
-    return [
-        F.col("_metadata.file_name").alias("stored_name"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("text"),
-    ]
+def _records_of(
+    files: DataFrame,
+    records: Callable[[DataFrame], DataFrame],
+    large_bytes: int,
+    since: Column | None,
+) -> DataFrame:
+    """The `records` of the rows of a file source, with those of large files spread."""
+    modified_at = F.col("_metadata.file_modification_time")
+    is_large = F.col("_metadata.file_size") > large_bytes
+    described = {"stored_name": F.col("_metadata.file_name"), "modified_at": modified_at}
+    recent = files if since is None else files.where(modified_at >= since)
+    small, large = (recent.where(side).withColumns(described) for side in (~is_large, is_large))
+    return records(small).unionByName(records(large).hint("rebalance"))
 
 
 def read_csv_records(
-    spark: SparkSession, folder: str, names: Iterable[str], large_bytes: int = LARGE_FILE_BYTES
+    spark: SparkSession,
+    folder: str,
+    names: Iterable[str],
+    large_bytes: int = LARGE_FILE_BYTES,
+    since: Column | None = None,
 ) -> DataFrame:
-    """Each non-empty line after a header: `raw_line`, and `fields` as `parse_csv` gives them.
+    """Each non-empty line after a header: `raw_line`, and `fields` as `parse_csv` gives them."""
+
+    def numbered(lines: DataFrame) -> DataFrame:
+        return lines.withColumn("position", F.monotonically_increasing_id())
 
-    A gzip file can only be unzipped by one task, so the lines of a large one are spread over
-    the cluster before they are parsed.
-    """
     if Folder(spark, folder).exists():
         read = spark.read.schema("text string").options(**_WHOLE_LINES).csv(folder)
-        is_large = F.col("_metadata.file_size") > large_bytes
-        spread = read.where(is_large).select(_text_and_file()).hint("rebalance")
-        lines = read.where(~is_large).select(_text_and_file()).unionByName(spread)
+        lines = _records_of(read, numbered, large_bytes, since)
     else:
-        lines = no_rows(spark, _NO_FILES)
+        lines = no_rows(spark, {**_FILE, "position": "bigint", "text": "string"})
     line = F.col("text")
     without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return (
@@ -61,19 +79,22 @@ def read_csv_records(
     )
 
 
-def read_json_arrays(spark: SparkSession, folder: str, members: Iterable[str]) -> DataFrame:
-    """One row per file: its `objects` with their members as text.
+def read_json_objects(
+    spark: SparkSession,
+    folder: str,
+    large_bytes: int = LARGE_FILE_BYTES,
+    since: Column | None = None,
+) -> DataFrame:
+    """The `object_text` of each object, in memory that does not grow with the file.
 
-    `objects` is null unless the file is exactly one JSON array of objects.
+    A file that is not exactly one JSON array of objects gives a single row, whose text is null.
     """
-    if Folder(spark, folder).exists():
-        read = spark.read.schema("text string").text(folder, wholetext=True)
-        files = read.select(_text_and_file())
-    else:
-        files = no_rows(spark, _NO_FILES)
-    objects = json_body(F.col("parsed"))
-    return (
-        files.withColumn("parsed", parse_json("text", f"array<struct<{text_fields(members)}>>"))
-        .withColumn("objects", F.when(F.forall(objects, lambda item: item.isNotNull()), objects))
-        .drop("text", "parsed")
-    )
+    columns = {**_FILE, "uri": "string", "position": "bigint", "object_text": "string"}
+
+    def objects(files: DataFrame) -> DataFrame:
+        located = files.select(*_FILE, F.col("_metadata.file_path").alias("uri"))
+        return located.mapInArrow(json_arrays.split_files, ddl(columns)).drop("uri")
+
+    if not Folder(spark, folder).exists():
+        return no_rows(spark, columns).drop("uri")
+    return _records_of(spark.read.format("binaryFile").load(folder), objects, large_bytes, since)

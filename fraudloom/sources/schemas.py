@@ -102,6 +102,11 @@ def source_name(column: str) -> str:
     return SOURCE_NAMES.get(column, column)
 
 
+def source_members(schema: Schema) -> Schema:
+    """The schema under the names that source files and topic records use."""
+    return {source_name(name): kind for name, kind in schema.items()}
+
+
 def ddl(schema: Schema) -> str:
     """The schema as the text that Spark's readers take."""
     return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())

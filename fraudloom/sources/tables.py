@@ -1,8 +1,11 @@
 """Plain Parquet tables."""
 
-from collections.abc import Sequence
+import time
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +23,18 @@ _CURATED_NAMES = {
     "device_fingerprints": datasets.DEVICES.name,
 }
 
+_SUPERSEDED = "_superseded"
+
+
+class Sources(Protocol):
+    """The five tables that features are made from, wherever they are stored."""
+
+    transactions: DataFrame
+    profiles: DataFrame
+    merchants: DataFrame
+    sessions: DataFrame
+    reports: DataFrame
+
 
 def _source_table(name: str, schema: schemas.Schema) -> cached_property:
     def read(tables: "Tables") -> DataFrame:
@@ -82,11 +97,52 @@ def table_writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     return rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
 
 
-def overwrite_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the whole table at the path and return it as read back."""
-    writer = table_writer(rows, partition_by).option("partitionOverwriteMode", "static")
-    writer.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+def _superseded_dir(zone_dir: str, name: str) -> str:
+    return child(zone_dir, _SUPERSEDED, name)
+
+
+def _switch(spark: SparkSession, staged: str, zone_dir: str, name: str) -> None:
+    table = Folder(spark, child(zone_dir, name))
+    previous = Folder(spark, child(_superseded_dir(zone_dir, name), str(time.time_ns())))
+    if table.exists():
+        table.rename_to(previous)
+    try:
+        Folder(spark, staged).rename_to(table)
+    except BaseException:
+        if previous.exists():
+            previous.rename_to(table)
+        raise
+
+
+def overwrite_table(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    check: Callable[[DataFrame], None] | None = None,
+) -> DataFrame:
+    """Replace the whole table at the path and return it as read back.
+
+    The new version is written beside the table, read back for the `check`, and only then renamed
+    into place, so a failure leaves the table as it was. The version before is kept in the hidden
+    folder `_superseded` next to it, for rollbacks; how long is up to the storage's retention.
+    """
+    spark = rows.sparkSession
+
+    def read(folder: str) -> DataFrame:
+        return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+
+    zone_dir, slash, name = str(path).rstrip("/").rpartition("/")
+    zone_dir = zone_dir if slash else "."
+    staging = child(zone_dir, f"_writing-{uuid.uuid4().hex}")
+    staged = child(staging, "table")
+    try:
+        table_writer(rows, partition_by).parquet(staged)
+        if check:
+            check(read(staged))
+        _switch(spark, staged, zone_dir, name)
+    finally:
+        Folder(spark, staging).remove()
+    return read(path)
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
@@ -96,8 +152,20 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
 
 
 def publish(
-    rows: DataFrame, zone_dir: str | None, name: str, partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    zone_dir: str | None,
+    name: str,
+    partition_by: Sequence[str] = (),
+    check: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """Overwrite the table `name` in a zone of the lake, or in scratch space if none is given."""
     zone_dir = zone_dir or scratch_dir(rows.sparkSession, "zone")
-    return overwrite_table(rows, child(zone_dir, name), partition_by)
+    return overwrite_table(rows, child(zone_dir, name), partition_by, check)
+
+
+def read_published(spark: SparkSession, zone_dir: str, name: str) -> DataFrame | None:
+    """A published table, if it has data; during a switch or a stop in one, the version before."""
+    path, superseded = child(zone_dir, name), _superseded_dir(zone_dir, name)
+    if not Folder(spark, path).exists() and (versions := Folder(spark, superseded).names()):
+        path = child(superseded, max(versions))
+    return spark.read.parquet(path) if Folder(spark, path).has_data() else None

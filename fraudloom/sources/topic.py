@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fraudloom.functions.codes import standardize_codes
-from fraudloom.functions.records import json_body, parse_json, read_as, text_fields
+from fraudloom.functions.records import json_body, json_fields, parse_json, read_member
 from fraudloom.functions.times import utc_date
 from fraudloom.sources import schemas
 from fraudloom.sources.filesystem import Folder
@@ -23,23 +23,21 @@ def record_columns(key: str, members: list[str]) -> dict[str, Column]:
     return {"record_key": F.col(key), "record_value": F.to_json(value, _RECORD_TIMES)}
 
 
-def decode_transactions(
-    records: DataFrame, schema: schemas.Schema = schemas.TRANSACTIONS
-) -> DataFrame:
-    """Add the columns in `schema` of the transaction that each record holds, codes standardized.
+def decode_transactions(records: DataFrame) -> DataFrame:
+    """Add the columns of the transaction that each record holds, codes standardized.
 
     `txn_id` is null for an unusable record: one that is not a JSON object with a text id.
     """
-    details = {name: kind for name, kind in schema.items() if name != "txn_id"}
-    members = ["txn_id variant", *[text_fields([schemas.source_name(name)]) for name in details]]
-    layout = f"struct<{', '.join(members)}>"
+    members = schemas.source_members(schemas.TRANSACTIONS)
+    layout = f"struct<{json_fields(members)}>"
     parsed = records.withColumn("_parsed", parse_json("record_value", layout))
     body = F.col("_body")
-    txn_id = F.when(F.schema_of_variant(body["txn_id"]) == "STRING", body["txn_id"].cast("string"))
-    typed = {name: read_as(body[schemas.source_name(name)], kind) for name, kind in details.items()}
-    decoded = parsed.withColumn("_body", json_body(F.col("_parsed"))).withColumns(
-        {"txn_id": txn_id, **typed}
-    )
+    typed = {
+        name: read_member(body[member], members[member])
+        for name, member in zip(schemas.TRANSACTIONS, members)
+    }
+    typed["txn_id"] = F.when(F.schema_of_variant(body["txn_id"]) == "STRING", typed["txn_id"])
+    decoded = parsed.withColumn("_body", json_body(F.col("_parsed"))).withColumns(typed)
     return standardize_codes(decoded.drop("_parsed", "_body"))
 
 
@@ -79,7 +77,7 @@ def stream_files(
         # The file source takes folders and patterns only.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.schema(schemas.ddl(schema))
+    reader = spark.readStream.schema(schemas.ddl(schema)).option("recursiveFileLookup", True)
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(path)

@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fraudloom.functions.codes import lower_code
+from fraudloom.functions.codes import is_outside, lower_code
 from fraudloom.functions.logic import ratio
 from fraudloom.functions.times import utc_date
-from fraudloom.operators.joins import lookup
 from fraudloom.operators.skew import within_keys
 from fraudloom.sources.scratch import materialize
-from fraudloom.sources.tables import Tables, read_table
+from fraudloom.sources.tables import Tables
 from fraudloom.sources.topic import first_arrival_date
 from fraudloom.streaming.ingest import live_transactions, replay_through
-from fraudloom.streaming.job import StreamJob
+from fraudloom.streaming.job import BatchData, StreamJob, current
+from fraudloom.streaming.scoring import with_card_facts
 
 DEVIATIONS = {
     "txn_id": "string",
@@ -24,51 +24,57 @@ DEVIATIONS = {
     "amount_zscore": "double",
     "is_new_category": "boolean",
 }
+HABITS = {
+    "card_id": "string",
+    "baseline_count": "bigint",
+    "mean": "double",
+    "spread": "double",
+    "categories": "array<string>",
+}
 
 _NAME = "deviations"
-_CARD_CATEGORY = ["card_id", "merchant_category"]
 
 
 def live_deviations(job: StreamJob) -> DataFrame:
     """The deviations that the job has stored so far."""
-    return read_table(job.spark, job.output(_NAME), DEVIATIONS)
+    return job.table(_NAME, DEVIATIONS).read()
 
 
 def spending_habits(transactions: DataFrame) -> DataFrame:
-    """Count, mean and spread per card, in all (`is_overall`) and in each category that it used."""
+    """One row per card: count, mean and spread of its payments, and the categories that it used."""
     category = lower_code("merchant_category").alias("merchant_category")
     rows = transactions.dropna(subset="card_id").select("txn_id", "card_id", "amount", category)
     varies = F.min("amount") < F.max("amount")
     return (
         within_keys(rows, ["card_id"], DataFrame.distinct)
-        .groupingSets([["card_id"], _CARD_CATEGORY], *_CARD_CATEGORY)
+        .groupBy("card_id")
         .agg(
-            (F.grouping("merchant_category") == 1).alias("is_overall"),
             F.count("*").alias("baseline_count"),
             ratio(F.sum("amount"), F.count("amount")).alias("mean"),
             F.when(varies, F.stddev_samp("amount")).alias("spread"),
+            F.collect_set("merchant_category").alias("categories"),
         )
     )
 
 
 def deviations(transactions: DataFrame, habits: DataFrame) -> DataFrame:
-    """Each transaction against its card's `spending_habits`; works on a stream or a table."""
-    overall = habits.where("is_overall").drop("merchant_category")
-    used = habits.where("NOT is_overall").select(*_CARD_CATEGORY, F.lit(True).alias("was_used"))
-    compared = lookup(transactions, overall, "card_id").join(used, _CARD_CATEGORY, "left")
-    can_tell = F.col("merchant_category").isNotNull() & F.col("baseline_count").isNotNull()
-    return compared.select(
+    """Each transaction against its card's `spending_habits`."""
+    return with_card_facts(transactions, transactions, habits).select(
         "txn_id",
         "card_id",
         F.zeroifnull("baseline_count").alias("baseline_count"),
         ratio(F.col("amount") - F.col("mean"), "spread").alias("amount_zscore"),
-        F.when(can_tell, F.col("was_used").isNull()).alias("is_new_category"),
+        is_outside("merchant_category", "categories").alias("is_new_category"),
     )
 
 
-def start_deviations(job: StreamJob, habits: DataFrame) -> StreamingQuery:
-    """Store each ingested transaction's deviation from its card's `spending_habits`."""
-    return job.append(_NAME, deviations(live_transactions(job).stream(), habits))
+def start_deviations(job: StreamJob, habits: BatchData) -> StreamingQuery:
+    """Store each ingested transaction's deviation from its card's newest `spending_habits`."""
+
+    def compare(arrivals: DataFrame, number: int) -> None:
+        job.table(_NAME, DEVIATIONS).commit(deviations(arrivals, current(habits)), number)
+
+    return job.on_each_batch(_NAME, live_transactions(job).stream(), compare)
 
 
 def stream_deviation_from_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

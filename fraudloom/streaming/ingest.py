@@ -1,18 +1,26 @@
-"""Consume the transaction topic and store each transaction once."""
+"""Consume the transaction topic, or a table with copies, and store each transaction once.
+
+Repeats are dropped by an aggregation. Unlike `dropDuplicates`, it finds the first arrival within a
+batch too, and it shrinks a flood of one id before the shuffle.
+"""
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fraudloom.functions.times import SECOND, micros_between
+from fraudloom.operators.dedup import first_per_key
+from fraudloom.operators.joins import unseen
+from fraudloom.session import side_by_side
 from fraudloom.sources import schemas
 from fraudloom.sources.commits import CommitTable
 from fraudloom.sources.tables import Tables
 from fraudloom.sources.topic import ARRIVAL, decode_transactions
 from fraudloom.streaming.job import StreamJob, interval_text
-from fraudloom.streaming.replay import replay_topic
+from fraudloom.streaming.replay import TopicReplay
 
 ARRIVAL_METRICS = "arrivals"
 LIVE_TRANSACTIONS = {
@@ -20,6 +28,8 @@ LIVE_TRANSACTIONS = {
     **{name: schemas.TOPIC_RECORDS[name] for name in ARRIVAL},
 }
 
+_IDENTITY = ["txn_id", "place"]
+
 
 def live_transactions(job: StreamJob) -> CommitTable:
     """Each transaction from its first usable record, with that record's place in the topic."""
@@ -31,24 +41,57 @@ def dead_letters(job: StreamJob) -> CommitTable:
     return job.table("dead-letters", schemas.TOPIC_RECORDS)
 
 
-def _first_places(job: StreamJob, records: DataFrame) -> DataFrame:
-    """Whenever an id occurs, the place in the topic of the `first` record remembered for it.
+def _new_groups(rows: DataFrame, keys: list[Column | str], *aggregates: Column) -> DataFrame:
+    """The groups that no earlier batch had. A batch keeps its time when it is replayed."""
+    is_new = F.min("batch_time") == F.max("batch_time")
+    groups = rows.withColumn("batch_time", F.current_timestamp()).groupBy(*keys)
+    return groups.agg(is_new.alias("is_new"), *aggregates).where("is_new").drop("is_new")
+
+
+def start_dropping_copies(job: StreamJob, rows: DataFrame, table: CommitTable) -> StreamingQuery:
+    """Store each distinct row of a stream once, for the stages that follow the table."""
+    return job.commit_changes("distinct", _new_groups(rows, list(table.schema)), table)
+
+
+def _entries(decoded: DataFrame) -> DataFrame:
+    """What is kept of a record. An unusable one keeps its text and goes by its `place`."""
+
+    def if_unusable(value: Column) -> Column:
+        return F.when(F.col("txn_id").isNull(), value)
+
+    raw = [if_unusable(F.col(name)).alias(name) for name in ("record_key", "record_value")]
+    place = if_unusable(F.struct(*ARRIVAL)).alias("place")
+    return decoded.select(*ARRIVAL, *schemas.TRANSACTIONS, *raw, place)
 
-    Unlike `dropDuplicates`, an aggregation finds the first arrival within a batch too, and
-    shrinks a flood of repeats before the shuffle. With a horizon, each record is remembered in
-    two overlapping windows of arrival time, which can be forgotten. A repeat within the horizon
-    shares at least one of them with the original.
+
+def _first_entries(job: StreamJob, entries: DataFrame) -> DataFrame:
+    """The first entry of each id that the state does not remember.
+
+    With a horizon, an id is remembered in two overlapping windows of arrival time, which can be
+    forgotten, and comes once for each window that is new to it. A repeat within the horizon shares
+    at least one of them with the original.
     """
-    ids = job.within_horizon(decode_transactions(records, {"txn_id": "string"}), "arrived_at")
-    keys = ["txn_id"]
+    first, keys = F.min(F.struct(*entries.columns)).alias("first"), list(_IDENTITY)
     if job.horizon:
+        entries = job.within_horizon(entries, "arrived_at")
         length, slide = interval_text(2 * job.horizon), interval_text(job.horizon)
         keys.append(F.window("arrived_at", length, slide))
-    return ids.groupBy(*keys).agg(F.min(F.struct(*ARRIVAL)).alias("first")).select("first")
+    return _new_groups(entries, keys, first).select("first.*")
+
+
+def _new_despite_horizon(job: StreamJob, batch: DataFrame) -> DataFrame:
+    """The state cannot vouch for entries older than the horizon, so the stored ids decide."""
+    recent, old = batch.where("NOT is_old"), batch.where("is_old")
+    new = recent.groupBy(*batch.columns).count().where("count = 2").drop("count")
+    firsts = first_per_key(new.union(old), _IDENTITY, ARRIVAL)
+    return firsts if old.isEmpty() else unseen(firsts, live_transactions(job).read(), "txn_id")
 
 
 def start_ingest(job: StreamJob, records: DataFrame) -> StreamingQuery:
-    """Decode the records, set the unusable ones aside and store the first one of each id."""
+    """Decode the records, set the unusable ones aside and store the first one of each id.
+
+    No record is dropped as late, with or without a horizon.
+    """
     is_usable = F.col("txn_id").isNotNull()
     delay = micros_between("txn_time", "arrived_at") / SECOND
     decoded = decode_transactions(records).observe(
@@ -58,30 +101,30 @@ def start_ingest(job: StreamJob, records: DataFrame) -> StreamingQuery:
         F.avg(delay).alias("avg_delay_seconds"),
         F.max(delay).alias("max_delay_seconds"),
     )
+    rows = _first_entries(job, _entries(decoded)).withColumn("is_old", F.lit(False))
+    if job.horizon:
+        old = records.where(F.col("arrived_at") <= F.current_timestamp() - job.horizon)
+        rows = rows.union(_entries(decode_transactions(old)).withColumn("is_old", F.lit(True)))
 
     def store(batch: DataFrame, number: int) -> None:
-        arrived = batch.where(F.col("first").isNull())
-        firsts = batch.where(F.col("first").isNotNull()).select("first.*")
-        if job.horizon:
-            firsts = firsts.groupBy(*ARRIVAL).count().where(F.col("count") == 2)
-        dead_letters(job).commit(arrived.where(~is_usable).hint("rebalance"), number)
-        new = arrived.where(is_usable).join(firsts, list(ARRIVAL), "left_semi")
-        live_transactions(job).commit(new, number)
+        new = _new_despite_horizon(job, batch) if job.horizon else batch
+        side_by_side(
+            job.spark,
+            lambda: dead_letters(job).commit(new.where(~is_usable).hint("rebalance"), number),
+            lambda: live_transactions(job).commit(new.where(is_usable), number),
+        )
 
-    rows = decoded.withColumn("record_value", F.when(~is_usable, F.col("record_value")))
-    with_state = rows.unionByName(_first_places(job, records), allowMissingColumns=True)
-    return job.on_each_batch("ingest", with_state, store)
+    return job.on_each_batch("ingest", rows, store)
 
 
 def replay_through(
-    tables: Tables, *stages: Callable[[StreamJob], StreamingQuery], min_parts: int = 1
+    tables: Tables, *stages: Callable[[StreamJob], StreamingQuery], min_spans: int = 1
 ) -> StreamJob:
-    """Run the recorded topic through the ingest and further stages, in scratch space."""
-    job = StreamJob.in_scratch(tables.spark)
-    for records in replay_topic(tables, min_parts):
-        start_ingest(job, records)
-        for start_stage in stages:
-            start_stage(job)
+    """Run the recorded topic through the ingest and further stages, with one batch per span."""
+    job, replay = StreamJob.in_scratch(tables.spark), TopicReplay(tables, min_spans)
+    with job.running(partial(start_ingest, records=replay.records), *stages) as catch_up:
+        for _ in replay:
+            catch_up()
     return job
 
 

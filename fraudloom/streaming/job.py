@@ -1,11 +1,12 @@
 """Where a streaming job writes, and how its stages are started."""
 
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
-from dataclasses import dataclass
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fraudloom.sources.commits import CommitTable
@@ -26,6 +27,13 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# Data computed in batch: a fixed table, or one to which new editions are committed.
+BatchData = DataFrame | CommitTable
+
+
+def current(data: BatchData) -> DataFrame:
+    return data.newest() if isinstance(data, CommitTable) else data
+
 
 def interval_text(duration: timedelta) -> str:
     """A duration as Spark's windows and watermarks take it."""
@@ -75,21 +83,50 @@ class StreamJob:
         return CommitTable(self.spark, self.output(name), schema)
 
     def within_horizon(self, rows: DataFrame, time: str) -> DataFrame:
-        """The rows with the horizon, if there is one, as the watermark of their `time`."""
-        return rows.withWatermark(time, interval_text(self.horizon)) if self.horizon else rows
+        """The rows with the horizon, if there is one, as the watermark of their `time`.
 
-    def append(self, name: str, rows: DataFrame) -> StreamingQuery:
-        """Start a stage that appends final rows to the output `name`, exactly once."""
-        writer = rows.writeStream.format("parquet").option("path", self.output(name))
-        return self._start(name, writer)
+        A row dated after its own arrival, or after now, counts but does not move the watermark.
+        """
+        if not self.horizon:
+            return rows
+        now = F.current_timestamp()
+        latest = F.least("arrived_at", now) if "arrived_at" in rows.columns else now
+        delay = interval_text(self.horizon)
+        credible = rows.where(F.col(time) <= latest).withWatermark(time, delay)
+        return credible.union(rows.where(F.col(time) > latest))
+
+    @contextmanager
+    def running(
+        self, *stages: Callable[["StreamJob"], StreamingQuery]
+    ) -> Iterator[Callable[[], None]]:
+        """Keep stages running for a block, which gets a function that catches them up in turn."""
+        with ExitStack() as started:
+            queries = []
+            for start in stages:
+                queries.append(start(replace(self, interval="0 seconds")))
+                started.callback(queries[-1].stop)
+
+            def catch_up() -> None:
+                for query in queries:
+                    query.processAllAvailable()
+
+            yield catch_up
 
     def send(self, name: str, records: DataFrame, servers: str) -> StreamingQuery:
         """Start a stage that sends keyed records to the Kafka topic `name`, at least once."""
         return self._start(f"send-{name}", kafka_writer(records, servers, name))
 
+    def commit_final(self, name: str, rows: DataFrame, table: CommitTable) -> StreamingQuery:
+        """Start a stage that commits each row to a table once, when it can no longer change."""
+        return self._commit_batches(name, rows.writeStream.outputMode("append"), table)
+
     def commit_changes(self, name: str, rows: DataFrame, table: CommitTable) -> StreamingQuery:
         """Start a stage that commits the new and changed rows of each batch to a table."""
+        return self._commit_batches(name, rows.writeStream.outputMode("update"), table)
 
+    def _commit_batches(
+        self, name: str, writer: DataStreamWriter, table: CommitTable
+    ) -> StreamingQuery:
         def commit_batch(batch: DataFrame, number: int) -> None:
             if table.has(number):
                 # A replayed batch is stored already, but only computing it advances the state.
@@ -97,7 +134,7 @@ class StreamJob:
             else:
                 table.commit(batch, number)
 
-        return self._start(name, rows.writeStream.outputMode("update").foreachBatch(commit_batch))
+        return self._start(name, writer.foreachBatch(commit_batch))
 
     def on_each_batch(
         self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]

@@ -1,11 +1,18 @@
 """Health of live scoring: alert rates, consumer lag and the progress of the stream."""
 
 from datetime import datetime
+from queue import SimpleQueue
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
+from pyspark.sql.streaming.listener import (
+    QueryProgressEvent,
+    QueryStartedEvent,
+    QueryTerminatedEvent,
+    StreamingQueryListener,
+    StreamingQueryProgress,
+)
 
 from fraudloom.functions.logic import band_status, holds, ratio
 from fraudloom.functions.times import HOUR, period_number
@@ -16,13 +23,15 @@ from fraudloom.sources.scratch import materialize
 from fraudloom.sources.tables import Tables, constant_rows, publish
 from fraudloom.streaming.ingest import ARRIVAL_METRICS, start_ingest
 from fraudloom.streaming.job import StreamJob
-from fraudloom.streaming.replay import replay_topic
+from fraudloom.streaming.replay import TopicReplay
 from fraudloom.streaming.scoring import live_scores, replay_scoring
 
 ALERT_HEALTH = "alert-health"
 CONSUMER_LAG = "consumer-lag"
 ALERT_RATE_BOUNDS = (0.005, 0.15)
-PROGRESS_PARTS = 3
+PROGRESS_SPANS = 3
+
+_EVENT_WAIT_SECONDS = 120
 
 PROGRESS = {
     "batch_id": "bigint",
@@ -139,19 +148,47 @@ def _progress_row(progress: StreamingQueryProgress) -> tuple:
     )
 
 
-def record_progress(job: StreamJob, ingest: StreamingQuery) -> None:
-    """Add the ingest stage's recent batches to its health table; call this as it runs."""
-    table = ingest_progress(job)
-    recorded = set(table.numbers())
-    for progress in ingest.recentProgress:
-        if progress.batchId not in recorded and ARRIVAL_METRICS in progress.observedMetrics:
-            row = constant_rows(job.spark, PROGRESS, [_progress_row(progress)])
-            table.commit(row, progress.batchId)
+class ProgressLog(StreamingQueryListener):
+    """Within a `with` block, hears of every batch and keeps it until `record` has stored it."""
+
+    def __init__(self, job: StreamJob):
+        self._job = job
+        self._events: SimpleQueue[tuple[str, StreamingQueryProgress | None]] = SimpleQueue()
+        self._ended_runs: set[str] = set()
+
+    def __enter__(self) -> "ProgressLog":
+        self._job.spark.streams.addListener(self)
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._job.spark.streams.removeListener(self)
+
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        """A start has no figures."""
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        if ARRIVAL_METRICS in event.progress.observedMetrics:
+            self._events.put((str(event.progress.runId), event.progress))
+
+    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        self._events.put((str(event.runId), None))
+
+    def record(self, ingest: StreamingQuery) -> None:
+        """Add the ingest stage's batches so far to its health table; if it has ended, all."""
+        run, has_ended = str(ingest.runId), not ingest.isActive
+        while not self._events.empty() or (has_ended and run not in self._ended_runs):
+            source, progress = self._events.get(timeout=_EVENT_WAIT_SECONDS)
+            if progress is None:
+                self._ended_runs.add(source)
+            elif source == run:
+                row = constant_rows(self._job.spark, PROGRESS, [_progress_row(progress)])
+                ingest_progress(self._job).commit(row, progress.batchId)
 
 
 def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the topic in several batches; return rows, rate and event-time delay of each."""
     job = StreamJob.in_scratch(spark)
-    for records in replay_topic(Tables(spark, data_dir), PROGRESS_PARTS):
-        record_progress(job, start_ingest(job, records))
+    with ProgressLog(job) as log:
+        for records in TopicReplay(Tables(spark, data_dir), PROGRESS_SPANS):
+            log.record(start_ingest(job, records))
     return ingest_progress(job).read()

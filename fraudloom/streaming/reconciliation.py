@@ -61,6 +61,16 @@ def reconcile_day(stream: DataFrame, analytics_dir: str, day: date) -> DataFrame
     return publish(report, child(analytics_dir, RECONCILIATION), f"txn_date={day}")
 
 
+def replace_due_days(report: DataFrame, analytics_dir: str, is_due: Column) -> DataFrame:
+    """Store the report in place of all due days, also of those that it has no row for."""
+    spark, path = report.sparkSession, child(analytics_dir, RECONCILIATION)
+    reported = read_table(spark, path, DISCREPANCIES).where(is_due).select("txn_date")
+    for (day,) in reported.subtract(report.select("txn_date")).collect():
+        publish(report.drop("txn_date").limit(0), path, f"txn_date={day}")
+    replace_partitions(report, path, ["txn_date"])
+    return read_table(spark, path, DISCREPANCIES).where(is_due)
+
+
 def reconcile_stream_with_batch(
     spark: SparkSession, data_dir: str, analytics_dir: str | None = None
 ) -> DataFrame:
@@ -72,6 +82,5 @@ def reconcile_stream_with_batch(
         lambda: live_scores(replay_scoring(tables)).read(),
         lambda: materialize(batch_scores(tables.transactions, tables.profiles).where(is_due)),
     )
-    path = child(analytics_dir or scratch_dir(spark, "zone"), RECONCILIATION)
-    replace_partitions(compare_verdicts(stream, batch, is_due), path, ["txn_date"])
-    return read_table(spark, path, DISCREPANCIES)
+    zone = analytics_dir or scratch_dir(spark, "zone")
+    return replace_due_days(materialize(compare_verdicts(stream, batch, is_due)), zone, is_due)

@@ -2,63 +2,70 @@
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise
+from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudloom.operators.skew import hot_key_filter
+from fraudloom.functions.times import SECOND, floor_div
 from fraudloom.sources import schemas
-from fraudloom.sources.filesystem import Folder
+from fraudloom.sources.filesystem import Folder, child
 from fraudloom.sources.scratch import scratch_dir
-from fraudloom.sources.tables import Tables
+from fraudloom.sources.tables import Tables, table_writer
 from fraudloom.sources.topic import stream_files, stream_topic
 
-BATCH_BYTES_SETTING = "spark.fraudloom.replayBatchBytes"
+SPAN_SECONDS_SETTING = "spark.fraudloom.replaySpanSeconds"
+DEFAULT_SPAN = timedelta(weeks=3)
 
-_BYTES_PER_CORE = 128 * 1024 * 1024
-_QUANTILE_ERROR = 1e-4
+_TABLE_BYTES_PER_BATCH = 64 * 1024**3
 
 
-def _batch_bytes(spark: SparkSession) -> int:
-    default = _BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return int(spark.conf.get(BATCH_BYTES_SETTING, str(default)))
+def replay_transactions(tables: Tables) -> DataFrame:
+    """The stored transactions as a stream, for stages whose results no batch border changes."""
+    path = tables.path("card_transactions")
+    return stream_files(tables.spark, path, schemas.TRANSACTIONS, _TABLE_BYTES_PER_BATCH)
 
 
-def replay_transactions(tables: Tables) -> DataFrame:
-    """The stored transactions as a stream of batches that suit the size of the cluster.
+class TopicReplay:
+    """The recorded topic as a stream of `records` that grows by one span of arrival time at a time.
 
-    A stream drops the copies of a transaction in a single task. If the table is flooded with
-    copies of one, they are therefore dropped beforehand.
+    The spans are equally long: at least `min_spans`, and none longer than `SPAN_SECONDS_SETTING`.
+    Their borders depend on the arrival times alone, never on the size of the table or the cluster.
+    All are written in one pass, and iterating hands them to the stream one by one. An empty topic
+    is one empty span.
     """
-    path = tables.path("card_transactions")
-    if hot_key_filter(tables.transactions, ["txn_id"]) is not None:
-        path = scratch_dir(tables.spark, "transactions")
-        tables.transactions.distinct().write.parquet(path)
-    return stream_files(tables.spark, path, schemas.TRANSACTIONS, _batch_bytes(tables.spark))
 
+    def __init__(self, tables: Tables, min_spans: int = 1):
+        self._spark = spark = tables.spark
+        folder = scratch_dir(spark, "topic")
+        self._waiting, self._source = child(folder, "waiting"), child(folder, "source")
+        arrival = F.unix_micros("arrived_at")
+        ends = tables.topic_records.agg(F.min(arrival), F.max(arrival)).first()
+        self._first, self._last = (end or 0 for end in ends)
+        longest = float(spark.conf.get(SPAN_SECONDS_SETTING, str(DEFAULT_SPAN.total_seconds())))
+        duration = self._last - self._first + 1
+        self._span = -(-duration // max(min_spans, math.ceil(duration / (longest * SECOND))))
+        span = floor_div(arrival - self._first, self._span)
+        spans = tables.topic_records.withColumn("span", span)
+        table_writer(spans, ["span"]).parquet(self._waiting)
+        if not self.spans():
+            tables.topic_records.write.parquet(child(self._waiting, "span=0"))
+        Folder(spark, self._source).create()
+        self.records = stream_topic(spark, self._source)
 
-def replay_topic(tables: Tables, min_parts: int = 1) -> Iterator[DataFrame]:
-    """Yield the recorded topic as a stream, each time with one more span of arrivals in it.
+    def spans(self) -> dict[int, date]:
+        """The spans that are still to come, each with its last UTC date."""
+        names = (name.partition("=") for name in Folder(self._spark, self._waiting).names())
+        numbers = sorted(int(number) for name, _, number in names if name == "span")
+        ends = (min(self._first + (number + 1) * self._span - 1, self._last) for number in numbers)
+        dates = (datetime.fromtimestamp(end // SECOND, UTC).date() for end in ends)
+        return dict(zip(numbers, dates))
 
-    The caller catches its stages up on each, which also stops and restarts them. A topic that
-    fits into one batch is streamed from where it lies.
-    """
-    spark, path = tables.spark, tables.path("transaction_topic")
-    parts = max(min_parts, math.ceil(Folder(spark, path).size_in_bytes() / _batch_bytes(spark)))
-    if parts == 1:
-        yield stream_topic(spark, path)
-        return
-    arrival = F.unix_millis("arrived_at")
-    cuts = tables.topic_records.select(arrival.alias("arrival")).approxQuantile(
-        "arrival", [part / parts for part in range(1, parts)], _QUANTILE_ERROR
-    )
-    source = scratch_dir(spark, "topic")
-    for start, end in pairwise([None, *sorted(set(cuts)), None]):
-        span = tables.topic_records
-        if start is not None:
-            span = span.where(F.col("arrived_at") >= F.timestamp_millis(F.lit(int(start))))
-        if end is not None:
-            span = span.where(F.col("arrived_at") < F.timestamp_millis(F.lit(int(end))))
-        span.write.mode("append").parquet(source)
-        yield stream_topic(spark, source)
+    def release(self, span: int) -> None:
+        arrived = Folder(self._spark, child(self._source, str(span)))
+        Folder(self._spark, child(self._waiting, f"span={span}")).rename_to(arrived)
+
+    def __iter__(self) -> Iterator[DataFrame]:
+        for span in self.spans():
+            self.release(span)
+            yield self.records

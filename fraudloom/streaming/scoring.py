@@ -1,5 +1,6 @@
 """Score each live transaction on arrival, and publish scores and alerts."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -8,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fraudloom.domain import VELOCITY_LIMIT, VELOCITY_SECONDS
 from fraudloom.functions.logic import holds
+from fraudloom.functions.money import MONEY
 from fraudloom.functions.rules import is_over_spend, verdict
 from fraudloom.functions.times import period_number, utc_date
 from fraudloom.operators.joins import lookup, matched
@@ -19,13 +21,20 @@ from fraudloom.sources.schemas import ddl
 from fraudloom.sources.scratch import cached, materialize
 from fraudloom.sources.tables import Tables
 from fraudloom.sources.topic import ARRIVAL, record_columns
-from fraudloom.streaming.ingest import live_transactions, replay_through
-from fraudloom.streaming.job import StreamJob
+from fraudloom.streaming.ingest import live_transactions, replay_through, start_ingest
+from fraudloom.streaming.job import BatchData, StreamJob, current
+from fraudloom.streaming.replay import TopicReplay
 
 VERDICT = {"triggered_rules": "array<string>", "risk_score": "int", "recommended_action": "string"}
 MESSAGE = {"txn_id": "string", "card_id": "string", **VERDICT}
 RECORD = {"record_key": "string", "record_value": "string"}
 SCORES = {**RECORD, **MESSAGE, "txn_time": "timestamp", "arrived_at": "timestamp"}
+CARD_FACTS = {
+    "card_id": "string",
+    "avg_monthly_spend": MONEY,
+    "first_date": "date",
+    "first_date_abroad": "date",
+}
 
 _SCORES_OUTPUT = "fraud-scores"
 _ALERTS_OUTPUT = "fraud-alerts"
@@ -80,7 +89,13 @@ def _over_the_limit(arrivals: DataFrame, totals: DataFrame) -> DataFrame:
     return suspects.select("txn_id").join(allowed, "txn_id", "left_anti")
 
 
-def _scored(arrivals: DataFrame, totals: DataFrame, cards: DataFrame) -> DataFrame:
+def with_card_facts(rows: DataFrame, arrivals: DataFrame, cards: DataFrame) -> DataFrame:
+    """Add a table of one row per card to rows made from a batch; only the batch's cards move."""
+    return lookup(rows, matched(cards, arrivals, "card_id"), "card_id", keys_like=arrivals)
+
+
+def with_verdict(rows: DataFrame, arrivals: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add the `VERDICT` to a batch's rows, which have the `CARD_FACTS`."""
     speeding = _over_the_limit(arrivals, totals).withColumn("velocity", F.lit(True))
     day = utc_date("txn_time")
     was_domestic = (F.col("first_date") < day) & ~holds(F.col("first_date_abroad") < day)
@@ -88,40 +103,53 @@ def _scored(arrivals: DataFrame, totals: DataFrame, cards: DataFrame) -> DataFra
         "over_spend": is_over_spend("amount", "avg_monthly_spend"),
         "domestic_only": F.col("is_international") & was_domestic,
     }
-    cards_in_use = matched(cards, arrivals, "card_id")
-    return (
-        lookup(arrivals.join(speeding, "txn_id", "left"), cards_in_use, "card_id")
-        .withColumns(hits)
-        .withColumns(verdict())
-        .withColumns(record_columns("card_id", list(MESSAGE)))
-    )
+    return rows.join(speeding, "txn_id", "left").withColumns(hits).withColumns(verdict())
 
 
-def start_scoring(job: StreamJob, cards: DataFrame) -> StreamingQuery:
-    """Score the ingested transactions against `card_facts` and their card's live velocity.
+def on_arrivals(
+    job: StreamJob,
+    name: str,
+    handle: Callable[[DataFrame, DataFrame, int], None],
+    more_than: int = VELOCITY_LIMIT,
+) -> StreamingQuery:
+    """Start a stage that hands on each batch's transactions, their windows' totals and its number.
 
-    Velocity is counted in clock-aligned windows by order of arrival: a verdict is final, and a
-    late transaction is judged when it comes. The state is one count per card and window.
+    A `window` is a card's clock-aligned ten minutes. Its `total` counts all arrivals so far, and
+    is given if it is `more_than` a number. The state is one count per card and window.
     """
     transactions = live_transactions(job).stream()
     crowded = (
         job.within_horizon(transactions.where(is_placed()), "txn_time")
         .groupBy("card_id", F.window("txn_time", f"{VELOCITY_SECONDS} seconds"))
         .agg(F.count("*").alias("total"))
-        .where(F.col("total") > VELOCITY_LIMIT)
+        .where(F.col("total") > more_than)
         .withColumn("window", period_number("window.start", VELOCITY_SPAN))
     )
 
-    def score(batch: DataFrame, number: int) -> None:
+    def split(batch: DataFrame, number: int) -> None:
         arrivals = batch.where(F.col("total").isNull()).drop("total")
-        totals = batch.where(F.col("total").isNotNull()).select(*_WINDOW, "total")
-        with cached(_scored(arrivals, totals, cards).select(*SCORES)) as scores:
+        handle(arrivals, batch.where(F.col("total").isNotNull()).select(*_WINDOW, "total"), number)
+
+    rows = transactions.withColumn("window", period_number("txn_time", VELOCITY_SPAN))
+    return job.on_each_batch(name, rows.unionByName(crowded, allowMissingColumns=True), split)
+
+
+def start_scoring(job: StreamJob, cards: BatchData) -> StreamingQuery:
+    """Score the ingested transactions against the newest `card_facts` and their live velocity.
+
+    Velocity is counted by order of arrival: a verdict is final, and a late transaction is judged
+    when it comes.
+    """
+
+    def score(arrivals: DataFrame, totals: DataFrame, number: int) -> None:
+        judged = with_verdict(with_card_facts(arrivals, arrivals, current(cards)), arrivals, totals)
+        records = judged.withColumns(record_columns("card_id", list(MESSAGE))).select(*SCORES)
+        with cached(records) as scores:
             live_scores(job).commit(scores, number)
             alerts = scores.where(F.size("triggered_rules") > 0)
             live_alerts(job).commit(alerts.hint("rebalance"), number)
 
-    rows = transactions.withColumn("window", period_number("txn_time", VELOCITY_SPAN))
-    return job.on_each_batch("scoring", rows.unionByName(crowded, allowMissingColumns=True), score)
+    return on_arrivals(job, "scoring", score)
 
 
 def start_sending(job: StreamJob, servers: str) -> list[StreamingQuery]:
@@ -132,16 +160,20 @@ def start_sending(job: StreamJob, servers: str) -> list[StreamingQuery]:
     ]
 
 
-def replay_scoring(tables: Tables, min_parts: int = 1) -> StreamJob:
+def replay_scoring(tables: Tables, min_spans: int = 1) -> StreamJob:
     """Run the recorded topic through ingest and scoring, with facts from the stored tables."""
     cards = materialize(card_facts(tables.transactions, tables.profiles))
-    return replay_through(tables, partial(start_scoring, cards=cards), min_parts=min_parts)
+    return replay_through(tables, partial(start_scoring, cards=cards), min_spans=min_spans)
+
+
+def verdicts(job: StreamJob) -> DataFrame:
+    """The verdict on every transaction that the job has scored."""
+    return live_scores(job).read().select("txn_id", "card_id", "txn_time", *VERDICT)
 
 
 def stream_score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the topic through live scoring and return the verdict on every transaction."""
-    scores = live_scores(replay_scoring(Tables(spark, data_dir))).read()
-    return scores.select("txn_id", "card_id", "txn_time", *VERDICT)
+    return verdicts(replay_scoring(Tables(spark, data_dir)))
 
 
 def decoded_alerts(job: StreamJob) -> DataFrame:
@@ -158,4 +190,9 @@ def decoded_alerts(job: StreamJob) -> DataFrame:
 
 def stream_publish_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the topic with a stop and restart midway, and return the published alerts."""
-    return decoded_alerts(replay_scoring(Tables(spark, data_dir), min_parts=2))
+    tables, job = Tables(spark, data_dir), StreamJob.in_scratch(spark)
+    cards = materialize(card_facts(tables.transactions, tables.profiles))
+    for records in TopicReplay(tables, min_spans=2):
+        start_ingest(job, records)
+        start_scoring(job, cards)
+    return decoded_alerts(job)

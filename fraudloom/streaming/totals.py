@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fraudloom.functions.money import MONEY_TOTAL, total
-from fraudloom.sources.tables import Tables, read_table
+from fraudloom.sources.tables import Tables
 from fraudloom.streaming.ingest import live_transactions, replay_through
 from fraudloom.streaming.job import StreamJob
 
@@ -33,12 +33,12 @@ def start_hourly_totals(job: StreamJob, lateness: str = "1 hour") -> StreamingQu
         .agg(F.count("*").alias("txn_count"), total("amount").alias("amount_sum"))
         .withColumn("window_start", F.col("window.start"))
     )
-    return job.append(_NAME, totals.select(*HOURLY_TOTALS))
+    return job.commit_final(_NAME, totals.select(*HOURLY_TOTALS), job.table(_NAME, HOURLY_TOTALS))
 
 
 def hourly_totals(job: StreamJob) -> DataFrame:
     """The hours that the job has closed so far."""
-    return read_table(job.spark, job.output(_NAME), HOURLY_TOTALS)
+    return job.table(_NAME, HOURLY_TOTALS).read()
 
 
 def stream_windows_with_lateness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Windowed activity per card on a stream of transactions.
+"""Windowed activity per card on a stream that holds each transaction once.
 
 A late transaction still counts, unless it is beyond the job's horizon, so results are not held
 back until a window is final: each batch commits the windows that it changed, and the newest
@@ -14,10 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 from fraudloom.domain import VELOCITY_LIMIT, VELOCITY_SECONDS
 from fraudloom.functions.logic import holds
 from fraudloom.functions.money import MONEY_TOTAL, from_cents, to_cents, total
-from fraudloom.functions.times import SECOND, micros_between
+from fraudloom.functions.times import SECOND, micros_between, period_number
+from fraudloom.operators.dedup import last_per_key
+from fraudloom.operators.joins import matched
 from fraudloom.plans.behaviour.cards import VELOCITY_SPAN, is_placed
+from fraudloom.sources import schemas
 from fraudloom.sources.commits import CommitTable
-from fraudloom.sources.tables import Tables, read_table
+from fraudloom.sources.tables import Tables
+from fraudloom.streaming.ingest import start_dropping_copies
 from fraudloom.streaming.job import StreamJob
 from fraudloom.streaming.replay import replay_transactions
 
@@ -29,12 +33,7 @@ CARD_WINDOWS = {
     "txn_count": "bigint",
     "amount_sum": MONEY_TOTAL,
 }
-TUMBLING_WINDOWS = {
-    **CARD_WINDOWS,
-    "is_alert": "boolean",
-    "first_time": "timestamp",
-    "last_time": "timestamp",
-}
+TUMBLING_WINDOWS = {**CARD_WINDOWS, "is_alert": "boolean"}
 BURSTS = {
     "card_id": "string",
     "start_time": "timestamp",
@@ -44,6 +43,10 @@ BURSTS = {
 }
 
 _CLOSED_BURSTS = "closed-bursts"
+_BURST = ["card_id", "start_time"]
+_PAYMENT = {
+    name: schemas.TRANSACTIONS[name] for name in ("txn_id", "card_id", "txn_time", "amount")
+}
 
 
 def _tumbling(job: StreamJob) -> CommitTable:
@@ -54,26 +57,24 @@ def _sliding(job: StreamJob) -> CommitTable:
     return job.table("sliding-velocity", CARD_WINDOWS)
 
 
-def _each_once(job: StreamJob, transactions: DataFrame) -> DataFrame:
-    """The distinct transactions that have a card and a time, with their amount in `cents`."""
-    cents = F.zeroifnull(to_cents("amount")).alias("cents")
-    rows = transactions.where(is_placed()).select("txn_id", "card_id", "txn_time", cents)
-    if job.horizon is None:
-        return rows.dropDuplicates(["txn_id"])
-    return job.within_horizon(rows, "txn_time").dropDuplicatesWithinWatermark(["txn_id"])
+def _bursts(job: StreamJob) -> CommitTable:
+    return job.table("bursts", {**BURSTS, "is_merged": "boolean"})
+
+
+def _placed(transactions: DataFrame) -> DataFrame:
+    """The transactions that have a card and a time, with their amount in `cents`."""
+    return transactions.where(is_placed()).withColumn("cents", F.zeroifnull(to_cents("amount")))
 
 
 def start_tumbling_velocity(job: StreamJob, transactions: DataFrame) -> StreamingQuery:
     """Keep count and amount of each card's clock-aligned ten-minute windows up to date."""
     windows = (
-        _each_once(job, transactions)
+        job.within_horizon(_placed(transactions), "txn_time")
         .groupBy("card_id", F.window("txn_time", f"{VELOCITY_SECONDS} seconds"))
         .agg(
             F.count("*").alias("txn_count"),
             from_cents(F.sum("cents")).alias("amount_sum"),
             (F.count("*") > VELOCITY_LIMIT).alias("is_alert"),
-            F.min("txn_time").alias("first_time"),
-            F.max("txn_time").alias("last_time"),
         )
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
     )
@@ -106,7 +107,7 @@ def start_sliding_velocity(job: StreamJob, transactions: DataFrame) -> Streaming
 
     windows = F.array(*map(window_at, range(0, VELOCITY_SECONDS, SLIDE_SECONDS)))
     alerts = (
-        _each_once(job, transactions)
+        job.within_horizon(_placed(transactions), "txn_time")
         .withColumn("block", block)
         .groupBy("card_id", "block")
         .agg(F.when(F.count("*") > VELOCITY_LIMIT, windows).alias("windows"))
@@ -122,65 +123,99 @@ def sliding_alerts(job: StreamJob) -> DataFrame:
     return _sliding(job).latest("card_id", "window_start")
 
 
-def current_bursts(job: StreamJob) -> DataFrame:
-    """Bursts of two or more transactions, closed or still open, from the tumbling windows.
+def _burst_figures() -> list[Column]:
+    return [
+        F.min("txn_time").alias("start_time"),
+        F.max("txn_time").alias("end_time"),
+        F.count("*").alias("txn_count"),
+        from_cents(F.sum("cents")).alias("total_amount"),
+    ]
 
-    A window is as long as the pause that ends a burst, so it never holds parts of two bursts,
-    and a burst is a chain of windows whose transactions are close enough at the seams. A late
-    transaction thus merges two bursts by changing one window. However busy a card is, it has at
-    most 144 windows a day to chain.
+
+def _changed_bursts(payments: DataFrame, stored: DataFrame) -> DataFrame:
+    """The bursts that new payments make or extend, and as `is_merged` those that they swallow.
+
+    A clock-aligned window is as long as the pause that ends a burst, so its payments are one part.
+    However busy a card is, it has at most 144 new parts a day to chain with its stored bursts.
     """
-    in_order = Window.partitionBy("card_id").orderBy("window_start")
-    pause = micros_between(F.lag("last_time").over(in_order), "first_time")
+    windows = payments.groupBy("card_id", period_number("txn_time", VELOCITY_SPAN))
+    new = windows.agg(*_burst_figures()).select(*BURSTS, F.lit(False).alias("is_stored"))
+    parts = new.union(stored.select(*BURSTS, F.lit(True)))
+    in_order = Window.partitionBy("card_id").orderBy("start_time", "is_stored")
+    reached = F.max("end_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = ~holds(micros_between(reached, "start_time") <= VELOCITY_SPAN)
+    was_known = F.when(F.col("is_stored"), F.col("start_time"))
     return (
-        tumbling_velocity(job)
-        .withColumn("opening", F.when(~holds(pause <= VELOCITY_SPAN), F.col("first_time")))
-        .withColumn("start_time", F.max("opening").over(in_order))
-        .groupBy("card_id", "start_time")
+        parts.withColumn("opening", F.when(opens, F.col("start_time")))
+        .withColumn("opening", F.max("opening").over(in_order))
+        .groupBy("card_id", "opening")
         .agg(
-            F.max("last_time").alias("end_time"),
+            F.max("end_time").alias("end_time"),
             F.sum("txn_count").alias("txn_count"),
-            total("amount_sum").alias("total_amount"),
+            total("total_amount").alias("total_amount"),
+            F.bool_and("is_stored").alias("is_unchanged"),
+            F.collect_list(was_known).alias("known_starts"),
         )
-        .where(F.col("txn_count") > 1)
+        .where("NOT is_unchanged")
+        .withColumn("start_time", F.explode(F.array_union(F.array("opening"), "known_starts")))
+        .withColumn("is_merged", F.col("start_time") != F.col("opening"))
     )
 
 
+def start_bursts(job: StreamJob, transactions: DataFrame) -> StreamingQuery:
+    """Keep each card's bursts up to date, however late a transaction is.
+
+    A batch reads back only the bursts of its own cards that last until it begins.
+    """
+    table = _bursts(job)
+
+    def extend(payments: DataFrame, number: int) -> None:
+        (first,) = payments.agg(F.unix_micros(F.min("txn_time"))).first()
+        in_reach = F.col("end_time") >= F.timestamp_micros(F.lit(first - VELOCITY_SPAN))
+        versions = matched(table.versions().where(in_reach), payments, "card_id")
+        stored = last_per_key(versions, _BURST, ["commit"]).where("NOT is_merged")
+        table.commit(_changed_bursts(payments, stored), number)
+
+    rows = _placed(transactions).select("card_id", "txn_time", "cents")
+    return job.on_each_batch("bursts", rows, extend)
+
+
+def current_bursts(job: StreamJob) -> DataFrame:
+    """The bursts of two or more transactions, closed or still open."""
+    return _bursts(job).latest(*_BURST).where("txn_count > 1 AND NOT is_merged").select(*BURSTS)
+
+
 def start_closed_bursts(job: StreamJob, transactions: DataFrame) -> StreamingQuery:
     """Append each of the `current_bursts` once, when it has passed the job's horizon."""
     if job.horizon is None:
         raise ValueError("without a horizon a late transaction could reopen any burst")
     bursts = (
-        _each_once(job, transactions)
+        job.within_horizon(_placed(transactions), "txn_time")
         .groupBy("card_id", F.session_window("txn_time", f"{VELOCITY_SECONDS} seconds"))
-        .agg(
-            F.min("txn_time").alias("start_time"),
-            F.max("txn_time").alias("end_time"),
-            F.count("*").alias("txn_count"),
-            from_cents(F.sum("cents")).alias("total_amount"),
-        )
+        .agg(*_burst_figures())
         .where(F.col("txn_count") > 1)
     )
-    return job.append(_CLOSED_BURSTS, bursts.select(*BURSTS))
+    return job.commit_final(_CLOSED_BURSTS, bursts, job.table(_CLOSED_BURSTS, BURSTS))
 
 
 def closed_bursts(job: StreamJob) -> DataFrame:
     """The bursts that the job has closed so far."""
-    return read_table(job.spark, job.output(_CLOSED_BURSTS), BURSTS)
+    return job.table(_CLOSED_BURSTS, BURSTS).read()
 
 
 def _replayed(
     spark: SparkSession, data_dir: str, start: Callable[[StreamJob, DataFrame], StreamingQuery]
 ) -> StreamJob:
     job = StreamJob.in_scratch(spark)
-    start(job, replay_transactions(Tables(spark, data_dir)))
+    payments = job.table("payments", _PAYMENT)
+    start_dropping_copies(job, replay_transactions(Tables(spark, data_dir)), payments)
+    start(job, payments.stream())
     return job
 
 
 def stream_tumbling_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored transactions into 10-minute windows per card, marking the attacks."""
-    windows = tumbling_velocity(_replayed(spark, data_dir, start_tumbling_velocity))
-    return windows.select(*CARD_WINDOWS, "is_alert")
+    return tumbling_velocity(_replayed(spark, data_dir, start_tumbling_velocity))
 
 
 def stream_sliding_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,4 +225,4 @@ def stream_sliding_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_session_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored transactions and return the bursts, which 10 quiet minutes close."""
-    return current_bursts(_replayed(spark, data_dir, start_tumbling_velocity))
+    return current_bursts(_replayed(spark, data_dir, start_bursts))

@@ -13,6 +13,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from fraudloom.sources import schemas
+from fraudloom.sources.topic import stream_files, stream_topic
+from fraudloom.streaming.ingest import start_dropping_copies, start_ingest
+from fraudloom.streaming.job import StreamJob
 
 TABLES = {
     "card_transactions": schemas.TRANSACTIONS,
@@ -218,3 +221,40 @@ def data_files(folder):
     """The visible files under a folder with their modification times."""
     files = [path for path in Path(folder).rglob("[!._]*") if path.is_file()]
     return {path: path.stat().st_mtime_ns for path in files}
+
+
+def area_under_roc(scores, is_fraud):
+    frauds, others = is_fraud.sum(), (~is_fraud).sum()
+    return (scores.rank()[is_fraud].sum() - frauds * (frauds + 1) / 2) / (frauds * others)
+
+
+class Feed:
+    """A folder that grows by one file at a time, and the job that reads it."""
+
+    def __init__(self, spark, folder, schema=schemas.TOPIC_RECORDS, **pace):
+        self.job = StreamJob(spark, str(folder / "output"), str(folder / "state"), **pace)
+        self.source, self.schema = folder / "source", schema
+        self.source.mkdir()
+
+    def add(self, *rows):
+        name = f"{len(list(self.source.iterdir()))}.parquet"
+        pq.write_table(arrow_table(self.schema, rows), self.source / f".{name}")
+        (self.source / f".{name}").rename(self.source / name)
+        return stream_files(self.job.spark, str(self.source), self.schema)
+
+    def add_once(self, *rows):
+        """The stream of all rows added so far, without their copies."""
+        table = self.job.table("distinct", self.schema)
+        start_dropping_copies(self.job, self.add(*rows), table)
+        return table.stream()
+
+    def ingest(self, *records):
+        self.add(*records)
+        return start_ingest(self.job, stream_topic(self.job.spark, str(self.source)))
+
+    def forget_last_batch(self, stage):
+        """Leave the stage as if it had been stopped just after writing its last batch."""
+        log = Path(self.job.state_dir, stage, "commits")
+        last = max(int(file.name) for file in log.glob("[0-9]*"))
+        for name in (str(last), f".{last}.crc"):
+            (log / name).unlink(missing_ok=True)

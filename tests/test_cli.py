@@ -131,3 +131,29 @@ def test_live_scores_are_monitored_and_reconciled(run, read, tmp_path):
         assert run("reconcile --live @live --analytics @zone --date 2025-03-01") == 0
     outcomes = by_key(read("zone/reconciliation"), "txn_id", "outcome")
     assert outcomes == {"T5": "batch_only", "T6": "batch_only", "T7": "agree"}
+
+
+def test_day_without_discrepancies_replaces_its_earlier_report(run, read, tmp_path):
+    for name, spend, rows in [("flagged", 1, 1), ("passed", 100, 0)]:
+        write_tables(
+            tmp_path / name,
+            card_transactions=[payment("T1")],
+            transaction_topic=[record(0, payment("T1"))],
+            customer_profiles=[{"customer_id": "U", "card_id": "A", "avg_monthly_spend": spend}],
+        )
+        assert run(f"run reconcile_stream_with_batch --data @{name} --target @zone") == 0
+        assert read("zone/reconciliation").count() == rows
+
+
+def test_published_facts_serve_a_stream_whose_outputs_are_compacted(run, read, tmp_path, capsys):
+    topic = [record(0, payment("T1")), record(1, "broken")]
+    write_tables(tmp_path / "data", card_transactions=PAYMENTS, transaction_topic=topic)
+    shared = "--data @data --facts @facts --stages deviations versioned-scoring"
+    assert run(f"publish-facts {shared}") == 0
+    source = "--source @data/transaction_topic.parquet"
+    assert run(f"stream {source} --live @live --state @state {shared}") == 0
+    assert by_key(read("live/deviations"), "txn_id", "baseline_count") == {"T1": 50}
+    assert by_key(read("live/versioned-scores"), "record_key", "risk_score") == {"A": 0}
+    assert run("compact @live/dead-letters") == 0
+    assert "files became 1" in capsys.readouterr().out
+    assert run("latency --data @data --analytics @zone") == 0

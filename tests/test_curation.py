@@ -1,20 +1,24 @@
 """Landing and curating files. All files, the broken ones too, are made up for the tests."""
 
 import gzip
+import io
+import json
 from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from fraudloom.errors import MissingSourceError
 from fraudloom.plans.curation.cleaning import clean_fraud_reports, cleaned_profiles
 from fraudloom.plans.curation.datasets import curate_csv_files, curate_json_files
 from fraudloom.plans.curation.landing import land_raw_files, require_sources
 from fraudloom.plans.curation.transactions import curate_transaction_files
-from fraudloom.sources import datasets, schemas
+from fraudloom.sources import datasets, json_arrays, schemas
 from fraudloom.sources.landing import LandingZone
-from fraudloom.sources.raw_files import read_csv_records
+from fraudloom.sources.raw_files import read_csv_records, read_json_objects
 from fraudloom.sources.tables import Tables
+from fraudloom.sources.topic import decode_transactions
 from tests.support import (
     assert_same_rows,
     by_key,
@@ -22,9 +26,12 @@ from tests.support import (
     csv_payment,
     data_files,
     delivery,
+    frame,
     json_file,
+    record,
     report,
     rows_of,
+    settings,
     write_tables,
 )
 
@@ -128,6 +135,47 @@ def test_large_file_gives_the_same_lines(spark, tmp_path):
     assert by_key(lines, "raw_line", "count") == {"1": 1, "12345": 5000}
 
 
+@pytest.mark.parametrize("read_size", [1, 3, 1000])
+def test_array_is_cut_into_objects_wherever_a_read_ends(monkeypatch, read_size):
+    monkeypatch.setattr(json_arrays, "_READ_CHARACTERS", read_size)
+    objects = [{}, {"a": '}]",{\\ é😀' * 9, "b": [{"c": -1.5e10}, None, True]}, {"a": False}]
+    for text in (json.dumps(objects), json.dumps(objects, indent=2, ensure_ascii=False) + "\r\n"):
+        assert list(map(json.loads, json_arrays.objects_in(io.StringIO(text)))) == objects
+    assert list(json_arrays.objects_in(io.StringIO(" [ ] "))) == []
+    broken = ["", "{}", "[{}", "[{},]", "[{} {}]", "[{}] x", "[{}][]", "[{}, 1]"]
+    broken += ['[{"a": NaN}]', '[{"a']
+    for text in broken:
+        with pytest.raises(ValueError):
+            list(json_arrays.objects_in(io.StringIO(text)))
+
+
+def test_long_json_file_is_spread_in_order_unless_its_end_is_broken(spark, tmp_path):
+    text = json.dumps([{"n": number} for number in range(25_000)])
+    zone_with(spark, tmp_path / "a zone", datasets.CUSTOMERS, whole=text, followed=text + "]")
+    folder = str(tmp_path / "a zone" / datasets.CUSTOMERS.name)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        objects = read_json_objects(spark, folder, large_bytes=1000)
+        rows = rows_of(objects.withColumn("task", F.spark_partition_id()))
+    assert [row["object_text"] for row in rows if row["stored_name"] == "followed.gz"] == [None]
+    whole = [row for row in rows if row["stored_name"] == "whole.gz"]
+    assert len(whole) == 25_000 and len({row["task"] for row in whole}) > 1
+    assert all(json.loads(row["object_text"]) == {"n": row["position"]} for row in whole)
+
+
+def test_object_is_no_text_and_text_is_no_list(spark, tmp_path):
+    customers = [
+        {"customer_id": "U1", "card_id": {"a": 1}, "typical_categories": '["a"]', "age": 3},
+        {"customer_id": "U2", "card_id": '{"a":1}', "typical_categories": ["a", None], "age": [3]},
+    ]
+    zone = zone_with(spark, tmp_path / "zone", datasets.CUSTOMERS, day=json.dumps(customers))
+    table = curate_json_files(zone, datasets.CUSTOMERS, str(tmp_path))
+    found = by_key(table, "customer_id", "card_id", "typical_categories", "age")
+    assert found == {"U1": (None, None, 3), "U2": ('{"a":1}', ["a", None], None)}
+    sent = record(0, '{"txn_id": "T", "card_id": ["A"], "merchant_id": "[M]"}')
+    decoded = decode_transactions(frame(spark, schemas.TOPIC_RECORDS, [sent]))
+    assert by_key(decoded, "txn_id", "card_id", "merchant_id") == {"T": (None, "[M]")}
+
+
 def test_cleaning_profiles_again_changes_nothing(spark, awkward_dir):
     once = cleaned_profiles(Tables(spark, awkward_dir).profiles).drop("income_was_null")
     assert_same_rows(rows_of(cleaned_profiles(once).drop("income_was_null")), rows_of(once))

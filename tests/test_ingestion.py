@@ -3,14 +3,19 @@
 from datetime import timedelta
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
-from fraudloom.plans.ingestion import baselines, daily, history, labels, profiles
+from fraudloom.errors import QualityGateError
+from fraudloom.plans.ingestion import analytics, baselines, checks, daily, history, labels, profiles
 from fraudloom.plans.ingestion.lake import Lake
+from fraudloom.plans.risk.costs import monthly_fraud_cost
 from fraudloom.sources import schemas
+from fraudloom.statements import statement
 from tests.support import (
     START,
     assert_same_rows,
+    assert_same_table,
     by_key,
     csv_file,
     csv_payment,
@@ -20,11 +25,19 @@ from tests.support import (
     payment,
     report,
     rows_of,
+    sql_table,
     write_tables,
 )
 
 DAYS = [START.date() + timedelta(days=day) for day in (1, 2)]
 RUN_LOG = {DAYS[0]: (3, 1, 1, 1, 3, 2, 1), DAYS[1]: (2, 0, 1, 1, 4, 2, 3)}
+UPDATED_TABLES = {
+    "card_transactions": statement("ingest_new_transactions"),
+    "customer_profiles": statement("upsert_customer_profiles"),
+    "merchant_directory": statement("updated_merchants"),
+    "device_fingerprints": statement("updated_sessions"),
+    "fraud_reports": statement("updated_reports"),
+}
 
 
 class Stop(Exception):
@@ -35,7 +48,7 @@ def stop(*_):
     raise Stop
 
 
-def source_tables(folder, last_resolution="confirmed_fraud", delivered=5):
+def source_tables(folder, last_resolution="confirmed_fraud", delivered=5, copies=2):
     """Two stored payments, and two days of deliveries in which a report precedes its payment."""
     first_day = [csv_payment("T1", amount="99"), csv_payment("T3", amount="40"), "broken"]
     second_day = [csv_payment("T3", amount="41"), csv_payment("T4", card="C")]
@@ -49,7 +62,7 @@ def source_tables(folder, last_resolution="confirmed_fraud", delivered=5):
     ]
     return write_tables(
         folder,
-        card_transactions=[payment("T1"), payment("T1"), payment("T2", None, card="B")],
+        card_transactions=[payment("T1")] * copies + [payment("T2", None, card="B")],
         fraud_reports=[report("R1", "T1")],
         customer_profiles=[{"customer_id": "U1", "card_id": "A", "age": 30}],
         merchant_directory=[{"merchant_id": "M"}],
@@ -65,6 +78,12 @@ def data_dir(tmp_path_factory):
     return source_tables(tmp_path_factory.mktemp("sources"))
 
 
+@pytest.fixture(scope="module")
+def sound_dir(tmp_path_factory):
+    """The sources without the repeated payment, which breaches a gate."""
+    return source_tables(tmp_path_factory.mktemp("sound"), copies=1)
+
+
 def logged(run_log):
     return by_key(run_log, *daily.RUN_LOG)
 
@@ -120,36 +139,166 @@ def test_baselines_count_nothing_twice_after_a_stop(spark, data_dir, tmp_path, m
     assert by_key(rewritten, "card_id", "commit") == {"A": 1, "C": 1}
 
 
-def test_daily_batch_picks_up_late_files_and_repeats_a_day(spark, data_dir, tmp_path):
+def test_daily_batch_picks_up_late_files_and_repeats_a_day(spark, sound_dir, tmp_path):
     def run(sources, dates=None):
         return logged(daily.daily_batch_refresh(spark, sources, str(tmp_path), dates))
 
-    first_morning = source_tables(tmp_path / "sources", delivered=1)
+    first_morning = source_tables(tmp_path / "sources", delivered=1, copies=1)
     assert run(first_morning) == {DAYS[0]: (1, 1, 1, 0, 3, 1, 1)}
     assert featured(spark, tmp_path) == {"T1": True, "T3": False}
-    assert run(data_dir) == RUN_LOG
+    assert run(sound_dir) == RUN_LOG
     for day in DAYS:
-        assert run(data_dir, [day]) == RUN_LOG
+        assert run(sound_dir, [day]) == RUN_LOG
     assert featured(spark, tmp_path) == {"T1": True, "T3": False, "T4": True}
 
 
-def test_daily_batch_catches_up_after_a_stop(spark, data_dir, tmp_path, monkeypatch):
+def test_daily_batch_catches_up_after_a_stop(spark, sound_dir, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(daily, "transaction_features", stop)
-        daily.daily_batch_refresh(spark, data_dir, str(tmp_path))
-    restarted = daily.daily_batch_refresh(spark, data_dir, str(tmp_path))
+        patch.setattr(daily, "refresh_features", stop)
+        daily.daily_batch_refresh(spark, sound_dir, str(tmp_path))
+    restarted = daily.daily_batch_refresh(spark, sound_dir, str(tmp_path))
     assert logged(restarted) == RUN_LOG
-    daily.require_published(Lake(spark, str(tmp_path)))
+    checks.require_published(Lake(spark, str(tmp_path)))
     files = data_files(tmp_path)
-    again = daily.daily_batch_refresh(spark, data_dir, str(tmp_path))
+    again = daily.daily_batch_refresh(spark, sound_dir, str(tmp_path))
     assert_same_rows(rows_of(again), rows_of(restarted))
     assert data_files(tmp_path) == files
 
 
 def test_breached_gate_holds_back_that_days_analytics(spark, tmp_path):
-    data, lake = source_tables(tmp_path / "data", last_resolution="pending"), tmp_path / "lake"
+    data, lake = source_tables(tmp_path / "data", "pending", copies=1), tmp_path / "lake"
     run_log = daily.daily_batch_refresh(spark, data, str(lake))
     assert by_key(run_log, "run_date", "total_transactions") == {DAYS[0]: 3, DAYS[1]: 4}
     assert featured(spark, lake) == {"T1": True, "T3": False}
     gates = spark.read.parquet(str(lake / "logs/quality-gates")).where("gate = 'resolution_valid'")
     assert by_key(gates, "run_date", "passed") == {DAYS[0]: True, DAYS[1]: False}
+
+
+def test_repeated_payment_holds_back_the_analytics_and_days_run_oldest_first(
+    spark, data_dir, tmp_path
+):
+    assert logged(daily.daily_batch_refresh(spark, data_dir, str(tmp_path), DAYS[1:])) == RUN_LOG
+    assert not (tmp_path / "analytics").exists()
+    with pytest.raises(QualityGateError, match="unique_txn_id"):
+        checks.require_published(Lake(spark, str(tmp_path)))
+
+
+def in_two_runs(spark, folder, query, dataset, texts, **tables):
+    """The query's result after a run with the first file and another with both."""
+    files = [delivery(number, dataset, f"{number}.gz", text) for number, text in enumerate(texts)]
+    for count in (1, 2):
+        data = write_tables(folder / f"data-{count}", landing_files=files[:count], **tables)
+        result = query(spark, data, str(folder / "lake"))
+    return result
+
+
+def test_change_of_a_profile_is_measured_from_the_start(spark, tmp_path):
+    def customers(*ages):
+        return [{"customer_id": f"U{n}", "card_id": "A", "age": age} for n, age in enumerate(ages)]
+
+    texts = json_file(*customers(31, 40)), json_file(*customers(30, 41))
+    query, stored = profiles.upsert_customer_profiles, customers(30)
+    merged = in_two_runs(
+        spark, tmp_path, query, "customer-profiles", texts, customer_profiles=stored
+    )
+    assert by_key(merged, "customer_id", "change_type") == {"U0": "unchanged", "U1": "inserted"}
+
+
+def test_label_that_changed_twice_is_compared_with_the_first(spark, tmp_path):
+    texts = json_file(report("R1", "T", "false_alarm")), json_file(report("R2", "T"))
+    query, stored = labels.merge_late_fraud_labels, [payment("T")]
+    changed = in_two_runs(spark, tmp_path, query, "fraud-reports", texts, card_transactions=stored)
+    assert by_key(changed, "txn_id", "old_label", "new_label") == {"T": ("unreported", "confirmed")}
+
+
+def test_day_that_gains_a_file_is_tallied_again_for_the_baselines(spark, tmp_path):
+    texts = [csv_file(schemas.TRANSACTIONS, csv_payment(f"T{n}", amount=n)) for n in (20, 30)]
+    query, stored = baselines.refresh_customer_baselines, [payment("T", merchant_category="retail")]
+    cards = in_two_runs(spark, tmp_path, query, "transactions", texts, card_transactions=stored)
+    found = by_key(cards, "card_id", "new_txn_count", "txn_count", "avg_amount", "stddev_amount")
+    assert found == {"A": (2, 3, 20, 10)}
+
+
+@pytest.fixture(scope="module")
+def all_landed_dir(tmp_path_factory):
+    """Deliveries of every dataset, with ids that come in several versions."""
+    sessions = ["S1,T1,,,,,,true,true,1", "S1,T1,,,,,,true,false,9", "S0,T2,,,,,,true,false,9"]
+    merchants = ["M,Old,,,2,,", "M,Shop,,,9,,", "NEW,New,,,1,,"]
+    reports = [
+        report("R1", "T3", "false_alarm", chargeback_fee=15),
+        report("R1", "T3", chargeback_fee=25),
+        report("R2", "T1", chargeback_fee=5),
+    ]
+    late = csv_payment("T3", "2025-02-28 23:59:00", amount="40", merchant="NEW")
+    files = {
+        "transactions": csv_file(schemas.TRANSACTIONS, late),
+        "device-fingerprints": csv_file(schemas.SESSIONS, *sessions),
+        "merchant-directory": csv_file(schemas.MERCHANTS, *merchants),
+        "customer-profiles": json_file(dict(customer_id="U", card_id="C", avg_monthly_spend=5)),
+        "fraud-reports": json_file(*reports),
+    }
+    return write_tables(
+        tmp_path_factory.mktemp("all-landed"),
+        card_transactions=[
+            payment(f"T{n}", card=card, merchant_id="M") for n, card in enumerate("BAC")
+        ],
+        customer_profiles=[{"customer_id": "U", "card_id": "B", "avg_monthly_spend": Decimal(20)}],
+        merchant_directory=[{"merchant_id": "M", "risk_score": 5}],
+        device_fingerprints=[{"session_id": "S0", "txn_id": "T2"}],
+        landing_files=[delivery(n, name, "a.gz", files[name]) for n, name in enumerate(files)],
+    )
+
+
+LANDED_FEATURES = ("txn_count_10m", "trust_score", "spend_ratio", "merchant_risk_score", "is_fraud")
+FEATURES_AFTER_LANDING = {
+    "T0": (1, None, None, 9, False),
+    "T1": (2, 70, None, 9, True),
+    "T2": (1, 100, 2, 9, False),
+    "T3": (1, None, None, 1, False),
+}
+SCORECARDS_AFTER_LANDING = {"M": (3, 1, 9, 6, 1), "NEW": (1, 0, 1, 1, None)}
+
+
+def scored(scorecards):
+    columns = "txn_count", "fraud_count", "old_score", "new_score", "previous_score"
+    return by_key(scorecards, "merchant_id", *columns)
+
+
+def test_late_records_correct_older_features_and_scores_once(spark, all_landed_dir, tmp_path):
+    for _ in range(2):
+        features = analytics.refresh_feature_table(spark, all_landed_dir, str(tmp_path))
+        assert by_key(features, "txn_id", *LANDED_FEATURES) == FEATURES_AFTER_LANDING
+        assert list(by_key(features.where("is_appended"), "txn_id", "card_id")) == ["T3"]
+        scorecards = analytics.refresh_merchant_scorecards(spark, all_landed_dir, str(tmp_path))
+        assert scored(scorecards) == SCORECARDS_AFTER_LANDING
+
+
+def test_daily_batch_loads_sessions_and_merchants(spark, all_landed_dir, tmp_path):
+    run_log = daily.daily_batch_refresh(spark, all_landed_dir, str(tmp_path))
+    assert logged(run_log) == {START.date(): (5, 0, 1, 2, 4, 1, 2)}
+    features, scorecards = (
+        spark.read.parquet(str(tmp_path / "analytics" / name))
+        for name in ("transaction-features", "merchant-scorecards")
+    )
+    assert by_key(features, "txn_id", *LANDED_FEATURES) == FEATURES_AFTER_LANDING
+    assert scored(scorecards) == SCORECARDS_AFTER_LANDING
+
+
+def test_resent_report_is_charged_once_at_its_highest_fee(spark, all_landed_dir):
+    costs = monthly_fraud_cost(spark, all_landed_dir)
+    found = by_key(costs, "total_amount", "fraud_loss", "chargeback_fees", "total_cost")
+    assert found == {40: (40, 25, 65), 30: (10, 5, 15)}
+
+
+def test_refreshed_features_equal_those_built_from_the_updated_tables(spark, sample_dir, tmp_path):
+    updated = write_tables(tmp_path / "updated")
+    for table, text in UPDATED_TABLES.items():
+        rows = sql_table(sample_dir, text)
+        schema = pq.read_schema(f"{updated}/{table}.parquet")
+        pq.write_table(rows.select(schema.names).cast(schema), f"{updated}/{table}.parquet")
+    lake = str(tmp_path / "lake")
+    features = analytics.refresh_feature_table(spark, sample_dir, lake).drop("is_appended")
+    assert_same_table(features.toArrow(), sql_table(updated, statement("build_feature_table")))
+    scorecards = analytics.refresh_merchant_scorecards(spark, sample_dir, lake)
+    expected = sql_table(updated, statement("build_merchant_scorecards"))
+    assert_same_table(scorecards.drop("previous_score").toArrow(), expected)

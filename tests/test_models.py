@@ -2,6 +2,7 @@
 
 import shutil
 from datetime import timedelta
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -12,14 +13,20 @@ import pytest
 from fraudloom.errors import RepeatedKeyError
 from fraudloom.plans.modelling import classifier
 from fraudloom.plans.modelling.anomalies import score_behaviour_anomalies
+from fraudloom.plans.modelling.cutoff import choose_model_cutoff, cutoff_costs
 from fraudloom.plans.modelling.enrichment import build_enriched_transactions
 from fraudloom.plans.modelling.indicators import fit_risk_indicator_weights
 from fraudloom.plans.modelling.segments import segment_customers
+from fraudloom.plans.modelling.serving import score_with_saved_model
+from fraudloom.sources import schemas
+from fraudloom.sources.tables import Tables
 from fraudloom.statements import statement
 from tests.support import (
     TABLES,
+    area_under_roc,
     by_key,
     data_files,
+    frame,
     payment,
     report,
     rows_of,
@@ -32,11 +39,6 @@ def table(data_dir, name):
     return pd.DataFrame(run_sql(data_dir, statement(name)))
 
 
-def area_under_roc(scores, is_fraud):
-    frauds, others = is_fraud.sum(), (~is_fraud).sum()
-    return (scores.rank()[is_fraud].sum() - frauds * (frauds + 1) / 2) / (frauds * others)
-
-
 @pytest.fixture(scope="module")
 def trained(spark, sample_dir, tmp_path_factory):
     """The analytics zone with the saved model, and the held-out scores."""
@@ -61,11 +63,66 @@ def test_model_ranks_held_out_fraud_high(spark, sample_dir, trained):
 
 def test_saved_model_gives_the_same_scores(spark, sample_dir, trained):
     zone, scores = trained
-    rescored = classifier.score_with_saved_model(spark, sample_dir, str(zone))
+    inputs = classifier.input_rows(Tables(spark, sample_dir))
+    rescored = classifier.with_fraud_score(inputs, classifier.load_model(spark, str(zone)))
     found = pd.Series(by_key(rescored, "txn_id", "fraud_score"))
     assert found[scores.index].to_numpy() == pytest.approx(scores.fraud_score.to_numpy())
 
 
+def test_landed_payments_are_scored_once_if_there_is_a_model(spark, sample_dir, trained, tmp_path):
+    folders = [str(tmp_path / "zone"), str(trained[0]), str(tmp_path / "lake")]
+    assert rows_of(score_with_saved_model(spark, sample_dir, folders[0])) == []
+    first, again = (
+        by_key(score_with_saved_model(spark, sample_dir, *folders), "txn_id", "fraud_score")
+        for _ in range(2)
+    )
+    stored = table(sample_dir, "ingest_new_transactions")
+    reports = table(sample_dir, "landed_reports")
+    assert first == again and first.keys() == set(stored.txn_id[stored.is_appended])
+    frauds = reports.txn_id[reports.resolution.str.strip().str.lower() == "confirmed_fraud"]
+    scores = pd.Series(first)
+    assert area_under_roc(scores, scores.index.isin(frauds)) > 0.8
+
+
+def test_cheapest_share_to_review_is_marked(spark):
+    rows = [payment(f"T{n}", amount=amount) for n, amount in enumerate([100, 10, 3, None], 1)]
+    scored = frame(spark, schemas.TRANSACTIONS, rows).selectExpr(
+        "txn_id",
+        "amount",
+        "if(txn_id = 'T1', 0.9D, 0.5D) AS fraud_score",
+        "txn_id != 'T2' AS is_fraud",
+        "txn_id IN ('T2', 'T3') AS is_flagged",
+    )
+    costs = cutoff_costs(scored)
+    found = by_key(costs, *costs.columns)
+    assert len(found) == 101 and [n for n, row in found.items() if row[-1]] == [25]
+    assert found[24] == (0, None, 0, 0, 103, 103, Decimal("103.5"), False)
+    assert found[25] == (1, 0.9, 1, 0, 3, 3, Decimal("103.5"), True)
+    assert found[50] == (2, 0.5, 1, 1, 3, Decimal("6.5"), Decimal("103.5"), False)
+    assert found[100] == (4, 0.5, 3, 1, 0, Decimal("3.5"), Decimal("103.5"), False)
+
+
+def test_reviewing_a_fifth_catches_most_held_out_fraud(spark, sample_dir, trained):
+    costs = choose_model_cutoff(spark, sample_dir)
+    found = by_key(costs, "review_percent", "flagged_count", "caught_count")
+    assert found[100] == (len(trained[1]), trained[1].is_fraud.sum())
+    assert found[20][0] == found[100][0] // 5 and found[20][1] > 0.7 * found[100][1]
+
+
+def test_many_login_attempts_are_more_unusual_than_one(spark, tmp_path):
+    logins = [1] * 20 + [11, 250]
+    data = write_tables(
+        tmp_path,
+        card_transactions=[payment(f"T{n}", card=f"C{n}") for n in range(len(logins))],
+        device_fingerprints=[
+            {"session_id": f"S{n}", "txn_id": f"T{n}", "login_attempt_count": count}
+            for n, count in enumerate(logins)
+        ],
+    )
+    scores = by_key(score_behaviour_anomalies(spark, data), "txn_id", "anomaly_score")
+    assert min(scores["T20"], scores["T21"]) > scores["T0"]
+
+
 def test_reports_on_held_out_payments_change_no_score(spark, sample_dir, trained, tmp_path):
     _, scores = trained
     for name in TABLES.keys() - {"fraud_reports"}:

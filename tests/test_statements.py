@@ -7,7 +7,7 @@ import pytest
 from fraudloom.catalog import all_queries
 from fraudloom.operators.skew import HOT_ROWS_SETTING
 from fraudloom.statements import statement, statement_files
-from fraudloom.streaming.replay import BATCH_BYTES_SETTING
+from fraudloom.streaming.replay import SPAN_SECONDS_SETTING
 from tests.support import assert_same_table, sql_table
 
 STATED = sorted(all_queries().keys() & statement_files().keys())
@@ -15,7 +15,7 @@ STATED = sorted(all_queries().keys() & statement_files().keys())
 # The awkward tables are treated like huge ones: keys are sliced and the topic comes in parts.
 SETTINGS = {
     "sample_dir": {},
-    "awkward_dir": {HOT_ROWS_SETTING: "25", BATCH_BYTES_SETTING: "12000"},
+    "awkward_dir": {HOT_ROWS_SETTING: "25", SPAN_SECONDS_SETTING: "30000"},
     "empty_dir": {},
 }
 

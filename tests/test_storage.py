@@ -9,6 +9,7 @@ import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
+from fraudloom.errors import ChangedRowsError
 from fraudloom.plans.curation.storage import (
     append_evolving,
     audit_partition_storage,
@@ -18,7 +19,7 @@ from fraudloom.plans.curation.storage import (
 from fraudloom.sources import schemas, scratch
 from fraudloom.sources.commits import CommitTable
 from fraudloom.sources.formats import FORMATS
-from fraudloom.sources.tables import Tables, overwrite_table, replace_partitions
+from fraudloom.sources.tables import Tables, overwrite_table, read_published, replace_partitions
 from fraudloom.sources.topic import decode_transactions, from_kafka, to_kafka
 from tests.support import assert_same_rows, at, by_key, data_files, frame, record, rows_of
 
@@ -54,6 +55,47 @@ def test_failed_commit_leaves_the_table_as_it_was(spark, tmp_path):
     assert by_key(table.read(), "key", "value") == {"a": 1}
 
 
+@pytest.mark.parametrize("keys", [[], ["key"]])
+def test_compacted_table_reads_the_same_and_goes_on(spark, tmp_path, keys):
+    table = CommitTable(spark, str(tmp_path), PAIRS)
+    table.commit(pairs(spark, a=1, b=1), 998)
+    table.commit(pairs(spark, b=None))
+    CommitTable.found_at(spark, str(tmp_path)).compact(keys)
+    assert len(table.read().inputFiles()) == 1 and table.read().count() == 3 - len(keys)
+    assert table.superseded() == [f"{tmp_path}/block=0"]
+    table.commit(pairs(spark, a=9), 999)
+    table.commit(pairs(spark, c=3))
+    assert table.numbers() == [1000]
+    assert by_key(table.latest("key"), "key", "value") == {"a": 1, "b": None, "c": 3}
+
+
+def test_compaction_that_would_change_a_row_is_given_up(spark, tmp_path, monkeypatch):
+    table = CommitTable(spark, str(tmp_path), PAIRS)
+    table.commit(pairs(spark, a=1, b=2))
+    files = data_files(tmp_path)
+    monkeypatch.setattr(type(table.read()), "coalesce", lambda rows, _: rows.replace(2, 3))
+    with pytest.raises(ChangedRowsError):
+        table.compact()
+    assert data_files(tmp_path) == files
+
+
+def test_failed_overwrite_leaves_the_previous_table_readable(spark, tmp_path):
+    path = str(tmp_path / "table")
+    overwrite_table(pairs(spark, a=1), path)
+    files = data_files(tmp_path)
+    with pytest.raises(Exception, match="stopped"):
+        overwrite_table(pairs(spark, a=2).select(F.raise_error("stopped").cast("int")), path)
+    assert data_files(tmp_path) == files
+    assert by_key(spark.read.parquet(path), "key", "value") == {"a": 1}
+
+
+def test_table_stays_readable_if_the_job_dies_between_two_versions(spark, tmp_path):
+    overwrite_table(pairs(spark, a=1), str(tmp_path / "table"))
+    (tmp_path / "_superseded/table").mkdir(parents=True)
+    (tmp_path / "table").rename(tmp_path / "_superseded/table/1")
+    assert by_key(read_published(spark, str(tmp_path), "table"), "key", "value") == {"a": 1}
+
+
 def test_overwrite_drops_old_partitions_and_replacing_keeps_them(spark, tmp_path):
     path = str(tmp_path)
     overwrite_table(pairs(spark, a=1, b=1), path, ["key"])

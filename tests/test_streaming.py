@@ -1,24 +1,19 @@
 """The live stages across batches, restarts and replays. All records are made up."""
 
 from collections import defaultdict
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from decimal import Decimal
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
-from fraudloom.operators.skew import HOT_ROWS_SETTING
 from fraudloom.plans.curation.storage import encode_transaction_records
 from fraudloom.sources import schemas
 from fraudloom.sources.tables import Tables
-from fraudloom.sources.topic import stream_files, stream_topic
 from fraudloom.statements import statement
 from fraudloom.streaming import ingest, monitoring, rolling, scoring, totals, windows
-from fraudloom.streaming.job import StreamJob
-from fraudloom.streaming.replay import BATCH_BYTES_SETTING
+from fraudloom.streaming.replay import SPAN_SECONDS_SETTING
 from tests.support import (
-    arrow_table,
+    Feed,
     at,
     by_key,
     frame,
@@ -33,32 +28,6 @@ from tests.support import (
 HOUR = 3600
 
 
-class Feed:
-    """A folder that grows by one file at a time, and the job that reads it."""
-
-    def __init__(self, spark, folder, schema=schemas.TOPIC_RECORDS, **pace):
-        self.job = StreamJob(spark, str(folder / "output"), str(folder / "state"), **pace)
-        self.source, self.schema = folder / "source", schema
-        self.source.mkdir()
-
-    def add(self, *rows):
-        name = f"{len(list(self.source.iterdir()))}.parquet"
-        pq.write_table(arrow_table(self.schema, rows), self.source / f".{name}")
-        (self.source / f".{name}").rename(self.source / name)
-        return stream_files(self.job.spark, str(self.source), self.schema)
-
-    def ingest(self, *records):
-        self.add(*records)
-        return ingest.start_ingest(self.job, stream_topic(self.job.spark, str(self.source)))
-
-    def forget_last_batch(self, stage):
-        """Leave the stage as if it had been stopped just after writing its last batch."""
-        log = Path(self.job.state_dir, stage, "commits")
-        last = max(int(file.name) for file in log.glob("[0-9]*"))
-        for name in (str(last), f".{last}.crc"):
-            (log / name).unlink(missing_ok=True)
-
-
 def burst(numbers):
     return [record(number, payment(f"T{number}", number)) for number in numbers]
 
@@ -78,12 +47,13 @@ def test_first_usable_record_wins_within_and_across_batches(spark, tmp_path):
     assert set_aside == {0: '{"txn_id": "T1", "amou'}
 
 
-def test_backfill_records_can_be_ingested(spark, tmp_path):
+def test_repeated_backfill_stores_each_transaction_once(spark, tmp_path):
     feed = Feed(spark, tmp_path)
     payments = [payment("T1"), payment("T1"), payment("T2"), payment("T3", None, card=None)]
     data = write_tables(tmp_path / "data", card_transactions=payments)
-    encode_transaction_records(spark, data, str(feed.source))
-    feed.ingest()
+    for _ in range(2):
+        encode_transaction_records(spark, data, str(feed.source))
+        feed.ingest()
     stored = by_key(ingest.live_transactions(feed.job).read(), "txn_id", "txn_time")
     assert stored == {"T1": at(), "T2": at(), "T3": None}
 
@@ -98,6 +68,36 @@ def test_horizon_drops_repeats_within_it_and_forgets_older_ids(spark, tmp_path):
     assert query.lastProgress.stateOperators[0].numRowsRemoved > 0
 
 
+def test_record_behind_the_horizon_is_stored_unless_its_id_is(spark, tmp_path):
+    feed = Feed(spark, tmp_path, horizon=timedelta(hours=1))
+    feed.ingest(record(0, payment("T1")), record(9 * HOUR, payment("T2")))
+    feed.ingest(record(1, payment("T1")), record(2, payment("unseen")), record(3, "broken"))
+    stored = by_key(ingest.live_transactions(feed.job).read(), "txn_id", "record_offset")
+    assert stored == {"T1": 0, "T2": 9 * HOUR, "unseen": 2}
+    set_aside = ingest.dead_letters(feed.job).read()
+    assert by_key(set_aside, "record_offset", "record_value") == {3: "broken"}
+
+
+def test_state_alone_drops_the_repeats_of_recent_records(spark, tmp_path):
+    feed = Feed(spark, tmp_path, horizon=timedelta(hours=1))
+    now = int((datetime.now(UTC) - at()).total_seconds())
+    feed.ingest(record(now - 60, payment("T1")), record(now - 59, payment("T1")))
+    feed.ingest(record(now - 2, payment("T1")), record(now - 1, payment("T2")))
+    stored = by_key(ingest.live_transactions(feed.job).read(), "txn_id", "record_offset")
+    assert stored == {"T1": now - 60, "T2": now - 1}
+
+
+def test_future_dated_payment_suppresses_no_alert(spark, tmp_path):
+    feed = Feed(spark, tmp_path, horizon=timedelta(hours=48))
+    no_history = (frame(spark, schema, []) for schema in (schemas.TRANSACTIONS, schemas.PROFILES))
+    cards = scoring.card_facts(*no_history)
+    for records in ([record(-1, payment("future", 9000 * HOUR, card="B"))], burst(range(8))):
+        feed.ingest(*records)
+        scoring.start_scoring(feed.job, cards)
+    alerts = by_key(scoring.decoded_alerts(feed.job), "txn_id", "card_id")
+    assert alerts == dict.fromkeys(["T5", "T6", "T7"], "A")
+
+
 @pytest.mark.parametrize("horizon", [None, timedelta(days=1)])
 def test_replayed_batch_publishes_no_alert_twice(spark, tmp_path, horizon):
     feed = Feed(spark, tmp_path, horizon=horizon)
@@ -134,23 +134,37 @@ def test_late_transaction_counts_only_for_later_arrivals(spark, tmp_path):
 def test_late_transaction_corrects_its_window_and_bridges_two_bursts(spark, tmp_path):
     feed = Feed(spark, tmp_path, schemas.TRANSACTIONS)
     early = [payment(f"T{seconds}", seconds) for seconds in (0, 10, 1210, 1220)]
-    windows.start_tumbling_velocity(feed.job, feed.add(*early))
+    stages = {"tumbling-velocity": windows.start_tumbling_velocity, "bursts": windows.start_bursts}
+    transactions = feed.add_once(*early)
+    for name, start in stages.items():
+        start(feed.job, transactions)
+        feed.forget_last_batch(name)
     bursts = by_key(windows.current_bursts(feed.job), "start_time", "txn_count")
     assert bursts == {at(0): 2, at(1210): 2}
 
-    feed.forget_last_batch("tumbling-velocity")
+    feed.forget_last_batch("distinct")
     late = [payment("bridge", 610), payment("unpriced", 5, amount=None), early[0]]
-    windows.start_tumbling_velocity(feed.job, feed.add(*late))
+    transactions = feed.add_once(*late)
+    for start in stages.values():
+        start(feed.job, transactions)
     counts = by_key(windows.tumbling_velocity(feed.job), "window_start", "txn_count", "amount_sum")
     assert counts == {at(0): (3, 20), at(600): (1, 10), at(1200): (2, 20)}
     assert by_key(windows.current_bursts(feed.job), "start_time", "txn_count") == {at(0): 6}
 
 
+def test_late_transactions_move_the_start_of_a_burst_and_fall_inside_it(spark, tmp_path):
+    feed = Feed(spark, tmp_path, schemas.TRANSACTIONS)
+    for times in ([1000, 1500, 2000, 5000], [400], [1001, 5601]):
+        windows.start_bursts(feed.job, feed.add(*[payment(f"T{time}", time) for time in times]))
+    bursts = by_key(windows.current_bursts(feed.job), "start_time", "end_time", "txn_count")
+    assert bursts == {at(400): (at(2000), 5)}
+
+
 def test_burst_is_written_once_it_has_passed_the_horizon(spark, tmp_path):
     feed = Feed(spark, tmp_path, schemas.TRANSACTIONS, horizon=timedelta(hours=1))
     for times in ([0, 1200, 1801], [600, 0, 9 * HOUR, 9 * HOUR + 1]):
         rows = [payment(f"T{seconds}", seconds) for seconds in times]
-        windows.start_closed_bursts(feed.job, feed.add(*rows))
+        windows.start_closed_bursts(feed.job, feed.add_once(*rows))
     bursts = by_key(windows.closed_bursts(feed.job), "start_time", "end_time", "txn_count")
     assert bursts == {at(0): (at(1200), 3)}
 
@@ -159,7 +173,7 @@ def test_windows_ignore_what_is_beyond_the_horizon(spark, tmp_path):
     feed = Feed(spark, tmp_path, schemas.TRANSACTIONS, horizon=timedelta(hours=1))
     recent = payment("recent", 9 * HOUR)
     for rows in ([payment("old"), recent], [payment("too late"), recent, payment("new", 9 * HOUR)]):
-        windows.start_tumbling_velocity(feed.job, feed.add(*rows))
+        windows.start_tumbling_velocity(feed.job, feed.add_once(*rows))
     counts = by_key(windows.tumbling_velocity(feed.job), "window_start", "txn_count")
     assert counts == {at(0): 1, at(9 * HOUR): 2}
 
@@ -174,11 +188,15 @@ def test_sliding_windows_grow_across_batches_until_the_horizon(spark, tmp_path):
     assert all(state.numRowsRemoved > 0 for state in query.lastProgress.stateOperators)
 
 
-def test_flood_of_copies_counts_once(spark, tmp_path):
-    data = write_tables(tmp_path, card_transactions=[payment("T1")] * 200 + [payment("T2")])
-    with settings(spark, {HOT_ROWS_SETTING: 10}):
-        counts = by_key(windows.stream_tumbling_velocity(spark, data), "card_id", "txn_count")
-    assert counts == {"A": 2}
+def test_flood_of_copies_shrinks_inside_the_stream_and_counts_once(spark, tmp_path):
+    feed = Feed(spark, tmp_path, schemas.TRANSACTIONS)
+    table = feed.job.table("once", schemas.TRANSACTIONS)
+    flooded = feed.add(*[payment("T1")] * 5000, payment("T2"))
+    query = ingest.start_dropping_copies(feed.job, flooded, table)
+    progress = query.lastProgress
+    assert (progress.numInputRows, progress.stateOperators[0].numRowsUpdated) == (5001, 2)
+    windows.start_tumbling_velocity(feed.job, table.stream())
+    assert by_key(windows.tumbling_velocity(feed.job), "card_id", "txn_count") == {"A": 2}
 
 
 def test_stages_with_an_interval_run_side_by_side(spark, tmp_path):
@@ -207,8 +225,10 @@ def test_closed_hour_is_written_once_and_its_state_dropped(spark, tmp_path):
     assert by_key(totals.hourly_totals(feed.job), "window_start", "txn_count") == {at(0): 1}
 
 
-@pytest.mark.parametrize(("tables", "batch_bytes"), [("sample_dir", 60_000), ("awkward_dir", 9000)])
-def test_hourly_totals_miss_only_late_transactions(spark, request, tables, batch_bytes):
+@pytest.mark.parametrize(
+    ("tables", "span"), [("sample_dir", 200 * HOUR), ("awkward_dir", 7 * HOUR)]
+)
+def test_hourly_totals_miss_only_late_transactions(spark, request, tables, span):
     data_dir, hour = request.getfixturevalue(tables), timedelta(hours=1)
     arrivals = [row for row in run_sql(data_dir, statement("first_arrivals")) if row["txn_time"]]
     arrivals.sort(key=lambda row: row["arrival"])
@@ -218,7 +238,7 @@ def test_hourly_totals_miss_only_late_transactions(spark, request, tables, batch
         groups[start, row["channel"]].append((row["txn_time"] > newest - hour, row["amount"] or 0))
         newest = max(newest, row["txn_time"])
 
-    with settings(spark, {BATCH_BYTES_SETTING: batch_bytes}):
+    with settings(spark, {SPAN_SECONDS_SETTING: span}):
         result = rows_of(totals.stream_windows_with_lateness(spark, data_dir))
     found = {(row["window_start"], row["channel"]): row for row in result}
     closed = {group: members for group, members in groups.items() if group[0] + 2 * hour <= newest}
@@ -230,6 +250,20 @@ def test_hourly_totals_miss_only_late_transactions(spark, request, tables, batch
         assert count < len(members) or found[group]["amount_sum"] == sum(amounts)
 
 
+def test_hourly_totals_depend_on_arrival_times_and_not_on_the_cluster(spark, tmp_path):
+    arrivals = {0: 0, 1: 5 * HOUR, 400 * HOUR: 1, 401 * HOUR: 2, 700 * HOUR: 9 * HOUR}
+    topic = [record(offset, payment(f"T{offset}", time)) for offset, time in arrivals.items()]
+    data = write_tables(tmp_path, transaction_topic=topic)
+    for tasks, split_bytes in [(1, "128m"), (3, "1k")]:
+        cluster = {
+            "spark.sql.shuffle.partitions": tasks,
+            "spark.sql.files.maxPartitionBytes": split_bytes,
+        }
+        with settings(spark, cluster):
+            hours = totals.stream_windows_with_lateness(spark, data)
+        assert by_key(hours, "window_start", "txn_count") == {at(0): 1, at(5 * HOUR): 1}
+
+
 def test_progress_report_accounts_for_every_record(spark, awkward_dir):
     batches = rows_of(monitoring.stream_progress_report(spark, awkward_dir))
     assert sorted(batch["batch_id"] for batch in batches) == [0, 1, 2]
