@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from fraudloom.catalog import all_queries
 from fraudloom.plans.risk.rates import least_likely_rate
+from fraudloom.sources import schemas
 from fraudloom.statements import statement_files
-from tests.support import at, by_key, payment, report, rows_of, write_tables
+from tests.support import at, by_key, payment, record, report, rows_of, write_tables
 
 DAY = 86_400
 WITHOUT_STATEMENT = all_queries().keys() - statement_files().keys()
@@ -131,15 +132,85 @@ def test_only_a_merchant_with_a_past_can_surge(run):
     assert found == {"known": (at(days=28).date(), 5, 1 / 28)}
 
 
-def test_labels_mature_as_reports_come_in(run):
+def test_young_merchant_is_judged_on_the_days_it_has(run):
+    opening = [payment(f"first{n}", merchant_id=name) for n, name in enumerate(("calm", "busy"))]
+    sizes = {"calm": 5, "busy": 6}
+    next_day = [payment(f"{m}{n}", DAY, merchant_id=m) for m in sizes for n in range(sizes[m])]
+    surges = run("merchant_volume_surges", opening + next_day)
+    assert by_key(surges, "merchant_id", "txn_count", "usual_count") == {"busy": (6, 1)}
+
+
+def test_labels_mature_among_the_payments_observed_for_long_enough(run):
     times = {"T0": "2025-03-02T00:00:00", "T1": "2025-03-20 00:00:00", "T2": "2025-02-01T00:00:00"}
+    times["young"] = "2025-03-31T00:00:00"
     maturity = run(
         "fraud_label_maturity",
-        [payment(name) for name in times],
+        [payment(name, 29 * DAY if name == "young" else 0) for name in times],
         fraud_reports=[report(name, name, report_time=time) for name, time in times.items()],
     )
-    found = by_key(maturity, "days_waited", "known_share", "hidden_amount")
-    assert (found[1], found[14], found[30]) == ((0.5, Decimal(10)), (0.5, Decimal(10)), (1, 0))
+    found = by_key(maturity, "days_waited", "observed_count", "known_share", "hidden_amount")
+    assert (found[1], found[14], found[30]) == ((3, 2 / 3, 10), (2, 0.5, 10), (2, 1, 0))
+    assert 60 not in found
+
+
+def test_trailing_spend_covers_six_calendar_months(run):
+    march, august, september = (payment(f"T{day}", day * DAY) for day in (0, 153, 184))
+    spend = run("trailing_monthly_spend", [march, march, august, {**september, "amount": None}])
+    found = by_key(spend, "month_start", "month_spend", "trailing_spend", "active_months")
+    assert [found[month] for month in sorted(found)] == [(10, 10, 1), (10, 20, 2), (0, 10, 2)]
+
+
+def test_corridor_needs_thirty_distinct_payments(run):
+    sizes = {" de": 30, "FR": 29, None: 30}
+    payments = [payment(f"{to}{n}", country=to) for to in sizes for n in range(sizes[to])]
+    corridors = run(
+        "country_corridor_risk",
+        payments * 2,
+        customer_profiles=[{"customer_id": "U", "card_id": "A", "home_country": "us"}],
+        fraud_reports=[report("R", " de0")],
+    )
+    assert by_key(corridors, *corridors.columns) == {"US": ("DE", True, 30, 1, 1 / 30, Decimal(10))}
+
+
+def test_id_is_well_formed_with_enough_and_not_too_many_digits(run):
+    cards = ["CARD-000007", "CARD-000007", "CARD-" + "9" * 18, "CARD-00007", "CARD-" + "1" * 19]
+    cards += ["card-000007", "CARD-000007 ", None]
+    audit = run("audit_id_formats", [payment("T", card=card) for card in cards])
+    assert by_key(audit, *audit.columns)["card_transactions.card_id"] == (1, 3, 4, 7, 10**18 - 1)
+
+
+def test_reader_is_stalled_if_it_is_behind_and_has_not_moved(run):
+    steps = [(0, 0), (10, 5), (20, 5), (20, 30), (30, 30)]
+    commits = [
+        dict(zip(schemas.CONSUMER_COMMITS, (n, "group", 0, at(seconds), offset)))
+        for n, (seconds, offset) in enumerate(steps)
+    ]
+    topic = [record(10, None), record(20, "broken")]
+    lag = run("monitor_consumer_lag", [], consumer_commits=commits, transaction_topic=topic)
+    assert by_key(lag, "commit_id", "end_offset", "lag_records", "is_stalled") == {
+        0: (None, 0, False),
+        1: (11, 6, False),
+        2: (21, 16, True),
+        3: (21, 0, False),
+        4: (21, 0, False),
+    }
+
+
+def test_live_payment_is_compared_with_the_days_before_the_topic(run):
+    past = [payment(f"H{n}", -1, amount=n, merchant_category=" Retail") for n in (10, 10, 20, 30)]
+    live = [
+        payment("usual", amount="40", merchant_category="retail"),
+        payment("novel", amount=None, merchant_category="travel"),
+        payment("stranger", card="B", merchant_category="retail"),
+    ]
+    topic = [record(offset, row) for offset, row in enumerate(live * 2)]
+    stored = [*past, payment("today")]
+    found = run("stream_deviation_from_baseline", stored, transaction_topic=topic)
+    assert by_key(found, "txn_id", "baseline_count", "amount_zscore", "is_new_category") == {
+        "usual": (3, 2, False),
+        "novel": (3, None, True),
+        "stranger": (0, None, None),
+    }
 
 
 def test_ten_in_a_hundred_is_at_least_five_and_a_half_percent(spark):
