@@ -18,10 +18,10 @@ GOOD, ABSTAIN, BAD = 1, 0, -1
 # There are at most three to this power patterns to collect.
 MAX_RULES = 12
 
-# What is believed before any vote is seen. It keeps the weight of a small share of the rows, so
-# that the two classes hold their meaning in a corpus that lacks one of them.
+# What is believed before any vote is seen. It weighs as much as the square root of the rows: enough
+# for the classes to hold their meaning in a corpus that lacks one, yet ever less against the data.
 _GOOD_SHARE, _ACCURACY_ON_GOOD, _ACCURACY_ON_BAD = 0.8, 0.98, 0.4
-_BELIEF_SHARE, _LEAST_BELIEF_ROWS = 0.01, 10
+_LEAST_BELIEF_ROWS = 10
 
 _MAX_ITERATIONS = 200
 _TOLERANCE = 1e-7
@@ -64,7 +64,7 @@ class LabelModel(NamedTuple):
 
 def _improved(model: LabelModel, counts: dict[Pattern, int]) -> LabelModel:
     """One step: split each pattern's rows by its posterior, then estimate from the split rows."""
-    belief = max(_LEAST_BELIEF_ROWS, _BELIEF_SHARE * sum(counts.values()))
+    belief = max(_LEAST_BELIEF_ROWS, math.sqrt(sum(counts.values())))
     good = {pattern: rows * model.posterior(pattern) for pattern, rows in counts.items()}
     bad = {pattern: rows - good[pattern] for pattern, rows in counts.items()}
 
@@ -78,7 +78,8 @@ def _improved(model: LabelModel, counts: dict[Pattern, int]) -> LabelModel:
 
     accuracies = [
         Accuracy(
-            accuracy(rule, good, GOOD, _ACCURACY_ON_GOOD), accuracy(rule, bad, BAD, _ACCURACY_ON_BAD)
+            accuracy(rule, good, GOOD, _ACCURACY_ON_GOOD),
+            accuracy(rule, bad, BAD, _ACCURACY_ON_BAD),
         )
         for rule in range(len(model.accuracies))
     ]
