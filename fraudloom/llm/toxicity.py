@@ -202,8 +202,9 @@ def _look_alikes(counts: DataFrame, toxic: bytes, limit: int) -> list[bytes]:
 
 
 def _features(densest: np.ndarray, log_windows: np.ndarray) -> np.ndarray:
-    length = log_windows - _USUAL_LOG_WINDOWS
-    return np.column_stack([np.ones(len(densest)), np.log1p(densest), length * (densest > 0)])
+    """A long text may hold a stray suspect by chance, but its length hardly excuses a dense run."""
+    excuse = (log_windows - _USUAL_LOG_WINDOWS) * (densest > 0) / np.maximum(densest, 1) ** 2
+    return np.column_stack([np.ones(len(densest)), np.log1p(densest), excuse])
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
@@ -253,7 +254,9 @@ def _calibrate(labelled: DataFrame, dictionaries: Dictionaries) -> ToxicityModel
     return ToxicityModel(dictionaries, best, fits[best][1])
 
 
-def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_entries: int = 8000) -> ToxicityModel:
+def fit_toxicity_model(
+    docs: DataFrame, labels: DataFrame, max_entries: int = 8000
+) -> ToxicityModel:
     """Learn from the whole texts of all documents for whose doc_id the labels give `toxic`.
 
     A dictionary has at most `max_entries` windows, which bounds what is collected. Null ids and
@@ -274,8 +277,9 @@ def _scored(batches: Batches, model: ToxicityModel) -> Iterator[tuple[pa.RecordB
     for chunk in chunks(batches):
         words = Words.of(chunk["text"])
         densest = _densest_runs(words, meter(words) >= model.margin)
-        score = _logistic(_features(densest, np.log1p(words.per_text)) @ model.weights)
-        yield chunk, {"score": score, "densest_run": densest}
+        log_odds = _features(densest, np.log1p(words.per_text)) @ model.weights
+        without_suspects = model.weights[0]
+        yield chunk, {"score": _logistic(log_odds.clip(without_suspects)), "densest_run": densest}
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
