@@ -100,7 +100,7 @@ def locate_edits(old: DataFrame, new: DataFrame) -> DataFrame:
     it. Only differing roots are opened, and in them only differing sections. A moved paragraph is
     no edit. A document that one side lacks, or that has no id, differs in all its paragraphs.
     """
-    versions = [side.select("doc_id", F.col("tree.root").alias("hash"), "tree") for side in (old, new)]
+    versions = [side.selectExpr("doc_id", "tree.root AS hash", "tree") for side in (old, new)]
 
     def differing(ours: DataFrame, theirs: DataFrame) -> list[DataFrame]:
         node = ["doc_id", "hash"]

@@ -4,7 +4,9 @@ import re
 from collections import defaultdict
 
 # The default display of elements, as the rendering section of the HTML standard gives it.
-SPACED_BLOCKS = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 hr menu ol p pre table ul".split())
+SPACED_BLOCKS = frozenset(
+    "blockquote dl figure h1 h2 h3 h4 h5 h6 hr menu ol p pre table ul".split()
+)
 BLOCKS = SPACED_BLOCKS | frozenset(
     """address article aside caption center dd details dialog div dt fieldset figcaption footer form
     header hgroup legend li main nav option search section summary tbody td tfoot th thead tr
@@ -29,7 +31,7 @@ def _declarations(text: str) -> Style:
 
 
 class StyleSheet:
-    """The rules that select one tag, class or id. Rules under a condition such as @media are left."""
+    """The rules that select one tag, class or id, and stand under no condition such as @media."""
 
     def __init__(self, sources: list[str]):
         self._rules: dict[str, dict[str, tuple[int, str]]] = defaultdict(dict)

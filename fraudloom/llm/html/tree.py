@@ -175,7 +175,7 @@ class _Builder:
 
     def _make_room_in_table(self, tag: str) -> bool:
         """End or imply what a part of a table needs; outside a table its tag means nothing."""
-        holders = _TABLE_FRAME if tag in CELLS else ROW_GROUPS | {"table"} if tag == "tr" else {"table"}
+        holders = _TABLE_FRAME if tag in CELLS else {"table", *(ROW_GROUPS if tag == "tr" else ())}
         depth = self._depth_of(holders, {"template"})
         if depth is None:
             return False
@@ -187,7 +187,7 @@ class _Builder:
 
 def parse(html: str) -> tuple[str | None, Element]:
     """The page's title, if it has one, and its body."""
-    plain = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    plain = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     tokens = list(_tokens(plain))
     raw = [(tag, text) for kind, tag, text in tokens if kind == _TEXT and tag]
     builder = _Builder(StyleSheet([text for tag, text in raw if tag == "style"]))

@@ -94,7 +94,8 @@ def keep_bitmaps(docs: DataFrame, min_length: int = 20, min_documents: int = 3)
     without id neither counts nor loses a line. A null or empty text is one empty line.
     """
     texts = ids_and_texts(docs).dropna(subset="doc_id").withColumn("text_hash", text_hash())
-    lines = materialize(texts.mapInArrow(partial(_occurrences, min_length=min_length), _OCCURRENCES))
+    hash_lines = partial(_occurrences, min_length=min_length)
+    lines = materialize(texts.mapInArrow(hash_lines, _OCCURRENCES))
     order = ["key", F.desc("doc_id"), "position"]
     ranges = lines.repartitionByRange(*order).sortWithinPartitions(*order)
     stream = partial(_stream_range, min_documents=min_documents)
@@ -130,8 +131,10 @@ def apply_keep_bitmaps(
     )
 
     def kept_text(lines: Column) -> Column:
-        runs = F.transform("bitmap.keep", lambda run: F.slice(lines, run["start"] + 1, run["length"]))
-        return F.array_join(F.flatten(runs), "\n")
+        def lines_of(run: Column) -> Column:
+            return F.slice(lines, run["start"] + 1, run["length"])
+
+        return F.array_join(F.flatten(F.transform("bitmap.keep", lines_of)), "\n")
 
     shortened = F.when(F.col("bitmap.keep").isNotNull(), let(F.split("doc.text", "\n"), kept_text))
     columns = {name: F.col(f"doc.`{name}`") for name in docs.columns}

@@ -26,7 +26,9 @@ class LogBilinear(NamedTuple):
     bias: np.ndarray
 
     @classmethod
-    def initial(cls, frequencies: np.ndarray, width: int, rng: np.random.Generator) -> "LogBilinear":
+    def initial(
+        cls, frequencies: np.ndarray, width: int, rng: np.random.Generator
+    ) -> "LogBilinear":
         """A model that predicts little more than the symbols' frequencies."""
         inputs, outputs = rng.normal(0, 0.05, (2, len(frequencies), width))
         positions = np.tile(np.eye(width), (CONTEXT, 1, 1))
@@ -56,7 +58,9 @@ class LogBilinear(NamedTuple):
             found[start : start + len(block)] = chosen - np.log(np.exp(scores, out=scores) @ ones)
         return found
 
-    def gradient(self, windows: np.ndarray, noise: np.ndarray, expected: np.ndarray) -> "LogBilinear":
+    def gradient(
+        self, windows: np.ndarray, noise: np.ndarray, expected: np.ndarray
+    ) -> "LogBilinear":
         """Of the mean loss at telling each window's last symbol from its column of noise symbols.
 
         `expected` is the log of how often each symbol is expected in such a column. A score is a

@@ -86,7 +86,8 @@ def plan_mix(
     target = F.least("supply", F.col("weight") * _words_per_weight(sources, budget))
     targets = sources.select("queue", "source_size", "source_end", target.alias("target"))
 
-    lined_up = with_running_sums(sizes, [by_source, F.xxhash64(F.lit(seed), "key"), "key"], end=words)
+    shuffled = [by_source, F.xxhash64(F.lit(seed), "key"), "key"]
+    lined_up = with_running_sums(sizes, shuffled, end=words)
     documents = materialize(lookup(lined_up, targets, "queue"))
     epochs = F.explode(F.sequence(F.lit(1), F.lit(max_epochs)))
     sent = F.col("epoch") * F.col("source_size") + F.col("end") - F.col("source_end")

@@ -74,7 +74,7 @@ def _with_representatives(sketched: DataFrame) -> DataFrame:
     documents = by_id.agg(version, F.count("*").alias("n_rows")).select("*", "version.*")
     copies = with_key_totals(documents, ["digest"], "doc_id", least=(F.min, "doc_id"))
     representative = F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id"))
-    return copies.select("doc_id", "text_hash", "n_shingles", "n_rows", representative.alias("node"))
+    return copies.withColumn("node", representative).drop("version", "digest", "least")
 
 
 def _postings(sketches: DataFrame, similarity: Similarity) -> DataFrame:
