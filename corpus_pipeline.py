@@ -19,7 +19,7 @@ from fraudloom.sources.scratch import materialize
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labels finds toxic; each row is judged by its text alone."""
+    """Drop what a model of the folder's labels finds toxic; each row is judged by its text."""
     return drop_toxic(docs, fit_toxicity_model(docs, read_labels(spark, sf_dir)))
 
 
