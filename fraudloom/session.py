@@ -22,6 +22,11 @@ SINGLE_MACHINE_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.files.openCostInBytes": str(256 * 1024),
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # On a local disk the default manager starts several shell commands for every file it writes.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 

@@ -1,5 +1,7 @@
 """Intermediate results that survive the loss of an executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -21,7 +23,9 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master != "local" and not context.master.startswith("local["):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fraudloom-"))
+    own = tempfile.mkdtemp(prefix="fraudloom-")
+    atexit.register(shutil.rmtree, own, ignore_errors=True)
+    context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 
