@@ -5,12 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fraudloom.functions.logic import as_column
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
 def whole_text(text: Column | str = "text") -> Column:
     """The text, with null as the empty text."""
-    return F.coalesce(text, F.lit(""))
+    return F.coalesce(as_column(text).cast("string"), F.lit(""))
 
 
 def text_hash(text: Column | str = "text") -> Column:
