@@ -1,6 +1,6 @@
 """Joins for the case in which one key holds a large part of the rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudloom.operators.skew import hot_key_filter
@@ -9,9 +9,14 @@ from fraudloom.operators.skew import hot_key_filter
 _NEEDS_MATCH = {"inner": True, "left_semi": True, "left_anti": False}
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes up to which the session lets a table be sent to every task."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _is_small(rows: DataFrame) -> bool:
     """Whether Spark knows before running that it could send the table to every task."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = broadcast_limit(rows.sparkSession)
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 

@@ -5,6 +5,7 @@ The library gives the same results in any session; these settings only affect sp
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -53,5 +54,6 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     Waits for all of them, then returns their results or raises the first failure.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inheriting = map(inheritable_thread_target(spark), steps)
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
     return [step.result() for step in running]

@@ -4,8 +4,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from fraudloom.sources.filesystem import Folder, child
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_OWN_FOLDER = f"fraudloom-{uuid.uuid4().hex}"
+_own_folder = ContextVar("own_folder", default=f"fraudloom-{uuid.uuid4().hex}")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -31,26 +32,36 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new path in the folder that this process makes for itself within the shared one."""
-    return child(_shared_folder(spark), _OWN_FOLDER, f"{purpose}-{uuid.uuid4().hex}")
+    return child(_shared_folder(spark), _own_folder.get(), f"{purpose}-{uuid.uuid4().hex}")
 
 
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[None]:
-    """Remove this process's scratch folder after the block, and with it results that lie there."""
-    own = Folder(spark, child(_shared_folder(spark), _OWN_FOLDER))
-    own.create()
+    """Give the block a scratch folder of its own, which is removed with its results after it."""
+    name = f"fraudloom-{uuid.uuid4().hex}"
+    own, outer = Folder(spark, child(_shared_folder(spark), name)), _own_folder.set(name)
     try:
         yield
     finally:
+        _own_folder.reset(outer)
         own.remove()
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder and return them without their lineage."""
-    spark = rows.sparkSession
-    path = scratch_dir(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_dir(rows.sparkSession, "step"))
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `compute` returns, and remove the scratch tables that it took."""
+    path = scratch_dir(spark, "result")
+    with scratch_space(spark):
+        return _written(compute(), path)
 
 
 @contextmanager

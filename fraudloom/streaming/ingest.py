@@ -120,10 +120,14 @@ def start_ingest(job: StreamJob, records: DataFrame) -> StreamingQuery:
 def replay_through(
     tables: Tables, *stages: Callable[[StreamJob], StreamingQuery], min_spans: int = 1
 ) -> StreamJob:
-    """Run the recorded topic through the ingest and further stages, with one batch per span."""
-    job, replay = StreamJob.in_scratch(tables.spark), TopicReplay(tables, min_spans)
-    with job.running(partial(start_ingest, records=replay.records), *stages) as catch_up:
-        for _ in replay:
+    """Run the recorded topic through the ingest and further stages, with one batch per span.
+
+    The first span is ingested while the further stages get ready.
+    """
+    job, spans = StreamJob.in_scratch(tables.spark), iter(TopicReplay(tables, min_spans))
+    with job.running(partial(start_ingest, records=next(spans)), *stages) as catch_up:
+        catch_up()
+        for _ in spans:
             catch_up()
     return job
 

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from fraudloom.sources.commits import CommitTable
 from fraudloom.sources.filesystem import child
 from fraudloom.sources.schemas import Schema
-from fraudloom.sources.scratch import cached, scratch_dir
+from fraudloom.sources.scratch import cached, scratch_dir, scratch_space
 from fraudloom.sources.tables import no_rows
 from fraudloom.sources.topic import kafka_writer
 
@@ -142,7 +142,7 @@ class StreamJob:
         """Start a stage that hands the new and changed rows of each numbered batch to `handle`.
 
         The batch is computed once and whole beforehand, so `handle` may read it many times or,
-        if it has written this batch before, not at all.
+        if it has written this batch before, not at all. Its scratch tables go when it returns.
         """
 
         def handle_batch(batch: DataFrame, number: int) -> None:
@@ -150,7 +150,8 @@ class StreamJob:
             # batch to the job's own session, where the joins of `handle` can split hot keys.
             with cached(no_rows(self.spark, dict(batch.dtypes)).union(batch)) as kept:
                 if kept.count():
-                    handle(kept, number)
+                    with scratch_space(self.spark):
+                        handle(kept, number)
 
         return self._start(name, rows.writeStream.outputMode("update").foreachBatch(handle_batch))
 

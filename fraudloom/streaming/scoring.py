@@ -1,7 +1,6 @@
 """Score each live transaction on arrival, and publish scores and alerts."""
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -162,8 +161,11 @@ def start_sending(job: StreamJob, servers: str) -> list[StreamingQuery]:
 
 def replay_scoring(tables: Tables, min_spans: int = 1) -> StreamJob:
     """Run the recorded topic through ingest and scoring, with facts from the stored tables."""
-    cards = materialize(card_facts(tables.transactions, tables.profiles))
-    return replay_through(tables, partial(start_scoring, cards=cards), min_spans=min_spans)
+
+    def start(job: StreamJob) -> StreamingQuery:
+        return start_scoring(job, materialize(card_facts(tables.transactions, tables.profiles)))
+
+    return replay_through(tables, start, min_spans=min_spans)
 
 
 def verdicts(job: StreamJob) -> DataFrame:

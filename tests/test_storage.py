@@ -168,10 +168,23 @@ def test_intermediate_results_lie_in_the_shared_folder_until_cleared(spark):
     shared = Path(spark.conf.get(scratch.SHARED_FOLDER_SETTING))
     foreign = shared / "of-another-job"
     foreign.touch()
+    outside = scratch.materialize(pairs(spark, b=2))
+    before = data_files(shared)
     with scratch.scratch_space(spark):
         files = scratch.materialize(pairs(spark, a=1)).inputFiles()
         assert files and all(file.startswith(shared.as_uri()) for file in files)
-    assert list(data_files(shared)) == [foreign]
+    assert data_files(shared) == before and foreign in before and outside.count() == 1
+
+
+def test_result_outlives_the_tables_that_it_took(spark):
+    steps = []
+
+    def compute():
+        steps.append(scratch.materialize(pairs(spark, a=1)).inputFiles())
+        return spark.read.parquet(*steps[0])
+
+    assert by_key(scratch.materialize_result(spark, compute), "key", "value") == {"a": 1}
+    assert not any(Path(file.removeprefix("file://")).exists() for file in steps[0])
 
 
 def test_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
