@@ -22,7 +22,8 @@ from fraudloom.sources.tables import no_rows
 cloudpickle.register_pickle_by_value(gzip_files)
 cloudpickle.register_pickle_by_value(json_arrays)
 
-LARGE_FILE_BYTES = 8 * 1024 * 1024
+_NEVER_LARGE_BYTES = 1024 * 1024
+_ALWAYS_LARGE_BYTES = 64 * 1024 * 1024
 
 # With no quote and a separator that does not occur, the CSV reader streams whole lines and drops
 # each file's header. In multi-line mode it also keeps the lines that hold only white space.
@@ -37,6 +38,12 @@ _WHOLE_LINES = {
 _FILE = {"stored_name": "string", "modified_at": "timestamp"}
 
 
+def _even_share(spark: SparkSession, folder: str) -> int:
+    """The size above which a file is large: a core's share of the folder, within fixed bounds."""
+    share = Folder(spark, folder).size_in_bytes() // spark.sparkContext.defaultParallelism
+    return min(max(share, _NEVER_LARGE_BYTES), _ALWAYS_LARGE_BYTES)
+
+
 def _records_of(
     files: DataFrame,
     records: Callable[[DataFrame], DataFrame],
@@ -56,7 +63,7 @@ def read_csv_records(
     spark: SparkSession,
     folder: str,
     names: Iterable[str],
-    large_bytes: int = LARGE_FILE_BYTES,
+    large_bytes: int | None = None,
     since: Column | None = None,
 ) -> DataFrame:
     """Each non-empty line after a header: `raw_line`, and `fields` as `parse_csv` gives them."""
@@ -66,7 +73,7 @@ def read_csv_records(
 
     if Folder(spark, folder).exists():
         read = spark.read.schema("text string").options(**_WHOLE_LINES).csv(folder)
-        lines = _records_of(read, numbered, large_bytes, since)
+        lines = _records_of(read, numbered, large_bytes or _even_share(spark, folder), since)
     else:
         lines = no_rows(spark, {**_FILE, "position": "bigint", "text": "string"})
     line = F.col("text")
@@ -82,7 +89,7 @@ def read_csv_records(
 def read_json_objects(
     spark: SparkSession,
     folder: str,
-    large_bytes: int = LARGE_FILE_BYTES,
+    large_bytes: int | None = None,
     since: Column | None = None,
 ) -> DataFrame:
     """The `object_text` of each object, in memory that does not grow with the file.
@@ -97,4 +104,5 @@ def read_json_objects(
 
     if not Folder(spark, folder).exists():
         return no_rows(spark, columns).drop("uri")
-    return _records_of(spark.read.format("binaryFile").load(folder), objects, large_bytes, since)
+    listed = spark.read.format("binaryFile").load(folder)
+    return _records_of(listed, objects, large_bytes or _even_share(spark, folder), since)
