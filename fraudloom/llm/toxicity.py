@@ -61,7 +61,8 @@ class ToxicityModel(NamedTuple):
 
 
 def _window(word: str) -> bytes:
-    return _NOT_OF_A_WORD.sub(" ", word.lower()).strip().encode()
+    lowered = word.lower()
+    return (lowered if lowered.isalpha() else _NOT_OF_A_WORD.sub(" ", lowered).strip()).encode()
 
 
 def _dictionary(windows: list[bytes]) -> bytes:
