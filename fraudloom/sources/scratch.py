@@ -31,7 +31,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A new path in the folder that this process makes for itself within the shared one."""
+    """A new path in the shared folder, within the current `scratch_space` or else the process's."""
     return child(_shared_folder(spark), _own_folder.get(), f"{purpose}-{uuid.uuid4().hex}")
 
 

@@ -73,9 +73,9 @@ def _first_entries(job: StreamJob, entries: DataFrame) -> DataFrame:
     """
     first, keys = F.min(F.struct(*entries.columns)).alias("first"), list(_IDENTITY)
     if job.horizon:
-        entries = job.within_horizon(entries, "arrived_at")
-        length, slide = interval_text(2 * job.horizon), interval_text(job.horizon)
-        keys.append(F.window("arrived_at", length, slide))
+        clock, horizon = F.least("arrived_at", F.current_timestamp()), interval_text(job.horizon)
+        entries = entries.withColumn("clock", clock).withWatermark("clock", horizon)
+        keys.append(F.window("clock", interval_text(2 * job.horizon), horizon))
     return _new_groups(entries, keys, first).select("first.*")
 
 

@@ -60,8 +60,9 @@ class StreamJob:
     With an `interval`, such as "5 seconds", stages run side by side until they are stopped.
     Without one, starting a stage works off the input that is there and then returns.
 
-    With a `horizon`, stages forget older ids and windows and ignore rows that are later than that,
-    which bounds their state. Without one they remember everything, and lateness changes nothing.
+    With a `horizon`, stages forget older ids and windows, which bounds their state; a row that is
+    later than that is stored and scored, but counts in no window. Without one they remember
+    everything, and lateness changes nothing.
     """
 
     spark: SparkSession
