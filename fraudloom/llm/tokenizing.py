@@ -1,8 +1,8 @@
 """Token ids of texts, by a file of the `tokenizers` library."""
 
-import json
-from collections.abc import Iterator
+from functools import cache
 from itertools import pairwise
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +13,9 @@ from fraudloom.llm.batches import Words, lists, values
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 500_000
-_WORDS_PER_CALL = 2_000
+_REMEMBERED_WORDS = 800_000
+_WORDS_PER_CALL = 500
+_CLOSING_MARKS = ".,;:!?"
 
 
 class TextEncoder:
@@ -22,36 +23,68 @@ class TextEncoder:
 
     A vocabulary that marks word ends has no use for the white space between words. Each distinct
     word is then encoded once and remembered, which is many times faster than encoding the texts.
+    Spellings share that work if the tokenizer ignores case, or splits off closing punctuation.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        marks_word_ends = bool(json.loads(definition)["model"].get("end_of_word_suffix"))
-        self._by_word = marks_word_ends and self._ids(" a \t\nb ") == self._ids("a") + self._ids("b")
+        word_end = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._by_word = bool(word_end) and self._encodes_like(" a \t\nb ", "a", "b")
+        self._ignores_case = self._encodes_like(ascii_uppercase, ascii_lowercase)
+        self._parts_from_marks = cache(self._probe_marks)
+        vocabulary = self._tokenizer.get_vocab() if self._by_word else {}
+        self._ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self._ends_word[[at for token, at in vocabulary.items() if token.endswith(word_end)]] = True
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         if not self._by_word:
-            return [self._ids(text) for text in values(texts)]
+            return [self._ids(text).tobytes() for text in values(texts)]
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
         words = Words.of(texts)
         distinct = values(words.distinct).tolist()
-        new = [word for word in distinct if word not in self._known]
-        self._known.update(zip(new, self._ids_of_each(new)))
+        self._learn([word for word in distinct if word not in self._known])
         ids = pa.array([self._known[word] for word in distinct], pa.binary()).take(words.codes)
         return pc.binary_join(lists(ids, words.per_text), b"").to_pylist()
 
-    def _ids(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, ID_TYPE).tobytes()
-
-    def _ids_of_each(self, words: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoded.ids, ID_TYPE).tobytes()
-            borders = np.searchsorted(encoded.word_ids, np.arange(len(some) + 1)) * ID_TYPE.itemsize
-            yield from (ids[first:end] for first, end in pairwise(borders.tolist()))
+    def _ids(self, text: str) -> np.ndarray:
+        (encoded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded.ids, ID_TYPE)
+
+    def _encodes_like(self, text: str, *parts: str) -> bool:
+        return np.array_equal(self._ids(text), np.concatenate([self._ids(part) for part in parts]))
+
+    def _probe_marks(self, letter: str) -> bool:
+        """Whether closing punctuation after this letter is encoded apart from it."""
+        endings = [f"{mark}." for mark in _CLOSING_MARKS]
+        return all(self._encodes_like(letter + ending, letter, ending) for ending in endings)
+
+    def _learn(self, words: list[str]) -> None:
+        known, spellings = self._known, []
+        for word in words:
+            stem = word.rstrip(_CLOSING_MARKS)
+            if stem.isalpha() and self._parts_from_marks(stem[-1]):
+                letters = stem.lower() if self._ignores_case and stem.isascii() else stem
+                spellings += word, letters, word[len(stem) :]
+            else:
+                known[word] = self._ids(word).tobytes()
+        whole, stems, endings = (spellings[part::3] for part in range(3))
+        unknown = list({stem for stem in stems if stem not in known})
+        for start in range(0, len(unknown), _WORDS_PER_CALL):
+            self._learn_letters(unknown[start : start + _WORDS_PER_CALL])
+        known.update((ending, self._ids(ending).tobytes()) for ending in set(endings))
+        known.update(zip(whole, [known[stem] + known[end] for stem, end in zip(stems, endings)]))
+
+    def _learn_letters(self, words: list[str]) -> None:
+        """Encode words of letters in one call, and part them at the tokens that end a word."""
+        ids = self._ids(" ".join(words))
+        ends = (np.flatnonzero(self._ends_word[ids]) + 1) * ID_TYPE.itemsize
+        if len(ends) == len(words):
+            packed = ids.tobytes()
+            parts = (packed[start:end] for start, end in pairwise([0, *ends.tolist()]))
+        else:
+            parts = (self._ids(word).tobytes() for word in words)
+        self._known.update(zip(words, parts))

@@ -1,10 +1,13 @@
 """Packed sequences give back exactly the tokenizer's ids."""
 
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
@@ -13,6 +16,7 @@ from tokenizers import Tokenizer
 
 from fraudloom.llm.packing import HarmonicPacker, pack_documents, sequence_pieces
 from fraudloom.llm.queries import default_tokenizer_file, packed_pieces
+from fraudloom.llm.tokenizing import TextEncoder
 from tests.llm.support import documents, odd_rows, read_rows
 from tests.support import rows_of
 
@@ -68,6 +72,17 @@ def test_odd_rows_come_back_from_their_sequences(spark, name):
         assert row["n_tokens"] == n_tokens and not any(row["token_ids"][4 * n_tokens :])
 
 
+def test_remembered_words_give_the_ids_of_the_whole_text():
+    definition = Path(default_tokenizer_file()).read_text(encoding="utf-8")
+    tokenizer, encoder = Tokenizer.from_str(definition), TextEncoder(definition)
+    parts = [*"aAbzİßΣé\u0301\u0958漢😀 \t\n\xa0\x1c.,!?'s1-", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    rng = random.Random(0)
+    for _ in range(3):
+        texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(3000)]
+        expected = [plain_ids(tokenizer, text)[:-1].tobytes() for text in texts]
+        assert encoder.encode(pa.array(texts)) == expected
+
+
 def test_empty_table_has_no_sequences(spark):
     assert rows_of(pack_documents(documents(spark, []), default_tokenizer_file())) == []
 
