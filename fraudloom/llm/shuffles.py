@@ -5,12 +5,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fraudloom.operators.joins import broadcast_limit
 from fraudloom.operators.skew import shuffle_tasks
 from fraudloom.sources.scratch import materialize
 
-BROADCAST_BYTES_SETTING = "spark.fraudloom.llm.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 32 << 20
-
 _ROW_BYTES = 64
 _LEVELS_PER_DOUBLING = 4
 _TIE_LEVELS = 16
@@ -22,12 +20,11 @@ Total = tuple[Callable[[Column | str], Column], Column | str]
 def beside_texts(narrow: DataFrame, payload_bytes: Column | int = 0) -> DataFrame:
     """Prepare a stored table of ids and verdicts for a join with the much wider texts.
 
-    It is broadcast if it measures at most `BROADCAST_BYTES_SETTING`, so the texts do not move.
+    It is broadcast if it measures within the session's limit for that, so the texts do not move.
     A larger one becomes the hashed side of a shuffled join, so the texts are not sorted.
     `payload_bytes` is the size of a row's columns of varying width.
     """
-    conf = narrow.sparkSession.conf
-    limit = int(conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    limit = broadcast_limit(narrow.sparkSession)
     size = narrow.agg(F.sum(F.lit(_ROW_BYTES) + payload_bytes)).first()[0] or 0
     return narrow.hint("broadcast" if size <= limit else "shuffle_hash")
 

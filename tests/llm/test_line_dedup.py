@@ -7,7 +7,6 @@ import pytest
 
 from fraudloom.llm.line_dedup import apply_keep_bitmaps, keep_bitmaps
 from fraudloom.llm.queries import deduplicated_lines
-from fraudloom.llm.shuffles import BROADCAST_BYTES_SETTING
 from fraudloom.statements import statement
 from tests.llm.support import ascii_lower, corpus_sql, documents, numbered, odd_rows
 from tests.support import assert_same_table, by_key, rows_of, settings
@@ -19,7 +18,6 @@ FINELY_CUT = {
     "spark.sql.adaptive.coalescePartitions.enabled": False,
     "spark.sql.execution.arrow.maxRecordsPerBatch": 5,
     "spark.sql.autoBroadcastJoinThreshold": -1,
-    BROADCAST_BYTES_SETTING: 0,
 }
 
 

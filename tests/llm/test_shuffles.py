@@ -6,13 +6,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from fraudloom.llm import batches
-from fraudloom.llm.shuffles import (
-    BROADCAST_BYTES_SETTING,
-    beside_texts,
-    most_frequent,
-    with_key_totals,
-    with_running_sums,
-)
+from fraudloom.llm.shuffles import beside_texts, most_frequent, with_key_totals, with_running_sums
 from tests.llm.support import odd_texts, words_of
 from tests.support import by_key, settings
 
@@ -70,6 +64,6 @@ def test_most_frequent_rows_stay_within_the_limit_of_each_group(spark):
 
 def test_only_a_table_that_measures_small_is_broadcast(spark, capsys):
     for limit, join in [(10**6, "BroadcastHashJoin"), (100, "ShuffledHashJoin")]:
-        with settings(spark, {**MANY_TASKS, BROADCAST_BYTES_SETTING: limit}):
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
             spark.range(1000).join(beside_texts(spark.range(10)), "id").explain()
         assert join in capsys.readouterr().out
