@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from fraudloom.llm.batches import Batches, chunks, values
 from fraudloom.llm.shuffles import beside_texts
 from fraudloom.llm.text import ids_and_texts, let, text_hash
-from fraudloom.sources.scratch import materialize
+from fraudloom.sources.scratch import materialize, materialize_result
 
 _OCCURRENCES = "key binary, doc_id long, text_hash long, n_lines int, position int"
 _RUN_BYTES = 32
@@ -84,15 +84,7 @@ def _runs_between(dropped: Column, n_lines: Column) -> Column:
     return F.filter(gaps, lambda run: run["length"] > 0)
 
 
-def keep_bitmaps(docs: DataFrame, min_length: int = 20, min_documents: int = 3) -> DataFrame:
-    """Which lines stay, for each document that loses any.
-
-    A key of at least `min_length` code points that `min_documents` or more documents hold loses all
-    its lines, except those in the largest doc_id. Returns doc_id, `text_hash`, `n_dropped` and the
-    run-length encoded bitmap `keep`, which lists `start` and `length` of each run of kept lines.
-    Rows that share a doc_id count as one document, with a bitmap for each of their texts. A row
-    without id neither counts nor loses a line. A null or empty text is one empty line.
-    """
+def _bitmaps(docs: DataFrame, min_length: int, min_documents: int) -> DataFrame:
     texts = ids_and_texts(docs).dropna(subset="doc_id").withColumn("text_hash", text_hash())
     hash_lines = partial(_occurrences, min_length=min_length)
     lines = materialize(texts.mapInArrow(hash_lines, _OCCURRENCES))
@@ -107,16 +99,26 @@ def keep_bitmaps(docs: DataFrame, min_length: int = 20, min_documents: int = 3)
         .groupBy("doc_id", "text_hash", "n_lines")
         .agg(F.sort_array(F.collect_set("position")).alias("dropped"))
     )
-    return materialize(
-        per_text.select(
-            "doc_id",
-            "text_hash",
-            F.size("dropped").cast("long").alias("n_dropped"),
-            _runs_between(F.col("dropped"), F.col("n_lines")).alias("keep"),
-        )
+    return per_text.select(
+        "doc_id",
+        "text_hash",
+        F.size("dropped").cast("long").alias("n_dropped"),
+        _runs_between(F.col("dropped"), F.col("n_lines")).alias("keep"),
     )
 
 
+def keep_bitmaps(docs: DataFrame, min_length: int = 20, min_documents: int = 3) -> DataFrame:
+    """Which lines stay, for each document that loses any.
+
+    A key of at least `min_length` code points that `min_documents` or more documents hold loses all
+    its lines, except those in the largest doc_id. Returns doc_id, `text_hash`, `n_dropped` and the
+    run-length encoded bitmap `keep`, which lists `start` and `length` of each run of kept lines.
+    Rows that share a doc_id count as one document, with a bitmap for each of their texts. A row
+    without id neither counts nor loses a line. A null or empty text is one empty line.
+    """
+    return materialize_result(docs.sparkSession, lambda: _bitmaps(docs, min_length, min_documents))
+
+
 def apply_keep_bitmaps(
     docs: DataFrame, bitmaps: DataFrame, count_as: str | None = None
 ) -> DataFrame:

@@ -27,7 +27,7 @@ from fraudloom.llm.sketches import Similarity, connected_groups
 from fraudloom.llm.text import ids_and_texts, text_hash
 from fraudloom.operators.components import connected_components
 from fraudloom.operators.joins import lookup
-from fraudloom.sources.scratch import materialize
+from fraudloom.sources.scratch import materialize, materialize_result
 
 # A document takes one place in a block, or one for so many shingles if it has more.
 _SHINGLES_PER_PLACE = 512
@@ -196,19 +196,7 @@ def _seats_abroad(postings: DataFrame) -> DataFrame:
     )
 
 
-def find_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 512
-) -> DataFrame:
-    """Per document its `n_shingles`, the least doc_id it reaches (`component_id`) and `kept`.
-
-    A document is kept if it is that least one. A text without words has an empty set and no link.
-    Rows that share a doc_id are one document of `n_rows` rows, judged by the text whose
-    `text_hash` is least. A row without id has no link and no component, and is kept.
-
-    `block_size` is about how many ordinary documents make a block; it does not affect the result.
-    Many documents that share most of a sketch without being linked cost time quadratic in their
-    number of blocks, spread over as many tasks.
-    """
+def _groups(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
     texts = ids_and_texts(docs).withColumn("text_hash", text_hash())
     sketched = materialize(_sketch(texts, similarity))
     members = materialize(_with_representatives(sketched))
@@ -239,10 +227,25 @@ def find_near_duplicates(
     return grouped.unionByName(nameless, allowMissingColumns=True)
 
 
+def find_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 512
+) -> DataFrame:
+    """Per document its `n_shingles`, the least doc_id it reaches (`component_id`) and `kept`.
+
+    A document is kept if it is that least one. A text without words has an empty set and no link.
+    Rows that share a doc_id are one document of `n_rows` rows, judged by the text whose
+    `text_hash` is least. A row without id has no link and no component, and is kept.
+
+    `block_size` is about how many ordinary documents make a block; it does not affect the result.
+    Many documents that share most of a sketch without being linked cost time quadratic in their
+    number of blocks, spread over as many tasks.
+    """
+    return materialize_result(docs.sparkSession, lambda: _groups(docs, similarity, block_size))
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each document that `find_near_duplicates` keeps, and all rows without id."""
-    groups = find_near_duplicates(docs, similarity)
-    touched = materialize(groups.where("NOT kept OR n_rows > 1"))
+    touched = find_near_duplicates(docs, similarity).where("NOT kept OR n_rows > 1")
     rest = docs.join(beside_texts(touched.select("doc_id")), "doc_id", "left_anti")
     repeated = beside_texts(touched.where("kept").select("doc_id", "text_hash"))
     rows = docs.select("doc_id", text_hash().alias("text_hash"), F.struct("*").alias("row"))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from fraudloom.llm.batches import Batches, Words, chunks, values
 from fraudloom.llm.shuffles import beside_texts, with_key_totals
 from fraudloom.llm.text import ids_and_texts
-from fraudloom.sources.scratch import materialize
+from fraudloom.sources.scratch import materialize, scratch_space
 
 TOXIC_SCORE = 0.7
 
@@ -264,13 +264,15 @@ def fit_toxicity_model(
     null labels are not learned from, and of several labels for one id the toxic one wins. Without
     labels of both kinds the dictionaries are empty, and all texts get one score.
     """
-    marks = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
-    marks = materialize(marks.agg(F.max(F.col("toxic").cast("boolean")).alias("is_toxic")))
-    labelled = materialize(ids_and_texts(docs).join(beside_texts(marks), "doc_id").drop("doc_id"))
-    counts = _count_windows(labelled)
-    toxic = _dictionary(_reasons(labelled.where("is_toxic"), _telling_windows(counts, max_entries)))
-    ordinary = _dictionary(_look_alikes(counts, toxic, max_entries))
-    return _calibrate(labelled, Dictionaries(toxic, ordinary))
+    by_id = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
+    with scratch_space(docs.sparkSession):
+        marks = materialize(by_id.agg(F.max(F.col("toxic").cast("boolean")).alias("is_toxic")))
+        labelled = materialize(ids_and_texts(docs).join(beside_texts(marks), "doc_id"))
+        counts = _count_windows(labelled)
+        telling = _telling_windows(counts, max_entries)
+        toxic = _dictionary(_reasons(labelled.where("is_toxic"), telling))
+        ordinary = _dictionary(_look_alikes(counts, toxic, max_entries))
+        return _calibrate(labelled, Dictionaries(toxic, ordinary))
 
 
 def _scored(batches: Batches, model: ToxicityModel) -> Iterator[tuple[pa.RecordBatch, dict]]:
