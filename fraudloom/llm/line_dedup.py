@@ -136,7 +136,7 @@ def apply_keep_bitmaps(
         def lines_of(run: Column) -> Column:
             return F.slice(lines, run["start"] + 1, run["length"])
 
-        return F.array_join(F.flatten(F.transform("bitmap.keep", lines_of)), "\n")
+        return F.array_join(F.flatten(F.transform(keep["keep"], lines_of)), "\n")
 
     shortened = F.when(F.col("bitmap.keep").isNotNull(), let(F.split("doc.text", "\n"), kept_text))
     columns = {name: F.col(f"doc.`{name}`") for name in docs.columns}

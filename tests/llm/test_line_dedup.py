@@ -75,3 +75,13 @@ def test_empty_table_stays_empty(spark):
 def test_corpus_lines_match_their_statement(spark, sample_dir):
     expected = corpus_sql(sample_dir, statement("deduplicated_lines"))
     assert_same_table(deduplicated_lines(spark, sample_dir).toArrow(), expected)
+
+
+def test_clashing_columns_may_stand_before_the_text(spark):
+    shared = "a line that three documents hold"
+    rows = numbered(f"a\n{shared}", f"{shared}\nb", shared)
+    docs = documents(spark, rows)
+    docs = docs.select(*reversed(docs.columns))
+    shortened = apply_keep_bitmaps(docs, keep_bitmaps(docs))
+    assert shortened.columns == docs.columns
+    assert dict(shortened.select("doc_id", "text").collect()) == {0: "a", 1: "b", 2: shared}
