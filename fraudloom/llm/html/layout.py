@@ -5,6 +5,7 @@ import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from itertools import accumulate
+from string import ascii_lowercase
 from typing import NamedTuple
 
 from fraudloom.llm.html.style import SPACED_BLOCKS
@@ -14,6 +15,10 @@ _SPACES = re.compile(r"[ \t\n\f]{2,}|[\t\n\f]")
 _NUMBER = re.compile(r"\s*+(-?[0-9]{1,9})")
 _INDENTS = {"blockquote": "  ", "dd": "  "}
 _BULLET = "- "
+_LARGEST_ROMAN = 3999
+# A decimal digit in Roman numerals, written with the signs for one, five and ten of its place.
+_ROMAN_DIGITS = ("", "i", "ii", "iii", "iv", "v", "vi", "vii", "viii", "ix")
+_ROMAN_PLACES = ("ivx", "xlc", "cdm", "mmm")
 
 _COLUMN_GAP = 2
 # A longer cell pushes its neighbours aside, so that one essay does not pad all other rows.
@@ -27,6 +32,19 @@ def _number(element: Element, attribute: str, default: int) -> int:
     return int(found[1]) if found else default
 
 
+def _counter(number: int, kind: str) -> str:
+    """The number in the letters or numerals of a list's `type`; in digits if those lack it."""
+    signs = ""
+    if kind in ("a", "A"):
+        while number > 0:
+            number, letter = divmod(number - 1, len(ascii_lowercase))
+            signs = ascii_lowercase[letter] + signs
+    elif kind in ("i", "I") and 0 < number <= _LARGEST_ROMAN:
+        for digit, place in zip(reversed(str(number)), _ROMAN_PLACES):
+            signs = _ROMAN_DIGITS[int(digit)].translate(str.maketrans("ivx", place)) + signs
+    return (signs.upper() if kind.isupper() else signs) or str(number)
+
+
 def _width(line: str) -> int:
     """Columns on a terminal: two for a wide character and none for a combining one."""
     if line.isascii():
@@ -45,6 +63,7 @@ class _Flow:
         self._in_item = in_item
         self._item_number: int | None = None
         self._item_step = 1
+        self._item_type = "1"
 
     def lines_of(self, element: Element) -> list[str]:
         self._add_children(element)
@@ -94,21 +113,22 @@ class _Flow:
         self._wants_blank |= is_spaced
 
     def _add_list(self, items: Element) -> None:
-        outer = self._item_number, self._item_step
+        outer = self._item_number, self._item_step, self._item_type
         counts_down = "reversed" in items.attributes
         n_items = sum(getattr(child, "tag", "") == "li" for child in items.children)
         first = _number(items, "start", n_items if counts_down else 1)
         self._item_number = first if items.tag == "ol" else None
         self._item_step = -1 if counts_down else 1
+        self._item_type = items.attributes.get("type", "1")
         self._add_children(items)
-        self._item_number, self._item_step = outer
+        self._item_number, self._item_step, self._item_type = outer
 
     def _marker(self, item: Element) -> str:
         if self._item_number is None:
             return _BULLET
         number = _number(item, "value", self._item_number)
         self._item_number = number + self._item_step
-        return f"{number}. "
+        return _counter(number, item.attributes.get("type", self._item_type)) + ". "
 
     def _end_line(self, even_if_empty: bool = False) -> None:
         line = "".join(self._inline).replace("\xa0", " ").rstrip(" ")

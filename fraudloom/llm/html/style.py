@@ -1,7 +1,10 @@
-"""How an element is displayed: by its tag, its attributes and the page's simple style rules."""
+"""How an element is displayed: by its tag, its attributes and the page's style rules."""
 
+import math
 import re
-from collections import defaultdict
+from collections.abc import Iterator
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 # The default display of elements, as the rendering section of the HTML standard gives it.
 SPACED_BLOCKS = frozenset(
@@ -18,23 +21,92 @@ NOT_RENDERED = frozenset(
     template title video""".split()
 )
 
-_DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([a-z-]+)", re.I)
+_DECLARATION = re.compile(
+    r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([a-z-]++)[^;!]*+(!\s*+important)?", re.I
+)
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
 _BRACE = re.compile(r"([{}])")
-_SIMPLE_SELECTOR = re.compile(r"[.#]?[\w-]+")
+_NAME = re.compile(r"[.#]?[\w-]++|\*")
+_COMBINATOR = re.compile(r"(\s*+>\s*+|\s++)")
+_COMPOUND = re.compile(rf"(?:{_NAME.pattern})++")
+_DESCENDANT, _CHILD = " ", ">"
+_INLINE_RANK = (math.inf,)
 
 Style = dict[str, str]
+# The value of each property, behind the rank by which it overrides others.
+_Ranked = dict[str, tuple[tuple, str]]
+
+
+@dataclass(eq=False, slots=True)
+class _Prefix:
+    """A node in the trie of selectors. Its steps are tags, classes, ids and combinators."""
+
+    steps: dict[str, "_Prefix"] = field(default_factory=dict)
+    declared: _Ranked = field(default_factory=dict)
+
+
+class Context(NamedTuple):
+    """The selectors that match up to an element, and go on in its descendants or its children."""
+
+    in_descendants: frozenset[_Prefix] = frozenset()
+    in_children: frozenset[_Prefix] = frozenset()
+
+    def within(self, matched: list[_Prefix]) -> "Context":
+        """The context inside a child that matches these prefixes."""
+        if not matched and not self.in_children:
+            return self
+        descendants, children = (
+            frozenset(node.steps[combinator] for node in matched if combinator in node.steps)
+            for combinator in (_DESCENDANT, _CHILD)
+        )
+        return Context(self.in_descendants | descendants, children)
+
+
+def _override(ranked: _Ranked, others: _Ranked) -> None:
+    for name, value in others.items():
+        ranked[name] = max(ranked.get(name, value), value)
+
 
+def _declarations(text: str) -> _Ranked:
+    declared = {}
+    for place, (name, value, important) in enumerate(_DECLARATION.findall(text)):
+        _override(declared, {name.lower(): ((bool(important), place), value.lower())})
+    return declared
 
-def _declarations(text: str) -> Style:
-    return {name.lower(): value.lower() for name, value in _DECLARATION.findall(text)}
+
+def _at_rank(declared: _Ranked, rank: tuple) -> _Ranked:
+    return {name: ((important, *rank), value) for name, ((important, _), value) in declared.items()}
+
+
+def _selectors(listed: str) -> Iterator[list[str]]:
+    """The steps of each supported selector of a list; a comma within brackets separates none."""
+    depth = 0
+    for selector in listed.split(","):
+        parts = _COMBINATOR.split(selector.strip())
+        if not depth and all(map(_COMPOUND.fullmatch, parts[::2])):
+            steps = []
+            for part in parts:
+                names = {one if one[0] in ".#" else one.lower() for one in _NAME.findall(part)}
+                steps += sorted(names) or [part.strip() or _DESCENDANT]
+            yield steps
+        depth += sum(map(selector.count, "([")) - sum(map(selector.count, ")]"))
+
+
+def _specificity(steps: list[str]) -> tuple[int, int, int]:
+    kinds = [step[0] for step in steps if step not in (_DESCENDANT, _CHILD, "*")]
+    ids, classes = kinds.count("#"), kinds.count(".")
+    return ids, classes, len(kinds) - ids - classes
 
 
 class StyleSheet:
-    """The rules that select one tag, class or id, and stand under no condition such as @media."""
+    """The rules that select by tags, classes, ids and ancestors, under no condition like @media.
+
+    An element is matched only against the selectors that its ancestors and its own names lead to,
+    so its cost does not grow with the other rules.
+    """
 
     def __init__(self, sources: list[str]):
-        self._rules: dict[str, dict[str, tuple[int, str]]] = defaultdict(dict)
+        self._root = _Prefix()
         self._rules_read = 0
         for source in sources:
             self._read(source)
@@ -46,25 +118,52 @@ class StyleSheet:
             if brace == "{":
                 selectors, depth = "" if depth else text.rpartition(";")[2], depth + 1
                 continue
-            self._rules_read += 1
-            declared = {name: (self._rules_read, v) for name, v in _declarations(text).items()}
-            for selector in map(str.strip, selectors.split(",")):
-                if declared and _SIMPLE_SELECTOR.fullmatch(selector):
-                    self._rules[selector if selector[0] in ".#" else selector.lower()] |= declared
+            if declared := _declarations(text):
+                self._add_rule(selectors, declared)
             selectors, depth = "", max(depth - 1, 0)
 
-    def style(self, tag: str, attributes: dict[str, str]) -> Style:
-        """The element's own style; the more specific rule wins, and among equals the later."""
+    def _add_rule(self, selectors: str, declared: _Ranked) -> None:
+        self._rules_read += 1
+        for steps in _selectors(selectors):
+            node = self._root
+            for step in steps:
+                node = node.steps.setdefault(step, _Prefix())
+            _override(node.declared, _at_rank(declared, (*_specificity(steps), self._rules_read)))
+
+    def _matches(self, tag: str, attributes: dict[str, str], outer: Context) -> list[_Prefix]:
+        classes = [f".{name}" for name in attributes.get("class", "").split()]
+        names = {"*", tag, f"#{attributes.get('id', '')}", *classes}
+        matched, frontier = [], [self._root, *outer.in_descendants, *outer.in_children]
+        while frontier:
+            frontier = [node.steps[name] for node in frontier for name in node.steps.keys() & names]
+            matched += frontier
+        return matched
+
+    def style(self, tag: str, attributes: dict[str, str], outer: Context) -> tuple[Style, Context]:
+        """The element's own style, and the context of its children.
+
+        An important declaration wins, then the more specific one, and among equals the later.
+        """
         if tag in NOT_RENDERED:
-            return {"display": "none"}
+            return {"display": "none"}, outer
         style = {"display": "block" if tag in BLOCKS else "inline"}
         if "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
             style["display"] = "none"
         if tag in PREFORMATTED:
             style["white-space"] = "pre"
-        if self._rules:
-            classes = [f".{name}" for name in attributes.get("class", "").split()]
-            for selectors in ([tag], classes, [f"#{attributes.get('id', '')}"]):
-                found = (item for one in selectors for item in self._rules.get(one, {}).items())
-                style |= {name: v for name, (_, v) in sorted(found, key=lambda item: item[1])}
-        return style | _declarations(attributes["style"]) if "style" in attributes else style
+        ranked, inner = {}, outer
+        if "style" in attributes:
+            ranked = _at_rank(_declarations(attributes["style"]), _INLINE_RANK)
+        if self._root.steps:
+            matched = self._matches(tag, attributes, outer)
+            inner = outer.within(matched)
+            for node in matched:
+                _override(ranked, node.declared)
+        for name, (_, value) in ranked.items():
+            style[name] = value
+        return style, inner
+
+    def body_context(self) -> Context:
+        """Rules on the root and the body themselves are left out: scripts usually undo them."""
+        _, in_root = self.style("html", {}, Context())
+        return self.style("body", {}, in_root)[1]

@@ -6,7 +6,7 @@ from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
-from fraudloom.llm.html.style import BLOCKS, StyleSheet
+from fraudloom.llm.html.style import BLOCKS, Context, StyleSheet
 
 # As in browsers, elements below this depth lose their own box but not their content.
 MAX_DEPTH = 128
@@ -56,6 +56,7 @@ class Element:
     is_visible: bool = True
     keeps_space: bool = False
     children: list["Element | str"] = field(default_factory=list)
+    context: Context = Context()
 
 
 def _decoded(text: str) -> str:
@@ -85,7 +86,7 @@ class _Builder:
     """Follows the open elements. One that is not displayed is open, but attached to nothing."""
 
     def __init__(self, sheet: StyleSheet):
-        self.body = Element("body")
+        self.body = Element("body", context=sheet.body_context())
         self._sheet = sheet
         self._open = [self.body]
         self._open_tags = Counter()
@@ -122,8 +123,10 @@ class _Builder:
             self._attach(text, "")
 
     def _element(self, tag: str, attributes: dict[str, str]) -> Element:
-        parent, style = self._open[-1], self._sheet.style(tag, attributes)
+        parent = self._open[-1]
+        style, context = self._sheet.style(tag, attributes, parent.context)
         element = Element(tag, attributes, True, parent.is_visible, parent.keeps_space)
+        element.context = context if len(self._open) < MAX_DEPTH else parent.context.within([])
         element.is_block = not style["display"].startswith(("inline", "contents", "none"))
         if style.get("visibility", "inherit") != "inherit":
             element.is_visible = style["visibility"] not in ("hidden", "collapse")

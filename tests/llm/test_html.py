@@ -24,6 +24,10 @@ RENDERED = {
     "<span hidden><p>a</span>b<svg><title/><text>c</text></svg>": "bc",
     "<ul><li>a<br>b<ol start=9><li>c<li>d</ol><li>e</ul>f": "- a\n  b\n  9. c\n  10. d\n- e\n\nf",
     "<ol reversed><li>a<li hidden>x<li>b<li value=7>c</ol>": "3. a\n2. b\n7. c",
+    "<ol type=a start=26><li>a<li>b<li value=0>c</ol>": "z. a\naa. b\n0. c",
+    "<ol type=I start=1994><li>a<li type=i value=49>b<li value=4000>c": (
+        "MCMXCIV. a\nxlix. b\n4000. c"
+    ),
     "<dl><dt>a<dd>b<dt>c</dl><blockquote>q</blockquote>": "a\n  b\nc\n\n  q",
     "a<pre>\n  x  <b>y</b>\n\n z</pre>b": "a\n\n  x  y\n\n z\n\nb",
     "<table><caption>c<tr><th>name<th>n<tr><td>漢<td>1<br>2</table>": "c\nname  n\n漢    1\n      2",
@@ -31,6 +35,21 @@ RENDERED = {
     "<table><tr><td>a<td><table><td>b<td>c<tr><td>dd<td>e</table><td>f": "a  b   c  f\n   dd  e",
     "a<a href='never closed>b": "a",
 }
+STYLED_PAGE = """<nav class='top menu'><i>a</i><b class=ad><i id=k>b</i></b></nav>
+    <i class=ad style='display:inline'>c</i><b class='ad wide'>d</b>"""
+SHOWN_UNDER = {
+    "b.ad {display:none}": "ac",
+    ".wide.ad, NAV.side {display:none}": "abc",
+    "nav i {display:none}": "cd",
+    ".menu>i {display:none}": "bcd",
+    "html body > * > .ad {display:none}": "acd",
+    "nav i {display:none} i {display:inline}": "cd",
+    "#k {display:inline} nav.top.menu i {display:none}": "bcd",
+    "b {display:none} b {display:inline}": "abcd",
+    ".ad {display:none}": "ac",
+    ".ad {display:none !important; display:inline} b.ad.wide {display:inline}": "a",
+    "nav:not(.x, i, .y), [title='x, b, y'], b:hover, i + b, .wide {display:none}": "abc",
+}
 TAGS = "a b blockquote br caption dd div h1 li ol option p pre span table tbody td th tr ul".split()
 
 
@@ -43,6 +62,18 @@ def test_page_is_rendered_as_it_looks(html):
     assert text_of(html) == RENDERED[html]
 
 
+@pytest.mark.parametrize("rules", SHOWN_UNDER)
+def test_rules_select_by_ancestors_and_win_by_rank(rules):
+    assert "".join(text_of(f"<style>{rules}</style>{STYLED_PAGE}").split()) == SHOWN_UNDER[rules]
+
+
+def test_page_with_as_many_rules_as_elements_is_rendered_whole():
+    rules = "".join(f".c{n} i {{display:none}}" for n in range(0, 20_000, 2))
+    body = "".join(f"<p class=c{n}><i>w{n}</i>" for n in range(20_000))
+    shown = text_of(f"<style>{rules}</style>{body}").split()
+    assert shown == [f"w{n}" for n in range(1, 20_000, 2)]
+
+
 @settings(database=None, deadline=None, max_examples=300)
 @given(st.lists(st.tuples(st.sampled_from(["<{}>", "</{}>"]), st.sampled_from(TAGS)), max_size=60))
 def test_no_tag_soup_loses_or_repeats_a_word(tags):
