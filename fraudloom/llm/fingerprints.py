@@ -93,6 +93,27 @@ def first_edit(tree: Column, other: Column) -> Column:
     return let(first_difference(tree["sections"]["hash"], other["sections"]["hash"]), descend)
 
 
+def compare_versions(docs: DataFrame, **versions: str) -> DataFrame:
+    """Fingerprint each row's `text` and other versions of it, given as name=column, and compare.
+
+    Adds `fingerprint` and, per name, `<name>_fingerprint`, the `likeness` as `near_<name>` and the
+    `first_edit` as `first_<name>_paragraph`; these replace columns of the same names. Every row is
+    compared by itself, with a null text as an empty one, and nothing is shuffled.
+    """
+    others = [merkle_tree(column).alias(name) for name, column in versions.items()]
+    trees = F.struct(merkle_tree("text").alias("own"), F.struct(*others).alias("others"))
+    # A generator keeps the optimizer from building a tree anew for every use of it.
+    built = docs.select(F.struct("*").alias("row"), F.inline(F.array(trees)))
+    own = built["own"]
+    columns = {name: built["row"][name] for name in docs.columns} | {"fingerprint": own["root"]}
+    for name in versions:
+        other = built["others"][name]
+        columns[f"{name}_fingerprint"] = other["root"]
+        columns[f"near_{name}"] = likeness(own, other)
+        columns[f"first_{name}_paragraph"] = first_edit(own, other)
+    return built.select(*[column.alias(name) for name, column in columns.items()])
+
+
 def locate_edits(old: DataFrame, new: DataFrame) -> DataFrame:
     """The paragraphs that only one of two results of `fingerprint_documents` has, by doc_id.
 

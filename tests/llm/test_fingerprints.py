@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fraudloom.llm.fingerprints import (
+    compare_versions,
     fingerprint_documents,
     first_edit,
     likeness,
@@ -75,3 +76,14 @@ def test_insertion_changes_only_its_own_section_and_is_located(spark):
 def test_empty_table_has_no_fingerprints_and_no_edits(spark):
     trees = fingerprint_documents(documents(spark, []))
     assert rows_of(trees) == rows_of(locate_edits(trees, trees)) == []
+
+
+def test_versions_in_one_row_are_compared_whatever_else_it_holds(spark):
+    schema = dict.fromkeys(["text", "draft", "own", "row", "fingerprint"], "string")
+    rows = [{"text": "aaaa\nbb", "draft": "aaaa\ncc", "own": "x", "fingerprint": "stale"}, {}]
+    edited, empty = compare_versions(frame(spark, schema, rows), old="draft").collect()
+    assert (edited.near_old, edited.first_old_paragraph, edited.own) == (0.4, 1, "x")
+    assert edited.fingerprint == plain_root("aaaa\nbb")
+    assert edited.old_fingerprint == plain_root("aaaa\ncc")
+    assert (empty.near_old, empty.first_old_paragraph) == (1, None)
+    assert rows_of(compare_versions(frame(spark, schema, []), old="draft")) == []
