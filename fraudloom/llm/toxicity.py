@@ -299,6 +299,32 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return ids_and_texts(docs).mapInArrow(score, "doc_id long, score double, densest_run long")
 
 
+def suspect_words(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The evidence behind the scores, for reviewing what a filter drops; nothing is shuffled.
+
+    One row per suspect window: doc_id, the `position` among the words of its text, from 0, the
+    `word` as written and the bytes of its `gain`. Null and empty texts have no row; a repeated
+    row, or one without id, has its own.
+    """
+
+    def find(batches: Batches) -> Iterator[pa.RecordBatch]:
+        meter = _gain_meter(model.dictionaries)
+        for chunk in chunks(batches):
+            words = Words.of(chunk["text"])
+            gains = meter(words)
+            suspect = gains >= model.margin
+            yield pa.record_batch(
+                {
+                    "doc_id": chunk["doc_id"].take(words.owners()[suspect]),
+                    "position": words.positions()[suspect],
+                    "word": words.distinct.take(words.codes[suspect]),
+                    "gain": gains[suspect],
+                }
+            )
+
+    return ids_and_texts(docs).mapInArrow(find, "doc_id long, position long, word string, gain int")
+
+
 def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float = TOXIC_SCORE) -> DataFrame:
     """The rows that `score_toxicity` puts below the limit, with all their columns."""
 

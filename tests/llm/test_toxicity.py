@@ -7,7 +7,13 @@ import numpy as np
 import pytest
 
 from fraudloom.llm.queries import document_toxicity
-from fraudloom.llm.toxicity import TOXIC_SCORE, drop_toxic, fit_toxicity_model, score_toxicity
+from fraudloom.llm.toxicity import (
+    TOXIC_SCORE,
+    drop_toxic,
+    fit_toxicity_model,
+    score_toxicity,
+    suspect_words,
+)
 from tests.llm.support import documents, numbered, odd_rows, prose, read_rows
 from tests.support import by_key, frame, rows_of
 
@@ -44,6 +50,14 @@ def test_unseen_spellings_and_a_passage_at_the_end_of_a_long_text_are_caught(spa
     assert [found[n] >= TOXIC_SCORE for n in range(4)] == [True, True, True, False]
 
 
+def test_suspect_words_are_named_as_written_with_their_places(spark, model):
+    rows = [*numbered("so\n ZYXQUAT! then jyxxozes", None, "", prose(1)), {"text": "xyzzyq"}]
+    found = suspect_words(documents(spark, rows), model)
+    places = {"ZYXQUAT!": (0, 1), "jyxxozes": (0, 3), "xyzzyq": (None, 0)}
+    assert by_key(found, "word", "doc_id", "position") == places
+    assert rows_of(suspect_words(documents(spark, []), model)) == []
+
+
 def test_odd_rows_are_harmless_and_pass_the_filter_unchanged(spark, model):
     docs = documents(spark, odd_rows())
     scores = [row["score"] for row in rows_of(score_toxicity(docs, model))]
