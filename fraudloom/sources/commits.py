@@ -2,7 +2,7 @@
 
 import math
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -13,7 +13,7 @@ from fraudloom.errors import ChangedRowsError
 from fraudloom.operators.dedup import last_per_key
 from fraudloom.sources.filesystem import Folder, child
 from fraudloom.sources.schemas import Schema, ddl
-from fraudloom.sources.tables import no_rows
+from fraudloom.sources.tables import no_rows, replace_partitions
 
 COMPACTED_FILE_BYTES = 256 * 1024 * 1024
 
@@ -130,8 +130,7 @@ class CommitTable:
         if not numbers:
             return
         stored = self._rows_of(snapshot, numbers)
-        folders = [self._snapshot_dir(snapshot)] if snapshot else []
-        folders += map(self._commit_dir, numbers)
+        folders = self._folders_of(snapshot, numbers)
         size = sum(Folder(self.spark, folder).size_in_bytes() for folder in folders)
         files = max(1, min(math.ceil(size / file_bytes), len(stored.inputFiles())))
         rows = last_per_key(stored, keys, ["commit"]) if keys else stored
@@ -143,6 +142,11 @@ class CommitTable:
         merged = _Snapshot(numbers[-1], _LATEST_VERSIONS if keys else _ALL_VERSIONS)
         self._write_whole(rows.coalesce(files), self._snapshot_dir(merged), check)
 
+    def folders_before(self, number: int) -> list[str]:
+        """Where the rows of the earlier commits lie, for a number that no snapshot covers."""
+        snapshot, numbers = self._parts()
+        return self._folders_of(snapshot, [earlier for earlier in numbers if earlier < number])
+
     def superseded(self) -> list[str]:
         """The folders that may be deleted as soon as no stream has them still to read."""
         *older, snapshot = self._snapshots() or [_Snapshot(-1, _ALL_VERSIONS)]
@@ -172,6 +176,10 @@ class CommitTable:
     def _snapshot_dir(self, snapshot: _Snapshot) -> str:
         return child(self.path, _SNAPSHOTS, f"{snapshot.through}-{snapshot.versions}")
 
+    def _folders_of(self, snapshot: _Snapshot | None, numbers: Sequence[int]) -> list[str]:
+        merged = [self._snapshot_dir(snapshot)] if snapshot else []
+        return [*merged, *map(self._commit_dir, numbers)]
+
     def _numbered(self, folder: str, column: str) -> list[int]:
         names = (name.partition("=") for name in Folder(self.spark, folder).names())
         return sorted(int(number) for name, _, number in names if name == column)
@@ -200,3 +208,38 @@ class CommitTable:
             return files(self._snapshot_dir(snapshot)) if snapshot else no_rows(self.spark, columns)
         commits = files(*map(self._commit_dir, numbers), basePath=self.path)
         return files(self._snapshot_dir(snapshot)).union(commits) if snapshot else commits
+
+
+@dataclass(frozen=True)
+class DailyCommits:
+    """One `CommitTable` per `day`, for a writer that looks back on its own earlier commits.
+
+    Reading and merging a day cost the same however long the history is.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: Schema
+
+    def commit(self, rows: DataFrame, number: int) -> None:
+        """Add each row to the table of its day, in one pass that may be repeated after a stop."""
+        place = {"block": F.lit(number // _COMMITS_PER_BLOCK), "commit": F.lit(number)}
+        placed = rows.select("day", *self.schema).withColumns(place)
+        replace_partitions(placed, self.path, ["day", *place])
+
+    def compact_before(self, number: int, days: Collection[str], min_commits: int) -> None:
+        """Merge each day that has so many loose commits, unless it has one that may be repeated."""
+        for table in self._tables(days):
+            loose = table.numbers()
+            if len(loose) >= min_commits and loose[-1] < number:
+                table.compact()
+
+    def read_before(self, number: int, days: Collection[str]) -> DataFrame:
+        """The rows that the commits before a number added to these days."""
+        folders = [path for table in self._tables(days) for path in table.folders_before(number)]
+        reader = self.spark.read.schema(ddl(self.schema)).option("recursiveFileLookup", True)
+        return reader.parquet(*folders) if folders else no_rows(self.spark, self.schema)
+
+    def _tables(self, days: Collection[str]) -> list[CommitTable]:
+        paths = [child(self.path, f"day={day}") for day in days]
+        return [CommitTable(self.spark, path, self.schema) for path in paths]

@@ -2,7 +2,8 @@
 
 A transaction is judged by those of its card that have arrived so far and fall in the ten minutes
 before it. Past activity is a table of tallies per card and second, partitioned by date, so a
-batch only reads the dates that it touches, however late its transactions are.
+batch only reads the dates that it touches, however late its transactions are. The stage merges the
+small files of a date by itself as they pile up.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,11 +16,10 @@ from fraudloom.functions.times import floor_div, utc_date
 from fraudloom.operators.arrival_sums import sums_on_arrival
 from fraudloom.operators.joins import matched
 from fraudloom.plans.behaviour.cards import is_placed
-from fraudloom.sources.commits import CommitTable
-from fraudloom.sources.filesystem import Folder, child
-from fraudloom.sources.schemas import ddl
+from fraudloom.sources.commits import CommitTable, DailyCommits
+from fraudloom.sources.filesystem import child
 from fraudloom.sources.scratch import cached
-from fraudloom.sources.tables import Tables, no_rows, replace_partitions
+from fraudloom.sources.tables import Tables
 from fraudloom.sources.topic import ARRIVAL
 from fraudloom.streaming.ingest import live_transactions, replay_through
 from fraudloom.streaming.job import StreamJob
@@ -32,6 +32,8 @@ VELOCITY_ALERTS = {
     "amount_sum": MONEY_TOTAL,
 }
 
+BATCHES_PER_MERGE = 100
+
 _TALLIES = {"card_id": "string", "second": "bigint", "txn_count": "bigint", "cents": "bigint"}
 
 
@@ -40,8 +42,9 @@ def velocity_alerts(job: StreamJob) -> CommitTable:
     return job.table("velocity-alerts", VELOCITY_ALERTS)
 
 
-def _activity_dir(job: StreamJob) -> str:
-    return child(job.state_dir, "card-activity")
+def card_activity(job: StreamJob) -> DailyCommits:
+    """What each batch added to the count and the amount of a card's seconds."""
+    return DailyCommits(job.spark, child(job.state_dir, "card-activity"), _TALLIES)
 
 
 def _date_of(second: Column) -> Column:
@@ -52,21 +55,16 @@ def _remember(job: StreamJob, arrivals: DataFrame, number: int) -> None:
     tallies = arrivals.groupBy("card_id", "second").agg(
         F.sum("txn_count").alias("txn_count"), F.sum("cents").alias("cents")
     )
-    placed = tallies.withColumns({"day": _date_of(F.col("second")), "batch": F.lit(number)})
-    replace_partitions(placed, _activity_dir(job), ["day", "batch"])
+    card_activity(job).commit(tallies.withColumn("day", _date_of(F.col("second"))), number)
 
 
 def _recall(job: StreamJob, arrivals: DataFrame, number: int) -> DataFrame:
     """Earlier batches' tallies of the arrivals' cards, on the dates that their windows reach."""
-    stored = set(Folder(job.spark, _activity_dir(job)).names())
-    if not stored:
-        return no_rows(job.spark, _TALLIES)
     ends = F.array(_date_of(F.col("second") - VELOCITY_SECONDS), _date_of(F.col("second")))
-    reached = {f"day={day}" for (day,) in arrivals.select(F.explode(ends)).distinct().collect()}
-    folders = [child(_activity_dir(job), name) for name in stored & reached]
-    reader = job.spark.read.schema(ddl({**_TALLIES, "day": "string", "batch": "bigint"}))
-    tallies = reader.option("basePath", _activity_dir(job)).parquet(*folders)
-    return matched(tallies.where(F.col("batch") < number), arrivals, "card_id").select(*_TALLIES)
+    days = [day for (day,) in arrivals.select(F.explode(ends)).distinct().collect()]
+    activity = card_activity(job)
+    activity.compact_before(number, days, BATCHES_PER_MERGE)
+    return matched(activity.read_before(number, days), arrivals, "card_id").select(*_TALLIES)
 
 
 def _near_a_crowd(rows: DataFrame) -> DataFrame:

@@ -131,6 +131,21 @@ def test_late_transaction_counts_only_for_later_arrivals(spark, tmp_path):
     assert alerts == {"T11": (6, Decimal(60)), "edge": (7, Decimal(70))}
 
 
+def test_rolling_tallies_are_merged_as_they_pile_up_and_count_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(rolling, "BATCHES_PER_MERGE", 2)
+    feed = Feed(spark, tmp_path)
+    for numbers in ([0, 1], [2, 3], [4, 5], [6]):
+        feed.ingest(*burst(numbers))
+        rolling.start_rolling_velocity(feed.job)
+        feed.forget_last_batch("rolling-velocity")
+    assert by_key(rolling.velocity_alerts(feed.job).read(), "txn_id", "txn_count") == {
+        "T5": 6,
+        "T6": 7,
+    }
+    tallies = rolling.card_activity(feed.job).read_before(3, [str(at().date())])
+    assert (tallies.count(), len(tallies.inputFiles())) == (6, 2)
+
+
 def test_late_transaction_corrects_its_window_and_bridges_two_bursts(spark, tmp_path):
     feed = Feed(spark, tmp_path, schemas.TRANSACTIONS)
     early = [payment(f"T{seconds}", seconds) for seconds in (0, 10, 1210, 1220)]
