@@ -21,6 +21,8 @@ SINGLE_MACHINE_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # With a class loader per session, every stream would compile the same generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.files.openCostInBytes": str(256 * 1024),
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     # On a local disk the default manager starts several shell commands for every file it writes.
