@@ -10,7 +10,6 @@ the windows that best explain why texts are toxic, and the ordinary one takes th
 that the toxic one would otherwise compress well.
 """
 
-from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -20,12 +19,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudloom.llm.batches import Batches, Words, chunks, values
 from fraudloom.llm.shuffles import beside_texts, with_key_totals
 from fraudloom.llm.text import ids_and_texts
+from fraudloom.operators.joins import lookup
 from fraudloom.sources.scratch import materialize, scratch_space
 
 TOXIC_SCORE = 0.7
@@ -138,13 +138,13 @@ def _count_windows(labelled: DataFrame) -> DataFrame:
     )
 
 
-def _telling_windows(counts: DataFrame, limit: int) -> list[bytes]:
-    """Windows that, or whose stems, are mostly in toxic texts beyond chance; strongest first."""
+def _telling_windows(counts: DataFrame) -> DataFrame:
+    """Each `window` that, or whose stem, is mostly in toxic texts beyond chance; its `strength`."""
     toxic, ordinary, tried = counts.agg(
         F.sum("toxic"), F.sum("ordinary"), F.count_if(F.col("toxic") > 0)
     ).first()
     if not toxic or not ordinary:
-        return []
+        return counts.select("window", F.lit(0.0).alias("strength")).limit(0)
     usual = toxic / (toxic + ordinary)
 
     def log_likelihood_ratio(hits: Column, misses: Column) -> Column:
@@ -162,30 +162,26 @@ def _telling_windows(counts: DataFrame, limit: int) -> list[bytes]:
     own = log_likelihood_ratio(F.col("toxic"), F.col("ordinary"))
     evidence = F.greatest(own, log_likelihood_ratio(F.col("stem_toxic"), F.col("stem_ordinary")))
     telling = stemmed.where(own.isNotNull() & (evidence > F.log(F.lit(tried))))
-    strongest = telling.orderBy(F.desc(evidence + own), "window").select("window")
-    return [bytes(row.window) for row in strongest.take(limit)]
+    return materialize(telling.select("window", (evidence + own).alias("strength")))
 
 
-def _reasons(toxic_texts: DataFrame, telling: list[bytes]) -> list[bytes]:
+def _reasons(toxic_texts: DataFrame, telling: DataFrame) -> list[bytes]:
     """The telling windows that are among the strongest of some toxic text.
 
-    This leaves out the harmless words of a toxic text that was copied many times.
+    This leaves out the harmless words that only come along with stronger ones.
     """
-    ranks = {window: rank for rank, window in enumerate(telling)}
 
-    def strongest(batches: Batches) -> Iterator[pa.RecordBatch]:
+    def hold(batches: Batches) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             windows, text, window = _holdings(chunk["text"])
-            rank = np.array([ranks.get(entry, -1) for entry in values(windows)], np.int64)[window]
-            given, chosen = Counter(), set()
-            for strength, holder in sorted(zip(rank[rank >= 0], text[rank >= 0])):
-                given[holder] += 1
-                if given[holder] <= _REASONS_PER_TEXT:
-                    chosen.add(strength)
-            yield pa.record_batch({"rank": pa.array(chosen, pa.int64())})
+            yield pa.record_batch({"row": chunk["row"].take(text), "window": windows.take(window)})
 
-    chosen = toxic_texts.mapInArrow(strongest, "rank long").distinct().collect()
-    return sorted(telling[row.rank] for row in chosen)
+    held = toxic_texts.mapInArrow(hold, "row long, window binary")
+    candidates = lookup(held, telling, "window", "inner")
+    by_strength = Window.partitionBy("row").orderBy(F.desc("strength"), "window")
+    ranked = candidates.withColumn("rank", F.row_number().over(by_strength))
+    chosen = ranked.where(F.col("rank") <= _REASONS_PER_TEXT).select("window").distinct()
+    return sorted(bytes(row.window) for row in chosen.collect())
 
 
 def _look_alikes(counts: DataFrame, toxic: bytes, limit: int) -> list[bytes]:
@@ -260,17 +256,18 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the whole texts of all documents for whose doc_id the labels give `toxic`.
 
-    A dictionary has at most `max_entries` windows, which bounds what is collected. Null ids and
+    The toxic dictionary takes the strongest windows of every toxic text, however many that makes;
+    the candidates stay in a table. The ordinary one has at most `max_entries` windows. Null ids and
     null labels are not learned from, and of several labels for one id the toxic one wins. Without
     labels of both kinds the dictionaries are empty, and all texts get one score.
     """
     by_id = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     with scratch_space(docs.sparkSession):
         marks = materialize(by_id.agg(F.max(F.col("toxic").cast("boolean")).alias("is_toxic")))
-        labelled = materialize(ids_and_texts(docs).join(beside_texts(marks), "doc_id"))
+        marked = ids_and_texts(docs).join(beside_texts(marks), "doc_id")
+        labelled = materialize(marked.withColumn("row", F.monotonically_increasing_id()))
         counts = _count_windows(labelled)
-        telling = _telling_windows(counts, max_entries)
-        toxic = _dictionary(_reasons(labelled.where("is_toxic"), telling))
+        toxic = _dictionary(_reasons(labelled.where("is_toxic"), _telling_windows(counts)))
         ordinary = _dictionary(_look_alikes(counts, toxic, max_entries))
         return _calibrate(labelled, Dictionaries(toxic, ordinary))
 

@@ -28,6 +28,16 @@ def insulting(seed):
     return " ".join(words)
 
 
+def fitted(spark, toxic, ordinary, **settings):
+    rows = numbered(*toxic, *ordinary)
+    labels = [{"doc_id": n, "toxic": int(n < len(toxic))} for n in range(len(rows))]
+    return fit_toxicity_model(documents(spark, rows), frame(spark, LABELS, labels), **settings)
+
+
+def toxic_entries(model):
+    return set(model.dictionaries.toxic.decode().split()[1:])
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     """Learned from a corpus in which one toxic text was copied ten times."""
@@ -43,6 +53,19 @@ def test_dictionary_holds_the_insults_but_not_the_words_of_a_copied_text(model):
     assert entries >= set(INSULTS) and len(entries) <= len(INSULTS) + 2
 
 
+def test_thousands_of_words_of_copied_texts_do_not_crowd_out_the_insults(spark):
+    copied = [f"{prose(seed, 3000)} {INSULTS[0]}" for seed in range(50, 53)]
+    assert len(set(" ".join(copied).replace(".", "").split())) > 8000
+    toxic = [*map(insulting, range(40)), *copied * 30]
+    ordinary = [prose(seed, 1200) for seed in range(100, 400)]
+    assert toxic_entries(fitted(spark, toxic, ordinary)) >= set(INSULTS)
+
+
+def test_bound_on_the_ordinary_dictionary_costs_no_insult(spark):
+    toxic, ordinary = [*map(insulting, range(40))], map(prose, range(100, 400))
+    assert toxic_entries(fitted(spark, toxic, ordinary, max_entries=2)) >= set(INSULTS)
+
+
 def test_unseen_spellings_and_a_passage_at_the_end_of_a_long_text_are_caught(spark, model):
     spelled = f"{prose(901)} ZYXQUAT! (jyxxozes) super-quazzyx"
     texts = [insulting(900), spelled, f"{prose(902, 30_000)} {insulting(903)}", prose(904, 30_000)]
