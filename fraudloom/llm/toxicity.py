@@ -7,7 +7,8 @@ Matches of four bytes suffice, so unseen inflections and compounds of a toxic wo
 A toxic text is mostly ordinary prose, so its most frequent segments, which zstandard's own trainer
 picks, are those of any text. The dictionaries are trained by contrast instead: the toxic one takes
 the windows that best explain why texts are toxic, and the ordinary one takes the ordinary windows
-that the toxic one would otherwise compress well.
+that the toxic one would otherwise compress well. Copies of a text are no new evidence, so in
+training they share the weight of one text, and so do near copies.
 """
 
 from collections.abc import Callable, Iterator
@@ -22,11 +23,12 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudloom.llm.batches import Batches, Words, chunks, values
+from fraudloom.llm.batches import Batches, Words, chunks, lists, values
 from fraudloom.llm.shuffles import beside_texts, with_key_totals
-from fraudloom.llm.text import ids_and_texts
+from fraudloom.llm.sketches import Similarity
+from fraudloom.llm.text import ids_and_texts, text_hash
 from fraudloom.operators.joins import lookup
-from fraudloom.sources.scratch import materialize, scratch_space
+from fraudloom.sources.scratch import materialize, materialize_result, scratch_space
 
 TOXIC_SCORE = 0.7
 
@@ -35,6 +37,8 @@ _ENTRY_BYTES = 64
 _STEM_BYTES = 6
 _MIN_TOXIC_SHARE = 0.6
 _REASONS_PER_TEXT = 3
+_SKETCH_SIZE = 16
+_WEIGHT_STEP = 2.0**-30
 
 _MARGINS = (1, 2, 3, 4)
 _RUN_WINDOWS = 128
@@ -118,37 +122,70 @@ def _holdings(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return windows.dictionary, pairs >> 32, pairs & 0xFFFFFFFF
 
 
+def _weigh_copies(texts: DataFrame, marks: DataFrame) -> DataFrame:
+    """Per labelled doc_id and text_hash, `is_toxic` and a `weight` of one over the text's copies.
+
+    A sketch is an even sample of the whole text's shingles. The number of copies is the median,
+    over these shingles, of how many sketches with the same label hold them. Edits and shared lines
+    hardly move it as long as they make up well under half of the text.
+    """
+    similarity = Similarity()
+
+    def sketch(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            sketches = [one[:_SKETCH_SIZE] for one in similarity.shingle_sets(chunk["text"])]
+            column = lists(np.concatenate(sketches), map(len, sketches))
+            yield chunk.select(["doc_id", "text_hash"]).append_column("sketch", column)
+
+    sketched = texts.mapInArrow(sketch, "doc_id long, text_hash long, sketch array<long>")
+    keys = ["doc_id", "text_hash", "is_toxic"]
+    shingles = (
+        materialize(lookup(sketched, marks, "doc_id", "inner", keys_like=texts))
+        .select(*keys, F.explode_outer("sketch").alias("shingle"))
+        .withColumn("shingle", F.xxhash64("is_toxic", "shingle"))
+    )
+    shared = materialize(shingles.groupBy("shingle").count().where("count > 1"))
+    copies = F.median(F.coalesce("count", F.lit(1)))
+    return lookup(shingles, shared, "shingle").groupBy(*keys).agg((1 / copies).alias("weight"))
+
+
+def _total(weight: Column | str) -> Column:
+    """The sum of weights, rounded so that the order of adding them decides no tie."""
+    return F.rint(F.sum(weight) / _WEIGHT_STEP) * _WEIGHT_STEP
+
+
 def _count_windows(labelled: DataFrame) -> DataFrame:
-    """In how many `toxic` and `ordinary` texts each window occurs that could be an entry."""
+    """The weight of the `toxic` and `ordinary` texts with each window that could be an entry."""
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             windows, text, window = _holdings(chunk["text"])
-            is_toxic = values(chunk["is_toxic"])[text]
+            is_toxic, weight = values(chunk["is_toxic"])[text], values(chunk["weight"])[text]
             toxic, ordinary = (
-                np.bincount(window[side], minlength=len(windows)) for side in (is_toxic, ~is_toxic)
+                pa.array(np.bincount(window, weight * side, len(windows)), pa.float64())
+                for side in (is_toxic, ~is_toxic)
             )
             yield pa.record_batch({"window": windows, "toxic": toxic, "ordinary": ordinary})
 
     return materialize(
-        labelled.mapInArrow(count, "window binary, toxic long, ordinary long")
+        labelled.mapInArrow(count, "window binary, toxic double, ordinary double")
         .where(F.length("window").between(1, _ENTRY_BYTES))
         .groupBy("window")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+        .agg(_total("toxic").alias("toxic"), _total("ordinary").alias("ordinary"))
     )
 
 
 def _telling_windows(counts: DataFrame) -> DataFrame:
     """Each `window` that, or whose stem, is mostly in toxic texts beyond chance; its `strength`."""
     toxic, ordinary, tried = counts.agg(
-        F.sum("toxic"), F.sum("ordinary"), F.count_if(F.col("toxic") > 0)
+        F.sum("toxic"), F.sum("ordinary"), F.sum(F.least("toxic", F.lit(1.0)))
     ).first()
     if not toxic or not ordinary:
         return counts.select("window", F.lit(0.0).alias("strength")).limit(0)
     usual = toxic / (toxic + ordinary)
 
     def log_likelihood_ratio(hits: Column, misses: Column) -> Column:
-        share = hits / (hits + misses)
+        share = F.try_divide(hits, hits + misses)
         against = F.zeroifnull(misses * F.log((1 - share) / (1 - usual)))
         return F.when(share >= max(_MIN_TOXIC_SHARE, usual), hits * F.log(share / usual) + against)
 
@@ -194,7 +231,7 @@ def _look_alikes(counts: DataFrame, toxic: bytes, limit: int) -> list[bytes]:
             total = saved * values(batch["ordinary"])
             yield pa.record_batch({"window": batch["window"], "saved": total}).filter(saved > 0)
 
-    saved = counts.where("ordinary > toxic").mapInArrow(savings, "window binary, saved long")
+    saved = counts.where("ordinary > toxic").mapInArrow(savings, "window binary, saved double")
     return [bytes(row.window) for row in saved.orderBy(F.desc("saved"), "window").take(limit)][::-1]
 
 
@@ -236,15 +273,15 @@ def _calibrate(labelled: DataFrame, dictionaries: Dictionaries) -> ToxicityModel
                         "margin": np.full(len(chunk), margin),
                         "densest": _densest_runs(words, gains >= margin),
                         "length": np.log1p(words.per_text).round(1),
-                        "is_toxic": chunk["is_toxic"],
+                        "weight": chunk["weight"],
+                        "toxic": values(chunk["weight"]) * values(chunk["is_toxic"]),
                     }
                 )
 
-    tallies = (
-        labelled.mapInArrow(measure, "margin long, densest long, length double, is_toxic boolean")
-        .groupBy("margin", "densest", "length")
-        .agg(F.count("*"), F.count_if("is_toxic"))
+    measured = labelled.mapInArrow(
+        measure, "margin long, densest long, length double, weight double, toxic double"
     )
+    tallies = measured.groupBy("margin", "densest", "length").agg(_total("weight"), _total("toxic"))
     cells = np.array(sorted(tallies.collect()), np.float64).reshape(-1, len(tallies.columns))
     fits = {margin: _fit_logistic(cells[cells[:, 0] == margin, 1:]) for margin in _MARGINS}
     best = min(reversed(_MARGINS), key=lambda margin: round(fits[margin][0], 6))
@@ -259,12 +296,15 @@ def fit_toxicity_model(
     The toxic dictionary takes the strongest windows of every toxic text, however many that makes;
     the candidates stay in a table. The ordinary one has at most `max_entries` windows. Null ids and
     null labels are not learned from, and of several labels for one id the toxic one wins. Without
-    labels of both kinds the dictionaries are empty, and all texts get one score.
+    labels of both kinds the dictionaries are empty, and all texts get one score. Copies and near
+    copies with one label are all read, but together they count as one text.
     """
     by_id = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
+    texts = ids_and_texts(docs).withColumn("text_hash", text_hash())
     with scratch_space(docs.sparkSession):
         marks = materialize(by_id.agg(F.max(F.col("toxic").cast("boolean")).alias("is_toxic")))
-        marked = ids_and_texts(docs).join(beside_texts(marks), "doc_id")
+        weights = materialize_result(docs.sparkSession, lambda: _weigh_copies(texts, marks))
+        marked = texts.join(beside_texts(weights), ["doc_id", "text_hash"]).drop("text_hash")
         labelled = materialize(marked.withColumn("row", F.monotonically_increasing_id()))
         counts = _count_windows(labelled)
         toxic = _dictionary(_reasons(labelled.where("is_toxic"), _telling_windows(counts)))

@@ -66,6 +66,22 @@ def test_bound_on_the_ordinary_dictionary_costs_no_insult(spark):
     assert toxic_entries(fitted(spark, toxic, ordinary, max_entries=2)) >= set(INSULTS)
 
 
+@pytest.mark.parametrize("edits", [0, 20])
+def test_toxic_group_with_a_third_of_the_rows_does_not_hide_other_insults(spark, edits):
+    def copy(seed):
+        rng, words = random.Random(seed), prose(50, 2040).split()
+        for word in prose(seed, edits).split():
+            words[rng.randrange(len(words))] = word
+        return " ".join([*words, *[INSULTS[0]] * 3])
+
+    toxic = [*map(insulting, range(40)), *map(copy, range(1000, 1170))]
+    model = fitted(spark, toxic, map(prose, range(100, 400)))
+    held_out = numbered(*map(insulting, range(900, 920)), *map(prose, range(920, 940)))
+    found = by_key(score_toxicity(documents(spark, held_out), model), "doc_id", "score")
+    assert {n for n, score in found.items() if score >= TOXIC_SCORE} == set(range(20))
+    assert toxic_entries(model) == set(INSULTS)
+
+
 def test_unseen_spellings_and_a_passage_at_the_end_of_a_long_text_are_caught(spark, model):
     spelled = f"{prose(901)} ZYXQUAT! (jyxxozes) super-quazzyx"
     texts = [insulting(900), spelled, f"{prose(902, 30_000)} {insulting(903)}", prose(904, 30_000)]
