@@ -54,6 +54,20 @@ def test_character_model_follows_the_definition_and_sums_to_one():
         assert (2 ** -model.bits(every_ending)).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_pruned_model_is_smoothed_by_all_counts_and_sums_to_one(spark):
+    docs = documents(spark, numbered(prose(0, 1500, "abcdefg\ud55c"), lang="aa"), partitions=1)
+    whole = fit_language_models(docs).models["aa"]
+    pruned = fit_language_models(docs, max_ngrams=300).models["aa"]
+    assert len(whole.discounted[3].hashes) > 300
+    for order, kept in pruned.discounted.items():
+        expected = dict(zip(*whole.discounted[order]))
+        assert 0 < len(kept.hashes) <= 300
+        assert kept.weights == pytest.approx([expected[key] for key in kept.hashes], rel=1e-5)
+    for context in ("abc", "a. ", ". \ud55c", "zzz"):
+        every_ending = packed(context + "\0") | np.arange(1 << 16, dtype=np.uint64) << 48
+        assert (2 ** -pruned.bits(every_ending)).sum() == pytest.approx(1, abs=1e-5)
+
+
 def test_known_languages_are_named_and_a_foreign_one_is_rejected(spark, learned):
     assert learned.models.keys() == learned.limits.keys() == ALPHABETS.keys()
     texts = [prose(999, 400, letters) for letters in (*ALPHABETS.values(), "qwxyzаб")]
