@@ -1,7 +1,7 @@
 """The tree of what a page shows, built from markup of any quality in linear time."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -59,6 +59,16 @@ class Element:
     context: Context = Context()
 
 
+@dataclass(slots=True, eq=False)
+class _Open:
+    """A link in the chain of open elements; the further in, the higher its `rank`."""
+
+    element: Element
+    rank: int = 0
+    outer: "_Open | None" = None
+    inner: "_Open | None" = None
+
+
 def _decoded(text: str) -> str:
     """With character references resolved; a number too long to convert is out of range anyway."""
     return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
@@ -88,8 +98,9 @@ class _Builder:
     def __init__(self, sheet: StyleSheet):
         self.body = Element("body", context=sheet.body_context())
         self._sheet = sheet
-        self._open = [self.body]
-        self._open_tags = Counter()
+        self._innermost, self._depth = _Open(self.body), 1
+        self._open_tags: dict[str, list[_Open]] = defaultdict(list)
+        self._open_blocks: list[_Open] = []
 
     def start(self, tag: str, source: str = "") -> None:
         if tag in _IMPLIED or (tag in _TABLE_PARTS and not self._make_room_in_table(tag)):
@@ -98,14 +109,13 @@ class _Builder:
             self._close(*_ENDS[tag])
         if tag in BLOCKS and tag != "option":
             self._close({"p"}, _SCOPE | {"button"})
-        if tag in _HEADINGS and self._open[-1].tag in _HEADINGS:
+        if tag in _HEADINGS and self._innermost.element.tag in _HEADINGS:
             self._close(_HEADINGS, _SCOPE)
         found = reversed(_ATTRIBUTE.findall(source))
         element = self._element(tag, {name.lower(): "".join(value) for name, *value in found})
         may_close_itself = self._open_tags["svg"] or tag == "svg" or tag in _RAW_TEXT_ENDS
         if tag not in _VOID and not (may_close_itself and source.endswith("/")):
-            self._open.append(element)
-            self._open_tags[tag] += 1
+            self._link(element)
 
     def end(self, tag: str) -> None:
         if tag == "br":
@@ -118,15 +128,15 @@ class _Builder:
             self._element(tag, {})
 
     def text(self, text: str) -> None:
-        parent = self._open[-1]
+        parent = self._innermost.element
         if parent.is_visible and not (parent.tag in _TABLE_FRAME and text.isspace()):
             self._attach(text, "")
 
     def _element(self, tag: str, attributes: dict[str, str]) -> Element:
-        parent = self._open[-1]
+        parent = self._innermost.element
         style, context = self._sheet.style(tag, attributes, parent.context)
         element = Element(tag, attributes, True, parent.is_visible, parent.keeps_space)
-        element.context = context if len(self._open) < MAX_DEPTH else parent.context.within([])
+        element.context = context if self._depth < MAX_DEPTH else parent.context.within([])
         element.is_block = not style["display"].startswith(("inline", "contents", "none"))
         if style.get("visibility", "inherit") != "inherit":
             element.is_visible = style["visibility"] not in ("hidden", "collapse")
@@ -134,56 +144,79 @@ class _Builder:
             element.keeps_space = style["white-space"].startswith("pre")
         if style["display"] == "none":
             return element
-        if len(self._open) < MAX_DEPTH:
+        if self._depth < MAX_DEPTH:
             self._attach(element, tag)
         elif self._attach(Element("br" if tag == "br" else "span", is_block=element.is_block), tag):
             element.children = parent.children
         return element
 
     def _attach(self, child: Element | str, tag: str) -> bool:
-        parent = self._open[-1]
+        parent = self._innermost.element
         if parent.tag == "details" and "open" not in parent.attributes and tag != "summary":
             return False
         parent.children.append(child)
         return True
 
-    def _depth_of(self, tags: Collection[str], scope: Collection[str]) -> int | None:
-        if any(self._open_tags[tag] for tag in tags):
-            for depth in range(len(self._open) - 1, max(0, len(self._open) - MAX_DEPTH), -1):
-                if self._open[depth].tag in tags:
-                    return depth
-                if self._open[depth].tag in scope:
-                    break
-        return None
+    def _link(self, element: Element) -> None:
+        outer = self._innermost
+        self._innermost = outer.inner = _Open(element, outer.rank + 1, outer)
+        self._depth += 1
+        self._open_tags[element.tag].append(self._innermost)
+        if element.tag in BLOCKS:
+            self._open_blocks.append(self._innermost)
+
+    def _unlink(self, link: _Open) -> None:
+        """Take out the innermost open element of a tag; a block must be the innermost block."""
+        link.outer.inner = link.inner
+        if link.inner:
+            link.inner.outer = link.outer
+        else:
+            self._innermost = link.outer
+        self._depth -= 1
+        self._open_tags[link.element.tag].pop()
+        if link.element.tag in BLOCKS:
+            self._open_blocks.pop()
+
+    def _find(self, tags: Collection[str], scope: Collection[str]) -> _Open | None:
+        """The innermost such element at any depth, unless one of the scope is open within it."""
+        found = None
+        for tag in tags:
+            if (links := self._open_tags[tag]) and (not found or links[-1].rank > found.rank):
+                found = links[-1]
+        if found and found.inner:
+            for tag in scope:
+                if (links := self._open_tags[tag]) and links[-1].rank > found.rank:
+                    return None
+        return found
 
     def _close(self, tags: Collection[str], scope: Collection[str]) -> bool:
         """End the innermost such element. An inline one leaves the blocks within it open."""
-        depth = self._depth_of(tags, scope)
-        if depth is None:
+        link = self._find(tags, scope)
+        if link is None:
             return False
-        closed, inner = self._open[depth], self._open[depth + 1 :]
-        is_shown = any(child is closed for child in self._open[depth - 1].children[-1:])
-        if is_shown and closed.tag not in BLOCKS and any(one.tag in BLOCKS for one in inner):
-            self._open_tags[self._open.pop(depth).tag] -= 1
+        is_shown = any(child is link.element for child in link.outer.element.children[-1:])
+        holds_block = self._open_blocks and self._open_blocks[-1].rank > link.rank
+        if is_shown and link.element.tag not in BLOCKS and holds_block:
+            self._unlink(link)
         else:
-            self._close_from(depth)
+            self._close_within(link.outer)
         return True
 
-    def _close_from(self, depth: int) -> None:
-        while len(self._open) > depth:
-            closed = self._open.pop()
-            self._open_tags[closed.tag] -= 1
-            if closed.is_block and closed.children is self._open[-1].children:
+    def _close_within(self, link: _Open) -> None:
+        while link.inner:
+            closed = self._innermost.element
+            self._unlink(self._innermost)
+            if closed.is_block and closed.children is self._innermost.element.children:
                 closed.children.append(Element("span"))
 
     def _make_room_in_table(self, tag: str) -> bool:
         """End or imply what a part of a table needs; outside a table its tag means nothing."""
         holders = _TABLE_FRAME if tag in CELLS else {"table", *(ROW_GROUPS if tag == "tr" else ())}
-        depth = self._depth_of(holders, {"template"})
-        if depth is None:
+        holder = self._find(holders, {"template"})
+        if holder is None:
             return False
-        self._close_from(depth + 1)
-        if tag in CELLS and self._open[-1].tag != "tr":
+        self._close_within(holder)
+        if tag in CELLS and self._innermost.element.tag != "tr":
             self.start("tr")
         return True
 

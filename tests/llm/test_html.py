@@ -88,6 +88,15 @@ def test_page_of_any_depth_is_rendered_whole_and_in_order(opening):
     assert [word for word in text_of(html).split() if word != "-"] == [f"w{n}" for n in range(3000)]
 
 
+@pytest.mark.parametrize("unclosed", [130, 3000])
+@pytest.mark.parametrize(
+    "page", ["<div hidden>{}</div>", "<p hidden>{}<p>", "<table><td hidden>{}<td>"]
+)
+def test_hidden_element_ends_however_many_tags_are_open_in_it(page, unclosed):
+    html = "before" + page.format("<span>secret" * unclosed) + " after"
+    assert text_of(html).split() == ["before", "after"]
+
+
 @pytest.mark.parametrize(
     "hostile", ["<a ", "<!--", "<", "&#9", "9", "<a b='", "<td colspan=999999>x"]
 )
