@@ -4,6 +4,8 @@ The tokens of a text are its words with A-Z lower-cased, then an end. The log-bi
 predicts a token's symbol: the most frequent tokens are symbols of their own, and the others share
 one by their last two characters. Within a symbol, tokens are as likely as their smoothed counts,
 with one share for the unknown. Probabilities are thus normalised over a vocabulary of any size.
+As context, every token adds an embedding chosen by a hash of all its characters to that of its
+symbol, so words with one ending can lead to different predictions.
 
 The counts stay in a table. Only its bounded head goes to the tasks, which takes the frequent tokens
 out of the join that finds all the others.
@@ -32,6 +34,8 @@ SMOOTHING = 0.5
 
 _END_SYMBOL = 0
 _OWN_SYMBOLS, _ENDING_SYMBOLS = 192, 192
+_HASHED_INPUTS = 1 << 15
+_WINDOW = 2 * CONTEXT + 1
 _HEAD_TOKEN_BYTES = 64
 
 _WARM_UP_TEXTS, _WARM_UP_EPOCHS, _WARM_UP_BATCH, _WARM_UP_RATE = 2000, 4, 4096, 0.03
@@ -46,17 +50,21 @@ def _tokens(texts: pa.Array) -> Words:
 
 
 def _windows(tokens: Words, shortlist: pa.Array) -> np.ndarray:
-    """One window of symbols per token; before the start of a text stand ends."""
+    """Per token, its context's hashes and symbols, then its symbol; before a text stand ends."""
     endings = pc.utf8_slice_codeunits(tokens.distinct, -2).dictionary_encode()
     checksums = np.array([zlib.crc32(ending.encode()) for ending in values(endings.dictionary)])
     shared = _OWN_SYMBOLS + checksums[values(endings.indices)] % _ENDING_SYMBOLS
     own = values(pc.index_in(tokens.distinct, shortlist).fill_null(-1))
-    symbols = np.where(own >= 0, own, shared).astype(np.int16)[tokens.codes]
+    symbols = np.where(own >= 0, own, shared).astype(np.int32)[tokens.codes]
+    whole = np.fromiter(map(zlib.crc32, values(tokens.distinct.cast(pa.binary()))), np.int64)
+    hashed = _OWN_SYMBOLS + _ENDING_SYMBOLS + whole % _HASHED_INPUTS
     positions = tokens.positions()
-    lags = range(CONTEXT, -1, -1)
-    return np.column_stack(
-        [np.where(positions >= lag, np.roll(symbols, lag), _END_SYMBOL) for lag in lags]
-    )
+    context = [
+        np.where(positions >= lag, np.roll(layer, lag), _END_SYMBOL)
+        for layer in (hashed.astype(np.int32)[tokens.codes], symbols)
+        for lag in range(CONTEXT, 0, -1)
+    ]
+    return np.column_stack([*context, symbols])
 
 
 class LanguageModel(NamedTuple):
@@ -83,17 +91,22 @@ def _sample_windows(texts: DataFrame, shortlist: pa.Array, share: float, limit:
         for chunk in chunks(batches):
             windows = _windows(_tokens(chunk["text"]), shortlist)
             drawn = windows[rng.random(len(windows)) < share]
-            yield pa.record_batch({"window": lists(drawn.ravel(), [CONTEXT + 1] * len(drawn))})
+            yield pa.record_batch({"window": lists(drawn.ravel(), [_WINDOW] * len(drawn))})
 
-    drawn = materialize(texts.mapInArrow(sample, "window array<short>")).limit(limit).toArrow()
-    windows = pc.list_flatten(drawn["window"]).to_numpy().reshape(-1, CONTEXT + 1)
+    drawn = materialize(texts.mapInArrow(sample, "window array<int>")).limit(limit).toArrow()
+    windows = pc.list_flatten(drawn["window"]).to_numpy().reshape(-1, _WINDOW)
     return windows[np.lexsort(windows.T)]
 
 
 def _train_everywhere(
-    texts: DataFrame, shortlist: pa.Array, network: LogBilinear, frequencies: np.ndarray
+    texts: DataFrame, shortlist: pa.Array, network: LogBilinear, frequencies: np.ndarray, total: int
 ) -> LogBilinear:
-    """One epoch: each task trains a copy on its texts, and Spark averages them by their tokens."""
+    """One epoch: each task trains a copy on its texts, and Spark averages them by their tokens.
+
+    `total` is the number of all tokens. A task sends only the rows of parameters that it changed.
+    """
+    start = network.flat()
+    shape = -(-len(start) // _PARAMETERS_PER_ROW), _PARAMETERS_PER_ROW
 
     def train(batches: Batches) -> Iterator[pa.RecordBatch]:
         trainer, seen = Trainer(network, frequencies, _RATE, TaskContext.get().partitionId()), 0
@@ -101,15 +114,18 @@ def _train_everywhere(
             windows = _windows(_tokens(chunk["text"]), shortlist)
             trainer.learn(windows, _BATCH)
             seen += len(windows)
-        weighted = trainer.model.flat().astype(np.float64) * seen
-        rows = -(-len(weighted) // _PARAMETERS_PER_ROW)
-        parts = lists(np.resize(weighted, rows * _PARAMETERS_PER_ROW), [_PARAMETERS_PER_ROW] * rows)
-        yield pa.record_batch({"row": np.arange(rows), "seen": np.full(rows, seen), "part": parts})
+        change = np.resize((trainer.model.flat() - network.flat()) * (seen / total), shape)
+        rows = np.flatnonzero(change.any(axis=1))
+        parts = lists(change[rows].ravel(), [_PARAMETERS_PER_ROW] * len(rows))
+        yield pa.record_batch({"row": rows, "part": parts})
 
-    copies = texts.mapInArrow(train, "row long, seen long, part array<double>").where("seen > 0")
-    means = [F.sum(F.col("part")[at]) / F.sum("seen") for at in range(_PARAMETERS_PER_ROW)]
-    rows = sorted(copies.groupBy("row").agg(F.array(*means)).collect())
-    return network.shaped_like(np.array([part for _, part in rows], np.float32).ravel())
+    copies = texts.mapInArrow(train, "row long, part array<float>")
+    sums = [F.sum(F.col("part")[at]) for at in range(_PARAMETERS_PER_ROW)]
+    summed = copies.groupBy("row").agg(F.array(*sums).alias("part")).toArrow()
+    mean_change = np.zeros(shape, np.float32)
+    changed = pc.list_flatten(summed["part"]).to_numpy().reshape(-1, _PARAMETERS_PER_ROW)
+    mean_change[summed["row"].to_numpy()] = changed
+    return network.shaped_like(start + mean_change.ravel()[: len(start)])
 
 
 def fit_language_model(
@@ -144,7 +160,7 @@ def fit_language_model(
     mass = tokens + SMOOTHING * np.where(np.arange(len(tokens)) < _OWN_SYMBOLS, 1, distinct + 1)
 
     frequencies = mass / mass.sum()
-    network = LogBilinear.initial(frequencies, width, np.random.default_rng(0))
+    network = LogBilinear.initial(frequencies, width, np.random.default_rng(0), _HASHED_INPUTS)
     if tokens.any():
         text_share = min(1.0, _WARM_UP_TEXTS / int(tokens[_END_SYMBOL]))
         share = 0.75 * warm_up_windows / (tokens.sum() * text_share)
@@ -154,7 +170,7 @@ def fit_language_model(
             trainer.learn(windows, _WARM_UP_BATCH)
         network = trainer.model
         for _ in range(epochs):
-            network = _train_everywhere(texts, shortlist, network, frequencies)
+            network = _train_everywhere(texts, shortlist, network, frequencies, int(tokens.sum()))
     totals = int(tokens.sum()), int(distinct.sum())
     return LanguageModel(counts, *totals, head, shortlist, mass, network)
 

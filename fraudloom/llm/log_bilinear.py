@@ -4,9 +4,11 @@ See Mnih and Teh, "A fast and simple algorithm for training neural probabilistic
 (2012). The embedding of each context symbol passes through the matrix of its position; the sum is
 the predicted embedding, and a symbol's score is its product with that, plus a bias.
 
-A window is a row of `CONTEXT` symbols followed by the one to predict.
+A window is a row of `CONTEXT` symbols followed by the one to predict. Further layers of `CONTEXT`
+inputs may stand before them; the embeddings of a position are summed over the layers.
 """
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +21,11 @@ _NOISE_TABLE_SIZE = 1 << 16
 _SCORED_AT_ONCE = 512
 
 
+def _summed_by(rows: np.ndarray, columns: Iterable[np.ndarray], size: int) -> np.ndarray:
+    """A matrix of `size` rows, with the values of each column added up in the rows named."""
+    return np.column_stack([np.bincount(rows.ravel(), one.ravel(), size) for one in columns])
+
+
 class LogBilinear(NamedTuple):
     inputs: np.ndarray
     positions: np.ndarray
@@ -27,10 +34,14 @@ class LogBilinear(NamedTuple):
 
     @classmethod
     def initial(
-        cls, frequencies: np.ndarray, width: int, rng: np.random.Generator
+        cls, frequencies: np.ndarray, width: int, rng: np.random.Generator, extra_inputs: int = 0
     ) -> "LogBilinear":
-        """A model that predicts little more than the symbols' frequencies."""
+        """A model that predicts little more than the symbols' frequencies.
+
+        The `extra_inputs` are numbered after the symbols, start at zero and are never predicted.
+        """
         inputs, outputs = rng.normal(0, 0.05, (2, len(frequencies), width))
+        inputs = np.vstack([inputs, np.zeros((extra_inputs, width))])
         positions = np.tile(np.eye(width), (CONTEXT, 1, 1))
         parts = inputs, positions, outputs, np.log(frequencies)
         return cls(*(part.astype(np.float32) for part in parts))
@@ -50,11 +61,12 @@ class LogBilinear(NamedTuple):
         found = np.empty(len(windows))
         for start in range(0, len(windows), _SCORED_AT_ONCE):
             block = windows[start : start + _SCORED_AT_ONCE]
-            predicted = sum(placed[at].take(block[:, at], axis=0) for at in range(CONTEXT))
+            context = enumerate(block[:, :-1].T)
+            predicted = sum(placed[at % CONTEXT].take(column, axis=0) for at, column in context)
             scores = predicted @ self.outputs.T
             scores += self.bias
             scores -= scores.max()
-            chosen = scores[np.arange(len(block)), block[:, CONTEXT]]
+            chosen = scores[np.arange(len(block)), block[:, -1]]
             found[start : start + len(block)] = chosen - np.log(np.exp(scores, out=scores) @ ones)
         return found
 
@@ -63,29 +75,30 @@ class LogBilinear(NamedTuple):
     ) -> "LogBilinear":
         """Of the mean loss at telling each window's last symbol from its column of noise symbols.
 
-        `expected` is the log of how often each symbol is expected in such a column. A score is a
-        sum over pairs of a context symbol and a candidate, so the errors of a large batch are
-        tallied per pair and carried back by a few dense products.
+        `expected` is the log of how often each symbol is expected in such a column.
         """
-        size = len(self.bias)
-        placed = self.inputs @ self.positions
-        candidates = np.vstack([windows[:, CONTEXT], noise]).astype(np.intp)
-        pairs = [windows[:, at].astype(np.intp) * size + candidates for at in range(CONTEXT)]
-        log_odds = (self.bias - expected).take(candidates)
-        for at in range(CONTEXT):
-            log_odds += (placed[at] @ self.outputs.T).take(pairs[at])
+        size, width = self.outputs.shape
+        context = np.ascontiguousarray(windows[:, :-1].T, np.intp)
+        context = context.reshape(-1, CONTEXT, len(windows))
+        candidates = np.vstack([windows[:, -1], noise]).astype(np.intp)
+        embedded = sum(self.inputs.take(layer, axis=0) for layer in context)
+        predicted = (embedded @ self.positions).sum(axis=0)
+        offered = self.outputs.take(candidates, axis=0)
+        log_odds = np.einsum("cnw,nw->cn", offered, predicted)
+        log_odds += (self.bias - expected).take(candidates)
         errors = 0.5 + 0.5 * np.tanh(0.5 * log_odds)
         errors[0] -= 1
-        errors = errors.ravel().astype(np.float64) / len(windows)
-        tallies = [np.bincount(pair.ravel(), errors, size * size) for pair in pairs]
-        by_pair = np.array(tallies, self.bias.dtype).reshape(CONTEXT, size, size)
-        by_placed = by_pair @ self.outputs
-        return LogBilinear(
-            (by_placed @ self.positions.mT).sum(axis=0),
-            self.inputs.T @ by_placed,
-            (by_pair.mT @ placed).sum(axis=0),
-            np.bincount(candidates.ravel(), errors, size),
+        errors /= len(windows)
+        by_predicted = np.einsum("cn,cnw->nw", errors, offered)
+        by_embedded = (self.positions[:, at] @ by_predicted.T for at in range(width))
+        by_context = (np.broadcast_to(column, context.shape) for column in by_embedded)
+        parts = (
+            _summed_by(context, by_context, len(self.inputs)),
+            embedded.mT @ by_predicted,
+            _summed_by(candidates, (errors * column for column in predicted.T.copy()), size),
+            np.bincount(candidates.ravel(), errors.ravel(), size),
         )
+        return LogBilinear(*(part.astype(self.bias.dtype) for part in parts))
 
 
 class Trainer:

@@ -85,6 +85,16 @@ def test_model_learns_word_order_which_counts_cannot_see(spark):
     assert found[0] < 2 and found[1] > 12
 
 
+def test_rarer_words_with_one_ending_are_told_apart_as_context(spark):
+    common = " ".join(f"w{n}" for n in range(200))
+    training = [common] * 750 + ["walking w1", "talking w2"] * 600
+    model = fit_language_model(documents(spark, numbered(*training)))
+    assert not {"walking", "talking"} & set(model.shortlist.to_pylist())
+    asked = numbered("walking w1", "talking w1", "talking w2", "walking w2")
+    found = by_key(score_documents(documents(spark, asked), model), "doc_id", "score")
+    assert found[0] > found[1] + 0.3 and found[2] > found[3] + 0.3
+
+
 def test_empty_table_teaches_nothing_and_has_no_scores(spark):
     empty = documents(spark, [])
     model = fit_language_model(empty)
