@@ -67,18 +67,23 @@ class CharacterModel(NamedTuple):
         return model
 
     @classmethod
-    def pruned(cls, kept: dict[int, tuple[np.ndarray, np.ndarray]]) -> "CharacterModel":
-        """From some n-grams of each order and their discounted probabilities in the whole model.
-
-        A context has left over whatever its kept n-grams do not take, so no mass is lost.
-        """
+    def of_contexts(cls, kept: dict[int, tuple[np.ndarray, ...]]) -> "CharacterModel":
+        """From all n-grams of some contexts, by order, with their weights in the whole model."""
         model = cls({}, {})
-        for order, (ngrams, discounted) in kept.items():
-            contexts, context = np.unique(_contexts(ngrams, order), return_inverse=True)
+        for order, (ngrams, discounted, left_over) in kept.items():
+            contexts, first = np.unique(_contexts(ngrams, order), return_index=True)
             model.discounted[order] = HashArray.of(ngrams, discounted)
-            model.left_over[order] = HashArray.of(contexts, 1 - np.bincount(context, discounted))
+            model.left_over[order] = HashArray.of(contexts, left_over[first])
         return model
 
+    def has_contexts(self, ngrams: np.ndarray) -> np.ndarray:
+        """Whether the model holds each n-gram's context, with a row per order."""
+        found = []
+        for order in range(1, ORDER + 1):
+            endings = ngrams >> CHARACTER_BITS * (ORDER - order)
+            found.append(self.left_over[order].get(_contexts(endings, order), -1.0) >= 0)
+        return np.array(found)
+
     def bits(self, ngrams: np.ndarray) -> np.ndarray:
         """The surprise at the last character of each n-gram, given those before it."""
         probability = np.full(len(ngrams), 2.0**-CHARACTER_BITS)

@@ -9,7 +9,7 @@ from fraudloom.llm.kneser_ney import CharacterModel
 from fraudloom.llm.language import fit_language_models, identify_languages
 from fraudloom.llm.queries import document_languages
 from tests.llm.support import documents, numbered, odd_rows, prose, read_rows
-from tests.support import by_key, rows_of
+from tests.support import assert_same_rows, by_key, rows_of
 
 ALPHABETS = {"aa": "aeioklmn", "bb": "aeiorstü"}
 
@@ -68,6 +68,24 @@ def test_pruned_model_is_smoothed_by_all_counts_and_sums_to_one(spark):
         assert (2 ** -pruned.bits(every_ending)).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_verdicts_do_not_depend_on_how_many_ngrams_are_sent_to_tasks(spark):
+    rows = [
+        {"doc_id": n, "text": prose(n, 40, letters + "\ud55c"), "lang": lang}
+        for lang, letters in ALPHABETS.items()
+        for n in range(60)
+    ]
+    asked = documents(spark, rows + odd_rows() + numbered(prose(7, 50, "qwxyzа"), start=100))
+    whole, stored = (
+        fit_language_models(documents(spark, rows), rejection_rate=0.25, max_ngrams=size)
+        for size in (1_000_000, 1500)
+    )
+    assert len(stored.models["aa"].discounted[4].hashes) < 1500
+    assert len(whole.models["aa"].discounted[4].hashes) > 1500
+    assert whole.limits and stored.limits == pytest.approx(whole.limits, rel=1e-12)
+    expected = rows_of(identify_languages(asked, whole))
+    assert_same_rows(rows_of(identify_languages(asked, stored)), expected)
+
+
 def test_known_languages_are_named_and_a_foreign_one_is_rejected(spark, learned):
     assert learned.models.keys() == learned.limits.keys() == ALPHABETS.keys()
     texts = [prose(999, 400, letters) for letters in (*ALPHABETS.values(), "qwxyzаб")]
