@@ -51,10 +51,11 @@ def model_inputs() -> dict[str, Column]:
     }
 
 
-def input_rows(tables: Sources) -> DataFrame:
-    """`txn_id`, `txn_time` and the model's inputs for each payment."""
-    features = with_merchant_risk(observed_features(tables), tables.merchants, tables.transactions)
-    return features.select("txn_id", "txn_time", *named(model_inputs()))
+def input_rows(tables: Sources, observed: DataFrame | None = None, *keep: str) -> DataFrame:
+    """`txn_id`, `txn_time` and the model's inputs for each payment, or for those `observed`."""
+    observed = observed_features(tables) if observed is None else observed
+    features = with_merchant_risk(observed, tables.merchants, tables.transactions)
+    return features.select("txn_id", "txn_time", *named(model_inputs()), *keep)
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,8 @@ class Examples:
     def of(cls, tables: Tables, held_out_days: int = HELD_OUT_DAYS) -> "Examples":
         last_date = tables.transactions.where(is_placed()).agg(utc_date(F.max("txn_time")))
         is_recent = F.datediff(last_date.scalar(), utc_date("txn_time")) < held_out_days
-        labelled = with_fraud(input_rows(tables), tables.reports)
+        observed = with_fraud(observed_features(tables), tables.reports)
+        labelled = input_rows(tables, observed, "is_fraud")
         rows = materialize(labelled.withColumn("is_held_out", is_recent))
         return cls(rows.where("NOT is_held_out"), rows.where("is_held_out"))
 

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudloom.operators.joins import matched, unseen
+from fraudloom.plans.context import with_devices
 from fraudloom.plans.ingestion.lake import Lake
-from fraudloom.plans.ingestion.loading import load_deliveries
+from fraudloom.plans.ingestion.loading import StoredSources, load_deliveries
 from fraudloom.plans.modelling.classifier import (
     input_rows,
     load_model,
     train_fraud_model,
     with_fraud_score,
 )
+from fraudloom.plans.modelling.features import behaviour_features, card_histories
 from fraudloom.sources.commits import CommitTable
 from fraudloom.sources.datasets import CUSTOMERS, DEVICES, MERCHANTS, TRANSACTIONS
 from fraudloom.sources.filesystem import child
@@ -27,6 +29,15 @@ _SCORES = {
 }
 
 
+def landed_inputs(due: DataFrame, stored: StoredSources) -> DataFrame:
+    """The inputs of some landed payments; older payments are left behind before any join."""
+    histories = card_histories(stored.transactions, due, "load_date")
+    landed = behaviour_features(histories, stored.profiles, "load_date").dropna(subset="load_date")
+    sessions = matched(stored.sessions, due, "txn_id")
+    observed = with_devices(landed.join(due.select("txn_id"), "txn_id"), sessions)
+    return input_rows(stored._replace(transactions=histories), observed, "card_id")
+
+
 def score_with_saved_model(
     spark: SparkSession,
     data_dir: str,
@@ -49,9 +60,5 @@ def score_with_saved_model(
         stored = load_deliveries(Lake.at(spark, lake_dir), tables, datasets)
         landed = stored.transactions.dropna(subset="load_date").select("txn_id", "card_id")
         due = materialize(unseen(landed, scores.read(), "txn_id"))
-        concerned = stored._replace(
-            transactions=materialize(matched(stored.transactions, due, "card_id")),
-            sessions=matched(stored.sessions, due, "txn_id"),
-        )
-        scores.commit(with_fraud_score(input_rows(concerned).join(due, "txn_id"), model))
+        scores.commit(with_fraud_score(landed_inputs(due, stored), model))
     return scores.read()
