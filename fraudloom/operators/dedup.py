@@ -70,7 +70,7 @@ def distinct_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         values = part.select(*keys, F.posexplode(F.array(*columns)).alias("_place", "_value"))
         return values.distinct().groupBy(*keys).agg(*counts)
 
-    return within_keys(rows, keys, count)
+    return within_keys(rows, keys, count, fan_out=len(columns))
 
 
 def require_unique(rows: DataFrame, key: str) -> None:

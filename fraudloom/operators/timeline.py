@@ -14,13 +14,13 @@ whole frame again for every row, which is quadratic for a busy key.
 import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fraudloom.functions.logic import ColumnOrName, as_column, named
-from fraudloom.operators.skew import shuffle_tasks, within_keys
+from fraudloom.operators.skew import shuffle_tasks, tasks_for, within_keys
 from fraudloom.sources.scratch import materialize
 
 
@@ -155,11 +155,18 @@ class Timeline:
         return rows.sortWithinPartitions(*self.keys, *self.order).withColumns(totals)
 
 
+@dataclass(frozen=True)
 class SlicedTimeline(Timeline):
-    """A timeline whose keys are spread evenly over all tasks, however large each one is."""
+    """A timeline whose keys are spread evenly over all tasks, however large each one is.
+
+    `row_count` is an estimate, by which the number of slices grows.
+    """
+
+    row_count: float
 
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
-        tasks = shuffle_tasks(rows.sparkSession)
+        spark = rows.sparkSession
+        tasks = max(shuffle_tasks(spark), tasks_for(spark, self.row_count))
         slices = (
             rows.repartitionByRange(tasks, *self.keys, *self.order)
             .withColumn("_slice", F.spark_partition_id())
@@ -228,7 +235,9 @@ class SlicedTimeline(Timeline):
         every_event = F.array(event(0, True), *[event(delay, False) for delay in delays])
         events = rows.select(*self.keys, *ties, F.inline(every_event))
         totals = {name: sum_before(f"_change_{name}") for name in sums}
-        summed = replace(self, order=(time, "_is_row", *ties)).scan(events, **totals)
+        event_count = self.row_count * (1 + len(delays))
+        in_effect = replace(self, order=(time, "_is_row", *ties), row_count=event_count)
+        summed = in_effect.scan(events, **totals)
         return summed.where("_is_row").select(*rows.columns, *sums)
 
 
@@ -243,10 +252,16 @@ def along_timelines(
 
     `order` must tell the rows of a key apart, exact copies aside, which `drop_copies` removes.
     """
+    layout = ("_hash", *keys), tuple(order)
 
-    def apply(kind: type[Timeline], part: DataFrame) -> DataFrame:
+    def apply(timeline: Timeline, part: DataFrame) -> DataFrame:
         # Ids share their first bytes, which are all that Spark's fast sort path looks at.
         hashed = (part.distinct() if drop_copies else part).withColumn("_hash", F.xxhash64(*keys))
-        return compute(kind(("_hash", *keys), tuple(order)), hashed).drop("_hash")
+        return compute(timeline, hashed).drop("_hash")
 
-    return within_keys(rows, keys, partial(apply, Timeline), partial(apply, SlicedTimeline))
+    return within_keys(
+        rows,
+        keys,
+        lambda ordinary: apply(Timeline(*layout), ordinary),
+        lambda hot, row_count: apply(SlicedTimeline(*layout, row_count), hot),
+    )
