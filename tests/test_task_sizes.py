@@ -15,6 +15,7 @@ PAYMENTS, TASK_ROWS = 240, 20
 QUERIES_PER_CARD = [
     "merchant_diversity",
     "rolling_velocity",
+    "account_compromise_signals",
 ]
 
 
