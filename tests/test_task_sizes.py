@@ -17,6 +17,7 @@ QUERIES_PER_CARD = [
     "rolling_velocity",
     "account_compromise_signals",
     "build_customer_baselines",
+    "transaction_gaps",
 ]
 
 
