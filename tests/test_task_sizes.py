@@ -18,6 +18,7 @@ QUERIES_PER_CARD = [
     "account_compromise_signals",
     "build_customer_baselines",
     "transaction_gaps",
+    "score_transactions_batch",
 ]
 
 
