@@ -50,16 +50,25 @@ def _inputs() -> dict[str, Column]:
     return {name: value for name, value in inputs.items() if name not in _BATCH_ONLY_INPUTS}
 
 
-def _input_rows(payments: DataFrame, merchants: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The inputs of payments that have their card's features and `txn_count_10m`."""
+def _against_card() -> dict[str, Column]:
+    """How a payment compares with its card's features, which then need not travel with it."""
     is_known = F.col("prior_amounts") >= MIN_PRIOR_AMOUNTS
-    derived = {
+    return {
         **stated_features(),
         "prior_count": F.col("prior_amounts"),
         "amount_ratio": F.when(is_known, ratio("amount", "prior_avg")),
     }
-    described = with_merchant_risk(with_devices(payments, sessions), merchants).withColumns(derived)
-    return described.select("txn_id", "card_id", *named(_inputs()))
+
+
+def _input_rows(
+    payments: DataFrame, merchants: DataFrame, sessions: DataFrame, keys_like: DataFrame, *keep: str
+) -> DataFrame:
+    """The inputs of payments that have their card's features and `txn_count_10m`.
+
+    Hot merchants are looked for in `keys_like`, so that the payments are computed only once.
+    """
+    described = with_merchant_risk(with_devices(payments, sessions), merchants, keys_like)
+    return described.select("txn_id", "card_id", *keep, *named(_inputs()))
 
 
 @dataclass(frozen=True)
@@ -104,9 +113,10 @@ class ServedModel:
             return cards.attach(counted, profiles, "card_id")
 
         columns = ["amount", "merchant_id", "merchant_category", "channel", "is_international"]
-        payments = along_cards(history, columns, as_on_arrival)
-        inputs = _input_rows(payments, tables.merchants, tables.sessions)
-        examples = materialize(with_fraud(inputs, tables.reports))
+        payments = along_cards(history, columns, as_on_arrival).withColumns(_against_card())
+        labelled = with_fraud(payments, tables.reports)
+        inputs = _input_rows(labelled, tables.merchants, tables.sessions, history, "is_fraud")
+        examples = materialize(inputs)
         if model := classifier.fit_model(examples, _inputs()):
             classifier.save_model(self.spark, model, self.path)
 
@@ -149,7 +159,8 @@ def start_model_scoring(job: StreamJob, served: ServedModel, data_dir: str) -> S
             active = with_card_facts(counted, arrivals, served.cards.newest())
             merchants = matched(served.merchants.newest(), arrivals, "merchant_id")
             sessions = matched(Tables(job.spark, data_dir).sessions, arrivals, "txn_id")
-            scores = classifier.with_fraud_score(_input_rows(active, merchants, sessions), model)
+            inputs = _input_rows(active.withColumns(_against_card()), merchants, sessions, arrivals)
+            scores = classifier.with_fraud_score(inputs, model)
         records = scores.withColumns(record_columns("card_id", list(MODEL_MESSAGE)))
         model_scores(job).commit(records, number)
 
