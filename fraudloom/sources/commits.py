@@ -113,10 +113,15 @@ class CommitTable:
             rows = rows.join(changed, list(keys), "left_anti").unionByName(changed)
         return rows.select(*self.schema)
 
-    def stream(self) -> DataFrame:
-        """The commits as a stream; a micro-batch takes whole commits and never sees a snapshot."""
+    def stream(self, batch_bytes: int | None = None) -> DataFrame:
+        """The commits as a stream; a micro-batch takes whole commits and never sees a snapshot.
+
+        With `batch_bytes` it takes whole files up to that size instead, and may divide a commit.
+        """
         Folder(self.spark, self.path).create()
         reader = self.spark.readStream.schema(ddl(self.schema))
+        if batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", batch_bytes)
         return reader.option("recursiveFileLookup", True).parquet(self.path)
 
     def compact(self, keys: Sequence[str] = (), file_bytes: int = COMPACTED_FILE_BYTES) -> None:

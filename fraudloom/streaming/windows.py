@@ -23,7 +23,7 @@ from fraudloom.sources.commits import CommitTable
 from fraudloom.sources.tables import Tables
 from fraudloom.streaming.ingest import start_dropping_copies
 from fraudloom.streaming.job import StreamJob
-from fraudloom.streaming.replay import replay_transactions
+from fraudloom.streaming.replay import replay_transactions, wave_bytes
 
 SLIDE_SECONDS = 120
 CARD_WINDOWS = {
@@ -204,23 +204,30 @@ def closed_bursts(job: StreamJob) -> DataFrame:
 
 
 def _replayed(
-    spark: SparkSession, data_dir: str, start: Callable[[StreamJob, DataFrame], StreamingQuery]
+    spark: SparkSession,
+    data_dir: str,
+    start: Callable[[StreamJob, DataFrame], StreamingQuery],
+    batch_bytes: int | None = None,
 ) -> StreamJob:
+    """Run a stage over all stored payments, in batches of whole files up to `batch_bytes`.
+
+    State is on disk, but a task holds all groups of its share of a batch in memory.
+    """
     job = StreamJob.in_scratch(spark)
     payments = job.table("payments", _PAYMENT)
-    start_dropping_copies(job, replay_transactions(Tables(spark, data_dir)), payments)
-    start(job, payments.stream())
+    start_dropping_copies(job, replay_transactions(Tables(spark, data_dir), batch_bytes), payments)
+    start(job, payments.stream(batch_bytes))
     return job
 
 
 def stream_tumbling_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored transactions into 10-minute windows per card, marking the attacks."""
-    return tumbling_velocity(_replayed(spark, data_dir, start_tumbling_velocity))
+    return tumbling_velocity(_replayed(spark, data_dir, start_tumbling_velocity, wave_bytes(spark)))
 
 
 def stream_sliding_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Velocity alerts on overlapping windows, which also catch a burst across a window's edge."""
-    return sliding_alerts(_replayed(spark, data_dir, start_sliding_velocity))
+    return sliding_alerts(_replayed(spark, data_dir, start_sliding_velocity, wave_bytes(spark)))
 
 
 def stream_session_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
