@@ -19,6 +19,7 @@ QUERIES_PER_CARD = [
     "build_customer_baselines",
     "transaction_gaps",
     "score_transactions_batch",
+    "amount_deviation",
 ]
 
 
