@@ -20,6 +20,7 @@ QUERIES_PER_CARD = [
     "transaction_gaps",
     "score_transactions_batch",
     "amount_deviation",
+    "velocity_pairs",
 ]
 
 
