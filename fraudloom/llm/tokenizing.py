@@ -1,8 +1,8 @@
 """Token ids of texts, by a file of the `tokenizers` library."""
 
 from functools import cache
-from itertools import pairwise
-from string import ascii_lowercase, ascii_uppercase
+from itertools import filterfalse, pairwise
+from string import ascii_lowercase, ascii_uppercase, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,6 @@ ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 800_000
 _WORDS_PER_CALL = 500
-_CLOSING_MARKS = ".,;:!?"
 
 
 class TextEncoder:
@@ -45,9 +44,8 @@ class TextEncoder:
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
         words = Words.of(texts)
-        distinct = values(words.distinct).tolist()
-        self._learn([word for word in distinct if word not in self._known])
-        ids = pa.array([self._known[word] for word in distinct], pa.binary()).take(words.codes)
+        stems, endings = map(self._look_up, self._parted(words.distinct))
+        ids = pc.binary_join_element_wise(stems, endings, b"").take(words.codes)
         return pc.binary_join(lists(ids, words.per_text), b"").to_pylist()
 
     def _ids(self, text: str) -> np.ndarray:
@@ -59,24 +57,38 @@ class TextEncoder:
 
     def _probe_marks(self, letter: str) -> bool:
         """Whether closing punctuation after this letter is encoded apart from it."""
-        endings = [f"{mark}." for mark in _CLOSING_MARKS]
-        return all(self._encodes_like(letter + ending, letter, ending) for ending in endings)
+        joined, apart = (
+            " ".join(f"{letter}{gap}{mark}." for mark in punctuation) for gap in ("", " ")
+        )
+        return self._encodes_like(joined, apart)
+
+    def _parted(self, words: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """Each word as two parts that give its ids: letters and marks, or itself and nothing."""
+        stems = pc.ascii_rtrim(words, punctuation)
+        last = pc.if_else(pc.utf8_is_alpha(stems), pc.utf8_slice_codeunits(stems, -1), None)
+        parting = list(filter(self._parts_from_marks, last.unique().drop_null().to_pylist()))
+        is_parted = pc.is_in(last, pa.array(parting, pa.string()))
+        if self._ignores_case:
+            stems = pc.if_else(pc.string_is_ascii(stems), pc.ascii_lower(stems), stems)
+        is_marked = pc.and_(is_parted, pc.less(pc.binary_length(stems), pc.binary_length(words)))
+        marks = pc.replace_substring_regex(words.filter(is_marked), "^[^[:punct:]]+", "")
+        endings = pc.replace_with_mask(pa.repeat("", len(words)), is_marked, marks)
+        return pc.if_else(is_parted, stems, words), endings
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each word; only those that are not remembered go to the tokenizer."""
+        encoded = words.dictionary_encode()
+        ids = pa.array(list(map(self._known.get, values(encoded.dictionary))), pa.binary())
+        new = values(encoded.dictionary.filter(ids.is_null())).tolist()
+        self._learn(new)
+        learned = pa.array(list(map(self._known.get, new)), pa.binary())
+        return pc.replace_with_mask(ids, ids.is_null(), learned).take(encoded.indices)
 
     def _learn(self, words: list[str]) -> None:
-        known, spellings = self._known, []
-        for word in words:
-            stem = word.rstrip(_CLOSING_MARKS)
-            if stem.isalpha() and self._parts_from_marks(stem[-1]):
-                letters = stem.lower() if self._ignores_case and stem.isascii() else stem
-                spellings += word, letters, word[len(stem) :]
-            else:
-                known[word] = self._ids(word).tobytes()
-        whole, stems, endings = (spellings[part::3] for part in range(3))
-        unknown = list({stem for stem in stems if stem not in known})
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            self._learn_letters(unknown[start : start + _WORDS_PER_CALL])
-        known.update((ending, self._ids(ending).tobytes()) for ending in set(endings))
-        known.update(zip(whole, [known[stem] + known[end] for stem, end in zip(stems, endings)]))
+        letters, others = list(filter(str.isalpha, words)), list(filterfalse(str.isalpha, words))
+        for start in range(0, len(letters), _WORDS_PER_CALL):
+            self._learn_letters(letters[start : start + _WORDS_PER_CALL])
+        self._known.update((word, self._ids(word).tobytes()) for word in others)
 
     def _learn_letters(self, words: list[str]) -> None:
         """Encode words of letters in one call, and part them at the tokens that end a word."""

@@ -5,6 +5,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -83,6 +84,19 @@ def test_remembered_words_give_the_ids_of_the_whole_text():
         assert encoder.encode(pa.array(texts)) == expected
 
 
+def test_words_that_end_in_any_mark_are_encoded_in_bulk(monkeypatch):
+    definition = Path(default_tokenizer_file()).read_text(encoding="utf-8")
+    tokenizer, encoder = Tokenizer.from_str(definition), TextEncoder(definition)
+    ids, calls = encoder._ids, []
+    monkeypatch.setattr(encoder, "_ids", lambda text: calls.append(text) or ids(text))
+    # Made-up words, garbled on purpose.
+    text = " ".join(f"W{'o' * n}rd{mark * 2}" for n in range(30) for mark in punctuation)
+    for texts in ([text, "", None], [" "], ["123"]):
+        expected = [plain_ids(tokenizer, one)[:-1].tobytes() for one in texts]
+        assert encoder.encode(pa.array(texts)) == expected
+    assert len(calls) < 2 * len(punctuation)
+
+
 def test_empty_table_has_no_sequences(spark):
     assert rows_of(pack_documents(documents(spark, []), default_tokenizer_file())) == []
 
