@@ -8,7 +8,8 @@ A window is a row of `CONTEXT` symbols followed by the one to predict. Further l
 inputs may stand before them; the embeddings of a position are summed over the layers.
 """
 
-from collections.abc import Iterable
+import operator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -18,12 +19,34 @@ CONTEXT = 3
 _NOISE_SAMPLES = 4
 _NOISE_TABLE_SIZE = 1 << 16
 # The scores of so many windows against all symbols stay within a core's cache.
-_SCORED_AT_ONCE = 512
+_SCORED_AT_ONCE = 128
+_PREDICTED_AT_ONCE = 4096
 
 
-def _summed_by(rows: np.ndarray, columns: Iterable[np.ndarray], size: int) -> np.ndarray:
-    """A matrix of `size` rows, with the values of each column added up in the rows named."""
-    return np.column_stack([np.bincount(rows.ravel(), one.ravel(), size) for one in columns])
+def _add_to_rows(sums: np.ndarray, rows: np.ndarray, terms: np.ndarray) -> None:
+    """Add each row of terms to the row of sums named for it.
+
+    Numpy scatters quickly along one axis only, and a complex number moves two columns at once.
+    """
+    if sums.shape[1] % 2 == 0:
+        pair = np.result_type(sums.dtype, np.complex64)
+        sums, terms = sums.view(pair), np.ascontiguousarray(terms, sums.dtype).view(pair)
+    for column, own in zip(sums.T, terms.T):
+        np.add.at(column, rows, own)
+
+
+def _log_sum_exp(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """Per row, the log of the summed exponentials of its product with the matrix."""
+    sums, ones = np.empty(len(rows), rows.dtype), np.ones(matrix.shape[1], rows.dtype)
+    room = np.empty((_SCORED_AT_ONCE, matrix.shape[1]), rows.dtype)
+    with np.errstate(over="ignore", invalid="ignore"):
+        for start in range(0, len(rows), _SCORED_AT_ONCE):
+            block = rows[start : start + _SCORED_AT_ONCE]
+            scores = np.matmul(block, matrix, out=room[: len(block)])
+            sums[start : start + len(block)] = np.exp(scores, out=scores) @ ones
+    logs, overflowed = np.log(sums), ~np.isfinite(sums)
+    logs[overflowed] = np.logaddexp.reduce(rows[overflowed] @ matrix, axis=1)
+    return logs
 
 
 class LogBilinear(NamedTuple):
@@ -57,17 +80,16 @@ class LogBilinear(NamedTuple):
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The natural log probability of each window's last symbol, normalised over all symbols."""
         placed = self.inputs @ self.positions
-        ones = np.ones(len(self.bias), np.float32)
+        # With two more terms, one product adds the bias and takes away the chosen symbol's score.
+        extended = np.vstack([self.outputs.T, self.bias, np.ones_like(self.bias)]).copy()
         found = np.empty(len(windows))
-        for start in range(0, len(windows), _SCORED_AT_ONCE):
-            block = windows[start : start + _SCORED_AT_ONCE]
-            context = enumerate(block[:, :-1].T)
-            predicted = sum(placed[at % CONTEXT].take(column, axis=0) for at, column in context)
-            scores = predicted @ self.outputs.T
-            scores += self.bias
-            scores -= scores.max()
-            chosen = scores[np.arange(len(block)), block[:, -1]]
-            found[start : start + len(block)] = chosen - np.log(np.exp(scores, out=scores) @ ones)
+        for start in range(0, len(windows), _PREDICTED_AT_ONCE):
+            *context, last = windows[start : start + _PREDICTED_AT_ONCE].T
+            parts = (placed[at % CONTEXT].take(column, axis=0) for at, column in enumerate(context))
+            predicted = reduce(operator.iadd, parts)
+            chosen = np.einsum("nw,nw->n", predicted, self.outputs.take(last, axis=0))
+            rows = np.column_stack([predicted, np.ones_like(chosen), -chosen - self.bias[last]])
+            found[start : start + len(last)] = -_log_sum_exp(rows, extended).clip(min=0)
         return found
 
     def gradient(
@@ -81,7 +103,7 @@ class LogBilinear(NamedTuple):
         context = np.ascontiguousarray(windows[:, :-1].T, np.intp)
         context = context.reshape(-1, CONTEXT, len(windows))
         candidates = np.vstack([windows[:, -1], noise]).astype(np.intp)
-        embedded = sum(self.inputs.take(layer, axis=0) for layer in context)
+        embedded = reduce(operator.iadd, (self.inputs.take(layer, axis=0) for layer in context))
         predicted = (embedded @ self.positions).sum(axis=0)
         offered = self.outputs.take(candidates, axis=0)
         log_odds = np.einsum("cnw,nw->cn", offered, predicted)
@@ -90,15 +112,14 @@ class LogBilinear(NamedTuple):
         errors[0] -= 1
         errors /= len(windows)
         by_predicted = np.einsum("cn,cnw->nw", errors, offered)
-        by_embedded = (self.positions[:, at] @ by_predicted.T for at in range(width))
-        by_context = (np.broadcast_to(column, context.shape) for column in by_embedded)
-        parts = (
-            _summed_by(context, by_context, len(self.inputs)),
-            embedded.mT @ by_predicted,
-            _summed_by(candidates, (errors * column for column in predicted.T.copy()), size),
-            np.bincount(candidates.ravel(), errors.ravel(), size),
-        )
-        return LogBilinear(*(part.astype(self.bias.dtype) for part in parts))
+        by_embedded = (by_predicted @ self.positions.mT.copy()).reshape(-1, width)
+        by_inputs, by_outputs = np.zeros_like(self.inputs), np.zeros_like(self.outputs)
+        for layer in context:
+            _add_to_rows(by_inputs, layer.ravel(), by_embedded)
+        for symbols, error in zip(candidates, errors):
+            _add_to_rows(by_outputs, symbols, np.einsum("n,nw->nw", error, predicted))
+        by_bias = np.bincount(candidates.ravel(), errors.ravel(), size).astype(self.bias.dtype)
+        return LogBilinear(by_inputs, embedded.mT @ by_predicted, by_outputs, by_bias)
 
 
 class Trainer:
@@ -111,7 +132,8 @@ class Trainer:
         self._noise = np.repeat(np.arange(len(slots)), slots)
         self._expected = np.log(_NOISE_SAMPLES * slots / slots.sum()).astype(np.float32)
         self._rng = np.random.default_rng(seed)
-        self._rate, self._steps, self._mean, self._square = rate, 0, 0.0, 0.0
+        self._rate, self._steps = rate, 0
+        self._mean, self._square, self._room = (np.zeros_like(self._parameters) for _ in range(3))
 
     def learn(self, windows: np.ndarray, batch_size: int) -> None:
         """Go through the windows once, in random order."""
@@ -124,7 +146,15 @@ class Trainer:
         noise = self._rng.choice(self._noise, (_NOISE_SAMPLES, len(windows)))
         gradient = self.model.gradient(windows, noise, self._expected).flat()
         self._steps += 1
-        self._mean = 0.9 * self._mean + 0.1 * gradient
-        self._square = 0.99 * self._square + 0.01 * gradient**2
-        spread = np.sqrt(self._square / (1 - 0.99**self._steps)) + 1e-4
-        self._parameters -= self._rate * self._mean / (1 - 0.9**self._steps) / spread
+        # In place, since a new array of all parameters costs more than the arithmetic on it.
+        mean, square, room = self._mean, self._square, self._room
+        mean *= 0.9
+        mean += np.multiply(gradient, 0.1, out=room)
+        square *= 0.99
+        square += np.multiply(room, room, out=room)
+        correction = (1 - 0.99**self._steps) ** 0.5
+        np.sqrt(square, out=room)
+        room += 1e-4 * correction
+        np.divide(mean, room, out=room)
+        room *= self._rate * correction / (1 - 0.9**self._steps)
+        self._parameters -= room

@@ -2,13 +2,14 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pytest
 
 from fraudloom.llm.lm_scoring import fit_language_model, score_documents
-from fraudloom.llm.log_bilinear import CONTEXT, LogBilinear
+from fraudloom.llm.log_bilinear import CONTEXT, LogBilinear, Trainer
 from fraudloom.llm.queries import document_likelihoods
 from tests.llm.support import ascii_lower, documents, numbered, odd_rows, read_rows, words_of
 from tests.support import assert_same_rows, by_key, rows_of
@@ -64,6 +65,36 @@ def test_gradient_is_that_of_the_contrastive_loss(network):
     assert network.gradient(windows, noise, expected).flat() == pytest.approx(slopes, abs=1e-6)
 
 
+def test_gradient_of_an_even_width_is_that_of_an_odd_one_with_a_blank_column(network):
+    def widened(model):
+        inputs, positions, outputs, bias = model
+        inputs, outputs = (np.pad(part, [(0, 0), (0, 1)]) for part in (inputs, outputs))
+        return LogBilinear(inputs, np.pad(positions, [(0, 0), (0, 1), (0, 1)]), outputs, bias)
+
+    rng = np.random.default_rng(2)
+    windows = rng.integers(SYMBOLS, size=(20, 2 * CONTEXT + 1))
+    batch = windows, rng.integers(SYMBOLS, size=(4, 20)), np.zeros(SYMBOLS)
+    expected = widened(network.gradient(*batch)).flat()
+    assert widened(network).gradient(*batch).flat() == pytest.approx(expected)
+
+
+def test_very_unlikely_symbol_keeps_its_probability():
+    model = LogBilinear.initial(np.array([1.0, 1e-60]), 2, np.random.default_rng(0))
+    found = model.log_probabilities(np.array([[0, 0, 0, 0], [0, 0, 0, 1]]))
+    assert found == pytest.approx([0, math.log(1e-60)], abs=0.1)
+
+
+def test_training_step_makes_few_copies_of_the_parameters():
+    rng, frequencies = np.random.default_rng(0), np.full(SYMBOLS, 1 / SYMBOLS)
+    model = LogBilinear.initial(frequencies, 16, rng, extra_inputs=30_000)
+    trainer = Trainer(model, frequencies, 0.01, 0)
+    tracemalloc.start()
+    trainer.learn(rng.integers(SYMBOLS, size=(20, CONTEXT + 1)), 20)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 2.5 * model.flat().nbytes
+
+
 def test_counts_of_odd_rows_are_exact_beyond_the_head(spark):
     rows = odd_rows() + numbered("X x X y", "x Y unseen", start=100)
     training = [row for row in rows if row["doc_id"] not in (5, 101)]
