@@ -38,7 +38,7 @@ def compromise_signals(transactions: DataFrame, sessions: DataFrame) -> DataFram
         "unknown_device": holds(~F.col("all_known")),
         "many_logins": holds(F.col("max_login_attempts") >= MANY_LOGINS),
     }
-    marked = with_devices(compared, sessions)
+    marked = with_devices(compared, sessions, transactions.count())
     return marked.select("txn_id", "card_id", *_NOVELTIES, *named(signals))
 
 

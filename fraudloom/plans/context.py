@@ -12,7 +12,7 @@ from fraudloom.functions.codes import lower_code, lower_codes, standardize_codes
 from fraudloom.functions.logic import holds
 from fraudloom.functions.times import parse_utc
 from fraudloom.operators.dedup import drop_copies, first_per_key
-from fraudloom.operators.joins import lookup
+from fraudloom.operators.joins import lookup, sized_join
 from fraudloom.sources.tables import Tables
 
 
@@ -70,15 +70,18 @@ def with_label(rows: DataFrame, reports: DataFrame) -> DataFrame:
     return labelled.withColumn("label", F.coalesce("label", F.lit("unreported")))
 
 
-def with_devices(rows: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Add `any_vpn`, `all_known`, `max_login_attempts` and `session_count` over its sessions."""
+def with_devices(rows: DataFrame, sessions: DataFrame, row_count: float = 0) -> DataFrame:
+    """Add `any_vpn`, `all_known`, `max_login_attempts` and `session_count` over its sessions.
+
+    For rows that are not yet partitioned by `txn_id`, `row_count` is as for `sized_join`.
+    """
     devices = sessions.groupBy("txn_id").agg(
         F.count_distinct("session_id").alias("session_count"),
         F.bool_or("is_vpn").alias("any_vpn"),
         F.bool_and("is_known_device").alias("all_known"),
         F.max("login_attempt_count").alias("max_login_attempts"),
     )
-    return rows.join(devices, "txn_id", "left").fillna({"session_count": 0})
+    return sized_join(rows, devices, "txn_id", "left", row_count).fillna({"session_count": 0})
 
 
 def card_profiles(profiles: DataFrame, *columns: str) -> DataFrame:

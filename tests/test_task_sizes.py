@@ -1,6 +1,7 @@
 """More rows make more tasks rather than larger ones. The payments are made up."""
 
 import uuid
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,10 @@ from pyspark.sql import functions as F
 from fraudloom.catalog import all_queries
 from fraudloom.operators.skew import HOT_ROWS_SETTING, TASK_ROWS_SETTING, hot_key_filter
 from fraudloom.operators.timeline import along_timelines, sum_earlier
-from tests.support import by_key, payment, settings, write_tables
+from fraudloom.plans.behaviour.compromise import compromise_signals
+from fraudloom.plans.context import with_fraud
+from fraudloom.sources.tables import Tables
+from tests.support import by_key, payment, report, settings, write_tables
 
 PAYMENTS, TASK_ROWS = 240, 20
 
@@ -48,6 +52,28 @@ def test_cards_are_dealt_over_as_many_tasks_as_they_fill(spark, tmp_path, most_t
     assert most_tasks() >= PAYMENTS / TASK_ROWS
 
 
+def test_payments_meet_sessions_and_reports_in_tasks_of_bounded_size(spark, tmp_path):
+    numbers = range(PAYMENTS)
+    folder = write_tables(
+        tmp_path,
+        card_transactions=[payment(f"T{n}", n, card=f"C{n % 80}") for n in numbers],
+        device_fingerprints=[
+            {"session_id": f"S{n}", "txn_id": f"T{n}", "is_known_device": False}
+            for n in numbers[::2]
+        ],
+        fraud_reports=[report(f"R{n}", f"T{n}") for n in numbers[::3]],
+    )
+    tables = Tables(spark, folder)
+    as_if_large = {TASK_ROWS_SETTING: TASK_ROWS, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, as_if_large):
+        signals = compromise_signals(tables.transactions, tables.sessions)
+        labelled = with_fraud(signals, tables.reports).withColumn("task", F.spark_partition_id())
+        found = by_key(labelled, "txn_id", "task", "unknown_device", "is_fraud")
+    flags = {txn_id: row[1:] for txn_id, row in found.items()}
+    assert flags == {f"T{n}": (n % 2 == 0, n % 3 == 0) for n in numbers}
+    assert max(Counter(task for task, *_ in found.values()).values()) <= 2 * TASK_ROWS
+
+
 def test_key_that_fills_several_tasks_is_hot_below_an_even_share(spark):
     rows = spark.range(1000).withColumn("key", F.greatest("id", F.lit(99)))
     with settings(spark, {HOT_ROWS_SETTING: 10, TASK_ROWS_SETTING: TASK_ROWS}):
