@@ -1,10 +1,10 @@
 """Band self-join: the pairs of a key's rows that lie close together in time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudloom.functions.times import floor_div
-from fraudloom.operators.skew import shuffle_tasks
+from fraudloom.operators.skew import shuffle_tasks, shuffled, tasks_for
 
 TILE_ROWS = 256
 
@@ -17,26 +17,31 @@ def pairs_within(
     `first` is the earlier by the whole-number time, then by id. Rows only meet the rows of their
     own and of the neighbouring time cell, so the work is proportional to the result and not to
     the square of a key's rows. A crowded cell is divided into tiles that run in different tasks.
+    The rows are counted to size the tasks, so they should be cheap to read.
     """
+    spark, row_count = rows.sparkSession, rows.count()
     cell = floor_div(time, span)
-    tiles = rows.groupBy(key, cell.alias("_cell")).agg(
-        F.ceil(F.count("*") / tile_rows).alias("_tiles")
+    near = rows.select(
+        key,
+        F.posexplode(F.array(cell, cell - 1)).alias("_cells_back", "_cell"),
+        F.struct("*").alias("_row"),
     )
+    is_own = F.col("_cells_back") == 0
+    tiles = F.ceil(F.count_if(is_own).over(Window.partitionBy(key, "_cell")) / tile_rows)
+    cells = shuffled(near, [key, "_cell"], 2 * row_count).withColumn("_tiles", tiles)
     firsts = (
-        rows.select(key, cell.alias("_cell"), F.struct("*").alias("first"))
-        .join(tiles, [key, "_cell"])
-        .withColumn("_tile", F.pmod(F.xxhash64(f"first.{row_id}"), "_tiles"))
+        cells.where(is_own)
+        .withColumn("_tile", F.pmod(F.xxhash64(f"_row.{row_id}"), "_tiles"))
+        .withColumnRenamed("_row", "first")
     )
     seconds = (
-        rows.select(
-            key, F.explode(F.array(cell, cell - 1)).alias("_cell"), F.struct("*").alias("second")
-        )
-        .join(tiles, [key, "_cell"])
+        cells.where(F.col("_tiles") > 0)
         .withColumn("_tile", F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)))
+        .withColumnRenamed("_row", "second")
     )
 
     # The output outweighs the input, so the partitions must not be merged by their input size.
-    tasks = shuffle_tasks(rows.sparkSession)
+    tasks = max(shuffle_tasks(spark), tasks_for(spark, row_count + seconds.count()))
     tile = [key, "_cell", "_tile"]
     met = firsts.repartition(tasks, *tile).join(seconds.repartition(tasks, *tile), tile)
     gap = F.col(f"second.{time}") - F.col(f"first.{time}")
