@@ -31,6 +31,11 @@ def drop_hot_copies(rows: DataFrame, id_column: str) -> DataFrame:
     return rows if is_hot is None else rows.where(~is_hot).union(rows.where(is_hot).distinct())
 
 
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """`distinct` in as many tasks as the rows fill. Much-copied rows collapse before they move."""
+    return within_keys(rows, rows.columns, DataFrame.distinct)
+
+
 def nulls_last(*values: ColumnOrName) -> list[Column]:
     """Ascending sort terms for `first_per_key` under which a null loses to any value."""
     return [term for value in map(as_column, values) for term in (value.isNull(), value)]
@@ -66,11 +71,16 @@ def distinct_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     value, place = F.col("_value"), F.col("_place")
     counts = [F.count(F.when(place == n, value)).alias(name) for n, name in enumerate(columns)]
 
-    def count(part: DataFrame) -> DataFrame:
-        values = part.select(*keys, F.posexplode(F.array(*columns)).alias("_place", "_value"))
-        return values.distinct().groupBy(*keys).agg(*counts)
+    def values(part: DataFrame) -> DataFrame:
+        return part.select(*keys, F.posexplode(F.array(*columns)).alias("_place", "_value"))
 
-    return within_keys(rows, keys, count, fan_out=len(columns))
+    return within_keys(
+        rows,
+        keys,
+        lambda ordinary: values(ordinary).distinct().groupBy(*keys).agg(*counts),
+        lambda hot, _: distinct_rows(values(hot)).groupBy(*keys).agg(*counts),
+        fan_out=len(columns),
+    )
 
 
 def require_unique(rows: DataFrame, key: str) -> None:

@@ -1,4 +1,5 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -41,3 +42,19 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def widest_stage(spark):
+    """A function that gives the number of tasks in the test's widest stage so far."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    tracker = context.statusTracker()
+
+    def widest():
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+        return max(stage.numTasks for stage in stages if stage)
+
+    context.setLocalProperty("spark.jobGroup.id", group)
+    yield widest
+    context.setLocalProperty("spark.jobGroup.id", None)

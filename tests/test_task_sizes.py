@@ -1,6 +1,5 @@
 """More rows make more tasks rather than larger ones. The payments are made up."""
 
-import uuid
 from collections import Counter
 
 import pytest
@@ -29,20 +28,10 @@ QUERIES_PER_CARD = [
 
 
 @pytest.fixture
-def most_tasks(spark):
-    """A function that gives the number of tasks in the test's widest stage so far."""
-    context, group = spark.sparkContext, uuid.uuid4().hex
-    tracker = context.statusTracker()
-
-    def widest():
-        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-        stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
-        return max(stage.numTasks for stage in stages if stage)
-
-    context.setLocalProperty("spark.jobGroup.id", group)
+def most_tasks(spark, widest_stage):
+    """`widest_stage`, with few rows to a task."""
     with settings(spark, {TASK_ROWS_SETTING: TASK_ROWS}):
-        yield widest
-    context.setLocalProperty("spark.jobGroup.id", None)
+        yield widest_stage
 
 
 @pytest.mark.parametrize("name", QUERIES_PER_CARD)
