@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fraudloom.functions.logic import ColumnOrName, as_column, named
+from fraudloom.operators.dedup import distinct_rows
 from fraudloom.operators.skew import shuffle_tasks, tasks_for, within_keys
 from fraudloom.sources.scratch import materialize
 
@@ -256,12 +257,12 @@ def along_timelines(
 
     def apply(timeline: Timeline, part: DataFrame) -> DataFrame:
         # Ids share their first bytes, which are all that Spark's fast sort path looks at.
-        hashed = (part.distinct() if drop_copies else part).withColumn("_hash", F.xxhash64(*keys))
-        return compute(timeline, hashed).drop("_hash")
-
-    return within_keys(
-        rows,
-        keys,
-        lambda ordinary: apply(Timeline(*layout), ordinary),
-        lambda hot, row_count: apply(SlicedTimeline(*layout, row_count), hot),
-    )
+        return compute(timeline, part.withColumn("_hash", F.xxhash64(*keys))).drop("_hash")
+
+    def whole(ordinary: DataFrame) -> DataFrame:
+        return apply(Timeline(*layout), ordinary.distinct() if drop_copies else ordinary)
+
+    def sliced(hot: DataFrame, row_count: float) -> DataFrame:
+        return apply(SlicedTimeline(*layout, row_count), distinct_rows(hot) if drop_copies else hot)
+
+    return within_keys(rows, keys, whole, sliced)

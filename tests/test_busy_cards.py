@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from fraudloom.operators.dedup import distinct_rows
 from fraudloom.operators.skew import HOT_ROWS_SETTING, TASK_ROWS_SETTING
+from fraudloom.plans.behaviour.cards import along_cards
 from fraudloom.plans.behaviour.monthly import merchant_diversity
+from fraudloom.plans.behaviour.velocity import with_rolling_activity
+from fraudloom.sources.tables import Tables
 from tests.support import by_key, payment, settings, write_tables
 
 PAYMENTS, TASK_ROWS = 240, 20
@@ -46,3 +49,14 @@ def test_variety_is_counted_in_as_many_tasks_as_the_card_fills(spark, busy_dir,
     found = by_key(variety, "card_id", "txn_count", "merchant_count", "country_count")
     assert found == {"A": (PAYMENTS, 7, 0)}
     assert widest_stage() >= PAYMENTS / TASK_ROWS
+
+
+def test_rolling_activity_drops_copies_in_tasks_of_bounded_size(spark, busy_dir):
+    activity = along_cards(
+        Tables(spark, busy_dir).transactions,
+        ["amount", "merchant_id"],
+        lambda cards, rows: with_rolling_activity(cards, with_task(rows)),
+    )
+    found = by_key(activity, "txn_id", "txn_count_10m", "merchant_count_24h")
+    assert found == {f"T{n}": (n + 1, min(n + 1, 7)) for n in range(PAYMENTS)}
+    assert largest_task(activity) <= 2 * TASK_ROWS
