@@ -7,7 +7,7 @@ from fraudloom.functions.codes import lower_code
 from fraudloom.functions.logic import ColumnOrName, named
 from fraudloom.functions.money import MONEY_TOTAL, total
 from fraudloom.functions.times import utc_month
-from fraudloom.operators.dedup import distinct_counts
+from fraudloom.operators.dedup import distinct_counts, distinct_rows
 from fraudloom.operators.skew import within_keys
 from fraudloom.plans.behaviour.cards import is_placed
 from fraudloom.sources.tables import Tables
@@ -33,10 +33,15 @@ def trailing_spend(transactions: DataFrame, months: int = TRAILING_MONTHS) -> Da
     }
 
     def add_up(rows: DataFrame) -> DataFrame:
-        card_months = rows.distinct().groupBy("card_id", "month_start")
+        card_months = rows.groupBy("card_id", "month_start")
         return card_months.agg(total("amount").alias("month_spend")).withColumns(trailing)
 
-    spend = within_keys(_by_month(transactions, "txn_id", "amount"), ["card_id"], add_up)
+    spend = within_keys(
+        _by_month(transactions, "txn_id", "amount"),
+        ["card_id"],
+        lambda ordinary: add_up(ordinary.distinct()),
+        lambda hot, _: add_up(distinct_rows(hot)),
+    )
     return spend.withColumn("avg_monthly_spend", F.col("trailing_spend").cast("double") / months)
 
 

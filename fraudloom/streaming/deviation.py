@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fraudloom.functions.codes import is_outside, lower_code
 from fraudloom.functions.logic import ratio
 from fraudloom.functions.times import utc_date
+from fraudloom.operators.dedup import distinct_rows
 from fraudloom.operators.skew import within_keys
 from fraudloom.sources.scratch import materialize
 from fraudloom.sources.tables import Tables
@@ -46,7 +47,7 @@ def spending_habits(transactions: DataFrame) -> DataFrame:
     rows = transactions.dropna(subset="card_id").select("txn_id", "card_id", "amount", category)
     varies = F.min("amount") < F.max("amount")
     return (
-        within_keys(rows, ["card_id"], DataFrame.distinct)
+        within_keys(rows, ["card_id"], DataFrame.distinct, lambda hot, _: distinct_rows(hot))
         .groupBy("card_id")
         .agg(
             F.count("*").alias("baseline_count"),

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from fraudloom.operators.dedup import distinct_rows
 from fraudloom.operators.skew import HOT_ROWS_SETTING, TASK_ROWS_SETTING
+from fraudloom.plans.behaviour.baselines import build_customer_baselines
 from fraudloom.plans.behaviour.cards import along_cards
-from fraudloom.plans.behaviour.monthly import merchant_diversity
+from fraudloom.plans.behaviour.monthly import merchant_diversity, trailing_monthly_spend
 from fraudloom.plans.behaviour.velocity import with_rolling_activity
 from fraudloom.sources.tables import Tables
+from fraudloom.streaming.deviation import spending_habits
 from tests.support import by_key, payment, settings, write_tables
 
 PAYMENTS, TASK_ROWS = 240, 20
@@ -60,3 +62,22 @@ def test_rolling_activity_drops_copies_in_tasks_of_bounded_size(spark, busy_dir)
     found = by_key(activity, "txn_id", "txn_count_10m", "merchant_count_24h")
     assert found == {f"T{n}": (n + 1, min(n + 1, 7)) for n in range(PAYMENTS)}
     assert largest_task(activity) <= 2 * TASK_ROWS
+
+
+def test_baseline_is_learned_in_as_many_tasks_as_the_card_fills(spark, busy_dir, widest_stage):
+    found = by_key(build_customer_baselines(spark, busy_dir), "card_id", "txn_count", "avg_amount")
+    assert found == {"A": (PAYMENTS, (PAYMENTS - 1) / 2)}
+    assert widest_stage() >= PAYMENTS / TASK_ROWS
+
+
+def test_spend_is_added_up_in_as_many_tasks_as_the_card_fills(spark, busy_dir, widest_stage):
+    found = by_key(trailing_monthly_spend(spark, busy_dir), "card_id", "month_spend")
+    assert found == {"A": sum(range(PAYMENTS))}
+    assert widest_stage() >= PAYMENTS / TASK_ROWS
+
+
+def test_habits_are_learned_in_as_many_tasks_as_the_card_fills(spark, busy_dir, widest_stage):
+    habits = spending_habits(Tables(spark, busy_dir).transactions)
+    found = by_key(habits, "card_id", "baseline_count", "mean")
+    assert found == {"A": (PAYMENTS, (PAYMENTS - 1) / 2)}
+    assert widest_stage() >= PAYMENTS / TASK_ROWS
