@@ -10,6 +10,7 @@ from fraudloom.operators.skew import HOT_ROWS_SETTING, TASK_ROWS_SETTING
 from fraudloom.plans.behaviour.baselines import build_customer_baselines
 from fraudloom.plans.behaviour.cards import along_cards
 from fraudloom.plans.behaviour.monthly import merchant_diversity, trailing_monthly_spend
+from fraudloom.plans.behaviour.succession import gaps
 from fraudloom.plans.behaviour.velocity import with_rolling_activity
 from fraudloom.sources.tables import Tables
 from fraudloom.streaming.deviation import spending_habits
@@ -81,3 +82,15 @@ def test_habits_are_learned_in_as_many_tasks_as_the_card_fills(spark, busy_dir,
     found = by_key(habits, "card_id", "baseline_count", "mean")
     assert found == {"A": (PAYMENTS, (PAYMENTS - 1) / 2)}
     assert widest_stage() >= PAYMENTS / TASK_ROWS
+
+
+def test_gaps_drop_copies_in_tasks_of_bounded_size(spark, busy_dir):
+    steps = along_cards(
+        Tables(spark, busy_dir).transactions,
+        ["amount"],
+        lambda cards, rows: cards.derive(with_task(rows), gaps()),
+    )
+    found = by_key(steps, "txn_id", "previous_txn_id", "gap_seconds", "amount_step")
+    later = {f"T{n}": (f"T{n - 1}", 1, 1) for n in range(1, PAYMENTS)}
+    assert found == {"T0": (None, None, None), **later}
+    assert largest_task(steps) <= 2 * TASK_ROWS
