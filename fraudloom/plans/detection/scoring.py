@@ -1,6 +1,6 @@
 """Apply the detection rules to the stored transactions."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +10,7 @@ from fraudloom.functions.codes import upper_code
 from fraudloom.functions.logic import holds, named, names_where
 from fraudloom.functions.rules import RULE_WEIGHTS, is_over_spend, verdict
 from fraudloom.functions.times import utc_date
-from fraudloom.operators.joins import lookup
-from fraudloom.operators.timeline import Timeline, sum_earlier
+from fraudloom.operators.timeline import Timeline, along_timelines, sum_earlier
 from fraudloom.plans.behaviour.cards import along_cards, count_within, is_placed
 from fraudloom.plans.context import card_profiles, with_review_flag
 from fraudloom.sources.tables import Tables, publish
@@ -21,10 +20,14 @@ BLOCKED_COUNTRIES = ("ZZ",)
 STATIC_RULES = ("over_limit", "blocked_country", "location_mismatch")
 
 
-def _unplaced(transactions: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The transactions that `along_cards` leaves out, once each."""
-    left_out = transactions.where(~is_placed())
-    return left_out.select("txn_id", "card_id", "txn_time", *columns).distinct()
+def _unplaced(
+    transactions: DataFrame,
+    columns: Sequence[str],
+    compute: Callable[[Timeline, DataFrame], DataFrame] = lambda _, rows: rows,
+) -> DataFrame:
+    """Run `compute` on the transactions that `along_cards` leaves out, once each."""
+    left_out = transactions.where(~is_placed()).select("txn_id", "card_id", "txn_time", *columns)
+    return along_timelines(left_out, ["card_id"], ["txn_id"], compute, drop_copies=True)
 
 
 def rule_hits(transactions: DataFrame, profiles: DataFrame, *keep: str) -> DataFrame:
@@ -38,6 +41,9 @@ def rule_hits(transactions: DataFrame, profiles: DataFrame, *keep: str) -> DataF
     abroad = holds("is_international")
     spends = card_profiles(profiles, "avg_monthly_spend")
 
+    def with_spend(cards: Timeline, rows: DataFrame) -> DataFrame:
+        return cards.attach(rows, spends, "card_id")
+
     def with_all_rules(cards: Timeline, rows: DataFrame) -> DataFrame:
         counted = cards.timed_sums(
             rows,
@@ -49,9 +55,9 @@ def rule_hits(transactions: DataFrame, profiles: DataFrame, *keep: str) -> DataF
             "velocity": F.col("recent") > VELOCITY_LIMIT,
             "domestic_only": abroad & (F.col("earlier") > 0) & (F.col("earlier_abroad") == 0),
         }
-        return cards.attach(counted.withColumns(hits), spends, "card_id")
+        return with_spend(cards, counted.withColumns(hits))
 
-    unplaced = lookup(_unplaced(transactions, columns), spends, "card_id")
+    unplaced = _unplaced(transactions, columns, with_spend)
     return (
         along_cards(transactions, columns, with_all_rules)
         .unionByName(unplaced, allowMissingColumns=True)

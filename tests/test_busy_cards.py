@@ -12,6 +12,7 @@ from fraudloom.plans.behaviour.cards import along_cards
 from fraudloom.plans.behaviour.monthly import merchant_diversity, trailing_monthly_spend
 from fraudloom.plans.behaviour.succession import gaps
 from fraudloom.plans.behaviour.velocity import with_rolling_activity
+from fraudloom.plans.detection.scoring import batch_scores
 from fraudloom.sources.tables import Tables
 from fraudloom.streaming.deviation import spending_habits
 from tests.support import by_key, payment, settings, write_tables
@@ -94,3 +95,20 @@ def test_gaps_drop_copies_in_tasks_of_bounded_size(spark, busy_dir):
     later = {f"T{n}": (f"T{n - 1}", 1, 1) for n in range(1, PAYMENTS)}
     assert found == {"T0": (None, None, None), **later}
     assert largest_task(steps) <= 2 * TASK_ROWS
+
+
+@pytest.mark.parametrize("cards", [[None], ["C0"], [f"C{n}" for n in range(PAYMENTS)]])
+def test_payments_off_the_timelines_are_scored_in_tasks_of_bounded_size(spark, tmp_path, cards):
+    owners = {f"T{n}": cards[n % len(cards)] for n in range(PAYMENTS)}
+    rows = [payment(txn_id, None, card) for txn_id, card in owners.items()]
+    folder = write_tables(
+        tmp_path,
+        card_transactions=rows + rows[::10],
+        customer_profiles=[{"customer_id": "U", "card_id": "C0", "avg_monthly_spend": 1}],
+    )
+    tables = Tables(spark, folder)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        scores = with_task(batch_scores(tables.transactions, tables.profiles))
+        expected = {txn_id: ["over_spend"] * (card == "C0") for txn_id, card in owners.items()}
+        assert by_key(scores, "txn_id", "triggered_rules") == expected
+        assert largest_task(scores) <= 2 * TASK_ROWS
