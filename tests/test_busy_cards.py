@@ -9,6 +9,7 @@ from fraudloom.operators.dedup import distinct_rows
 from fraudloom.operators.skew import HOT_ROWS_SETTING, TASK_ROWS_SETTING
 from fraudloom.plans.behaviour.baselines import build_customer_baselines
 from fraudloom.plans.behaviour.cards import along_cards
+from fraudloom.plans.behaviour.deviation import amount_habit
 from fraudloom.plans.behaviour.monthly import merchant_diversity, trailing_monthly_spend
 from fraudloom.plans.behaviour.succession import gaps
 from fraudloom.plans.behaviour.velocity import with_rolling_activity
@@ -97,6 +98,17 @@ def test_gaps_drop_copies_in_tasks_of_bounded_size(spark, busy_dir):
     assert largest_task(steps) <= 2 * TASK_ROWS
 
 
+def test_amount_habit_drops_copies_in_tasks_of_bounded_size(spark, busy_dir):
+    habits = along_cards(
+        Tables(spark, busy_dir).transactions,
+        ["amount"],
+        lambda cards, rows: cards.derive(with_task(rows), amount_habit()),
+    )
+    found = by_key(habits, "txn_id", "prior_amounts", "prior_avg")
+    assert found == {f"T{n}": (n, (n - 1) / 2 if n else None) for n in range(PAYMENTS)}
+    assert largest_task(habits) <= 2 * TASK_ROWS
+
+
 @pytest.mark.parametrize("cards", [[None], ["C0"], [f"C{n}" for n in range(PAYMENTS)]])
 def test_payments_off_the_timelines_are_scored_in_tasks_of_bounded_size(spark, tmp_path, cards):
     owners = {f"T{n}": cards[n % len(cards)] for n in range(PAYMENTS)}
