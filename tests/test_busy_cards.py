@@ -34,6 +34,13 @@ def busy_dir(tmp_path):
     return write_tables(tmp_path, card_transactions=rows + rows[::10])
 
 
+@pytest.fixture
+def fleet_dir(tmp_path):
+    """Four cards take turns to pay the amount n at second n; the first 20 are stored twice."""
+    rows = [payment(f"T{n}", n, card=f"C{n % 4}", amount=n) for n in range(PAYMENTS)]
+    return write_tables(tmp_path, card_transactions=rows + rows[:20])
+
+
 def with_task(rows):
     return rows.withColumn("task", F.spark_partition_id())
 
@@ -98,6 +105,19 @@ def test_gaps_drop_copies_in_tasks_of_bounded_size(spark, busy_dir):
     assert largest_task(steps) <= 2 * TASK_ROWS
 
 
+def test_gaps_of_equally_busy_cards_lie_in_tasks_of_bounded_size(spark, fleet_dir):
+    steps = along_cards(
+        Tables(spark, fleet_dir).transactions,
+        ["amount"],
+        lambda cards, rows: cards.derive(with_task(rows), gaps()),
+    )
+    found = by_key(steps, "txn_id", "previous_txn_id", "gap_seconds", "amount_step")
+    first = {f"T{n}": (None, None, None) for n in range(4)}
+    later = {f"T{n}": (f"T{n - 4}", 4, 4) for n in range(4, PAYMENTS)}
+    assert found == first | later
+    assert largest_task(steps) <= 2 * TASK_ROWS
+
+
 def test_amount_habit_drops_copies_in_tasks_of_bounded_size(spark, busy_dir):
     habits = along_cards(
         Tables(spark, busy_dir).transactions,
