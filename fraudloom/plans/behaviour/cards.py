@@ -27,10 +27,17 @@ def along_cards(
     It gets every transaction with a card and a time once, with `txn_id`, `card_id`, `txn_time`,
     the same time as `micros`, and the given columns.
     """
+    ids = ["txn_id", "card_id"]
+    # The time is shuffled in one form only, as a task buffers all the rows that it has read.
     rows = transactions.where(is_placed()).select(
-        "txn_id", "card_id", "txn_time", F.unix_micros("txn_time").alias("micros"), *columns
+        *ids, F.unix_micros("txn_time").alias("micros"), *columns
     )
-    return along_timelines(rows, ["card_id"], ["micros", "txn_id"], compute, drop_copies=True)
+
+    def with_time(cards: Timeline, part: DataFrame) -> DataFrame:
+        time = F.timestamp_micros("micros").alias("txn_time")
+        return compute(cards, part.select(*ids, time, *part.drop(*ids).columns))
+
+    return along_timelines(rows, ["card_id"], ["micros", "txn_id"], with_time, drop_copies=True)
 
 
 def derive_per_card(transactions: DataFrame, columns: Sequence[str], *parts: Derived) -> DataFrame:

@@ -1,6 +1,7 @@
 """A card with most of the payments makes more tasks, not larger ones. The payments are made up."""
 
 from collections import Counter
+from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from fraudloom.plans.behaviour.velocity import with_rolling_activity
 from fraudloom.plans.detection.scoring import batch_scores
 from fraudloom.sources.tables import Tables
 from fraudloom.streaming.deviation import spending_habits
-from tests.support import by_key, payment, settings, write_tables
+from tests.support import at, by_key, payment, settings, write_tables
 
 PAYMENTS, TASK_ROWS = 240, 20
 
@@ -129,6 +130,19 @@ def test_amount_habit_drops_copies_in_tasks_of_bounded_size(spark, busy_dir):
     assert largest_task(habits) <= 2 * TASK_ROWS
 
 
+def test_amount_habits_of_equally_busy_cards_lie_in_tasks_of_bounded_size(spark, fleet_dir):
+    habits = along_cards(
+        Tables(spark, fleet_dir).transactions,
+        ["amount"],
+        lambda cards, rows: cards.derive(with_task(rows), amount_habit()),
+    )
+    found = by_key(habits, "txn_id", "txn_time", "prior_amounts", "prior_avg")
+    first = {f"T{n}": (at(n), 0, None) for n in range(4)}
+    later = {f"T{n}": (at(n), n // 4, mean(range(n % 4, n, 4))) for n in range(4, PAYMENTS)}
+    assert found == first | later
+    assert largest_task(habits) <= 2 * TASK_ROWS
+
+
 @pytest.mark.parametrize("cards", [[None], ["C0"], [f"C{n}" for n in range(PAYMENTS)]])
 def test_payments_off_the_timelines_are_scored_in_tasks_of_bounded_size(spark, tmp_path, cards):
     owners = {f"T{n}": cards[n % len(cards)] for n in range(PAYMENTS)}

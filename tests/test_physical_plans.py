@@ -6,7 +6,7 @@ import pytest
 
 from fraudloom.catalog import all_queries
 from fraudloom.plans.curation.datasets import curate_devices
-from tests.support import settings
+from tests.support import payment, settings, write_tables
 
 # The most shuffles that a query may need, those of its small aggregates included.
 SHUFFLES = {
@@ -53,6 +53,13 @@ def test_scans_read_only_what_is_needed(spark, sample_dir, plan_of):
     assert re.search(r"PushedFilters: .*GreaterThan\(amount,0", plan)
 
 
+def test_time_of_a_payment_is_shuffled_once(spark, tmp_path, plan_of):
+    folder = write_tables(tmp_path, card_transactions=[payment("T1")])
+    plan = plan_of(all_queries()["amount_deviation"](spark, folder))
+    (moved,) = re.findall(r"^\(\d+\) Exchange\s+Input (.*)", plan, re.MULTILINE)
+    assert re.findall(r"(\w+)#", moved) == ["txn_id", "card_id", "micros", "amount"]
+
+
 def test_top_merchants_are_cut_before_the_shuffle(spark, sample_dir, plan_of):
     plan = plan_of(all_queries()["top_risky_merchants_per_category"](spark, sample_dir))
     assert "row_number(), 5, Partial" in plan
