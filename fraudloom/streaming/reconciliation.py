reconcile_stream_with_batch: take old history from the card facts

Symptom: Reporting on the topic's last weeks read the whole payment history five times and shuffled and sorted all of it.
Fix: The card facts are computed once for both sides; batch scoring gets the payments from the day before the report on, plus one row per card for its older past.
Effect: at 1 GB of input CPU 1480 -> 1240 s, shuffle 2.26 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 9.25 -> 6.86 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4432 -> 3430 s, shuffle 13.98 -> 10.63 GB, spill 0.00 -> 0.00 GB, read 57.15 -> 42.78 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 436 -> 475 MB; with hot keys, at 1 GB of input CPU 1702 -> 1352 s, shuffle 2.99 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 9.38 -> 7.09 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudloom.functions.logic import holds
-from fraudloom.functions.times import utc_date
+from fraudloom.functions.times import DAY, utc_date
 from fraudloom.plans.detection.scoring import BATCH_SCORES, batch_scores
 from fraudloom.session import side_by_side
 from fraudloom.sources.filesystem import child
 from fraudloom.sources.scratch import materialize, scratch_dir
 from fraudloom.sources.tables import Tables, publish, read_table, replace_partitions
 from fraudloom.sources.topic import first_arrival_date
-from fraudloom.streaming.scoring import live_scores, replay_scoring
+from fraudloom.streaming.scoring import card_facts, live_scores, replay_scoring
 
 RECONCILIATION = "reconciliation"
 DISCREPANCIES = {
@@ -71,16 +71,44 @@ def replace_due_days(report: DataFrame, analytics_dir: str, is_due: Column) -> D
     return read_table(spark, path, DISCREPANCIES).where(is_due)
 
 
+def _midnight(day: Column) -> Column:
+    return F.timestamp_micros(F.unix_date(day) * DAY)
+
+
+def _history_for(first_day: Column, transactions: DataFrame, cards: DataFrame) -> DataFrame:
+    """The history in as few rows as give the same batch verdicts from `first_day` on.
+
+    Velocity looks back only minutes, into the day before. Of anything older the rules only ask
+    whether the card was used and whether abroad, which its `card_facts` tell. One row without an
+    id stands for that past.
+    """
+    eve = F.date_sub(first_day, 1)
+    recent = transactions.where(F.col("txn_time") >= _midnight(eve)).select(
+        "txn_id", "card_id", "txn_time", "amount", "is_international"
+    )
+    past = cards.where(F.col("first_date") < eve).select(
+        "card_id",
+        _midnight(F.col("first_date")).alias("txn_time"),
+        holds(F.col("first_date_abroad") < eve).alias("is_international"),
+    )
+    return recent.unionByName(past, allowMissingColumns=True)
+
+
 def reconcile_stream_with_batch(
     spark: SparkSession, data_dir: str, analytics_dir: str | None = None
 ) -> DataFrame:
     """Score the topic live and the history in batch, and report on all days since it began."""
     tables = Tables(spark, data_dir)
-    is_due = F.col("txn_date") >= first_arrival_date(tables.topic_records)
+    first_day = first_arrival_date(tables.topic_records)
+    is_due = F.col("txn_date") >= first_day
+    cards = materialize(card_facts(tables.transactions, tables.profiles))
+
+    def score_in_batch() -> DataFrame:
+        history = materialize(_history_for(first_day, tables.transactions, cards))
+        return materialize(batch_scores(history, tables.profiles).where(is_due))
+
     stream, batch = side_by_side(
-        spark,
-        lambda: live_scores(replay_scoring(tables)).read(),
-        lambda: materialize(batch_scores(tables.transactions, tables.profiles).where(is_due)),
+        spark, lambda: live_scores(replay_scoring(tables, cards=cards)).read(), score_in_batch
     )
     zone = analytics_dir or scratch_dir(spark, "zone")
     return replace_due_days(materialize(compare_verdicts(stream, batch, is_due)), zone, is_due)

@@ -159,10 +159,15 @@ def start_sending(job: StreamJob, servers: str) -> list[StreamingQuery]:
     ]
 
 
-def replay_scoring(tables: Tables, min_spans: int = 1) -> StreamJob:
-    """Run the recorded topic through ingest and scoring, with facts from the stored tables."""
+def replay_scoring(tables: Tables, min_spans: int = 1, cards: DataFrame | None = None) -> StreamJob:
+    """Run the recorded topic through ingest and scoring, with facts from the stored tables.
+
+    A caller that has computed those `card_facts` already passes them as `cards`.
+    """
 
     def start(job: StreamJob) -> StreamingQuery:
+        if cards is not None:
+            return start_scoring(job, cards)
         return start_scoring(job, materialize(card_facts(tables.transactions, tables.profiles)))
 
     return replay_through(tables, start, min_spans=min_spans)

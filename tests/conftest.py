@@ -1,5 +1,6 @@
 import os
 import uuid
+from itertools import takewhile
 from pathlib import Path
 
 import pytest
@@ -58,3 +59,25 @@ def widest_stage(spark):
     context.setLocalProperty("spark.jobGroup.id", group)
     yield widest
     context.setLocalProperty("spark.jobGroup.id", None)
+
+
+@pytest.fixture
+def rows_read(spark):
+    """A function that gives the number of input rows that the test's tasks have read so far."""
+    context = spark.sparkContext
+    events, status = context._jsc.sc().listenerBus(), context._jsc.sc().statusStore()
+    no_quantiles = context._gateway.new_array(context._jvm.double, 0)
+
+    def newest_first():
+        events.waitUntilEmpty()
+        stages = status.stageList(None, False, False, no_quantiles, None).iterator()
+        while stages.hasNext():
+            yield stages.next()
+
+    last_before = next((stage.stageId() for stage in newest_first()), -1)
+
+    def count():
+        own = takewhile(lambda stage: stage.stageId() > last_before, newest_first())
+        return sum(stage.inputRecords() for stage in own)
+
+    return count
